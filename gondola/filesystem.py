@@ -2,6 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# Write options for local and mounted disks, where Hadoop would put a hidden ".crc" twin beside every
+# file and so double the number of files. Other file systems are not affected.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration. Nothing here deletes anything."""
@@ -24,6 +31,9 @@ class Folder:
         """Whether the folder holds a file or folder called ``name``."""
         return self._fs.exists(self._new_path(self._path, name))
 
+    def has_subfolders(self) -> bool:
+        return any(entry.isDirectory() for entry in self._fs.listStatus(self._path))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

@@ -92,6 +92,8 @@ def _settle_blocks(nodes: DataFrame, inner_links: DataFrame) -> DataFrame:
             gain += flow
         return members.assign(mass=members["mass"] + gain, gain=gain)
 
+    # Both sides descend from the same table, so one needs columns of its own.
+    inner_links = inner_links.toDF(*inner_links.columns)
     blocks = nodes.groupBy("graph", "block").cogroup(inner_links.groupBy("graph", "block"))
     return materialize(blocks.applyInPandas(settle, schema))
 

@@ -146,3 +146,8 @@ def latest_page_states(responses: DataFrame, source: JsonSource) -> DataFrame:
     """The state and record count of each page's latest response. Bodies are never shuffled."""
     judged = page_state(responses, source).select(*PAGE_KEY, "response_id", "fetched_at", "state", "records")
     return latest_responses(judged)
+
+
+def product_page_states(responses: DataFrame, source: JsonSource) -> DataFrame:
+    """``latest_page_states`` of the product pages."""
+    return latest_page_states(responses.where("entity = 'products'"), source)

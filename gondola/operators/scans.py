@@ -10,7 +10,7 @@ from gondola.operators.responses import (
     SCAN_KEY,
     JsonSource,
     category_pages,
-    page_state,
+    product_page_states,
     product_pages,
     unwrap_items,
     usable_body,
@@ -70,10 +70,11 @@ def scan_pages(responses: DataFrame, source: JsonSource, work_list: DataFrame |
     """The product pages of every scan up to its first missing, failed or empty page, with ``document``.
 
     ``work_list``, one row per scan key, restricts the scans, and its other columns are carried along.
-    Bodies are shuffled once, by page; the list of pages to keep is brought to them.
+    Where scans end is worked out from page states alone; bodies are shuffled once, by page, and the
+    list of pages to keep is brought to them.
     """
     pages = product_pages(responses)
-    scans = scan_progress(page_state(pages, source)).select(*SCAN_KEY, "pages_read")
+    scans = scan_progress(product_page_states(responses, source)).select(*SCAN_KEY, "pages_read")
     if work_list is not None:
         scans = scans.join(work_list, SCAN_KEY)
     kept = expand_pages(scans, F.col("pages_read")).drop("pages_read")

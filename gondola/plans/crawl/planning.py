@@ -14,7 +14,7 @@ from gondola.operators.responses import (
     REST,
     SCAN_KEY,
     JsonSource,
-    latest_page_states,
+    product_page_states,
 )
 from gondola.operators.scans import expand_pages, scan_progress
 from gondola.operators.work_lists import DEFAULT_SEED, count_keys, distinct_keys, shuffle_keys, slice_keys
@@ -35,8 +35,8 @@ def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listed_scans(spark: SparkSession, data_dir: str, source: JsonSource) -> DataFrame:
     """Every category on a work list with the progress of its scan, begun or not."""
     work = work_list(read_valid_categories(spark, data_dir, source), source, "retailer", "store_reference")
-    responses = read_table(spark, data_dir, source.table).where("entity = 'products'")
-    scans = work.join(scan_progress(latest_page_states(responses, source)), SCAN_KEY, "left")
+    states = product_page_states(read_table(spark, data_dir, source.table), source)
+    scans = work.join(scan_progress(states), SCAN_KEY, "left")
     return scans.fillna({"pages_read": 0, "records": 0, "next_state": "missing"})
 
 

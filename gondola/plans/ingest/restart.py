@@ -36,7 +36,7 @@ class ProductLoad:
             runs = runs.join(self.ledger.read(), "run_id", "left_anti")
         due = materialize(runs.join(responses.select("run_id").distinct(), "run_id"))
         first, last = due.selectExpr("min(run_id)", "max(run_id)").first()
-        if first is None:
+        if first is None and self.ledger.exists:
             return None
         # A range reaches the Parquet reader, which then skips the bodies of long-finished runs.
         checked = checked_products(responses.where(F.col("run_id").between(first, last)), due)

@@ -18,6 +18,7 @@ from gondola.operators.responses import (
     JsonSource,
     extract_path,
     latest_page_states,
+    product_page_states,
 )
 from gondola.operators.scans import scan_categories, scan_pages, scan_products, scan_progress
 from gondola.operators.validation import (
@@ -70,8 +71,7 @@ def category_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def product_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the collected GraphQL products per page, category and run, and in total."""
-    responses = read_table(spark, data_dir, GRAPHQL.table).where("entity = 'products'")
-    pages = materialize(latest_page_states(responses, GRAPHQL))
+    pages = materialize(product_page_states(read_table(spark, data_dir, GRAPHQL.table), GRAPHQL))
     scans = scan_progress(pages).select(*SCAN_KEY, "pages_read")
     return count_products(pages.join(scans, SCAN_KEY).where("page_no BETWEEN 1 AND pages_read"))
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
 from gondola.workspace import unique_name
 
 # Escaping can triple a name, and file systems allow 255 bytes.
@@ -35,15 +36,17 @@ def write_folders(
     Only the folders written to are replaced, so repeating a job is harmless and one retailer never
     overwrites another. Small folders get one file; a hot one is split over many tasks.
     """
+    # Replacing swaps the folders in one by one, which a first write can do without.
+    is_first = not Folder(rows.sparkSession, path).exists()
     (
         rows.withColumns(dict(folders))
         .hint("rebalance", *folders)
         .sortWithinPartitions(*folders, *order)
         .select(*folders, *(columns or [name for name in rows.columns if name not in folders]))
         .write.format(file_format)
-        .options(partitionOverwriteMode="dynamic", **options)
+        .options(partitionOverwriteMode="dynamic", **WITHOUT_CHECKSUM_FILES, **options)
         .partitionBy(*folders)
-        .save(path, mode="overwrite")
+        .save(path, mode="append" if is_first else "overwrite")
     )
 
 
@@ -53,6 +56,6 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Earlier editions stay untouched; the greatest name is the newest.
     """
     edition = f"{path}/edition={unique_name()}"
-    rows.write.partitionBy(*partition_by).parquet(edition)
+    rows.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*partition_by).parquet(edition)
     written = rows.sparkSession.read.schema(rows.schema).parquet(edition)
     return written.select(*rows.columns) if partition_by else written

@@ -56,6 +56,9 @@ def read_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     levels = [*folders, "snapshot"]
     schema = ", ".join(f"{name} string" for name in ["value", *levels])
     lines = apply_defaults(spark).read.schema(schema).text(root)
+    if not Folder(spark, root).has_subfolders():
+        # Without any snapshot, the text reader takes the folder levels for columns and refuses them.
+        lines = lines.limit(0)
     return lines.select(*levels, F.try_parse_json("value").alias("item"))
 
 

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gondola.filesystem import Folder
+from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
 from gondola.workspace import materialize, unique_name
 
 
@@ -104,7 +104,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, kept_files: Sequence[str], load: int | None = None) -> None:
         base, name = self._version, unique_name()
         folder = f"{self._data}/write={name}"
-        rows.write.partitionBy(*self._partition_by).parquet(folder)
+        rows.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*self._partition_by).parquet(folder)
         written = self._spark.read.schema(rows.schema).parquet(folder).inputFiles()
         version = _Version(
             base.number + 1,

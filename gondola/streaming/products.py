@@ -13,7 +13,7 @@ from gondola.operators.responses import (
     usable_body,
     with_document,
 )
-from gondola.operators.validation import PRODUCT, conform, field_names, is_valid, tag_category, tag_retailer
+from gondola.operators.validation import PRODUCT, conform, field_names, is_valid, reject_where, tag_category, tag_retailer
 from gondola.plans.archive.replay import check_snapshots, file_outcomes, valid_snapshot_rows
 from gondola.sources.snapshots import empty_snapshot_files, snapshot_file_stream
 from gondola.sources.tables import read_table, stream_table
@@ -22,16 +22,24 @@ from gondola.streaming.runner import drain
 from gondola.workspace import materialize, output_folder
 
 
+def _check_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    documents = with_document(pages.join(runs, "run_id", "left"), F.col("body"))
+    items = unwrap_items(documents, REST.product_path, REST.bare_list)
+    checked = conform(tag_category(tag_retailer(items, F.col("retailer")), F.col("started_at")), PRODUCT)
+    return reject_where(checked, F.isnull("retailer"), "run_id")
+
+
 def stream_rest_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate REST product pages as they arrive; append each valid product once and quarantine the rest."""
+    """Validate REST product pages as they arrive; append each valid product once and quarantine the rest.
+
+    A run must be registered before its pages arrive; records of an unknown run are quarantined too.
+    """
     folder = f"{output_folder(spark, output_dir)}/streams/rest_products"
     products, quarantine = (VersionedTable(spark, f"{folder}/{name}") for name in ("products", "quarantine"))
     place = ["response_id", "pos", "run_id"]
 
     def store(pages: DataFrame, batch_no: int) -> None:
-        documents = with_document(pages.join(read_table(spark, data_dir, "crawl_runs"), "run_id"), F.col("body"))
-        items = unwrap_items(documents, REST.product_path, REST.bare_list)
-        checked = conform(tag_category(tag_retailer(items, F.col("retailer")), F.col("started_at")), PRODUCT)
+        checked = _check_pages(pages, read_table(spark, data_dir, "crawl_runs"))
         raw_json = F.when(~is_valid(), F.to_json("item")).alias("raw_json")
         checked = materialize(checked.select(*place, *field_names(PRODUCT), raw_json, "errors"))
         products.append(checked.where(is_valid()).drop("raw_json", "errors"), batch_no)
