@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder holds a file or folder called ``name``."""
         return self._fs.exists(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def has_subfolders(self) -> bool:
         return any(entry.isDirectory() for entry in self._fs.listStatus(self._path))
 

@@ -66,14 +66,13 @@ def parse_pack_size(size_text: Column | str) -> tuple[Column, Column]:
     return in_base_units(pieces * F.translate(amount, ",", ".").try_cast("double"), unit)
 
 
-def looks_like_barcode(code: Column) -> Column:
+def looks_like_barcode(code: str) -> Column:
     """Whether a code is 13 digits, and so means the same product in every shop."""
-    return code.rlike(r"^\d{13}\z")
+    return F.col(code).rlike(r"^\d{13}\z")
 
 
-def is_usable_barcode(code: Column) -> Column:
+def is_usable_barcode(code: str) -> Column:
     """Whether a code is an EAN-13 with a correct check digit, and not the all-zero placeholder."""
-    weighted = sum(
-        (F.ascii(F.substring(code, place + 1, 1)) - ord("0")) * (3 if place % 2 else 1) for place in range(13)
-    )
-    return looks_like_barcode(code) & (code != "0" * 13) & (weighted % 10 == 0)
+    # Modulo 10, a quotient equals its last digit.
+    weighted = " + ".join(f"n div {10**place} * {3 if place % 2 else 1}" for place in range(13))
+    return looks_like_barcode(code) & F.expr(f"exists(array(try_cast({code} AS bigint)), n -> n > 0 AND ({weighted}) % 10 = 0)")

@@ -1,4 +1,4 @@
-"""General table steps: stacking batches, computing a column once and comparing successive runs."""
+"""General table steps: stacking batches, skew-proof lookups, and comparing successive runs."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -21,6 +21,17 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be hot, to a ``table`` with few rows per key. Null is a key.
+
+    Spark splits a hot key over many tasks only if both sides of a join come straight from a shuffle,
+    which a table that was just aggregated by that key does not. Joining on a struct gives it one. A
+    table that turns out to be small is still broadcast.
+    """
+    packed = F.struct(*key).alias("_key")
+    return rows.select("*", packed).join(table.select("*", packed).drop(*key), "_key", how).drop("_key")
+
+
 def compare_runs(counts: DataFrame, runs: DataFrame, key: Sequence[str]) -> DataFrame:
     """Set each run's ``count`` per key against that of the same store's previous run.
 

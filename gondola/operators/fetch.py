@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gondola.functions.web import request_headers, request_method
+from gondola.operators.batches import look_up
 from gondola.operators.responses import latest_responses, usable_body, with_document
 
 # Takes a request's method, URL, headers and payload; returns the status and body, or raises.
@@ -35,7 +36,7 @@ _ANSWERS_PER_BATCH = 128
 
 def _attach_captures(requests: DataFrame, captures: DataFrame, key: Sequence[str]) -> DataFrame:
     latest = latest_responses(captures.select(*key, "response_id", *_ANSWER.names), key)
-    return requests.join(latest, list(key), "left")
+    return look_up(requests, latest, key, "left")
 
 
 def _delivery_problem() -> Column:
@@ -56,8 +57,7 @@ def _settle(answered: DataFrame, problem: Column) -> DataFrame:
 
 def fetch_json(requests: DataFrame, captures: DataFrame, scope: Sequence[str] = ("run_id",)) -> DataFrame:
     """Answer JSON requests with the latest capture of the same scope, URL, method and POST payload."""
-    # Inside a struct, a null payload equals another null payload.
-    posted = F.expr("named_struct('payload', if(method = 'POST', payload, NULL))")
+    posted = F.expr("if(method = 'POST', payload, NULL)")
     is_supported = F.col("method").isin(*SUPPORTED_METHODS)
     answered = _attach_captures(
         requests.withColumn("method", request_method("method")).withColumn("_posted", posted),

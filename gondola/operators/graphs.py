@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gondola.operators.batches import look_up
 from gondola.workspace import materialize
 
 ROWS_PER_TASK = 1_000_000
@@ -49,13 +50,13 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node on its parent's smallest parent."""
     smallest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    return edges.join(smallest, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+    return look_up(edges, smallest, ["parent"], "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents on its smallest parent."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-    return edges.join(smallest, "node").selectExpr(
+    return look_up(edges, smallest, ["node"]).selectExpr(
         "if(parent = smallest, node, parent) AS node", "smallest AS parent"
     )
 
@@ -121,9 +122,9 @@ def page_rank(
         .agg(F.sum("links_in").alias("links_in"), F.sum("links_out").alias("links_out"))
     )
     sizes = degrees.groupBy("graph").agg(F.expr(f"ceil(sum(links_out + 1) / {rows_per_block}) AS blocks"))
-    placed = degrees.join(sizes, "graph").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    placed = look_up(degrees, sizes, ["graph"]).withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
     routes = materialize(
-        links.join(placed, ["graph", "node"]).selectExpr(
+        look_up(links, placed, ["graph", "node"]).selectExpr(
             "graph",
             "block",
             "node",
@@ -137,7 +138,7 @@ def page_rank(
     state = _settle_blocks(placed.selectExpr("*", "0D AS mass", "1D AS inflow"), inner)
     whole, split = state.where("blocks = 1"), state.where("blocks > 1")
     if not split.isEmpty():
-        inner = materialize(inner.join(sizes.where("blocks > 1"), "graph", "left_semi"))
+        inner = materialize(look_up(inner, sizes.where("blocks > 1"), ["graph"], "left_semi"))
         while not split.where(F.col("gain") > tolerance).isEmpty():
             inflow = (
                 crossing.join(split.select("graph", "node", "gain"), ["graph", "node"])
@@ -149,6 +150,6 @@ def page_rank(
         state = whole.unionByName(split)
 
     totals = state.groupBy("graph").agg(F.sum("mass").alias("total"))
-    return state.join(totals, "graph").selectExpr(
+    return look_up(state, totals, ["graph"]).selectExpr(
         "graph", "node", "mass / total AS score", "links_in", "links_out"
     )

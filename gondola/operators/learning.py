@@ -57,6 +57,8 @@ def ridge_predictions(rows: DataFrame, is_train: Column, penalty: float = 1.0) -
     encoded = VectorAssembler(inputCols=["_measures", "_terms"], outputCol="_features").transform(
         hashed.withColumn("_measures", array_to_vector("measures"))
     )
+    # The assembler names every hashed term in the column's metadata, which each task would have to carry.
+    encoded = encoded.withMetadata("_features", {})
     learner = LinearRegression(
         featuresCol="_features",
         labelCol="target",
@@ -66,7 +68,7 @@ def ridge_predictions(rows: DataFrame, is_train: Column, penalty: float = 1.0) -
         maxIter=40,
         tol=1e-4,
     )
-    scored = learner.fit(encoded.where(is_train)).transform(encoded)
+    scored = learner.fit(materialize(encoded.where(is_train).select("target", "_features"))).transform(encoded)
     return scored.select(
         *rows.columns, F.least(F.greatest("prediction", F.lit(low)), F.lit(high)).alias("prediction")
     )

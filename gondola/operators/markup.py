@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions.html_elements import Pick, select_elements, within
 from gondola.functions.text import label_to_int
+from gondola.operators.batches import look_up
 from gondola.operators.responses import SCAN_KEY, is_error, product_pages
 
 # The storefronts' markup: the items of the three menu levels, a card and its parts, and the pager.
@@ -124,5 +125,5 @@ def scan_pager_pages(categories: DataFrame, responses: DataFrame, parts: Mapping
     ``categories`` gets its cards twice, though its pages are parsed once.
     """
     listings = readable(product_pages(responses.where("page_no > 0"))).select(*SCAN_KEY, "page_no", "body")
-    planned = with_cards(listings, parts).join(plan_pages(categories, responses), SCAN_KEY)
+    planned = look_up(with_cards(listings, parts), plan_pages(categories, responses), SCAN_KEY)
     return complete_cards(explode_cards(planned.where("page_no <= max_page")), list(parts)).drop("max_page")

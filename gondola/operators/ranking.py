@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.workspace import materialize
+from gondola.operators.batches import look_up
+from gondola.workspace import materialize, stage
 
 _VALUE_BLOCK_BITS = 12
 
@@ -38,7 +39,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
         .withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     rows_before = F.sum("_size").over(Window.partitionBy(*by).orderBy("_part")) - F.col("_size")
-    shifts = (
+    shifts = stage(
         ordered.groupBy(*by, "_part")
         .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
         .select(*by, "_part", (rows_before - F.col("_first")).alias("_shift"))
@@ -46,8 +47,9 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     return ordered.join(shifts, [*by, "_part"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
-def _histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    return rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_rows"))
+def _histogram(rows: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    size = F.sum(weight) if weight else F.count("*")
+    return rows.where(F.isnotnull(value)).groupBy(*by, value).agg(size.alias("_rows"))
 
 
 def _with_rank(bins: DataFrame, by: Sequence[str], percent: int) -> DataFrame:
@@ -70,16 +72,17 @@ def quantile(rows: DataFrame, by: Sequence[str], value: str, percent: int, name:
     return _bin_at_rank(bins, by, value).select(*by, F.col(value).alias(name))
 
 
-def wide_quantile(rows: DataFrame, by: Sequence[str], value: str, percent: int, name: str) -> DataFrame:
+def wide_quantile(
+    rows: DataFrame, by: Sequence[str], value: str, percent: int, name: str, weight: str | None = None
+) -> DataFrame:
     """``quantile`` of whole numbers, for groups that may also have very many distinct values.
 
     It first finds the block of 4,096 neighbouring numbers that holds the wanted rank, and then
-    sorts only that block. Group columns may be null.
+    sorts only that block. A row counts as many times as its ``weight`` says.
     """
-    bins = _histogram(rows, by, value).select(
-        F.struct(*by).alias("_group"), F.shiftright(value, _VALUE_BLOCK_BITS).alias("_block"), value, "_rows"
-    )
-    block = ["_group", "_block"]
-    blocks = _with_rank(bins.groupBy(*block).agg(F.sum("_rows").alias("_rows")), ["_group"], percent)
-    chosen = _bin_at_rank(blocks, ["_group"], "_block").select(*block, "_rank")
-    return _bin_at_rank(bins.join(chosen, block), block, value).select("_group.*", F.col(value).alias(name))
+    block = [*by, "_block"]
+    blocked = rows.withColumn("_block", F.shiftright(value, _VALUE_BLOCK_BITS))
+    blocks = _with_rank(_histogram(blocked, by, "_block", weight), by, percent)
+    chosen = _bin_at_rank(blocks, by, "_block").select(*block, "_rank")
+    bins = look_up(_histogram(blocked, block, value, weight), chosen, block)
+    return _bin_at_rank(bins, by, value).select(*by, F.col(value).alias(name))

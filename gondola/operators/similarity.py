@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.text import jaccard, trigrams
-from gondola.operators.batches import compute_once, union_batches
+from gondola.operators.batches import compute_once, look_up, union_batches
 from gondola.operators.ranking import first_per_key
 from gondola.workspace import materialize
 
@@ -64,7 +64,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     occurrences = sets.select("set_id", F.explode("tokens").alias("token"))
     ranked = materialize(
-        occurrences.join(occurrences.groupBy("token").count(), "token")
+        look_up(occurrences, occurrences.groupBy("token").count(), ["token"])
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
     )

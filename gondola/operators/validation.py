@@ -7,11 +7,12 @@ whatever the record says.
 from collections.abc import Callable, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.json_values import as_identifier, as_integer, as_string, as_time
 from gondola.operators.batches import compute_once
+from gondola.workspace import stage
 
 
 class Field(NamedTuple):
@@ -118,10 +119,16 @@ def gate_batches(
         raise ValueError(f"Unknown mode: {mode!r}")
     if mode == "row":
         return checked.where(is_valid()).drop("errors")
-    spoiled = checked.where(~is_valid()).select(*batch_key).distinct()
+    spoiled = stage(checked.where(~is_valid()).select(*batch_key).distinct())
     return checked.drop("errors").join(spoiled, list(batch_key), "left_anti")
 
 
+def gate_documents(checked: DataFrame, document_key: Sequence[str]) -> DataFrame:
+    """``gate_batches`` in a single pass, for batches that are one response or file each and so are small."""
+    is_flawless = F.every(is_valid()).over(Window.partitionBy(*document_key))
+    return checked.withColumn("_is_flawless", is_flawless).where("_is_flawless").drop("_is_flawless", "errors")
+
+
 def validation_errors(checked: DataFrame, record_key: Sequence[str]) -> DataFrame:
     """One row per record and failing field."""
     return checked.select(*record_key, F.inline("errors"))

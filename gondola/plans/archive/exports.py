@@ -13,7 +13,7 @@ from gondola.sources.csv_files import parse_csv_files, read_csv, write_csv
 from gondola.sources.sinks import folder_name, write_table
 from gondola.sources.snapshots import read_snapshots, snapshot_name, write_snapshots
 from gondola.sources.tables import read_table
-from gondola.workspace import concurrently, materialize, output_folder
+from gondola.workspace import concurrently, materialize, output_folder, stage
 
 _BATCH_KEY = ["supermarket", "ingestion_time"]
 _PRODUCT_SCHEMA = (
@@ -30,7 +30,7 @@ def snapshot_write(spark: SparkSession, data_dir: str, output_dir: str | None =
     root = f"{output_folder(spark, output_dir)}/snapshots"
     listings = read_table(spark, data_dir, "price_listings")
     same_name = Window.partitionBy("snapshot_name").orderBy("ingestion_time", "supermarket")
-    batches = materialize(
+    batches = stage(
         listings.select(*_BATCH_KEY)
         .distinct()
         .withColumn("snapshot_name", snapshot_name("supermarket", "products", "ingestion_time"))

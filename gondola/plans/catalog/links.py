@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions.retail import is_usable_barcode
 from gondola.functions.text import alphanumerics, fold_text, tokens
-from gondola.operators.batches import union_batches
+from gondola.operators.batches import look_up, union_batches
 from gondola.operators.graphs import connected_components, page_rank
 from gondola.operators.series import PRODUCT_KEY, SKU_KEY, latest_records
 from gondola.operators.similarity import nearest_texts, similar_sets
@@ -87,10 +87,10 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("sku IS NOT NULL")
         .select(*SKU_KEY, F.explode_outer("ean").alias("ean"))
         .distinct()
-        .select(*SKU_KEY, F.when(is_usable_barcode(F.col("ean")), F.col("ean").try_cast("bigint")).alias("barcode"))
+        .select(*SKU_KEY, F.when(is_usable_barcode("ean"), F.col("ean").try_cast("bigint")).alias("barcode"))
     )
     products = barcodes.groupBy(*SKU_KEY).agg(F.min("barcode").alias("node"))
-    edges = barcodes.join(products, SKU_KEY).where("barcode != node").select("barcode", "node")
+    edges = look_up(barcodes, products, SKU_KEY).where("barcode != node").select("barcode", "node")
     members = materialize(
         products.join(connected_components(edges), "node", "left").selectExpr(
             *SKU_KEY, "lpad(CAST(coalesce(component, node) AS string), 13, '0') AS cluster_barcode"
@@ -100,7 +100,7 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = linked.groupBy("cluster_barcode").agg(
         F.count("*").alias("cluster_products"), F.count_distinct("retailer").alias("cluster_retailers")
     )
-    clusters = union_batches(members.where("cluster_barcode IS NULL"), linked.join(sizes, "cluster_barcode"))
+    clusters = look_up(members, sizes, ["cluster_barcode"], "left")
     return clusters.fillna(1, ["cluster_products", "cluster_retailers"])
 
 

@@ -1,11 +1,6 @@
 """Planning requests, answering them and paging through categories."""
 
-from gondola.plans.crawl.fetching import (
-    fetch_html_captured,
-    fetch_json_captured,
-    live_crawl,
-    request_defaults,
-)
+from gondola.plans.crawl.fetching import fetch_html_captured, fetch_json_captured, live_crawl, request_defaults
 from gondola.plans.crawl.pagination import crawl_in_rounds
 from gondola.plans.crawl.planning import (
     category_work_list,

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gondola.operators.responses import PRODUCT_PAGE_KEY, REST, SCAN_KEY, JsonSource, page_state, product_pages
 from gondola.plans.ingest.json_runs import read_valid_categories, work_list
-from gondola.sources.sinks import write_table
 from gondola.sources.tables import read_table
 from gondola.sources.versioned_table import VersionedTable
-from gondola.workspace import output_folder, shared_folder
+from gondola.workspace import output_folder, stage
+
+_ANSWER = ["response_id", "status", "body", "error", "fetched_at"]
 
 
 def paginate(
@@ -25,7 +26,7 @@ def paginate(
     while True:
         page_no = (log.last_load or 0) + 1
         if page_no > 1:
-            categories = log.read().where(f"page_no = {page_no - 1} AND state = 'ok'")
+            categories = log.read_newest_write().where("state = 'ok'")
             if categories.isEmpty():
                 return log.read()
         requests = categories.selectExpr(*SCAN_KEY, f"{page_no} AS page_no", "'products' AS entity")
@@ -35,17 +36,13 @@ def paginate(
 def crawl_in_rounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the REST crawl from its captures, one page number at a time, and count how each step went."""
     latest = product_pages(read_table(spark, data_dir, REST.table))
-    # Split by page number, so that each step reads only the bodies it can ask for.
-    captures = write_table(
-        latest.select(*PRODUCT_PAGE_KEY, "response_id", "status", "body", "error", "fetched_at"),
-        f"{shared_folder(spark)}/captured_pages",
-        partition_by=["page_no"],
-    )
+    # Sorted, so that each step can skip the bodies of other page numbers.
+    captures = stage(latest.select(*PRODUCT_PAGE_KEY, *_ANSWER).sortWithinPartitions("page_no"))
     pages = paginate(
         work_list(read_valid_categories(spark, data_dir, REST), REST),
         REST,
         lambda requests: requests.join(captures, PRODUCT_PAGE_KEY, "left"),
-        VersionedTable(spark, f"{output_folder(spark, output_dir)}/crawled_pages", partition_by=["page_no"]),
+        VersionedTable(spark, f"{output_folder(spark, output_dir)}/crawled_pages"),
     )
     return pages.groupBy("run_id", F.col("page_no").alias("round_no")).agg(
         F.count("*").alias("requested"),

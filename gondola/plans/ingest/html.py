@@ -16,7 +16,7 @@ from gondola.operators.work_lists import DEFAULT_SEED, sample_keys
 from gondola.sources.csv_files import write_csv
 from gondola.sources.sinks import run_folders, write_table
 from gondola.sources.tables import read_table
-from gondola.workspace import materialize, output_folder
+from gondola.workspace import materialize, output_folder, stage
 
 _LEAF_FIELDS = [*MENU_LEVELS, "url"]
 _CARD_FIELDS = [*CARD_PARTS_WITH_UNIT, *MENU_LEVELS, "url_categoria", "ingestion_time", "supermercado"]
@@ -70,7 +70,7 @@ def html_sample_crawl(
 ) -> DataFrame:
     """Try the card selectors on a few menu URLs drawn per run, and report how many cards each run gave."""
     sample = sample_keys(read_menu_leaves(spark, data_dir), "url", urls, seed)
-    sample = materialize(sample.withColumn("category_key", F.col("url")))
+    sample = stage(sample.withColumn("category_key", F.col("url")))
     responses = read_table(spark, data_dir, "html_responses").join(sample, SCAN_KEY, "left_semi")
     cards = materialize(
         scan_pager_pages(sample, responses, CARD_PARTS).select("run_id", "url", "page_no", "pos", *CARD_PARTS)

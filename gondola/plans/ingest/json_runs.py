@@ -14,6 +14,7 @@ from gondola.operators.validation import (
     default_ingestion_time,
     field_names,
     gate_batches,
+    gate_documents,
     tag_retailer,
     validation_errors,
 )
@@ -35,7 +36,7 @@ def check_categories(items: DataFrame) -> DataFrame:
 def valid_categories(responses: DataFrame, runs: DataFrame, source: JsonSource) -> DataFrame:
     """The categories of every run whose whole list is valid, with the run's own columns."""
     checked = check_categories(scan_categories(responses, source).join(runs, "run_id"))
-    return gate_batches(materialize(checked), ["run_id"])
+    return gate_documents(checked, ["run_id"])
 
 
 def read_valid_categories(spark: SparkSession, data_dir: str, source: JsonSource) -> DataFrame:

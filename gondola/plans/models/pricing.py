@@ -10,7 +10,7 @@ from gondola.operators.clustering import k_means
 from gondola.operators.learning import fit_probability
 from gondola.operators.series import PRODUCT_KEY, daily_price_steps
 from gondola.sources.tables import read_table
-from gondola.workspace import materialize
+from gondola.workspace import materialize, stage
 
 _FORECAST_FROM = date(2024, 8, 1)
 
@@ -50,7 +50,7 @@ def price_change_forecast(spark: SparkSession, data_dir: str, forecast_from: dat
     days = materialize(days)
     is_known = F.col("next_date") < forecast_from
     shop_odds = F.expr("ln((count_if(changed) + 5) / (count_if(NOT changed) + 5)) AS shop_odds")
-    shops = materialize(days.where(is_known).groupBy("supermarket").agg(shop_odds))
+    shops = stage(days.where(is_known).groupBy("supermarket").agg(shop_odds))
     usual_odds = shops.selectExpr("coalesce(avg(shop_odds), 0)").first()[0]
     days = days.join(shops, "supermarket", "left").fillna(usual_odds, ["shop_odds"])
     probability = fit_probability(days.where(is_known), [*measures, "shop_odds"], "changed")

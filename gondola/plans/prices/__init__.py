@@ -1,10 +1,6 @@
 """Price analytics over time and across supermarkets."""
 
-from gondola.plans.prices.estimates import (
-    approx_assortment_overlap,
-    approx_distinct_products,
-    approx_price_quantiles,
-)
+from gondola.plans.prices.estimates import approx_assortment_overlap, approx_distinct_products, approx_price_quantiles
 from gondola.plans.prices.market import (
     barcode_price_spread,
     basket_cost_ranking,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions.local_time import local_month
 from gondola.functions.retail import finite, is_usable_barcode, looks_like_barcode
-from gondola.operators.batches import union_batches
+from gondola.operators.batches import look_up, union_batches
 from gondola.operators.fixed_effects import seller_effects
 from gondola.operators.ranking import head, quantile, wide_quantile
 from gondola.operators.series import PRODUCT_KEY, daily_prices, month_end_prices, usable_prices
@@ -19,32 +19,46 @@ from gondola.workspace import materialize
 
 def barcoded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose code means the same in every supermarket."""
-    return read_table(spark, data_dir, "price_listings").where(looks_like_barcode(F.col("code")))
+    return read_table(spark, data_dir, "price_listings").where(looks_like_barcode("code"))
+
+
+def _with_subtotal(rows: DataFrame, column: str) -> DataFrame:
+    """Each row twice: as it is, and with ``column`` null for the subtotal over that column."""
+    return rows.withColumn(column, F.explode(F.array(column, F.lit(None))))
 
 
 def category_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise monthly price levels by supermarket and category, with all subtotals and exact medians."""
-    observations = (
+    cell = ["month_start", "supermarket", "category"]
+    offers = materialize(
         usable_prices(read_table(spark, data_dir, "price_listings"))
-        .select(*PRODUCT_KEY, "category", "ingestion_time", "price")
-        .distinct()
         .withColumn("month_start", local_month("ingestion_time"))
+        .groupBy(*cell, "code", "price")
+        .agg(F.count_distinct("ingestion_time").alias("times"))
     )
-    cells = ", ".join(
-        f"struct(month_start, {supermarket} AS supermarket, {category} AS category)"
-        for supermarket in ("supermarket", "NULL")
-        for category in ("category", "NULL")
-    )
-    in_cells = observations.selectExpr(*PRODUCT_KEY, "price", f"explode(array({cells})) AS cell")
-    totals = in_cells.groupBy("cell").agg(
-        F.count("*").alias("observations"),
-        F.count_distinct(*PRODUCT_KEY).alias("products"),
+    shop_cells = _with_subtotal(offers, "category")
+    # A product belongs to one supermarket, so even its distinct counts add up across supermarkets.
+    shop_totals = shop_cells.groupBy(*cell).agg(
+        F.sum("times").alias("observations"),
+        F.count_distinct("code").alias("products"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").alias("mean_price"),
+        F.expr("sum(CAST(price AS double) * times) AS amount"),
+    )
+    totals = (
+        _with_subtotal(shop_totals, "supermarket")
+        .groupBy(*cell)
+        .agg(
+            F.sum("observations").alias("observations"),
+            F.sum("products").alias("products"),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+            (F.sum("amount") / F.sum("observations")).alias("mean_price"),
+        )
     )
-    return totals.join(wide_quantile(in_cells, ["cell"], "price", 50, "median_price"), "cell").select(
-        "cell.*", "observations", "products", "min_price", "median_price", "max_price", "mean_price"
+    medians = wide_quantile(_with_subtotal(shop_cells, "supermarket"), cell, "price", 50, "median_price", "times")
+    return look_up(totals, medians, cell).select(
+        *cell, "observations", "products", "min_price", "median_price", "max_price", "mean_price"
     )
 
 
@@ -58,7 +72,7 @@ def barcode_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         finite("price").alias("price"),
     )
     return (
-        month_end_prices(union_batches(listed, catalogued).where(is_usable_barcode(F.col("code"))))
+        month_end_prices(union_batches(listed, catalogued).where(is_usable_barcode("code")))
         .groupBy(F.col("code").alias("barcode"), "month_start")
         .agg(
             F.count("*").alias("sellers"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.retail import exact, finite
+from gondola.operators.batches import look_up
 from gondola.operators.profiling import profile_columns
 from gondola.operators.ranking import head, quantile
 from gondola.operators.series import PRODUCT_KEY
@@ -65,7 +66,7 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataF
         .when(exact("price") > exact("median_price") * factor, "too_high")
         .when(exact("price") * factor < exact("median_price"), "too_low")
     )
-    return observations.join(medians, PRODUCT_KEY, "left").withColumn("reason", reason).dropna(subset="reason")
+    return look_up(observations, medians, PRODUCT_KEY, "left").withColumn("reason", reason).dropna(subset="reason")
 
 
 def tax_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.json_values import as_string, as_whole_number
-from gondola.operators.batches import compare_runs, union_batches
+from gondola.operators.batches import compare_runs, look_up, union_batches
 from gondola.operators.profiling import count_products
 from gondola.operators.records import count_fields, infer_table
 from gondola.operators.responses import (
@@ -73,7 +73,7 @@ def product_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the collected GraphQL products per page, category and run, and in total."""
     pages = materialize(product_page_states(read_table(spark, data_dir, GRAPHQL.table), GRAPHQL))
     scans = scan_progress(pages).select(*SCAN_KEY, "pages_read")
-    return count_products(pages.join(scans, SCAN_KEY).where("page_no BETWEEN 1 AND pages_read"))
+    return count_products(look_up(pages, scans, SCAN_KEY).where("page_no BETWEEN 1 AND pages_read"))
 
 
 def graphql_scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,9 @@ from gondola.operators.series import PRODUCT_KEY, lowest_prices, stretches
 from gondola.operators.validation import gate_batches
 from gondola.plans.ingest.json_runs import read_valid_categories
 from gondola.plans.ingest.rest import checked_products, read_rest_tables
-from gondola.sources.sinks import write_table
 from gondola.sources.tables import SOURCES, read_responses, read_table
 from gondola.sources.versioned_table import DerivedTable, VersionedTable
-from gondola.workspace import materialize, output_folder, shared_folder
+from gondola.workspace import materialize, output_folder, stage
 
 _STORED_PAGE_KEY = ["source", *PAGE_KEY]
 
@@ -122,12 +121,9 @@ def price_history_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     A batch that arrives late may split or join periods that were already stored.
     """
     listings = read_table(spark, data_dir, "price_listings")
-    # Split once by month of arrival, so that no load has to read the whole archive again.
-    arrivals = write_table(
-        lowest_prices(listings, "ingestion_time", local_month("loaded_at", "UTC").alias("load_month")),
-        f"{shared_folder(spark)}/price_arrivals",
-        partition_by=["load_month"],
-    )
+    load_month = local_month("loaded_at", "UTC").alias("load_month")
+    # Sorted, so that each load can skip the rows of other months.
+    arrivals = stage(lowest_prices(listings, "ingestion_time", load_month).sortWithinPartitions("load_month"))
     months = sorted(row.load_month for row in arrivals.select("load_month").distinct().collect())
     history = price_history(spark, f"{output_folder(spark, output_dir)}/price_history")
     for load in [arrivals.where(F.col("load_month") == month) for month in months] or [arrivals]:

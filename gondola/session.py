@@ -10,9 +10,17 @@ RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Response bodies compress twentyfold, so even a small shuffle block is worth its own task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Streams remember every response they have counted, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark lists files with one task per path, up to this setting; a task per core is enough.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,7 +35,7 @@ _STARTUP_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set those of ``RUNTIME_DEFAULTS`` that the session's owner has left unset."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    for name, value in {**RUNTIME_DEFAULTS, _LISTING_TASKS: spark.sparkContext.defaultParallelism}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -43,10 +43,11 @@ def write_csv(
 ) -> None:
     """Export ``columns`` into one folder per value of ``folders``, replacing only those folders.
 
-    The column named by ``index`` is written first, without a name in the header.
+    ``index`` names a column from ``number_rows``. It is written first, without a name in the header, and
+    the rows keep the arrangement that numbering gave them.
     """
     leading = [F.col(index).alias("")] if index else []
-    write_folders(rows, path, folders, "csv", [*leading, *columns], order, emptyValue="", **_DIALECT)
+    write_folders(rows, path, folders, "csv", [*leading, *columns], order, regroup=not index, emptyValue="", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

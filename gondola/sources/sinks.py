@@ -27,22 +27,24 @@ def write_folders(
     path: str,
     folders: Mapping[str, Column],
     file_format: str,
-    columns: Sequence[Column | str] | None = None,
+    columns: Sequence[Column | str],
     order: Sequence[str] = (),
+    regroup: bool = True,
     **options: str | bool,
 ) -> None:
     """Write ``columns`` of ``rows`` into one folder per value of ``folders``, each file in ``order``.
 
     Only the folders written to are replaced, so repeating a job is harmless and one retailer never
-    overwrites another. Small folders get one file; a hot one is split over many tasks.
+    overwrites another. Small folders get one file; a hot one is split over many tasks. Rows that are
+    already arranged that way can skip the shuffle with ``regroup=False``.
     """
     # Replacing swaps the folders in one by one, which a first write can do without.
     is_first = not Folder(rows.sparkSession, path).exists()
+    placed = rows.withColumns(dict(folders))
     (
-        rows.withColumns(dict(folders))
-        .hint("rebalance", *folders)
+        (placed.hint("rebalance", *folders) if regroup else placed)
         .sortWithinPartitions(*folders, *order)
-        .select(*folders, *(columns or [name for name in rows.columns if name not in folders]))
+        .select(*folders, *columns)
         .write.format(file_format)
         .options(partitionOverwriteMode="dynamic", **WITHOUT_CHECKSUM_FILES, **options)
         .partitionBy(*folders)

@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
-from gondola.workspace import materialize, unique_name
+from gondola.operators.batches import look_up
+from gondola.workspace import stage, unique_name
+
+SMALL_WRITE_BYTES = 32 * 2**20
 
 
 class _Version(NamedTuple):
     number: int = 0
-    schema: str | None = None
+    schema: dict | None = None
     files: Sequence[str] = ()
+    small_files: Sequence[str] = ()
+    newest_files: Sequence[str] = ()
     last_load: int | None = None
 
 
@@ -23,14 +28,21 @@ class VersionedTable:
     """A folder of Parquet files plus a numbered list of those that make up the table.
 
     A change writes new files and then publishes the next list, so a job that stops midway leaves the
-    previous version readable. A merge rewrites only the files that hold one of its keys, which must
-    not be null. Files are never deleted, and a table has one writer at a time.
+    previous version readable. A merge rewrites only the files that hold one of its keys, and those of
+    small writes, which would otherwise pile up. Files are never deleted; there is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        small_write_bytes: int = SMALL_WRITE_BYTES,
+    ):
         self._spark = spark
         self._data = f"{path}/data"
         self._partition_by = list(partition_by)
+        self._small_write_bytes = small_write_bytes
         self._versions = Folder(spark, f"{path}/versions")
         self._version = _Version()
 
@@ -46,35 +58,37 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current version; later changes do not affect the returned DataFrame."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been committed at {self._versions.uri}")
-        return self._read(self._version.files)
+        return self._read(self._current().files)
+
+    def read_newest_write(self) -> DataFrame:
+        """Only the files that the last change wrote; after ``append``, the appended rows."""
+        return self._read(self._current().newest_files)
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add ``rows``. Given rising ``load`` numbers, a load that is already stored is skipped."""
-        version = self._current()
-        if load is None or version.last_load is None or load > version.last_load:
-            self._commit(rows, version.files, load)
+        last_load = self.last_load
+        if load is None or last_load is None or load > last_load:
+            self._commit(rows, replaced=set(), load=load)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``changes`` in; ``combine`` reduces stored and new rows alike to one row per key."""
-        if not self.exists:
-            self._commit(self._clustered(combine(changes), key), [])
-            return
-        changes = materialize(combine(changes))
-        touched, untouched = self._split_files(changes.select(*key))
-        self._commit(self._clustered(combine(self._read(touched).unionByName(changes)), key), untouched)
+        rows, touched = combine(changes), set()
+        if self.exists:
+            rows = stage(rows) if self._large_files() else rows
+            touched = self._files_to_rewrite(rows.select(*key))
+            rows = combine(self._read(touched).unionByName(rows))
+        self._commit(self._clustered(rows, key), touched)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Withdraw the stored rows that match a row of ``keys`` and add ``rows`` in their place."""
-        untouched = []
+        touched = set()
         if self.exists:
-            touched, untouched = self._split_files(keys)
-            staying = self._read(touched).join(keys, keys.columns, "left_anti")
-            rows = staying.select(*rows.columns).unionByName(rows)
-        self._commit(self._clustered(rows, keys.columns), untouched)
+            touched = self._files_to_rewrite(keys)
+            rows = look_up(self._read(touched), keys, keys.columns, "left_anti").unionByName(rows)
+        self._commit(self._clustered(rows, keys.columns), touched)
 
     def _current(self) -> _Version:
+        """The newest version, found in doubling steps so that a long history is never listed."""
         number, step = self._version.number, 1
         while step:
             if self._versions.has(f"{number + step}.json"):
@@ -86,31 +100,41 @@ class VersionedTable:
         return self._version
 
     def _read(self, files: Iterable[str]) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(self._version.schema))
+        if self._version.schema is None:
+            raise FileNotFoundError(f"No table has been committed at {self._versions.uri}")
+        schema = T.StructType.fromJson(self._version.schema)
         reader = self._spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*[f"{self._data}/{name}" for name in files]).select(*schema.names)
+        return reader.parquet(*[f"{self._data}/{name}" for name in sorted(files)]).select(*schema.names)
+
+    def _large_files(self) -> set[str]:
+        return set(self._version.files) - set(self._version.small_files)
 
-    def _split_files(self, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that hold any of ``keys``, and the others. Only key columns are read."""
-        stored = self._read(self._version.files).select(*keys.columns, "_metadata.file_path")
-        holders = stored.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        touched = {_relative(row.file_path) for row in holders.collect()}
-        return sorted(touched), [name for name in self._version.files if name not in touched]
+    def _files_to_rewrite(self, keys: DataFrame) -> set[str]:
+        """The small files and those that hold any of ``keys``. Only key columns are read to find them."""
+        touched = set(self._version.small_files)
+        if large_files := self._large_files():
+            stored = self._read(large_files).select(*keys.columns, "_metadata.file_path")
+            holders = look_up(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
+            touched.update(_relative(row.file_path) for row in holders.collect())
+        return touched
 
     def _clustered(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keep rows that change together in the same files, so that later merges touch few."""
         return rows.hint("rebalance", *(self._partition_by or key[:1]))
 
-    def _commit(self, rows: DataFrame, kept_files: Sequence[str], load: int | None = None) -> None:
-        base, name = self._version, unique_name()
-        folder = f"{self._data}/write={name}"
+    def _commit(self, rows: DataFrame, replaced: set[str], load: int | None = None) -> None:
+        base, name = self._version, f"write={unique_name()}"
+        folder = f"{self._data}/{name}"
         rows.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*self._partition_by).parquet(folder)
-        written = self._spark.read.schema(rows.schema).parquet(folder).inputFiles()
+        written = [_relative(uri) for uri in self._spark.read.schema(rows.schema).parquet(folder).inputFiles()]
+        is_small = Folder(self._spark, folder).size() < self._small_write_bytes
         version = _Version(
-            base.number + 1,
-            rows.schema.json(),
-            [*kept_files, *map(_relative, written)],
-            base.last_load if load is None else load,
+            number=base.number + 1,
+            schema=rows.schema.jsonValue(),
+            files=[file for file in base.files if file not in replaced] + written,
+            small_files=[file for file in base.small_files if file not in replaced] + (written if is_small else []),
+            newest_files=written,
+            last_load=base.last_load if load is None else load,
         )
         self._versions.publish_text(f"{version.number}.json", json.dumps(version._asdict()), f"_{name}")
         self._version = version
@@ -128,19 +152,21 @@ class DerivedTable:
     one that stopped between its two writes, then changes nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], derive: Callable[[DataFrame], DataFrame]
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], derive: Callable[[DataFrame], DataFrame]):
         self._log = VersionedTable(spark, f"{path}/log")
         self._table = VersionedTable(spark, path)
         self._key = list(key)
         self._derive = derive
 
     def merge(self, facts: DataFrame, load: int | None = None) -> None:
-        facts = materialize(facts)
+        """Log ``facts`` and bring the rows of their keys up to date."""
         self._log.append(facts, load)
-        keys = facts.select(*self._key).distinct()
-        self._table.replace(keys, self._derive(self._log.read().join(keys, self._key, "left_semi")))
+        keys = self._log.read_newest_write().select(*self._key).distinct()
+        logged = self._log.read()
+        if self._table.exists:
+            logged = look_up(logged, keys, self._key, "left_semi")
+        self._table.replace(keys, self._derive(logged))
 
     def read(self) -> DataFrame:
+        """The current rows of all keys."""
         return self._table.read()

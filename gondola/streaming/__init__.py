@@ -5,11 +5,7 @@ the current result. None sets a watermark: responses and batches turn up weeks l
 dropped for that.
 """
 
-from gondola.streaming.monitoring import (
-    stream_fetch_error_windows,
-    stream_request_timeouts,
-    stream_scan_progress,
-)
+from gondola.streaming.monitoring import stream_fetch_error_windows, stream_request_timeouts, stream_scan_progress
 from gondola.streaming.prices import stream_latest_prices, stream_price_alerts
 from gondola.streaming.products import stream_html_cards, stream_rest_products, stream_snapshot_files
 

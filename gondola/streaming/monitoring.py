@@ -11,7 +11,7 @@ from gondola.operators.scans import scan_progress
 from gondola.operators.series import first_event_within
 from gondola.sources.tables import read_responses, stream_table
 from gondola.sources.versioned_table import DerivedTable, VersionedTable
-from gondola.streaming.runner import drain
+from gondola.streaming.runner import drain, without_repeats
 from gondola.workspace import materialize, output_folder
 
 ANSWER_LIMIT = timedelta(seconds=60)
@@ -26,10 +26,11 @@ def stream_fetch_error_windows(spark: SparkSession, data_dir: str, output_dir: s
     folder = f"{output_folder(spark, output_dir)}/streams/fetch_errors"
     table = VersionedTable(spark, f"{folder}/windows")
     alert = f"attempts >= {ALERT_MIN_ATTEMPTS} AND errors * 100 >= attempts * {ALERT_ERROR_PERCENT} AS alert"
+    attempts = read_responses(spark, data_dir, read=stream_table).select(
+        "source", "response_id", "retailer", "fetched_at", "status", is_error().alias("is_error")
+    )
     windows = (
-        read_responses(spark, data_dir, read=stream_table)
-        .select("source", "response_id", "retailer", "fetched_at", "status", is_error().alias("is_error"))
-        .dropDuplicates(["source", "response_id"])
+        without_repeats(attempts, ["source", "response_id"])
         .groupBy("retailer", F.window("fetched_at", "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("attempts"),

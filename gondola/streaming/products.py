@@ -18,7 +18,7 @@ from gondola.plans.archive.replay import check_snapshots, file_outcomes, valid_s
 from gondola.sources.snapshots import empty_snapshot_files, snapshot_file_stream
 from gondola.sources.tables import read_table, stream_table
 from gondola.sources.versioned_table import VersionedTable
-from gondola.streaming.runner import drain
+from gondola.streaming.runner import drain, first_deliveries
 from gondola.workspace import materialize, output_folder
 
 
@@ -35,22 +35,26 @@ def stream_rest_products(spark: SparkSession, data_dir: str, output_dir: str | N
     A run must be registered before its pages arrive; records of an unknown run are quarantined too.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/rest_products"
-    products, quarantine = (VersionedTable(spark, f"{folder}/{name}") for name in ("products", "quarantine"))
+    products, quarantine, seen = (
+        VersionedTable(spark, f"{folder}/{name}") for name in ("products", "quarantine", "seen_responses")
+    )
     place = ["response_id", "pos", "run_id"]
 
     def store(pages: DataFrame, batch_no: int) -> None:
+        pages = first_deliveries(pages, seen, "response_id")
         checked = _check_pages(pages, read_table(spark, data_dir, "crawl_runs"))
         raw_json = F.when(~is_valid(), F.to_json("item")).alias("raw_json")
         checked = materialize(checked.select(*place, *field_names(PRODUCT), raw_json, "errors"))
         products.append(checked.where(is_valid()).drop("raw_json", "errors"), batch_no)
         quarantine.append(checked.where(~is_valid()).select(*place, "raw_json", "errors"), batch_no)
+        seen.append(checked.where("pos = 0").select("response_id"), batch_no)
 
     pages = (
         stream_table(spark, data_dir, REST.table)
         .where((F.col("entity") == "products") & ~is_error())
         .select("response_id", "run_id", "category_key", "body")
     )
-    drain(pages.dropDuplicates(["response_id"]), folder, store)
+    drain(pages, folder, store)
     return products.read()
 
 

@@ -1,8 +1,14 @@
 """Running a stream over whatever has arrived, so that a scheduler can start it again at any time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gondola.operators.ranking import first_per_key
+from gondola.sources.versioned_table import VersionedTable
+
+_DEDUPLICATION_SALTS = 256
 
 
 def drain(
@@ -21,3 +27,21 @@ def drain(
         .start()
         .awaitTermination()
     )
+
+
+def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream of small rows with each key once, however late its copies come.
+
+    Streaming deduplication does not combine copies before its shuffle, so a salted first pass does.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _DEDUPLICATION_SALTS)
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+
+def first_deliveries(batch: DataFrame, seen: VersionedTable, key: str) -> DataFrame:
+    """Each row of a micro-batch once, unless ``seen`` holds its key; for rows too large to shuffle twice.
+
+    The caller adds the keys to ``seen`` as the last write of the batch.
+    """
+    rows = first_per_key(batch, [key], [key])
+    return rows.join(seen.read(), key, "left_anti") if seen.exists else rows

@@ -22,7 +22,8 @@ SELECT path, retailer, saved_at,
     CASE WHEN count(list) = 0 THEN 'unreadable' WHEN count(pos) = 0 THEN 'empty'
         WHEN bool_and(is_valid) THEN 'loaded' ELSE 'rejected' END AS outcome,
     count(pos)::INT AS records, (count(*) FILTER (NOT is_valid))::INT AS invalid_records
-FROM snapshots LEFT JOIN saved_products USING (path) WHERE entity = 'products' GROUP BY ALL
+FROM snapshots JOIN output_files USING (path) LEFT JOIN saved_products USING (path)
+WHERE entity = 'products' AND content IS NOT NULL GROUP BY ALL
 """
 
 STREAM_FETCH_ERROR_WINDOWS = f"""

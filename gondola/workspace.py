@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gondola.filesystem import Folder
+from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,6 +51,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, which can be read in part and whose true size Spark knows.
+
+    A staged table that turns out small is broadcast from the start, so the other side of a join with it
+    is never shuffled; a large one is joined by shuffle.
+    """
+    folder = f"{shared_folder(rows.sparkSession)}/staged-{unique_name()}"
+    rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -42,7 +42,7 @@ def _sort_key(value) -> tuple:
     if isinstance(value, list | tuple):
         return 3, [_sort_key(item) for item in value]
     if isinstance(value, int) or (isinstance(value, float) and math.isfinite(value)):
-        return 2, float(f"{value:.9g}")
+        return 2, value if value % 1 == 0 else float(f"{value:.9g}")
     return (0, "") if value is None else (1, str(value.astimezone(UTC) if isinstance(value, datetime) else value))
 
 

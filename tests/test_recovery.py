@@ -61,12 +61,24 @@ def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), partition_by=["shop"])
+    table = VersionedTable(spark, str(tmp_path), partition_by=["shop"], small_write_bytes=0)
     table.upsert(prices(spark, ("a", "x", 1), ("b", "x", 1)), ["shop", "code"], highest)
     before = set(table.read().inputFiles())
     table.upsert(prices(spark, ("a", "x", 2)), ["shop", "code"], highest)
     (kept,) = before & set(table.read().inputFiles())
     assert "/shop=b/" in kept
+    table.replace(frame(spark, "shop string", [("b",)]), prices(spark, ("ñ %41/c", "x", 3)))
+    table.upsert(prices(spark, ("ñ %41/c", "x", 4)), ["shop", "code"], highest)
+    assert values_of(table.read()) == [("a", "x", 2), ("ñ %41/c", "x", 4)]
+
+
+def test_a_merge_compacts_small_writes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for code in "xyz":
+        table.append(prices(spark, ("a", code, 1)))
+    table.replace(frame(spark, "code string", [("y",)]), prices(spark))
+    assert len(table.read().inputFiles()) == 1
+    assert values_of(table.read(), "code") == [("x",), ("z",)]
 
 
 def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
