@@ -29,12 +29,17 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("input_dir", help="the folder of input tables, or of snapshot files")
-        command.add_argument("--output", help="where the job writes; its result goes to results/<job>")
+        options = list(inspect.signature(job).parameters.values())[2:]
+        command.add_argument(
+            "--output",
+            required=any(option.default is option.empty for option in options),
+            help="where the job writes; its result goes to results/<job>",
+        )
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for parameter in inspect.signature(job).parameters.values():
-            if convert := _OPTION_TYPES.get(parameter.annotation if parameter.default is not parameter.empty else None):
-                flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+        for option in options:
+            if option.name != "output_dir" and option.annotation in _OPTION_TYPES:
+                flag, convert = f"--{option.name.replace('_', '-')}", _OPTION_TYPES[option.annotation]
+                command.add_argument(flag, type=convert, default=option.default, help="default: %(default)s")
     return parser
 
 

@@ -35,8 +35,10 @@ class Folder:
         """The bytes of all files in and below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def has_subfolders(self) -> bool:
-        return any(entry.isDirectory() for entry in self._fs.listStatus(self._path))
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside; none if this one does not exist."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))

@@ -75,4 +75,5 @@ def is_usable_barcode(code: str) -> Column:
     """Whether a code is an EAN-13 with a correct check digit, and not the all-zero placeholder."""
     # Modulo 10, a quotient equals its last digit.
     weighted = " + ".join(f"n div {10**place} * {3 if place % 2 else 1}" for place in range(13))
-    return looks_like_barcode(code) & F.expr(f"exists(array(try_cast({code} AS bigint)), n -> n > 0 AND ({weighted}) % 10 = 0)")
+    checks_out = f"exists(array(try_cast({code} AS bigint)), n -> n > 0 AND ({weighted}) % 10 = 0)"
+    return looks_like_barcode(code) & F.expr(checks_out)

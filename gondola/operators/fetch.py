@@ -22,6 +22,10 @@ Transport = Callable[[str, str, dict[str, str], str | None], tuple[int, str]]
 
 SUPPORTED_METHODS = ("GET", "POST")
 
+# The default pace of a live crawl.
+SECONDS_PER_REQUEST = 5.0
+CONNECTIONS_PER_HOST = 4
+
 _ANSWER = T.StructType(
     [
         T.StructField("status", T.IntegerType()),
@@ -79,7 +83,7 @@ def fetch_html(requests: DataFrame, captures: DataFrame, scope: Sequence[str] =
 
 
 def fetch_live(
-    requests: DataFrame, transport: Transport, seconds_per_request: float, connections_per_host: int = 1
+    requests: DataFrame, transport: Transport, seconds_per_request: float, connections_per_host: int
 ) -> DataFrame:
     """Send each request once, in queue order, and add its status, body, error and timing.
 

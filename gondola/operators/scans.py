@@ -21,12 +21,17 @@ from gondola.operators.responses import (
 PAGES_PER_BLOCK = 2**15
 
 
-def expand_pages(rows: DataFrame, last_page: Column) -> DataFrame:
-    """Repeat each row for every ``page_no`` from 1 to ``last_page``; not at all if that is below 1."""
+def expand_pages(rows: DataFrame, last_page: Column, first_page: int = 1) -> DataFrame:
+    """Repeat each row for every ``page_no`` from ``first_page`` to ``last_page``, if there is any.
+
+    Numbers are made block by block, so that no array grows with a pager's claim.
+    """
+    blocks = f"if(_last >= {first_page}, sequence({first_page}, _last, {PAGES_PER_BLOCK}), NULL)"
+    pages = f"sequence(_first, least(_first + {PAGES_PER_BLOCK - 1}, _last))"
     return (
         rows.withColumn("_last", last_page.cast("bigint"))
-        .withColumn("_first", F.explode(F.expr(f"if(_last > 0, sequence(1, _last, {PAGES_PER_BLOCK}), NULL)")))
-        .withColumn("_page", F.explode(F.expr(f"sequence(_first, least(_first + {PAGES_PER_BLOCK - 1}, _last))")))
+        .withColumn("_first", F.explode(F.expr(blocks)))
+        .withColumn("_page", F.explode(F.expr(pages)))
         .select(*rows.columns, F.col("_page").cast("int").alias("page_no"))
     )
 

@@ -108,6 +108,11 @@ def is_valid() -> Column:
     return F.size("errors") == 0
 
 
+def raw_json_if_invalid() -> Column:
+    """The column ``raw_json``: the whole record if it has errors, for whoever has to repair it."""
+    return F.when(~is_valid(), F.to_json("item")).alias("raw_json")
+
+
 def gate_batches(
     checked: DataFrame, batch_key: Sequence[str], mode: Literal["batch", "row"] = "batch"
 ) -> DataFrame:

@@ -1,11 +1,17 @@
 """Writing, cataloguing and reloading snapshots and CSV exports."""
 
 from gondola.plans.archive.exports import csv_exports_reload, listings_csv_export, snapshot_write, unified_listings
-from gondola.plans.archive.replay import snapshot_categories_replay, snapshot_inventory, snapshot_products_replay
+from gondola.plans.archive.replay import (
+    rest_products_replay,
+    snapshot_categories_replay,
+    snapshot_inventory,
+    snapshot_products_replay,
+)
 
 __all__ = [
     "csv_exports_reload",
     "listings_csv_export",
+    "rest_products_replay",
     "snapshot_categories_replay",
     "snapshot_inventory",
     "snapshot_products_replay",

@@ -69,6 +69,7 @@ def listings_csv_export(spark: SparkSession, data_dir: str, output_dir: str | No
         field_names(PRODUCT),
         order=["row_index"],
         index="row_index",
+        replace=True,
     )
     exported = read_csv(spark, folder, f"row_index bigint, {_PRODUCT_SCHEMA}")
     return exported.select("supermarket", "row_index", "code", "name", "price", "category", "ingestion_time")

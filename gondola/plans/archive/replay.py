@@ -1,6 +1,4 @@
-"""Rebuilding validated tables from single-file snapshots, without fetching anything again."""
-
-from collections.abc import Sequence
+"""Rebuilding validated tables from saved snapshots, without fetching anything again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +16,15 @@ from gondola.operators.validation import (
     validation_errors,
 )
 from gondola.sources.csv_files import write_csv
-from gondola.sources.sinks import folder_name, write_table
-from gondola.sources.snapshots import parse_snapshot_names, read_snapshot_files
+from gondola.sources.sinks import folder_name, new_edition, newest_edition, write_table
+from gondola.sources.snapshots import parse_snapshot_names, read_snapshot_files, read_snapshots
 from gondola.sources.tables import read_table
 from gondola.workspace import concurrently, materialize, output_folder
 
-SCHEMAS = {"categories": CATEGORY, "products": PRODUCT}
+_SCHEMAS = {"categories": CATEGORY, "products": PRODUCT}
 
 _FILE = ["path", "retailer", "saved_at"]
-_RECORD_PATH: Sequence[str] = REST.product_path
+_RECORD_PATH = REST.product_path
 
 
 def check_snapshots(files: DataFrame, entity: str) -> DataFrame:
@@ -40,13 +38,13 @@ def check_snapshots(files: DataFrame, entity: str) -> DataFrame:
         *_FILE, "is_readable", F.posexplode_outer(record_list(_RECORD_PATH, bare_list=True)).alias("pos", "item")
     )
     tagged = default_ingestion_time(tag_retailer(items, F.col("retailer")), F.col("saved_at"))
-    return materialize(conform(tagged, SCHEMAS[entity]).drop("item"))
+    return materialize(conform(tagged, _SCHEMAS[entity]).drop("item"))
 
 
 def valid_snapshot_rows(checked: DataFrame, entity: str) -> DataFrame:
     """The records of the files in which every record is valid."""
     valid = gate_batches(checked.where("pos IS NOT NULL"), ["path"])
-    return valid.select("path", "pos", *field_names(SCHEMAS[entity]))
+    return valid.select("path", "pos", *field_names(_SCHEMAS[entity]))
 
 
 def file_outcomes(checked: DataFrame) -> DataFrame:
@@ -74,12 +72,12 @@ def replay_snapshots(files: DataFrame, entity: str, output_dir: str | None = Non
     checked = check_snapshots(files, entity)
     valid = valid_snapshot_rows(checked, entity)
     errors = validation_errors(checked.where("pos IS NOT NULL"), ["path", "pos"])
-    per_retailer = {"retailer": folder_name(F.col("supermarket"))}
+    per_retailer, fields = {"retailer": folder_name(F.col("supermarket"))}, field_names(_SCHEMAS[entity])
     concurrently(
         spark,
         lambda: write_table(file_outcomes(checked), f"{folder}/files"),
         lambda: write_table(errors, f"{folder}/rejects"),
-        lambda: write_csv(valid, f"{folder}/csv", per_retailer, field_names(SCHEMAS[entity]), ["path", "pos"]),
+        lambda: write_csv(valid, new_edition(f"{folder}/csv"), per_retailer, fields, ["path", "pos"]),
     )
     return valid
 
@@ -94,6 +92,19 @@ def snapshot_categories_replay(spark: SparkSession, data_dir: str, output_dir: s
     return replay_snapshots(read_table(spark, data_dir, "output_files"), "categories", output_dir)
 
 
+def rest_products_replay(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Validate again the raw product snapshots that the last REST ingestion left in ``output_dir``.
+
+    This recovers rejected runs once the schema or their snapshots have been mended, even if the
+    responses are gone.
+    """
+    saved = read_snapshots(spark, newest_edition(spark, f"{output_dir}/rest/products/raw"), ["retailer", "run"])
+    items = saved.selectExpr("CAST(run AS bigint) AS run_id", "item")
+    tagged = tag_retailer(items.join(read_table(spark, data_dir, "crawl_runs"), "run_id"), F.col("retailer"))
+    checked = conform(tagged, PRODUCT).select("run_id", *field_names(PRODUCT), "errors")
+    return gate_batches(materialize(checked), ["run_id"])
+
+
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the archived files, and mark each retailer's newest usable snapshot of each entity."""
     files = parse_snapshot_names(read_table(spark, data_dir, "output_files"))

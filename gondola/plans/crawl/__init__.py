@@ -1,7 +1,7 @@
 """Planning requests, answering them and paging through categories."""
 
 from gondola.plans.crawl.fetching import fetch_html_captured, fetch_json_captured, live_crawl, request_defaults
-from gondola.plans.crawl.pagination import crawl_in_rounds
+from gondola.plans.crawl.pagination import crawl_in_rounds, live_pagination
 from gondola.plans.crawl.planning import (
     category_work_list,
     category_work_slice,
@@ -9,6 +9,7 @@ from gondola.plans.crawl.planning import (
     graphql_category_requests,
     graphql_request_payloads,
     html_page_requests,
+    html_resume_requests,
     rest_page_requests,
 )
 
@@ -22,7 +23,9 @@ __all__ = [
     "graphql_category_requests",
     "graphql_request_payloads",
     "html_page_requests",
+    "html_resume_requests",
     "live_crawl",
+    "live_pagination",
     "request_defaults",
     "rest_page_requests",
 ]

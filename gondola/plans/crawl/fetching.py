@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.web import request_headers, request_method
-from gondola.operators.fetch import Transport, fetch_html, fetch_json, fetch_live
+from gondola.operators.fetch import (
+    CONNECTIONS_PER_HOST,
+    SECONDS_PER_REQUEST,
+    Transport,
+    fetch_html,
+    fetch_json,
+    fetch_live,
+)
 from gondola.operators.responses import JSON_SOURCES
 from gondola.sources.sinks import write_table
 from gondola.sources.tables import SOURCES, read_responses, read_table
@@ -51,8 +58,8 @@ def live_crawl(
     data_dir: str,
     output_dir: str | None = None,
     transport: Transport | None = None,
-    seconds_per_request: float = 5.0,
-    connections_per_host: int = 4,
+    seconds_per_request: float = SECONDS_PER_REQUEST,
+    connections_per_host: int = CONNECTIONS_PER_HOST,
 ) -> DataFrame:
     """Send the queued requests to the storefronts, paced per host, and log every attempt as a response.
 

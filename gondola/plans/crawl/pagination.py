@@ -5,9 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.operators.responses import PRODUCT_PAGE_KEY, REST, SCAN_KEY, JsonSource, page_state, product_pages
+from gondola.operators.fetch import CONNECTIONS_PER_HOST, SECONDS_PER_REQUEST, Transport, fetch_live
+from gondola.operators.responses import (
+    JSON_SOURCES,
+    PRODUCT_PAGE_KEY,
+    REST,
+    JsonSource,
+    page_state,
+    product_pages,
+)
+from gondola.plans.crawl.planning import address_pages, as_queue, read_settings
 from gondola.plans.ingest.json_runs import read_valid_categories, work_list
 from gondola.sources.tables import read_table
+from gondola.sources.transport import http_transport
 from gondola.sources.versioned_table import VersionedTable
 from gondola.workspace import output_folder, stage
 
@@ -26,13 +36,24 @@ def paginate(
     while True:
         page_no = (log.last_load or 0) + 1
         if page_no > 1:
-            categories = log.read_newest_write().where("state = 'ok'")
+            categories = log.read_newest_write().where("state = 'ok'").select(*categories.columns)
             if categories.isEmpty():
                 return log.read()
-        requests = categories.selectExpr(*SCAN_KEY, f"{page_no} AS page_no", "'products' AS entity")
+        requests = categories.selectExpr("*", f"{page_no} AS page_no", "'products' AS entity")
         log.append(page_state(fetch(requests), source).drop("document"), load=page_no)
 
 
+def _tally(pages: DataFrame) -> DataFrame:
+    """Per run and page number: how many scans went on, found their end or broke off."""
+    return pages.groupBy("run_id", F.col("page_no").alias("round_no")).agg(
+        F.count("*").alias("requested"),
+        F.expr("count_if(state = 'ok') AS continued"),
+        F.expr("count_if(state = 'empty') AS finished"),
+        F.expr("count_if(state NOT IN ('ok', 'empty')) AS broken"),
+        F.sum("records").alias("records"),
+    )
+
+
 def crawl_in_rounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the REST crawl from its captures, one page number at a time, and count how each step went."""
     latest = product_pages(read_table(spark, data_dir, REST.table))
@@ -44,10 +65,29 @@ def crawl_in_rounds(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda requests: requests.join(captures, PRODUCT_PAGE_KEY, "left"),
         VersionedTable(spark, f"{output_folder(spark, output_dir)}/crawled_pages"),
     )
-    return pages.groupBy("run_id", F.col("page_no").alias("round_no")).agg(
-        F.count("*").alias("requested"),
-        F.expr("count_if(state = 'ok') AS continued"),
-        F.expr("count_if(state = 'empty') AS finished"),
-        F.expr("count_if(state NOT IN ('ok', 'empty')) AS broken"),
-        F.sum("records").alias("records"),
-    )
+    return _tally(pages)
+
+
+def live_pagination(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: str = REST.name,
+    transport: Transport | None = None,
+    seconds_per_request: float = SECONDS_PER_REQUEST,
+    connections_per_host: int = CONNECTIONS_PER_HOST,
+) -> DataFrame:
+    """Page through the listed categories of the REST or GraphQL storefronts themselves, paced per host.
+
+    The pages are kept in ``live_pages/<source>``; the result counts how each page number went.
+    """
+    kind = {known.name: known for known in JSON_SOURCES}[source]
+    settings = read_settings(spark, data_dir)
+
+    def fetch(pages: DataFrame) -> DataFrame:
+        requests = as_queue(address_pages(pages.join(settings, "retailer"), kind))
+        return fetch_live(requests, transport or http_transport(), seconds_per_request, connections_per_host)
+
+    categories = work_list(read_valid_categories(spark, data_dir, kind), kind, "retailer", "store_reference")
+    log = VersionedTable(spark, f"{output_folder(spark, output_dir)}/live_pages/{source}")
+    return _tally(paginate(categories, kind, fetch, log))

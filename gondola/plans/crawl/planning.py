@@ -15,6 +15,8 @@ from gondola.operators.responses import (
     SCAN_KEY,
     JsonSource,
     product_page_states,
+    product_pages,
+    usable_body,
 )
 from gondola.operators.scans import expand_pages, scan_progress
 from gondola.operators.work_lists import DEFAULT_SEED, count_keys, distinct_keys, shuffle_keys, slice_keys
@@ -28,7 +30,8 @@ from gondola.workspace import output_folder
 TRIAL_SLICES = {"rest": (15, -3), "graphql": (18, -2), "html": (18, -2)}
 
 
-def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``address_pages`` needs to know of each retailer."""
     return read_table(spark, data_dir, "retailers").drop("source")
 
 
@@ -41,19 +44,32 @@ def _listed_scans(spark: SparkSession, data_dir: str, source: JsonSource) -> Dat
 
 
 def address_pages(pages: DataFrame, source: JsonSource) -> DataFrame:
-    """Add ``method``, ``url`` and ``payload`` to product pages that carry their retailer's settings."""
+    """Turn the retailer settings that product pages carry into their ``method``, ``url`` and ``payload``."""
     category, page_no, base_url = F.col("category_key"), F.col("page_no"), F.col("base_url")
     if source == REST:
         method, url, payload = "GET", offset_url(base_url, category, page_no), F.lit(None).cast("string")
     else:
         settings = [F.col(name) for name in ("client_id", "store_reference", "product_query")]
         method, url, payload = "POST", base_url, product_payload(category, page_no, *settings)
-    return pages.withColumns({"method": F.lit(method), "url": url, "payload": payload})
+    addressed = pages.withColumns({"method": F.lit(method), "url": url, "payload": payload})
+    return addressed.drop("base_url", "client_id", "product_query")
+
+
+def as_queue(pages: DataFrame) -> DataFrame:
+    """Give addressed product pages the remaining columns of the request queue."""
+    return pages.withColumns(
+        {
+            "request_id": F.xxhash64(*PRODUCT_PAGE_KEY, "method", F.current_timestamp()),
+            "entity": F.lit("products"),
+            "headers": F.lit(None).cast("array<struct<name string, value string>>"),
+            "queued_at": F.current_timestamp(),
+        }
+    )
 
 
 def _repeat_requests(spark: SparkSession, data_dir: str, source: JsonSource) -> DataFrame:
     """A request for every page of each scan, and one more to find its end."""
-    scans = _listed_scans(spark, data_dir, source).join(_settings(spark, data_dir), "retailer")
+    scans = _listed_scans(spark, data_dir, source).join(read_settings(spark, data_dir), "retailer")
     return address_pages(expand_pages(scans, F.col("pages_read") + 1), source)
 
 
@@ -62,7 +78,7 @@ def category_work_list(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     categories = read_valid_categories(spark, data_dir, REST)
     run = ["run_id", "retailer"]
     slugs = shuffle_keys(count_keys(distinct_keys(categories, "slug", "pos", run), run), "slug", seed, run)
-    return slugs.join(_settings(spark, data_dir), "retailer", "left").select(
+    return slugs.join(read_settings(spark, data_dir), "retailer", "left").select(
         "run_id",
         "slug",
         "seen_no",
@@ -143,22 +159,38 @@ def crawl_resume_requests(spark: SparkSession, data_dir: str, output_dir: str |
             _listed_scans(spark, data_dir, source)
             .where("next_state != 'empty'")
             .withColumn("page_no", F.col("pages_read") + 1)
+            .withColumnsRenamed({"next_state": "reason", "records": "records_so_far"})
             .join(attempts, PRODUCT_PAGE_KEY, "left")
-            .join(_settings(spark, data_dir), "retailer", "left")
+            .fillna(0, ["attempts"])
+            .join(read_settings(spark, data_dir), "retailer", "left")
         )
         return address_pages(pages, source).withColumn("source", F.lit(source.name))
 
-    request = ["retailer", "entity", "method", "url", "payload"]
-    queue = (
-        union_batches(*map(unfinished, JSON_SOURCES))
-        .withColumn("entity", F.lit("products"))
-        .selectExpr(
-            "source",
-            *PRODUCT_PAGE_KEY,
-            "next_state AS reason",
-            "coalesce(attempts, 0) AS attempts",
-            "records AS records_so_far",
-            *request,
-        )
+    queue = as_queue(union_batches(*map(unfinished, JSON_SOURCES))).drop("pages_read", "store_reference")
+    written = write_table(queue, f"{output_folder(spark, output_dir)}/requests/resume")
+    return written.select("source", *PRODUCT_PAGE_KEY, "reason", "attempts", "records_so_far")
+
+
+def html_resume_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the HTML landing and listing pages that are missing or failed, and queue a request for each.
+
+    Unlike a JSON scan, an HTML category goes on past a bad page, so it may have several holes.
+    """
+    responses = read_table(spark, data_dir, "html_responses")
+    categories = read_menu_leaves(spark, data_dir).selectExpr("run_id", "url AS category_key", "retailer").distinct()
+    planned = expand_pages(plan_pages(categories, responses), F.greatest("max_page", F.lit(0)), first_page=0)
+    fetched = product_pages(responses.withColumn("is_good", usable_body().isNotNull()))
+    category, page_no = F.col("category_key"), F.col("page_no")
+    holes = planned.join(fetched.select(*PRODUCT_PAGE_KEY, "is_good"), PRODUCT_PAGE_KEY, "left").where(
+        "is_good IS NOT TRUE"
+    )
+    requests = holes.select(
+        *PRODUCT_PAGE_KEY,
+        "retailer",
+        F.expr("if(is_good IS NULL, 'missing', 'failed') AS reason"),
+        F.lit("GET").alias("method"),
+        F.when(page_no == 0, category).otherwise(page_url(category, page_no)).alias("url"),
+        F.lit(None).cast("string").alias("payload"),
     )
-    return write_table(queue, f"{output_folder(spark, output_dir)}/requests/resume").drop(*request)
+    written = write_table(as_queue(requests), f"{output_folder(spark, output_dir)}/requests/resume_html")
+    return written.select(*PRODUCT_PAGE_KEY, "reason", "url")

@@ -1,7 +1,7 @@
 """From logged storefront responses to raw snapshots and validated category and product tables."""
 
 from gondola.plans.ingest.all_retailers import ingest_all_retailers
-from gondola.plans.ingest.graphql import graphql_categories_ingest, graphql_products_ingest
+from gondola.plans.ingest.graphql import graphql_categories_ingest, graphql_products_ingest, graphql_products_quarantine
 from gondola.plans.ingest.html import html_menu_ingest, html_products_ingest, html_sample_crawl
 from gondola.plans.ingest.rest import rest_categories_ingest, rest_products_ingest, rest_products_quarantine
 from gondola.plans.ingest.restart import ingest_restart
@@ -9,6 +9,7 @@ from gondola.plans.ingest.restart import ingest_restart
 __all__ = [
     "graphql_categories_ingest",
     "graphql_products_ingest",
+    "graphql_products_quarantine",
     "html_menu_ingest",
     "html_products_ingest",
     "html_sample_crawl",

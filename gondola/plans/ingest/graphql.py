@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from gondola.functions.json_values import as_string
 from gondola.operators.responses import GRAPHQL, extract_path, unwrap_items
 from gondola.operators.scans import category_documents, scan_products
-from gondola.operators.validation import CATEGORY
+from gondola.operators.validation import CATEGORY, PRODUCT
 from gondola.plans.ingest.json_runs import (
     CATEGORY_COLUMNS,
+    accept_or_quarantine,
     check_categories,
+    checked_products,
     export_valid_runs,
-    read_valid_categories,
+    read_log_and_runs,
     save_raw,
+    valid_categories,
     with_snapshot_name,
     work_list,
 )
-from gondola.sources.tables import read_table
 from gondola.workspace import materialize, output_folder
 
 _PRODUCT_ORDER = ["category_key", "page_no", "pos"]
+_PRODUCT_WITH_SKU = [field._replace(alias="sku") if field.name == "code" else field for field in PRODUCT]
 
 
 def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) -> DataFrame:
@@ -48,14 +51,17 @@ def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str
 
 def graphql_categories_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each GraphQL run's batched response into a raw snapshot and a validated CSV of root categories."""
-    responses, runs = read_table(spark, data_dir, GRAPHQL.table), read_table(spark, data_dir, "crawl_runs")
+    responses, runs = read_log_and_runs(spark, data_dir, GRAPHQL)
     return ingest_categories(responses, runs, output_folder(spark, output_dir)).select(*CATEGORY_COLUMNS)
 
 
 def graphql_products_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Page through each GraphQL run's root categories and save every product, unvalidated, as a snapshot."""
-    return ingest_products(
-        read_table(spark, data_dir, GRAPHQL.table),
-        read_valid_categories(spark, data_dir, GRAPHQL),
-        output_folder(spark, output_dir),
-    )
+    responses, runs = read_log_and_runs(spark, data_dir, GRAPHQL)
+    return ingest_products(responses, valid_categories(responses, runs, GRAPHQL), output_folder(spark, output_dir))
+
+
+def graphql_products_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate GraphQL products into the same table shape as REST products, setting bad records aside."""
+    checked = checked_products(*read_log_and_runs(spark, data_dir, GRAPHQL), GRAPHQL, _PRODUCT_WITH_SKU)
+    return accept_or_quarantine(checked, f"{output_folder(spark, output_dir)}/graphql/products")

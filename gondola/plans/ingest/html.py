@@ -14,7 +14,7 @@ from gondola.operators.markup import (
 from gondola.operators.responses import SCAN_KEY, category_pages
 from gondola.operators.work_lists import DEFAULT_SEED, sample_keys
 from gondola.sources.csv_files import write_csv
-from gondola.sources.sinks import run_folders, write_table
+from gondola.sources.sinks import new_edition, run_folders, write_table
 from gondola.sources.tables import read_table
 from gondola.workspace import materialize, output_folder, stage
 
@@ -44,14 +44,16 @@ def cards_with_context(responses: DataFrame, leaves: DataFrame) -> DataFrame:
 def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) -> DataFrame:
     """Export the menus of ``runs`` and return their leaves."""
     leaves = materialize(menu_leaves(responses, runs))
-    write_csv(leaves, f"{output_dir}/html/categories/csv", run_folders("retailer"), _LEAF_FIELDS, ["leaf_pos"])
+    folder = new_edition(f"{output_dir}/html/categories/csv")
+    write_csv(leaves, folder, run_folders("retailer"), _LEAF_FIELDS, ["leaf_pos"])
     return leaves
 
 
 def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:
     """Export the cards of the menu leaves ``categories`` and return them."""
     cards = materialize(cards_with_context(responses, categories))
-    write_csv(cards, f"{output_dir}/html/products/csv", run_folders("supermercado"), _CARD_FIELDS, _CARD_ORDER)
+    folder = new_edition(f"{output_dir}/html/products/csv")
+    write_csv(cards, folder, run_folders("supermercado"), _CARD_FIELDS, _CARD_ORDER)
     return cards
 
 

@@ -5,26 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.operators.batches import union_batches
 from gondola.operators.responses import JsonSource
-from gondola.operators.scans import scan_categories
+from gondola.operators.scans import scan_categories, scan_products
 from gondola.operators.validation import (
     CATEGORY,
+    PRODUCT,
     Field,
     conform,
     default_ingestion_time,
     field_names,
     gate_batches,
     gate_documents,
+    is_valid,
+    raw_json_if_invalid,
+    tag_category,
     tag_retailer,
     validation_errors,
 )
 from gondola.sources.csv_files import write_csv
-from gondola.sources.sinks import run_folders, write_table
+from gondola.sources.sinks import new_edition, run_folders, write_table
 from gondola.sources.snapshots import snapshot_name, write_snapshots
 from gondola.sources.tables import read_table
 from gondola.workspace import concurrently, materialize
 
 CATEGORY_COLUMNS = ["run_id", "pos", *field_names(CATEGORY)]
+PRODUCT_ORDER = ["category", "page_no", "pos"]
+PRODUCT_COLUMNS = ["run_id", *PRODUCT_ORDER, "code", "name", "price", "supermarket", "ingestion_time"]
+
+
+def read_log_and_runs(spark: SparkSession, data_dir: str, source: JsonSource) -> tuple[DataFrame, DataFrame]:
+    """The response log of ``source``, and the runs."""
+    return read_table(spark, data_dir, source.table), read_table(spark, data_dir, "crawl_runs")
 
 
 def check_categories(items: DataFrame) -> DataFrame:
@@ -41,8 +53,7 @@ def valid_categories(responses: DataFrame, runs: DataFrame, source: JsonSource)
 
 def read_valid_categories(spark: SparkSession, data_dir: str, source: JsonSource) -> DataFrame:
     """``valid_categories`` of the tables in ``data_dir``."""
-    runs = read_table(spark, data_dir, "crawl_runs")
-    return valid_categories(read_table(spark, data_dir, source.table), runs, source)
+    return valid_categories(*read_log_and_runs(spark, data_dir, source), source)
 
 
 def work_list(categories: DataFrame, source: JsonSource, *run_columns: str) -> DataFrame:
@@ -50,24 +61,55 @@ def work_list(categories: DataFrame, source: JsonSource, *run_columns: str) -> D
     return categories.select("run_id", F.col(source.work_key).alias("category_key"), *run_columns).distinct()
 
 
+def tagged_products(responses: DataFrame, source: JsonSource, work: DataFrame, *carried: str) -> DataFrame:
+    """The product records of a work list with ``retailer`` and ``started_at``, tagged from these."""
+    items = scan_products(responses.drop("retailer"), source, work)
+    tagged = tag_category(tag_retailer(items, F.col("retailer")), F.col("started_at"))
+    return tagged.select("run_id", *PRODUCT_ORDER, "supermarket", "ingestion_time", "item", *carried)
+
+
+def checked_products(
+    responses: DataFrame, runs: DataFrame, source: JsonSource, schema: Sequence[Field] = PRODUCT
+) -> DataFrame:
+    """Every product record that ``runs`` collected, materialized: typed, with ``errors`` and ``raw_json``."""
+    work = work_list(valid_categories(responses, runs, source), source, "retailer", "started_at")
+    checked = conform(tagged_products(responses, source, work), schema)
+    return materialize(checked.select(*PRODUCT_COLUMNS, "errors", raw_json_if_invalid()))
+
+
 def with_snapshot_name(runs: DataFrame, entity: str) -> DataFrame:
     """Add the ``snapshot`` name of each row's run; done before records multiply the rows."""
     return runs.withColumn("snapshot", snapshot_name("retailer", entity, "started_at"))
 
 
 def save_raw(records: DataFrame, folder: str, json_text: Column, order: Sequence[str]) -> None:
-    """Save each run's records under ``folder/raw``. Ingesting a run again replaces only its own."""
-    layout = run_folders("retailer")
-    write_snapshots(records, f"{folder}/raw", F.col("snapshot"), json_text, layout, order, replace=True)
+    """Save each run's records as one snapshot under ``folder/raw``."""
+    root = new_edition(f"{folder}/raw")
+    write_snapshots(records, root, F.col("snapshot"), json_text, run_folders("retailer"), order)
 
 
 def export_valid_runs(checked: DataFrame, schema: Sequence[Field], folder: str, order: Sequence[str]) -> DataFrame:
     """Report all errors to ``folder/rejects``, export flawless runs to ``folder/csv`` and return those."""
     checked = materialize(checked)
-    valid = gate_batches(checked, ["run_id"])
-    concurrently(
+
+    def export() -> DataFrame:
+        valid = gate_batches(checked, ["run_id"])
+        write_csv(valid, new_edition(f"{folder}/csv"), run_folders("supermarket"), field_names(schema), order)
+        return valid
+
+    errors = validation_errors(checked, ["run_id", "supermarket", *order])
+    exported, _ = concurrently(checked.sparkSession, export, lambda: write_table(errors, f"{folder}/rejects"))
+    return exported
+
+
+def accept_or_quarantine(checked: DataFrame, folder: str) -> DataFrame:
+    """Write each of ``checked_products`` to ``accepted`` or to ``quarantine``, and return both tables."""
+    place = ["run_id", *PRODUCT_ORDER, "supermarket"]
+    good = gate_batches(checked, ["run_id"], mode="row").select(*PRODUCT_COLUMNS)
+    bad = checked.where(~is_valid()).select(*place, "raw_json", "errors")
+    accepted, quarantined = concurrently(
         checked.sparkSession,
-        lambda: write_table(validation_errors(checked, ["run_id", "supermarket", *order]), f"{folder}/rejects"),
-        lambda: write_csv(valid, f"{folder}/csv", run_folders("supermarket"), field_names(schema), order),
+        lambda: write_table(good, f"{folder}/accepted").withColumn("outcome", F.lit("accepted")),
+        lambda: write_table(bad, f"{folder}/quarantine").withColumn("outcome", F.lit("quarantined")),
     )
-    return valid
+    return union_batches(accepted, quarantined).select(*place, "outcome", "code", "name", "price")

@@ -5,33 +5,25 @@ from pyspark.sql import functions as F
 
 from gondola.functions.json_values import with_members
 from gondola.functions.local_time import iso_timestamp
-from gondola.operators.batches import union_batches
 from gondola.operators.responses import REST
-from gondola.operators.scans import scan_categories, scan_products
-from gondola.operators.validation import (
-    CATEGORY,
-    PRODUCT,
-    conform,
-    gate_batches,
-    is_valid,
-    tag_category,
-    tag_retailer,
-)
+from gondola.operators.scans import scan_categories
+from gondola.operators.validation import CATEGORY, PRODUCT, conform
 from gondola.plans.ingest.json_runs import (
     CATEGORY_COLUMNS,
+    PRODUCT_COLUMNS,
+    PRODUCT_ORDER,
+    accept_or_quarantine,
     check_categories,
+    checked_products,
     export_valid_runs,
+    read_log_and_runs,
     save_raw,
+    tagged_products,
     valid_categories,
     with_snapshot_name,
     work_list,
 )
-from gondola.sources.sinks import write_table
-from gondola.sources.tables import read_table
-from gondola.workspace import concurrently, materialize, output_folder
-
-PRODUCT_ORDER = ["category", "page_no", "pos"]
-PRODUCT_COLUMNS = ["run_id", *PRODUCT_ORDER, "code", "name", "price", "supermarket", "ingestion_time"]
+from gondola.workspace import materialize, output_folder
 
 
 def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) -> DataFrame:
@@ -42,41 +34,24 @@ def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) ->
     return export_valid_runs(check_categories(items), CATEGORY, folder, ["pos"])
 
 
-def _tagged_products(responses: DataFrame, work: DataFrame, *carried: str) -> DataFrame:
-    items = scan_products(responses.drop("retailer"), REST, work)
-    tagged = tag_category(tag_retailer(items, F.col("retailer")), F.col("started_at"))
-    return tagged.select("run_id", *PRODUCT_ORDER, "supermarket", "ingestion_time", "item", *carried)
-
-
 def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:
     """Save, validate and export the products of validated ``categories``; return those of the valid runs."""
     folder = f"{output_dir}/rest/products"
     work = with_snapshot_name(work_list(categories, REST, "retailer", "started_at"), "products")
     work = work.withColumn("iso_time", iso_timestamp("started_at"))
-    items = materialize(_tagged_products(responses, work, "retailer", "snapshot", "iso_time"))
+    items = materialize(tagged_products(responses, REST, work, "retailer", "snapshot", "iso_time"))
     raw = with_members(F.col("item"), category=F.col("category"), ingestion_time=F.col("iso_time"))
     save_raw(items, folder, raw, PRODUCT_ORDER)
     checked = conform(items, PRODUCT).select(*PRODUCT_COLUMNS, "errors")
     return export_valid_runs(checked, PRODUCT, folder, PRODUCT_ORDER)
 
 
-def checked_products(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every product record that ``runs`` collected, typed, with its ``errors`` and raw ``item``."""
-    work = work_list(valid_categories(responses, runs, REST), REST, "retailer", "started_at")
-    return conform(_tagged_products(responses, work), PRODUCT).select(*PRODUCT_COLUMNS, "errors", "item")
-
-
-def read_rest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The REST response log and the runs."""
-    return read_table(spark, data_dir, REST.table), read_table(spark, data_dir, "crawl_runs")
-
-
 def rest_categories_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each REST run's category response into a raw snapshot and a validated category CSV.
 
     One invalid record rejects its run's whole list; the snapshot is saved all the same.
     """
-    responses, runs = read_rest_tables(spark, data_dir)
+    responses, runs = read_log_and_runs(spark, data_dir, REST)
     return ingest_categories(responses, runs, output_folder(spark, output_dir)).select(*CATEGORY_COLUMNS)
 
 
@@ -85,21 +60,11 @@ def rest_products_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
     One invalid record rejects all products of its run, so that a table is complete or absent.
     """
-    responses, runs = read_rest_tables(spark, data_dir)
+    responses, runs = read_log_and_runs(spark, data_dir, REST)
     return ingest_products(responses, valid_categories(responses, runs, REST), output_folder(spark, output_dir))
 
 
 def rest_products_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load REST products record by record, setting bad records aside instead of losing their run."""
-    folder = f"{output_folder(spark, output_dir)}/rest/products"
-    checked = checked_products(*read_rest_tables(spark, data_dir))
-    checked = materialize(checked.withColumn("raw_json", F.when(~is_valid(), F.to_json("item"))).drop("item"))
-    place = ["run_id", *PRODUCT_ORDER, "supermarket"]
-    good = gate_batches(checked, ["run_id"], mode="row").select(*PRODUCT_COLUMNS)
-    bad = checked.where(~is_valid()).select(*place, "raw_json", "errors")
-    accepted, quarantined = concurrently(
-        spark, lambda: write_table(good, f"{folder}/accepted"), lambda: write_table(bad, f"{folder}/quarantine")
-    )
-    return union_batches(
-        accepted.withColumn("outcome", F.lit("accepted")), quarantined.withColumn("outcome", F.lit("quarantined"))
-    ).select(*place, "outcome", "code", "name", "price")
+    checked = checked_products(*read_log_and_runs(spark, data_dir, REST), REST)
+    return accept_or_quarantine(checked, f"{output_folder(spark, output_dir)}/rest/products")

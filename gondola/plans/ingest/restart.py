@@ -5,10 +5,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.operators.responses import REST
 from gondola.operators.validation import gate_batches, is_valid
-from gondola.plans.ingest.rest import checked_products, read_rest_tables
+from gondola.plans.ingest.json_runs import checked_products, read_log_and_runs
 from gondola.sources.versioned_table import VersionedTable
-from gondola.workspace import materialize, output_folder
+from gondola.workspace import output_folder, stage
 
 _FIRST_START_UNTIL = datetime(2024, 10, 7, tzinfo=UTC)
 
@@ -34,13 +35,12 @@ class ProductLoad:
         """The first half of ``start``. Returns the ledger rows still to record; None if nothing was due."""
         if self.ledger.exists:
             runs = runs.join(self.ledger.read(), "run_id", "left_anti")
-        due = materialize(runs.join(responses.select("run_id").distinct(), "run_id"))
+        due = stage(runs.join(responses.select("run_id").distinct(), "run_id"))
         first, last = due.selectExpr("min(run_id)", "max(run_id)").first()
         if first is None and self.ledger.exists:
             return None
         # A range reaches the Parquet reader, which then skips the bodies of long-finished runs.
-        checked = checked_products(responses.where(F.col("run_id").between(first, last)), due)
-        checked = materialize(checked.drop("item"))
+        checked = checked_products(responses.where(F.col("run_id").between(first, last)), due, REST).drop("raw_json")
         self.products.replace(due.select("run_id"), gate_batches(checked, ["run_id"]))
         collected = checked.groupBy("run_id").agg(
             F.when(F.every(is_valid()), "loaded").otherwise("rejected").alias("outcome"),
@@ -66,7 +66,7 @@ def ingest_restart(
     The first start takes the runs before ``first_until``. The second stores the following week's but
     never records them. The third finishes everything, and the report shows each run stored once.
     """
-    responses, runs = read_rest_tables(spark, data_dir)
+    responses, runs = read_log_and_runs(spark, data_dir, REST)
     folder = f"{output_folder(spark, output_dir)}/rest/product_load"
     started_at = F.col("started_at")
     ProductLoad(spark, folder).start(responses, runs.where(started_at < first_until))

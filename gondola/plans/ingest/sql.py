@@ -125,6 +125,17 @@ SELECT run_id, category, page_no, pos, supermarket, if(is_valid, 'accepted', 'qu
 FROM rest_collected
 """
 
+GRAPHQL_PRODUCTS_QUARANTINE = f"""{WITH_INGESTED},
+typed AS (
+    SELECT run_id, category_key AS category, page_no, pos, crawl_runs.retailer AS supermarket, {PRODUCT_FIELDS},
+        if(json_exists(item, '$.sku'), {string_of(member("sku"))}, code) AS sku,
+        sku || name || price IS NOT NULL AS is_valid
+    FROM graphql_records JOIN graphql_work USING (run_id, category_key) JOIN crawl_runs USING (run_id))
+SELECT run_id, category, page_no, pos, supermarket, if(is_valid, 'accepted', 'quarantined') AS outcome,
+    if(is_valid, sku, NULL) AS code, if(is_valid, name, NULL) AS name, if(is_valid, price, NULL) AS price
+FROM typed
+"""
+
 INGEST_RESTART = f"""{WITH_INGESTED}
 SELECT run_id,
     CASE WHEN count(pos) = 0 THEN 'empty' WHEN bool_and(is_valid) THEN 'loaded' ELSE 'rejected' END

@@ -23,6 +23,7 @@ from gondola.plans.quality.json_pages import (
     product_page_counts,
     product_rejects,
     record_schema_inference,
+    repeated_pages,
     schema_drift,
 )
 
@@ -44,6 +45,7 @@ __all__ = [
     "product_page_counts",
     "product_rejects",
     "record_schema_inference",
+    "repeated_pages",
     "schema_drift",
     "tax_reconciliation",
 ]

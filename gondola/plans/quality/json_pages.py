@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.json_values import as_string, as_whole_number
@@ -19,6 +19,7 @@ from gondola.operators.responses import (
     extract_path,
     latest_page_states,
     product_page_states,
+    record_list,
 )
 from gondola.operators.scans import scan_categories, scan_pages, scan_products, scan_progress
 from gondola.operators.validation import (
@@ -76,10 +77,24 @@ def product_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_products(look_up(pages, scans, SCAN_KEY).where("page_no BETWEEN 1 AND pages_read"))
 
 
+def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pages of one scan that hold the very same records: the sign of a server ignoring the page number."""
+
+    def repeats(source: JsonSource) -> DataFrame:
+        pages = scan_pages(read_table(spark, data_dir, source.table), source)
+        digest = F.sha2(F.to_json(record_list(source.product_path, source.bare_list)), 256)
+        alike = pages.groupBy(*SCAN_KEY, digest.alias("digest")).agg(
+            F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page"), F.count("*").alias("pages")
+        )
+        return _named(alike.where("pages > 1").drop("digest"), source)
+
+    return union_batches(*map(repeats, JSON_SOURCES))
+
+
 def graphql_scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each GraphQL scan collected with the totals that the server reported on page 1."""
 
-    def reported(path: str):
+    def reported(path: str) -> Column:
         value = extract_path(f"[0].data.getProductsByCategory.pagination.{path}")
         return F.when(F.col("page_no") == 1, as_whole_number(value).try_cast("int"))
 

@@ -82,6 +82,12 @@ SELECT CASE grouping(run_id, category_key, page_no)
 FROM graphql_records GROUP BY ROLLUP (run_id, category_key, page_no)
 """
 
+REPEATED_PAGES = f"""{WITH_INGESTED}
+SELECT source, run_id, category_key, min(page_no) AS first_page, max(page_no) AS last_page, count(*) AS pages
+FROM (SELECT 'rest' AS source, * FROM rest_scanned UNION ALL SELECT 'graphql', * FROM graphql_scanned)
+GROUP BY source, run_id, category_key, list HAVING count(*) > 1
+"""
+
 GRAPHQL_SCAN_COMPLETENESS = f"""{WITH_INGESTED},
 reported AS (
     SELECT run_id, category_key,

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.local_time import local_month
-from gondola.operators.responses import JSON_SOURCES, PAGE_KEY, latest_responses
+from gondola.operators.responses import JSON_SOURCES, PAGE_KEY, REST, latest_responses
 from gondola.operators.series import PRODUCT_KEY, lowest_prices, stretches
 from gondola.operators.validation import gate_batches
-from gondola.plans.ingest.json_runs import read_valid_categories
-from gondola.plans.ingest.rest import checked_products, read_rest_tables
+from gondola.plans.ingest.json_runs import checked_products, read_log_and_runs, read_valid_categories
 from gondola.sources.tables import SOURCES, read_responses, read_table
 from gondola.sources.versioned_table import DerivedTable, VersionedTable
-from gondola.workspace import materialize, output_folder, stage
+from gondola.workspace import output_folder, stage
 
 _STORED_PAGE_KEY = ["source", *PAGE_KEY]
 
@@ -66,7 +65,7 @@ def current_prices_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep each product's current price: start from the archive, then merge the valid REST runs in."""
     table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/current_prices")
     merge_current_prices(table, read_table(spark, data_dir, "price_listings"), "archive")
-    checked = materialize(checked_products(*read_rest_tables(spark, data_dir)).drop("item"))
+    checked = checked_products(*read_log_and_runs(spark, data_dir, REST), REST)
     merge_current_prices(table, gate_batches(checked, ["run_id"]), "crawl")
     return table.read()
 

@@ -40,14 +40,17 @@ def write_csv(
     columns: Sequence[str],
     order: Sequence[str] = (),
     index: str | None = None,
+    replace: bool = False,
 ) -> None:
-    """Export ``columns`` into one folder per value of ``folders``, replacing only those folders.
+    """Export ``columns`` into one folder per value of ``folders``; see ``write_folders``.
 
     ``index`` names a column from ``number_rows``. It is written first, without a name in the header, and
     the rows keep the arrangement that numbering gave them.
     """
-    leading = [F.col(index).alias("")] if index else []
-    write_folders(rows, path, folders, "csv", [*leading, *columns], order, regroup=not index, emptyValue="", **_DIALECT)
+    fields = [F.col(index).alias(""), *columns] if index else columns
+    write_folders(
+        rows, path, folders, "csv", fields, order, regroup=not index, replace=replace, emptyValue="", **_DIALECT
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

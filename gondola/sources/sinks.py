@@ -1,8 +1,12 @@
-"""Writers shared by the jobs."""
+"""Writers shared by the jobs.
+
+A job's output is written as a new edition, ``<path>/edition=<time>``, beside those of earlier
+executions. Running a job again therefore destroys nothing and never mixes old rows with new ones.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
@@ -12,8 +16,22 @@ from gondola.workspace import unique_name
 _MAX_FOLDER_BYTES = 80
 
 
+def new_edition(path: str) -> str:
+    """The folder for the next edition of the output at ``path``."""
+    return f"{path}/edition={unique_name()}"
+
+
+def newest_edition(spark: SparkSession, path: str) -> str:
+    """The folder of the last edition at ``path`` that was written to its end."""
+    editions = Folder(spark, path)
+    for name in sorted(editions.subfolders(), reverse=True):
+        if editions.has(f"{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    raise FileNotFoundError(f"No complete edition in {path}")
+
+
 def folder_name(text: Column) -> Column:
-    """``text`` if it can name a folder, else its digest. The rows themselves keep the true value."""
+    """``text`` if it can name a folder, else its digest."""
     return F.when(F.octet_length(text).between(1, _MAX_FOLDER_BYTES), text).otherwise(F.sha2(text, 256))
 
 
@@ -30,16 +48,15 @@ def write_folders(
     columns: Sequence[Column | str],
     order: Sequence[str] = (),
     regroup: bool = True,
+    replace: bool = False,
     **options: str | bool,
 ) -> None:
     """Write ``columns`` of ``rows`` into one folder per value of ``folders``, each file in ``order``.
 
-    Only the folders written to are replaced, so repeating a job is harmless and one retailer never
-    overwrites another. Small folders get one file; a hot one is split over many tasks. Rows that are
-    already arranged that way can skip the shuffle with ``regroup=False``.
+    A small folder gets one file and a hot one is split over many tasks; rows that are already arranged
+    that way can skip the shuffle with ``regroup=False``. With ``replace``, the folders written to lose
+    their earlier content and all others keep theirs.
     """
-    # Replacing swaps the folders in one by one, which a first write can do without.
-    is_first = not Folder(rows.sparkSession, path).exists()
     placed = rows.withColumns(dict(folders))
     (
         (placed.hint("rebalance", *folders) if regroup else placed)
@@ -48,16 +65,13 @@ def write_folders(
         .write.format(file_format)
         .options(partitionOverwriteMode="dynamic", **WITHOUT_CHECKSUM_FILES, **options)
         .partitionBy(*folders)
-        .save(path, mode="append" if is_first else "overwrite")
+        .save(path, mode="overwrite" if replace else "append")
     )
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet edition of a table as ``path/edition=<time>`` and return what was written.
-
-    Earlier editions stay untouched; the greatest name is the newest.
-    """
-    edition = f"{path}/edition={unique_name()}"
+    """Write a new edition of a Parquet table and return what was written."""
+    edition = new_edition(path)
     rows.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*partition_by).parquet(edition)
     written = rows.sparkSession.read.schema(rows.schema).parquet(edition)
     return written.select(*rows.columns) if partition_by else written

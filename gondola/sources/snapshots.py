@@ -35,15 +35,13 @@ def write_snapshots(
     json_text: Column,
     folders: Mapping[str, Column],
     order: Sequence[str] = (),
-    replace: bool = False,
 ) -> None:
     """Save each record's ``json_text`` as one line under ``root/<folders>/snapshot=<name>``.
 
-    Unless ``replace`` is set, finding any of the snapshots already there raises FileExistsError
-    before anything is written.
+    Finding any of the snapshots already there raises FileExistsError before anything is written.
     """
     layout = {**folders, "snapshot": folder_name(name)}
-    if not replace and Folder(records.sparkSession, root).exists():
+    if Folder(records.sparkSession, root).exists():
         wanted = records.select(*[value.cast("string").alias(key) for key, value in layout.items()])
         saved = read_snapshots(records.sparkSession, root, list(folders)).select(*layout)
         if clash := saved.distinct().intersect(wanted.distinct()).first():
@@ -56,7 +54,7 @@ def read_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     levels = [*folders, "snapshot"]
     schema = ", ".join(f"{name} string" for name in ["value", *levels])
     lines = apply_defaults(spark).read.schema(schema).text(root)
-    if not Folder(spark, root).has_subfolders():
+    if not Folder(spark, root).subfolders():
         # Without any snapshot, the text reader takes the folder levels for columns and refuses them.
         lines = lines.limit(0)
     return lines.select(*levels, F.try_parse_json("value").alias("item"))

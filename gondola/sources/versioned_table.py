@@ -72,12 +72,13 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge ``changes`` in; ``combine`` reduces stored and new rows alike to one row per key."""
-        rows, touched = combine(changes), set()
-        if self.exists:
-            rows = stage(rows) if self._large_files() else rows
-            touched = self._files_to_rewrite(rows.select(*key))
-            rows = combine(self._read(touched).unionByName(rows))
-        self._commit(self._clustered(rows, key), touched)
+        if not self.exists:
+            self._commit(self._clustered(combine(changes), key), replaced=set())
+            return
+        # Searching large files for the keys reads the changes a second time.
+        changes = stage(combine(changes)) if self._large_files() else combine(changes)
+        touched = self._files_to_rewrite(changes.select(*key))
+        self._commit(self._clustered(combine(self._read(touched).unionByName(changes)), key), touched)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Withdraw the stored rows that match a row of ``keys`` and add ``rows`` in their place."""

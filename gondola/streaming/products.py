@@ -13,7 +13,16 @@ from gondola.operators.responses import (
     usable_body,
     with_document,
 )
-from gondola.operators.validation import PRODUCT, conform, field_names, is_valid, reject_where, tag_category, tag_retailer
+from gondola.operators.validation import (
+    PRODUCT,
+    conform,
+    field_names,
+    is_valid,
+    raw_json_if_invalid,
+    reject_where,
+    tag_category,
+    tag_retailer,
+)
 from gondola.plans.archive.replay import check_snapshots, file_outcomes, valid_snapshot_rows
 from gondola.sources.snapshots import empty_snapshot_files, snapshot_file_stream
 from gondola.sources.tables import read_table, stream_table
@@ -43,8 +52,7 @@ def stream_rest_products(spark: SparkSession, data_dir: str, output_dir: str | N
     def store(pages: DataFrame, batch_no: int) -> None:
         pages = first_deliveries(pages, seen, "response_id")
         checked = _check_pages(pages, read_table(spark, data_dir, "crawl_runs"))
-        raw_json = F.when(~is_valid(), F.to_json("item")).alias("raw_json")
-        checked = materialize(checked.select(*place, *field_names(PRODUCT), raw_json, "errors"))
+        checked = materialize(checked.select(*place, *field_names(PRODUCT), raw_json_if_invalid(), "errors"))
         products.append(checked.where(is_valid()).drop("raw_json", "errors"), batch_no)
         quarantine.append(checked.where(~is_valid()).select(*place, "raw_json", "errors"), batch_no)
         seen.append(checked.where("pos = 0").select("response_id"), batch_no)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gondola.filesystem import Folder
 from gondola.operators.ranking import first_per_key
 from gondola.sources.versioned_table import VersionedTable
 
@@ -17,8 +18,10 @@ def drain(
     """Hand all unread input to ``process`` in micro-batches, then stop.
 
     Progress is kept in ``folder/checkpoint``. A batch that was interrupted comes again under the same
-    number, so ``process`` must do no harm when it is repeated.
+    number, so ``process`` must do no harm when it is repeated. A stream that has never had any input
+    hands over an empty batch numbered -1, so that its tables exist from the first start on.
     """
+    spark = stream.sparkSession
     (
         stream.writeStream.foreachBatch(process)
         .outputMode(output_mode)
@@ -27,6 +30,8 @@ def drain(
         .start()
         .awaitTermination()
     )
+    if not Folder(spark, f"{folder}/checkpoint/offsets").size():
+        process(spark.createDataFrame([], stream.schema), -1)
 
 
 def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -222,7 +222,8 @@ class _Maker(Random):
             return {"label": self.choice(["Origen", " origen", " ", None]), "value": self.choice(["a ", "B", "", None])}
 
         def category() -> dict:
-            return {"reference": self.choice(["1", "2", None]), "name": self.choice(_NAMES), "level": self.randint(1, 2)}
+            level = self.randint(1, 2)
+            return {"reference": self.choice(["1", "2", None]), "name": self.choice(_NAMES), "level": level}
 
         promotion = {
             "is_active": self.choice([True, True, True, False, None]),

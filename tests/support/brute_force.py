@@ -177,6 +177,23 @@ def html_page_requests(data_dir: str) -> list[dict]:
     return rows
 
 
+def html_resume_requests(data_dir: str) -> list[dict]:
+    leaves = {(leaf["run_id"], leaf["leaf_pos"]): leaf["url"] for leaf in html_menu_ingest(data_dir)}
+    planned = {(run_id, url, 0): url for (run_id, _), url in leaves.items()}
+    for page in html_page_requests(data_dir):
+        planned[page["run_id"], leaves[page["run_id"], page["leaf_pos"]], page["page_no"]] = page["page_url"]
+    tried = _grouped(table_rows(data_dir, "html_responses"), "entity", "run_id", "category_key", "page_no")
+    return [
+        {
+            **dict(zip(("run_id", "category_key", "page_no"), page, strict=True)),
+            "reason": "failed" if ("products", *page) in tried else "missing",
+            "url": url,
+        }
+        for page, url in planned.items()
+        if _listing_page(data_dir, *page) is None
+    ]
+
+
 def card_completeness(data_dir: str) -> list[dict]:
     return [
         {

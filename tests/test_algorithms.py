@@ -30,7 +30,8 @@ def test_row_numbers_run_through_a_hot_group_of_copies(spark):
 @pytest.mark.parametrize("percent", [50, 95])
 def test_quantiles_are_exact(spark, operator, percent):
     random = Random(1)
-    groups = {key: [random.randint(-(10**n), 10**n) for _ in range(n * n)] for n, key in enumerate([None, *range(15)], 1)}
+    keys = [None, *range(15)]
+    groups = {key: [random.randint(-(10**n), 10**n) for _ in range(n * n)] for n, key in enumerate(keys, 1)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     found = operator(frame(spark, "key int, value long", rows), ["key"], "value", percent, "found")
     expected = {key: sorted(values)[math.ceil(len(values) * percent / 100) - 1] for key, values in groups.items()}

@@ -9,10 +9,10 @@ from itertools import pairwise
 
 import pytest
 
-from gondola.plans.crawl import live_crawl
+from gondola.plans.crawl import live_crawl, live_pagination
 from gondola.sources.transport import http_transport
 from tests.support.rows import values_of
-from tests.support.tables import START, add_rows
+from tests.support.tables import START, add_rows, response, run
 
 RETAILERS = [{"retailer": "api", "source": "rest"}, {"retailer": "site", "source": "html"}]
 
@@ -54,6 +54,24 @@ def test_requests_to_one_host_keep_their_distance(spark, tmp_path):
     assert all((later - earlier).total_seconds() > 0.2 for earlier, later in pairwise(times))
 
 
+def test_live_pagination_follows_each_category_to_its_end(spark, tmp_path):
+    def shop(method, url, headers, payload):
+        asked = json.loads(payload)[0]["variables"]["getProductsByCategoryInput"]
+        products = [{}, {}] if asked["currentPage"] <= int(asked["categoryReference"]) else []
+        return 200, json.dumps([{"data": {"getProductsByCategory": {"category": {"products": products}}}}])
+
+    roots = [{"reference": pages, "name": "", "slug": ""} for pages in (0, 2)]
+    data_dir = add_rows(
+        tmp_path,
+        retailers=[{"retailer": "Shop", "source": "graphql", "base_url": "https://shop.example.com"}],
+        crawl_runs=[run(1)],
+        graphql_responses=[response(1, "", 1, [{"data": {"getCategory": roots}}])],
+    )
+    steps = live_pagination(spark, data_dir, source="graphql", transport=shop, seconds_per_request=0)
+    counts = values_of(steps, "round_no", "requested", "finished", "records")
+    assert counts == [(1, 2, 1, 2), (2, 1, 0, 2), (3, 1, 1, 0)]
+
+
 def test_the_http_transport_returns_error_pages_in_their_encoding(monkeypatch):
     def refuse(sent, timeout):
         headers = Message()

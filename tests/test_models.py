@@ -135,7 +135,9 @@ def test_imputed_prices_beat_the_mean_and_are_blind_to_test_prices(spark, tmp_pa
         for record in table_rows(data_dir, "catalog_products")
     ]
     again = rows_of(models.price_imputation_model(spark, add_rows(tmp_path, catalog_products=records)))
-    before, after = ({(row["retailer"], row["sku"]): row["predicted_price"] for row in rows} for rows in (result, again))
+    before, after = (
+        {(row["retailer"], row["sku"]): row["predicted_price"] for row in rows} for rows in (result, again)
+    )
     assert after == pytest.approx(before, rel=1e-9)
 
 

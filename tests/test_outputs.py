@@ -18,6 +18,10 @@ TREE = [{"data": {"getCategory": [{"reference": "9", "name": "Té", "slug": "te"
 NESTED = {"sku": "A", "taxes": [{"taxValue": 10}], "promotion": None}
 
 
+def newest(folder: Path) -> Path:
+    return max(folder.glob("edition=*"))
+
+
 def json_lines(folder: Path) -> list:
     return [json.loads(line) for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
 
@@ -29,8 +33,7 @@ def csv_lines(folder: Path) -> list[list[str]]:
 
 
 def parquet_rows(folder: Path, *columns: str) -> list[tuple]:
-    newest = max(folder.glob("edition=*"))
-    return [tuple(row.values()) for row in pq.read_table(newest, columns=list(columns)).to_pylist()]
+    return [tuple(row.values()) for row in pq.read_table(newest(folder), columns=list(columns)).to_pylist()]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +62,7 @@ def shops(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def output(shops, tmp_path_factory) -> Path:
-    """The output of two full ingestions from the command line; the second must change nothing."""
+    """The output of two full ingestions from the command line."""
     folder = tmp_path_factory.mktemp("output")
     for _ in range(2):
         cli.main(["ingest_all_retailers", shops, "--output", str(folder)])
@@ -67,7 +70,8 @@ def output(shops, tmp_path_factory) -> Path:
 
 
 def test_raw_snapshots_are_tagged_and_kept_for_rejected_runs_too(output):
-    good, bad = (output / f"rest/products/raw/retailer=Shop/run={n}/snapshot=shop_products_{STAMP}" for n in (1, 2))
+    raw = newest(output / "rest/products/raw")
+    good, bad = (raw / f"retailer=Shop/run={n}/snapshot=shop_products_{STAMP}" for n in (1, 2))
     tags = {"category": "te", "ingestion_time": "2024-10-01T14:00:00-04:00"}
     assert json_lines(good) == [product("a", "15", extra=[1], **tags)]
     assert json_lines(bad) == [product("b", **tags), product("c", 15.5, **tags)]
@@ -75,11 +79,12 @@ def test_raw_snapshots_are_tagged_and_kept_for_rejected_runs_too(output):
 
 def test_graphql_snapshots_keep_both_envelopes_and_nested_values(output):
     for entity, expected in (("categories", TREE), ("products", [NESTED])):
-        assert json_lines(output / f"graphql/{entity}/raw/retailer=Graph/run=3/snapshot=graph_{entity}_{STAMP}") == expected
+        raw = newest(output / f"graphql/{entity}/raw")
+        assert json_lines(raw / f"retailer=Graph/run=3/snapshot=graph_{entity}_{STAMP}") == expected
 
 
 def test_only_valid_runs_are_exported_and_the_others_explained(output):
-    exports = output / "rest/products/csv/retailer=Shop"
+    exports = newest(output / "rest/products/csv") / "retailer=Shop"
     assert [folder.name for folder in exports.iterdir()] == ["run=1"]
     assert csv_lines(exports / "run=1") == [
         ["code", "name", "price", "category", "supermarket", "ingestion_time"],
@@ -90,14 +95,27 @@ def test_only_valid_runs_are_exported_and_the_others_explained(output):
 
 
 def test_each_retailer_and_entity_has_its_own_export(output):
-    assert csv_lines(output / "rest/categories/csv/retailer=Shop/run=2")[1] == ["0", "Te", "te", "Shop", CSV_TIME]
-    assert csv_lines(output / "graphql/categories/csv/retailer=Graph/run=3")[1][:4] == ["9", "Té", "te", "Graph"]
-    assert csv_lines(output / "html/categories/csv/retailer=Híper/run=4")[1] == ["A", "B", "C", "/c"]
-    assert csv_lines(output / "html/products/csv/retailer=Híper/run=4")[1][:4] == ["Té", "Sol", "1.500", "un."]
+    def first_row(kind: str, retailer: str, run_id: int) -> list[str]:
+        return csv_lines(newest(output / kind / "csv") / f"retailer={retailer}/run={run_id}")[1]
+
+    assert first_row("rest/categories", "Shop", 2) == ["0", "Te", "te", "Shop", CSV_TIME]
+    assert first_row("graphql/categories", "Graph", 3)[:4] == ["9", "Té", "te", "Graph"]
+    assert first_row("html/categories", "Híper", 4) == ["A", "B", "C", "/c"]
+    assert first_row("html/products", "Híper", 4)[:4] == ["Té", "Sol", "1.500", "un."]
     outcomes = dict(parquet_rows(output / "run_report", "run_id", "outcome"))
     assert outcomes == {1: "loaded", 2: "no_products", 3: "loaded", 4: "loaded"}
 
 
+def test_a_mended_snapshot_brings_its_run_back(spark, shops, tmp_path):
+    ingest.rest_products_ingest(spark, shops, str(tmp_path))
+    (part,) = newest(tmp_path / "rest/products/raw").glob("*/run=2/*/part-*")
+    (tmp_path / "rest/products/raw/edition=unfinished").mkdir()
+    assert values_of(archive.rest_products_replay(spark, shops, str(tmp_path)), "code", "price") == [("a", 15)]
+    part.write_text(part.read_text().replace("15.5", "16"))
+    replayed = archive.rest_products_replay(spark, shops, str(tmp_path))
+    assert values_of(replayed, "code", "price") == [("a", 15), ("b", 1000), ("c", 16)]
+
+
 def test_quarantine_keeps_the_raw_record(spark, shops, tmp_path):
     ingest.rest_products_quarantine(spark, shops, str(tmp_path))
     assert sorted(parquet_rows(tmp_path / "rest/products/accepted", "code")) == [("a",), ("b",)]
@@ -142,7 +160,8 @@ def test_an_export_replaces_only_its_own_supermarket(spark, tmp_path):
     name = ' "a",\r\nb\\ '
     loads = [[listing("old", 1), listing("kept", 2, supermarket="other")], [listing("new", 3, name=name)]]
     for number, rows in enumerate(loads):
-        exported = archive.listings_csv_export(spark, add_rows(tmp_path / str(number), price_listings=rows), str(tmp_path))
+        data_dir = add_rows(tmp_path / str(number), price_listings=rows)
+        exported = archive.listings_csv_export(spark, data_dir, str(tmp_path))
     assert values_of(exported, "code", "name") == [("kept", "Yerba"), ("new", name)]
     assert csv_lines(tmp_path / "listings_csv/retailer=shop") == [
         ["", "code", "name", "price", "category", "supermarket", "ingestion_time"],

@@ -15,7 +15,7 @@ from gondola.plans import stores
 from gondola.plans.crawl.pagination import paginate
 from gondola.plans.ingest.restart import ProductLoad
 from gondola.plans.stores import sql as stores_sql
-from gondola.plans.stores.merges import price_history
+from gondola.plans.stores.merges import merge_responses, price_history
 from gondola.sources.versioned_table import VersionedTable
 from gondola.streaming import sql as streaming_sql
 from tests.support import brute_force
@@ -91,6 +91,18 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
     assert values_of(VersionedTable(spark, str(tmp_path)).read()) == [("other", "x", 1)]
 
 
+def test_only_a_newer_attempt_replaces_a_stored_response(spark, tmp_path):
+    older, stored = response(1, "te", 1, "older"), response(1, "te", 1, " ñ\r\n")
+    store = VersionedTable(spark, str(tmp_path), partition_by=["source", "retailer"], small_write_bytes=0)
+
+    def merge(attempt: dict) -> list[tuple]:
+        merge_responses(store, frame(spark, REST.table, [attempt]).withColumn("source", F.lit("rest")))
+        return values_of(store.read(), "retailer", "body")
+
+    assert merge(stored) == merge(older) == [("Shop", " ñ\r\n")]
+    assert merge(response(1, "te", 1, None, retailer="Renamed", status=500)) == [("Renamed", None)]
+
+
 def test_late_batches_split_and_join_price_periods(spark, tmp_path):
     history = price_history(spark, str(tmp_path))
 
@@ -171,7 +183,8 @@ def test_a_stream_survives_late_rows_and_a_stop_within_a_batch(spark, tmp_path,
     with stopped_at_commit(last_commit):
         start()
     statement = getattr(streaming_sql, job.upper(), None)
-    assert_same_rows(rows_of(start()), run_sql(data_dir, statement) if statement else getattr(brute_force, job)(data_dir))
+    expected = run_sql(data_dir, statement) if statement else getattr(brute_force, job)(data_dir)
+    assert_same_rows(rows_of(start()), expected)
 
 
 def test_streamed_products_of_an_unknown_run_are_quarantined(spark, tmp_path):
