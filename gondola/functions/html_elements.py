@@ -7,7 +7,8 @@ located elements with Spark expressions; see ``gondola.operators.markup``.
 import re
 import sys
 from bisect import bisect_right
-from functools import cache
+from collections.abc import Callable
+from functools import lru_cache
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MATCH = pa.struct({"start": pa.int32(), "end": pa.int32(), "text": pa.string(), "value": pa.string()})
 _COMPOUND = r"(?=[^\s>])([\w-]*+)((?:\.[\w-]+|\[[\w-]+\])*+)"
+_REMEMBERED_TAGS = 4096
 _start = attrgetter("start")
 
 
@@ -42,68 +44,75 @@ class Pick(NamedTuple):
 
 
 class _Step(NamedTuple):
+    """One element of a selector; ``has_marks`` tests the inside of a start tag for its classes and attributes."""
+
     is_child: bool
     tag: str
-    classes: frozenset[str]
-    attributes: frozenset[str]
+    has_marks: Callable[[str], bool]
+
+
+def _step(relation: str, tag: str, marks: str) -> _Step:
+    classes, attributes = set(re.findall(r"\.([\w-]+)", marks)), set(re.findall(r"\[([\w-]+)\]", marks.lower()))
+
+    @lru_cache(_REMEMBERED_TAGS)
+    def has_marks(markup: str) -> bool:
+        found = read_attributes(markup) if marks else {}
+        return attributes <= found.keys() and classes.issubset(found.get("class", "").split())
+
+    return _Step(bool(relation), tag.lower(), has_marks)
 
 
 def _steps(selector: str) -> list[_Step]:
     """Split a selector made of tags, classes, ``[attribute]`` and the child and descendant relations."""
     if not re.fullmatch(rf"\s*{_COMPOUND}(?:(?:\s*>\s*|\s+){_COMPOUND})*\s*", selector):
         raise ValueError(f"Unsupported selector: {selector!r}")
-    return [
-        _Step(
-            bool(relation),
-            tag.lower(),
-            frozenset(re.findall(r"\.([\w-]+)", rest)),
-            frozenset(re.findall(r"\[([\w-]+)\]", rest.lower())),
-        )
-        for relation, tag, rest in re.findall(rf"(>?)\s*{_COMPOUND}", selector)
-    ]
+    return [_step(*parts) for parts in re.findall(rf"(>?)\s*{_COMPOUND}", selector)]
+
+
+def _selectors(picks: list[Pick]) -> dict[str, list[list[_Step]]]:
+    """The steps of each comma-separated alternative of each selector in ``picks``."""
+    texts = {text for pick in picks for text in (pick.selector, pick.descendant) if text is not None}
+    return {text: [_steps(alternative) for alternative in text.split(",")] for text in texts}
+
+
+def _fits(element: Element, steps: list[_Step]) -> bool:
+    is_child, tag, has_marks = steps[-1]
+    if tag not in ("", element.tag) or not has_marks(element.markup):
+        return False
+    outer = steps[:-1]
+    while outer and (element := element.parent):
+        if _fits(element, outer):
+            return True
+        if is_child:
+            break
+    return not outer
+
+
+def _select(page: Page, alternatives: list[list[_Step]]) -> list[Element]:
+    found = {
+        element
+        for steps in alternatives
+        for element in (page.by_tag[steps[-1].tag] if steps[-1].tag else page.elements)
+        if _fits(element, steps)
+    }
+    return sorted(found, key=_start)
 
 
 def _pick_from(page: Page, picks: list[Pick], selectors: dict[str, list[list[_Step]]]) -> tuple:
-    attributes_of = cache(read_attributes)
-
-    @cache
-    def has_marks(markup: str, step: _Step) -> bool:
-        found = attributes_of(markup)
-        return step.attributes <= found.keys() and step.classes.issubset(found.get("class", "").split())
-
-    def fits(element: Element, steps: list[_Step]) -> bool:
-        *outer, step = steps
-        if step.tag not in ("", element.tag):
-            return False
-        if (step.classes or step.attributes) and not has_marks(element.markup, step):
-            return False
-        while outer and (element := element.parent):
-            if fits(element, outer):
-                return True
-            if step.is_child:
-                break
-        return not outer
-
-    @cache
-    def select(selector: str) -> list[Element]:
-        found = set()
-        for steps in selectors[selector]:
-            candidates = page.by_tag[steps[-1].tag] if steps[-1].tag else page.elements
-            found.update(element for element in candidates if fits(element, steps))
-        return sorted(found, key=_start)
+    selected = {text: _select(page, alternatives) for text, alternatives in selectors.items()}
 
     def read(element: Element, pick: Pick) -> tuple:
         source = element
         if pick.descendant:
-            inner = select(pick.descendant)
+            inner = selected[pick.descendant]
             first = bisect_right(inner, element.start, key=_start)
             if first == len(inner) or inner[first].start >= element.end:
                 return element.start, element.end, None, None
             source = inner[first]
-        value = attributes_of(source.markup).get(pick.attribute.lower()) if pick.attribute else None
+        value = read_attributes(source.markup).get(pick.attribute.lower()) if pick.attribute else None
         return element.start, element.end, page.text(source), value
 
-    return tuple([read(element, pick) for element in select(pick.selector)] for pick in picks)
+    return tuple([read(element, pick) for element in selected[pick.selector]] for pick in picks)
 
 
 def select_elements(html: Column | str, **picks: Pick) -> Column:
@@ -113,17 +122,12 @@ def select_elements(html: Column | str, **picks: Pick) -> Column:
     within what (see ``within``).
     """
     wanted = list(picks.values())
-    selectors = {
-        selector: [_steps(alternative) for alternative in selector.split(",")]
-        for pick in wanted
-        for selector in (pick.selector, pick.descendant)
-        if selector is not None
-    }
+    _selectors(wanted)  # Refuses an unsupported selector now, not in a task.
     result_type = pa.struct({name: pa.list_(_MATCH) for name in picks})
 
     @F.arrow_udf(from_arrow_type(result_type))
     def locate(pages: pa.Array) -> pa.Array:
-        texts = (page.as_py() for page in pages)
+        selectors, texts = _selectors(wanted), (page.as_py() for page in pages)
         found = [None if text is None else _pick_from(Page(text), wanted, selectors) for text in texts]
         return pa.array(found, result_type)
 

@@ -15,6 +15,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = frozenset("iframe noembed noframes script style xmp".split())
 _ESCAPABLE_TEXT = frozenset("textarea title".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_NEVER_ENDED = frozenset("body html".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _SCOPE = frozenset("applet caption marquee object table td template th".split())
@@ -42,7 +43,7 @@ _EXPLICIT_ENDS = {
     **{tag: ({tag}, _SCOPE) for tag in _STRUCTURE | _FORMATTING},
     **{tag: ({tag}, {"table"}) for tag in _TABLE_PARTS},
     **{tag: (_HEADINGS, _SCOPE) for tag in _HEADINGS},
-    **{tag: ((), ()) for tag in ("body", "html")},
+    **{tag: ((), ()) for tag in _NEVER_ENDED},
     "li": ({"li"}, _SCOPE | {"ol", "ul"}),
 }
 
@@ -98,30 +99,35 @@ class Page:
         return "".join(self._texts[element.text_start : element.text_end])
 
     def _read(self, html: str) -> None:
+        texts, stack = self._texts, self._open
         position, pending = 0, ""
         while token := _MARKUP.search(html, position):
             pending += html[position : token.start()]
             position = token.end()
             is_end, tag, markup, is_whole = token.groups()
             tag = tag.lower() if is_whole else None
-            if tag and is_end:
+            ends_innermost = is_end and stack and stack[-1].tag == tag and tag not in _NEVER_ENDED
+            if tag and is_end and not ends_innermost:
                 depth = self._find_open(*(_EXPLICIT_ENDS.get(tag) or ({tag}, _STRUCTURE)))
                 if depth is None and tag not in ("br", "p"):
                     continue  # A stray end tag does not even split the text around it.
             if pending:
-                self._texts.append(unescape(pending).strip(_SPACE))
+                texts.append(unescape(pending).strip(_SPACE))
                 pending = ""
-            if tag and is_end:
+            if ends_innermost:
+                element = stack.pop()
+                element.end, element.text_end = len(self.elements), len(texts)
+            elif tag and is_end:
                 self._close(depth)
             elif tag:
                 self._start(tag, markup)
                 if tag in _TEXT_ENDS:
                     content = html[position : _TEXT_ENDS[tag].search(html, position).start()]
-                    self._texts.append((content if tag in _RAW_TEXT else unescape(content)).strip(_SPACE))
+                    texts.append((content if tag in _RAW_TEXT else unescape(content)).strip(_SPACE))
                     position += len(content)
-        self._texts.append(unescape(pending + html[position:]).strip(_SPACE))
-        while self._open:
-            self._close(len(self._open) - 1)
+        texts.append(unescape(pending + html[position:]).strip(_SPACE))
+        while stack:
+            self._close(len(stack) - 1)
 
     def _start(self, tag: str, markup: str) -> None:
         if tag in _IMPLIED_ENDS:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gondola.functions.binding import let
 from gondola.functions.text import WHITE_SPACE
 
 # Units of pack sizes: the base unit of each, and how many of it make one base unit.
@@ -34,7 +35,7 @@ def finite(column: Column | str) -> Column:
 
 
 def exact(price: str) -> Column:
-    """A whole price widened so that small multiples of it neither overflow nor round."""
+    """A whole price widened so that small multiples of it stay exact and cannot overflow."""
     return F.col(price).cast("decimal(20,0)")
 
 
@@ -66,14 +67,17 @@ def parse_pack_size(size_text: Column | str) -> tuple[Column, Column]:
     return in_base_units(pieces * F.translate(amount, ",", ".").try_cast("double"), unit)
 
 
-def looks_like_barcode(code: str) -> Column:
+def looks_like_barcode(code: Column) -> Column:
     """Whether a code is 13 digits, and so means the same product in every shop."""
-    return F.col(code).rlike(r"^\d{13}\z")
+    return code.rlike(r"^\d{13}\z")
 
 
-def is_usable_barcode(code: str) -> Column:
+def is_usable_barcode(code: Column) -> Column:
     """Whether a code is an EAN-13 with a correct check digit, and not the all-zero placeholder."""
-    # Modulo 10, a quotient equals its last digit.
-    weighted = " + ".join(f"n div {10**place} * {3 if place % 2 else 1}" for place in range(13))
-    checks_out = f"exists(array(try_cast({code} AS bigint)), n -> n > 0 AND ({weighted}) % 10 = 0)"
-    return looks_like_barcode(code) & F.expr(checks_out)
+
+    def checks_out(number: Column) -> Column:
+        # Modulo 10, a quotient equals its last digit.
+        weighted = sum(F.floor(number / 10**place) * (3 if place % 2 else 1) for place in range(13))
+        return (number > 0) & (weighted % 10 == 0)
+
+    return F.when(looks_like_barcode(code), let(code.try_cast("bigint"), checks_out)).otherwise(False)

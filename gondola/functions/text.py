@@ -5,6 +5,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gondola.functions.binding import let
+
 # Unicode white space as a regular expression; ``trim`` and ``\s`` miss the no-break space.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
@@ -60,5 +62,5 @@ def trigrams(text: Column | str) -> Column:
 
 def jaccard(left: Column, right: Column) -> Column:
     """Jaccard similarity of two arrays without repeats; 0 if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1))
+    both = F.size(left) + F.size(right)
+    return let(F.size(F.array_intersect(left, right)), lambda shared: shared / F.greatest(both - shared, F.lit(1)))

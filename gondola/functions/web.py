@@ -8,6 +8,7 @@ REST_PAGE_SIZE = 24
 GRAPHQL_PAGE_SIZE = 100
 DEFAULT_HEADERS = {"Content-Type": "application/json", "User-Agent": "Mozilla/5.0"}
 
+# The two queries that open a GraphQL run: four levels of categories, and the home page.
 _NODE_FIELDS = "reference name slug"
 CATEGORY_TREE_QUERY = (
     "query GetCategoryTree($getCategoryInput: GetCategoryInput!) { "

@@ -18,7 +18,7 @@ from gondola.workspace import materialize
 ROWS_PER_TASK = 1_000_000
 
 
-def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _condense(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Replace every chunk of edges by stars around the smallest node of each of its components."""
 
     def stars(chunk: pa.Table) -> pa.RecordBatch:
@@ -33,7 +33,7 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
         is_child = nodes != nodes[root]
         return pa.record_batch([nodes[is_child], nodes[root][is_child]], ["node", "parent"])
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -44,7 +44,7 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return materialize(edges.distinct().mapInArrow(contract, "node bigint, parent bigint").distinct())
+    return materialize(edges.distinct().mapInArrow(condense, "node bigint, parent bigint").distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -73,9 +73,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
     That least node itself gets no row. Alternating large and small stars (Kiveris et al., 2014) halve
     long chains in every step, and a node with very many neighbours only meets aggregations and joins.
     """
-    forest = _contract(edges, edges_per_task)
+    forest = _condense(edges, edges_per_task)
     while not _is_star_forest(forest):
-        forest = _contract(_small_star(_large_star(forest)), edges_per_task)
+        forest = _condense(_small_star(_large_star(forest)), edges_per_task)
     return forest.toDF("node", "component")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gondola.functions.binding import let
 from gondola.functions.json_values import (
     as_string,
     as_whole_number,
@@ -121,15 +122,10 @@ def flatten_category_tree(roots: DataFrame, keep: Sequence[str], max_depth: int
                 return row(F.lit(0))
             branches = F.transform(node["subCategories"], lambda child, i: subtree(child, i, own, depth + 1))
             below = F.coalesce(F.flatten(F.array_compact(branches)), F.array())
-            return _let(below, lambda nodes: F.concat(row(F.size(nodes)), nodes))
+            return let(below, lambda nodes: F.concat(row(F.size(nodes)), nodes))
 
-        return F.when(node.isNotNull(), _let(describe(node, place, parent, depth), with_descendants))
+        return F.when(node.isNotNull(), let(describe(node, place, parent, depth), with_descendants))
 
     no_parent = F.lit(None).cast("struct<node_path string, reference string, names_path string>")
     trees = compute_once(roots, "_tree", F.col("item").try_cast(outline))
     return trees.select(*keep, F.inline(subtree(F.col("_tree"), F.col("pos"), no_parent, 1)))
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` evaluated once, however often it is used."""
-    return F.transform(F.array(value), use)[0]

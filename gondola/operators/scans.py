@@ -17,8 +17,7 @@ from gondola.operators.responses import (
     with_document,
 )
 
-# Page numbers have 32 bits, so neither a block's pages nor a scan's blocks can exceed 65,536.
-PAGES_PER_BLOCK = 2**15
+PAGES_PER_BLOCK = 1024
 
 
 def expand_pages(rows: DataFrame, last_page: Column, first_page: int = 1) -> DataFrame:

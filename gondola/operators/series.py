@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.local_time import local_date, local_month, local_week
+from gondola.operators.batches import look_up
 from gondola.operators.ranking import first_per_key
 
 PRODUCT_KEY = ["supermarket", "code"]
@@ -106,18 +107,18 @@ def first_event_within(
 ) -> DataFrame:
     """Add as ``name`` the earliest ``time`` of the key's events from the row's own to ``limit`` later.
 
-    Rows and events are sorted together instead of paired. Time is cut into slots as long as the limit,
+    Distinct moments are sorted together instead of paired. Time is cut into slots as long as the limit,
     and an event also visits the slot before its own, so a hot key is spread over its slots.
     """
-    limit_micros = limit // timedelta(microseconds=1)
+    moment, limit_micros = [*key, time], limit // timedelta(microseconds=1)
     slot = F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {limit_micros})) div {limit_micros}")
-    visits = events.select(*key, time, F.col(time).alias(name), F.explode(F.array(slot, slot - 1)).alias("_slot"))
+    asked = rows.select(*moment, slot.alias("_slot"), F.lit(False).alias("_is_event"))
+    visits = events.select(*moment, F.explode(F.array(slot, slot - 1)).alias("_slot"), F.lit(True).alias("_is_event"))
     from_now_on = Window.partitionBy(*key, "_slot").orderBy(F.desc(time))
-    in_time = F.unix_micros(name) - F.unix_micros(time) <= limit_micros
-    return (
-        rows.withColumns({"_slot": slot, "_is_row": F.lit(True)})
-        .unionByName(visits, allowMissingColumns=True)
-        .withColumn(name, F.min(name).over(from_now_on))
-        .where("_is_row")
-        .select(*rows.columns, F.when(in_time, F.col(name)).alias(name))
+    answers = (
+        asked.unionByName(visits)
+        .distinct()
+        .withColumn(name, F.min(F.when(F.col("_is_event"), F.col(time))).over(from_now_on))
+        .where(~F.col("_is_event") & (F.unix_micros(name) - F.unix_micros(time) <= limit_micros))
     )
+    return look_up(rows, answers.select(*moment, name), moment, "left")

@@ -1,26 +1,18 @@
-"""Similarity joins on product names that never compare everything with everything."""
+"""An exact similarity join on token sets that never compares everything with everything."""
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.text import jaccard, trigrams
-from gondola.operators.batches import compute_once, look_up, union_batches
-from gondola.operators.ranking import first_per_key
+from gondola.functions.text import jaccard
+from gondola.operators.batches import compute_once, look_up
 from gondola.workspace import materialize
 
 # Tokens per signature for sets of up to so many tokens; beyond that, one. Longer signatures are more
 # selective, but a large set has too many of them.
 _SIGNATURE_LENGTHS = ((24, 4), (60, 3), (250, 2))
 
-# MinHash passes as (bands, hashes per band, similarity that settles a text). The first finds nearly
-# every pair above 0.9 among few candidates; the second finds a pair at 0.7 with probability 0.997.
-_MINHASH_PASSES = ((12, 10, 0.85), (32, 5, 0.0))
-_MINHASH_SEED = 42
-
 
 def _signature_length(size: Column) -> Column:
     length = F.lit(1)
@@ -54,20 +46,18 @@ def _ceil_times(share: Fraction, size: Column) -> Column:
     return F.floor((size * share.numerator + share.denominator - 1) / share.denominator).cast("int")
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of different sets with a Jaccard similarity of at least ``threshold``, once.
-
-    ``sets`` has a unique ``set_id`` and non-empty ``tokens`` without repeats. Returns set_a, set_b and
-    similarity. This is exact prefix filtering (Bayardo et al., 2007) with signatures of several tokens
-    (Wang et al., 2012): two sets meet only if they share a handful of their rarest tokens, so a word
-    that a third of all names contain creates no candidates by itself.
-    """
-    occurrences = sets.select("set_id", F.explode("tokens").alias("token"))
-    ranked = materialize(
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Order each set's tokens by how few sets hold them. The collected list is one set's own tokens."""
+    occurrences = sets.select("set_id", "owner", F.explode("tokens").alias("token"))
+    return (
         look_up(occurrences, occurrences.groupBy("token").count(), ["token"])
-        .groupBy("set_id")
+        .groupBy("set_id", "owner")
         .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
     )
+
+
+def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (set_a, set_b) that share a signature, set_a being the smaller."""
     tokens, size = F.col("tokens"), F.size("tokens")
 
     def overlap_as_smaller(own_size: Column) -> Column:
@@ -76,77 +66,41 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def length_for(smaller_size: Column) -> Column:
         return F.least(_signature_length(smaller_size), overlap_as_smaller(smaller_size))
 
+    def signed(sets: DataFrame, side: str, overlap: Column, length: Column) -> DataFrame:
+        rows = sets.select("set_id", "owner", size, F.explode(_signatures(tokens, overlap, length)))
+        return rows.toDF(f"set_{side}", f"owner_{side}", f"size_{side}", "signature")
+
     overlap_as_larger = _ceil_times(threshold, size)
     partner_lengths = F.array_distinct(F.transform(F.sequence(overlap_as_larger, size), length_for))
-    smaller = ranked.select(
-        F.col("set_id").alias("set_a"),
-        size.alias("size_a"),
-        F.explode(_signatures(tokens, overlap_as_smaller(size), length_for(size))).alias("signature"),
+    smaller = signed(ranked, "a", overlap_as_smaller(size), length_for(size))
+    larger = materialize(
+        signed(ranked.withColumn("length", F.explode(partner_lengths)), "b", overlap_as_larger, F.col("length"))
     )
-    larger = ranked.withColumn("length", F.explode(partner_lengths)).select(
-        F.col("set_id").alias("set_b"),
-        size.alias("size_b"),
-        F.explode(_signatures(tokens, overlap_as_larger, F.col("length"))).alias("signature"),
-    )
-    candidates = (
-        smaller.join(larger, "signature")
+    # A set first meets the owners of a signature, so one owner's many look-alikes never meet each other.
+    return (
+        smaller.join(larger.select("signature", "owner_b").distinct(), "signature")
+        .where("(owner_a = owner_b) IS NOT TRUE")
+        .transform(look_up, larger, ["signature", "owner_b"])
         .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
         .where(F.col("size_a") >= _ceil_times(threshold, F.col("size_b")))
         .select("set_a", "set_b")
         .distinct()
-        .join(ranked.toDF("set_a", "tokens_a"), "set_a")
-        .join(ranked.toDF("set_b", "tokens_b"), "set_b")
     )
-    scored = compute_once(candidates, "similarity", jaccard(F.col("tokens_a"), F.col("tokens_b")))
-    return scored.where(F.col("similarity") >= float(threshold)).select("set_a", "set_b", "similarity")
 
 
-def _minhash_bands(form: str, bands: int, hashes_per_band: int) -> Column:
-    """One key per band of the MinHash of the trigrams of ASCII text of at least three characters."""
-    multipliers = np.random.default_rng(_MINHASH_SEED).integers(2**63, size=(bands, hashes_per_band), dtype="u8")
-    multipliers = multipliers * np.uint64(2) + np.uint64(1)
-
-    @F.arrow_udf("array<bigint>")
-    def band_keys(forms: pa.Array) -> pa.Array:
-        texts = forms.to_pylist()
-        ends = np.cumsum([len(text) for text in texts])
-        letters = np.frombuffer("".join([*texts, "  "]).encode(), "u1").astype("u8")
-        grams = np.delete(letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:], np.r_[ends - 2, ends - 1])
-        grams *= multipliers[0, 0]
-        grams ^= grams >> 32
-        starts = np.r_[0, ends[:-1]] - 2 * np.arange(len(texts))
-        keys = np.zeros((len(texts), bands), "u8")
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[:, band] = keys[:, band] * multiplier + np.minimum.reduceat(grams * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands), keys.ravel().view("i8"))
-
-    return band_keys(form)
-
+def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair of different sets with a Jaccard similarity of at least ``threshold``, once.
 
-def nearest_texts(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """For each query, the candidate most similar by trigram Jaccard, if one reaches ``threshold``.
+    ``sets`` has a unique ``set_id``, non-empty ``tokens`` without repeats, and an ``owner``; two sets with
+    the same non-null owner are not paired. Returns set_a, set_b and the similarity of the whole sets.
 
-    Both inputs have distinct ASCII texts in ``form``. Returns form, ``match`` and their true similarity.
-    Equal texts are joined directly. The rest go through MinHash banding (Broder, 1997), first with
-    strict bands and only then, for texts still without a close match, with loose ones that are tuned
-    for thresholds of 0.7 and more.
+    Candidates come from the lossless filter of Bayardo et al. (2007), with signatures of several tokens
+    (Wang et al., 2012): two sets meet only if they share a handful of their rarest tokens, so a word that
+    a third of all names contain creates no candidates by itself.
     """
-    waiting = queries.select("form").where("length(form) >= 3")
-    offered = candidates.selectExpr("form AS match").where("length(match) >= 3")
-    found = [materialize(waiting.join(offered, F.expr("form = match")).withColumn("similarity", F.lit(1.0)))]
-    settled_at = 1.0
-    for bands, hashes_per_band, next_settled_at in _MINHASH_PASSES:
-        waiting = waiting.join(found[-1].where(F.col("similarity") >= settled_at), "form", "left_anti")
-        left, right = (
-            rows.withColumn("band", F.explode(_minhash_bands(name, bands, hashes_per_band)))
-            for rows, name in ((waiting, "form"), (offered, "match"))
-        )
-        pairs = left.join(right, "band").select("form", "match").distinct()
-        scored = compute_once(pairs, "similarity", jaccard(trigrams("form"), trigrams("match")))
-        found.append(materialize(_best_matches(scored.where(F.col("similarity") >= threshold))))
-        settled_at = next_settled_at
-    return _best_matches(union_batches(*found))
-
-
-def _best_matches(pairs: DataFrame) -> DataFrame:
-    return first_per_key(pairs, ["form"], [F.desc("similarity"), "match"])
+    ranked = materialize(_rarest_first(sets))
+    pairs = _candidates(ranked, threshold)
+    for side in "ab":
+        pairs = pairs.join(ranked.selectExpr(f"set_id AS set_{side}", f"tokens AS tokens_{side}"), f"set_{side}")
+    scored = compute_once(pairs, "similarity", jaccard(F.col("tokens_a"), F.col("tokens_b")))
+    return scored.where(F.col("similarity") >= float(threshold)).select("set_a", "set_b", "similarity")

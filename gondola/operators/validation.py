@@ -42,6 +42,7 @@ PRODUCT = (
 
 
 def field_names(schema: Sequence[Field]) -> list[str]:
+    """The columns of a validated table, in the schema's order."""
     return [field.name for field in schema]
 
 

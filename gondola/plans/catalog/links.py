@@ -9,8 +9,9 @@ from gondola.functions.retail import is_usable_barcode
 from gondola.functions.text import alphanumerics, fold_text, tokens
 from gondola.operators.batches import look_up, union_batches
 from gondola.operators.graphs import connected_components, page_rank
+from gondola.operators.nearest import nearest_texts
 from gondola.operators.series import PRODUCT_KEY, SKU_KEY, latest_records
-from gondola.operators.similarity import nearest_texts, similar_sets
+from gondola.operators.similarity import similar_sets
 from gondola.sources.tables import read_table
 from gondola.workspace import materialize
 
@@ -38,7 +39,8 @@ def product_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("size(tokens) > 0")
         .withColumn("set_id", F.md5(F.array_join("tokens", " ")))
     )
-    sets = products.select("set_id", "tokens").distinct()
+    only_seller = F.expr("if(min(supermarket) = max(supermarket), min(supermarket), NULL) AS owner")
+    sets = products.groupBy("set_id", "tokens").agg(only_seller)
     alike = union_batches(
         sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity"),
         similar_sets(sets, NAME_SIMILARITY).selectExpr(
@@ -87,7 +89,7 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("sku IS NOT NULL")
         .select(*SKU_KEY, F.explode_outer("ean").alias("ean"))
         .distinct()
-        .select(*SKU_KEY, F.when(is_usable_barcode("ean"), F.col("ean").try_cast("bigint")).alias("barcode"))
+        .select(*SKU_KEY, F.when(is_usable_barcode(F.col("ean")), F.col("ean").try_cast("bigint")).alias("barcode"))
     )
     products = barcodes.groupBy(*SKU_KEY).agg(F.min("barcode").alias("node"))
     edges = look_up(barcodes, products, SKU_KEY).where("barcode != node").select("barcode", "node")

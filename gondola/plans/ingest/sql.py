@@ -10,10 +10,12 @@ _ISO_CLOCK = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
 
 def string_of(value: str) -> str:
+    """A JSON value's text if it is a string."""
     return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string({value}, '$') END"
 
 
 def whole_number_of(value: str) -> str:
+    """A JSON number if it has no fraction."""
     return f"""CASE
         WHEN json_type({value}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(({value})::VARCHAR AS BIGINT)
         WHEN json_type({value}) = 'DOUBLE' AND TRY_CAST({value} AS DOUBLE) % 1 = 0
@@ -21,6 +23,7 @@ def whole_number_of(value: str) -> str:
 
 
 def integer_of(value: str) -> str:
+    """A JSON value as the record schemas read an integer."""
     return rf"""CASE json_type({value})
         WHEN 'BOOLEAN' THEN (({value})::VARCHAR = 'true')::BIGINT
         WHEN 'VARCHAR' THEN TRY_CAST(regexp_extract({string_of(value)}, '^\s*([+-]?\d+)\s*$', 1) AS BIGINT)
@@ -35,6 +38,7 @@ def first_occurrence_of(wall_clock: str) -> str:
 
 
 def time_of(value: str) -> str:
+    """A JSON value as the record schemas read a time."""
     text = string_of(value)
     return rf"""CASE
         WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN to_timestamp(({value})::DOUBLE)
@@ -45,10 +49,12 @@ def time_of(value: str) -> str:
 
 
 def member(key: str) -> str:
+    """The value of ``key`` in the column ``item``."""
     return f"json_extract(item, '$.{key}')"
 
 
 def own_time_or(default: str) -> str:
+    """The record's ingestion time, or ``default`` if it names none."""
     return f"""CASE WHEN json_exists(item, '$.ingestion_time') OR json_exists(item, '$.ingestion_date')
         THEN {time_of(member("ingestion_time"))} ELSE {default} END"""
 
@@ -60,6 +66,7 @@ def elements_of(array: str) -> str:
 
 
 def latest(source: str, entity: str, key: str) -> str:
+    """The latest response per ``key``, with its body as ``doc`` unless it failed."""
     return f"""(
         SELECT *, CASE WHEN error IS NULL AND status < 400 AND json_valid(body) THEN body END AS doc
         FROM {source}_responses WHERE entity LIKE '{entity}'

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.local_time import local_month, local_week
-from gondola.operators.ranking import number_rows
 from gondola.plans.prices.market import barcoded_listings
 from gondola.sources.sinks import write_table
 from gondola.sources.tables import read_table
@@ -15,6 +14,7 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 1000
 _THETA_BITS = 12
 
+_TILES_PER_SIDE = 8
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -49,16 +49,20 @@ def approx_assortment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the Jaccard overlap of the barcode assortments of every two supermarkets.
 
     Each assortment is reduced to one theta sketch, so the pairing costs only as much as its own output.
+    The pairs are dealt over a grid of tiles, in one of which any two supermarkets meet.
     """
-    sketches = barcoded_listings(spark, data_dir).groupBy("supermarket")
-    sketches = materialize(sketches.agg(F.theta_sketch_agg("code", _THETA_BITS).alias("codes")))
-    numbered = number_rows(sketches, [], ["supermarket"], "place")
-    first = numbered.selectExpr("supermarket AS supermarket_a", "codes AS codes_a", "place")
-    second = numbered.where("place > 0").selectExpr(
-        "supermarket AS supermarket_b", "codes AS codes_b", "explode(sequence(0, place - 1)) AS place"
+    assortments = barcoded_listings(spark, data_dir).groupBy("supermarket")
+    sketches = materialize(assortments.agg(F.theta_sketch_agg("code", _THETA_BITS).alias("codes")))
+    own, every = f"pmod(hash(supermarket), {_TILES_PER_SIDE})", f"explode(sequence(0, {_TILES_PER_SIDE - 1}))"
+    first, second = (
+        sketches.selectExpr(
+            f"supermarket AS supermarket_{side}", f"codes AS codes_{side}", f"{across} AS across", f"{down} AS down"
+        )
+        for side, across, down in (("a", own, every), ("b", every, own))
     )
     either = F.theta_union("codes_a", "codes_b", _THETA_BITS)
     # Intersecting with the union makes both estimates rest on the same sample, so the ratio is at most 1.
     both = F.theta_intersection(F.theta_intersection("codes_a", "codes_b"), either)
     overlap = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
-    return first.join(second, "place").select("supermarket_a", "supermarket_b", overlap.alias("overlap"))
+    pairs = first.join(second, ["across", "down"]).where("supermarket_a < supermarket_b")
+    return pairs.select("supermarket_a", "supermarket_b", overlap.alias("overlap"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions.local_time import local_month
 from gondola.functions.retail import finite, is_usable_barcode, looks_like_barcode
-from gondola.operators.batches import look_up, union_batches
+from gondola.operators.batches import compute_once, look_up, union_batches
 from gondola.operators.fixed_effects import seller_effects
 from gondola.operators.ranking import head, quantile, wide_quantile
 from gondola.operators.series import PRODUCT_KEY, daily_prices, month_end_prices, usable_prices
@@ -19,7 +19,7 @@ from gondola.workspace import materialize
 
 def barcoded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose code means the same in every supermarket."""
-    return read_table(spark, data_dir, "price_listings").where(looks_like_barcode("code"))
+    return read_table(spark, data_dir, "price_listings").where(looks_like_barcode(F.col("code")))
 
 
 def _with_subtotal(rows: DataFrame, column: str) -> DataFrame:
@@ -71,8 +71,8 @@ def barcode_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("captured_at").alias("ingestion_time"),
         finite("price").alias("price"),
     )
-    return (
-        month_end_prices(union_batches(listed, catalogued).where(is_usable_barcode("code")))
+    spreads = (
+        month_end_prices(union_batches(listed, catalogued).where(looks_like_barcode(F.col("code"))))
         .groupBy(F.col("code").alias("barcode"), "month_start")
         .agg(
             F.count("*").alias("sellers"),
@@ -83,6 +83,8 @@ def barcode_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("sellers > 1")
     )
+    # Check digits are worked out once per result row; a plain filter would be pushed down to every offer.
+    return compute_once(spreads, "is_usable", is_usable_barcode(F.col("barcode"))).where("is_usable").drop("is_usable")
 
 
 def competitor_price_asof(spark: SparkSession, data_dir: str, max_age_days: int = 14) -> DataFrame:

@@ -1,11 +1,7 @@
 """Lasting tables that are maintained by merging loads into them."""
 
-from gondola.plans.stores.merges import (
-    category_dimension_merge,
-    current_prices_upsert,
-    price_history_merge,
-    response_store_compaction,
-)
+from gondola.plans.stores.history import price_history_merge
+from gondola.plans.stores.merges import category_dimension_merge, current_prices_upsert, response_store_compaction
 
 __all__ = [
     "category_dimension_merge",

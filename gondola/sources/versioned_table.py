@@ -6,6 +6,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
@@ -29,7 +30,8 @@ class VersionedTable:
 
     A change writes new files and then publishes the next list, so a job that stops midway leaves the
     previous version readable. A merge rewrites only the files that hold one of its keys, and those of
-    small writes, which would otherwise pile up. Files are never deleted; there is one writer at a time.
+    small writes, which would otherwise pile up. Keys must not be null. Files are never deleted, and
+    there is one writer at a time.
     """
 
     def __init__(
@@ -64,6 +66,10 @@ class VersionedTable:
         """Only the files that the last change wrote; after ``append``, the appended rows."""
         return self._read(self._current().newest_files)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match a row of ``keys``."""
+        return self._matching(self.read(), keys)
+
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add ``rows``. Given rising ``load`` numbers, a load that is already stored is skipped."""
         last_load = self.last_load
@@ -110,12 +116,19 @@ class VersionedTable:
     def _large_files(self) -> set[str]:
         return set(self._version.files) - set(self._version.small_files)
 
+    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        if self._large_files():
+            # Unlike a join, a range reaches the Parquet reader, which then skips unrelated files.
+            leading = F.col(keys.columns[0])
+            stored = stored.where(leading.between(*keys.select(F.min(leading), F.max(leading)).first()))
+        return look_up(stored, keys, keys.columns, "left_semi")
+
     def _files_to_rewrite(self, keys: DataFrame) -> set[str]:
         """The small files and those that hold any of ``keys``. Only key columns are read to find them."""
         touched = set(self._version.small_files)
         if large_files := self._large_files():
             stored = self._read(large_files).select(*keys.columns, "_metadata.file_path")
-            holders = look_up(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
+            holders = self._matching(stored, keys).select("file_path").distinct()
             touched.update(_relative(row.file_path) for row in holders.collect())
         return touched
 
@@ -163,9 +176,7 @@ class DerivedTable:
         """Log ``facts`` and bring the rows of their keys up to date."""
         self._log.append(facts, load)
         keys = self._log.read_newest_write().select(*self._key).distinct()
-        logged = self._log.read()
-        if self._table.exists:
-            logged = look_up(logged, keys, self._key, "left_semi")
+        logged = self._log.read_keys(keys) if self._table.exists else self._log.read()
         self._table.replace(keys, self._derive(logged))
 
     def read(self) -> DataFrame:

@@ -27,7 +27,7 @@ from gondola.plans.archive.replay import check_snapshots, file_outcomes, valid_s
 from gondola.sources.snapshots import empty_snapshot_files, snapshot_file_stream
 from gondola.sources.tables import read_table, stream_table
 from gondola.sources.versioned_table import VersionedTable
-from gondola.streaming.runner import drain, first_deliveries
+from gondola.streaming.runner import drain, without_seen
 from gondola.workspace import materialize, output_folder
 
 
@@ -50,9 +50,9 @@ def stream_rest_products(spark: SparkSession, data_dir: str, output_dir: str | N
     place = ["response_id", "pos", "run_id"]
 
     def store(pages: DataFrame, batch_no: int) -> None:
-        pages = first_deliveries(pages, seen, "response_id")
-        checked = _check_pages(pages, read_table(spark, data_dir, "crawl_runs"))
+        checked = _check_pages(latest_responses(pages, ["response_id"]), read_table(spark, data_dir, "crawl_runs"))
         checked = materialize(checked.select(*place, *field_names(PRODUCT), raw_json_if_invalid(), "errors"))
+        checked = without_seen(checked, seen, "response_id")
         products.append(checked.where(is_valid()).drop("raw_json", "errors"), batch_no)
         quarantine.append(checked.where(~is_valid()).select(*place, "raw_json", "errors"), batch_no)
         seen.append(checked.where("pos = 0").select("response_id"), batch_no)
@@ -60,7 +60,7 @@ def stream_rest_products(spark: SparkSession, data_dir: str, output_dir: str | N
     pages = (
         stream_table(spark, data_dir, REST.table)
         .where((F.col("entity") == "products") & ~is_error())
-        .select("response_id", "run_id", "category_key", "body")
+        .select("response_id", "run_id", "category_key", "fetched_at", "body")
     )
     drain(pages, folder, store)
     return products.read()

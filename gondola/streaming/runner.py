@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.filesystem import Folder
-from gondola.operators.ranking import first_per_key
 from gondola.sources.versioned_table import VersionedTable
+from gondola.workspace import stage
 
 _DEDUPLICATION_SALTS = 256
 
@@ -43,10 +43,11 @@ def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
 
 
-def first_deliveries(batch: DataFrame, seen: VersionedTable, key: str) -> DataFrame:
-    """Each row of a micro-batch once, unless ``seen`` holds its key; for rows too large to shuffle twice.
+def without_seen(rows: DataFrame, seen: VersionedTable, key: str) -> DataFrame:
+    """Those ``rows`` of a micro-batch whose key is not in ``seen``; for rows too large to shuffle twice.
 
     The caller adds the keys to ``seen`` as the last write of the batch.
     """
-    rows = first_per_key(batch, [key], [key])
-    return rows.join(seen.read(), key, "left_anti") if seen.exists else rows
+    if not seen.exists:
+        return rows
+    return rows.join(stage(seen.read_keys(rows.select(key).distinct())), key, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gondola.operators.fixed_effects import seller_effects
 from gondola.operators.graphs import connected_components, page_rank
+from gondola.operators.nearest import nearest_texts
 from gondola.operators.ranking import number_rows, quantile, wide_quantile
 from gondola.operators.records import count_fields, infer_table
 from gondola.operators.similarity import similar_sets
@@ -47,17 +48,32 @@ def test_similar_sets_misses_no_pair_at_any_size(spark, threshold):
             kept = random.sample(base, size - random.randint(0, size // 4))
             sets.add(frozenset([*kept, *random.sample(range(900), random.randint(0, 1 + size // 8))]))
     numbered = list(enumerate(sets))
-    rows = frame(spark, "set_id int, tokens array<string>", [(n, list(map(str, tokens))) for n, tokens in numbered])
+    owners = [random.choice([None, None, "a", "b", "c"]) for _ in sets]
+    described = [(number, owners[number], list(map(str, tokens))) for number, tokens in numbered]
+    rows = frame(spark, "set_id int, owner string, tokens array<string>", described)
     expected = [
         (a, b, len(left & right) / len(left | right))
         for (a, left), (b, right) in combinations(numbered, 2)
-        if len(left & right) >= threshold * len(left | right)
+        if len(left & right) >= threshold * len(left | right) and (owners[a] is None or owners[a] != owners[b])
     ]
     found = sorted((min(a, b), max(a, b), score) for a, b, score in values_of(similar_sets(rows, threshold)))
     assert len(expected) > 200
     assert found == expected
 
 
+def test_nearest_texts_finds_the_best_in_a_crowd_of_look_alikes(spark):
+    def grams(text: str) -> set[str]:
+        return {text[start : start + 3] for start in range(len(text) - 2)}
+
+    texts = [f"yerbamatesuaveconmenta500g{number}" for number in Random(6).sample(range(10**5), 1500)]
+    queries, names = texts[:100], [grams(text) for text in texts[100:]]
+    tables = [frame(spark, "form string", [(text,) for text in part]) for part in ([*queries, "ab"], texts[100:])]
+    found = dict(values_of(nearest_texts(*tables, 0.7), "form", "similarity"))
+    best = {query: max(len(grams(query) & name) / len(grams(query) | name) for name in names) for query in queries}
+    assert found.keys() == best.keys()
+    assert sum(found[query] >= best[query] - 0.05 for query in queries) >= 95
+
+
 @pytest.mark.parametrize("edges_per_task", [3, 10_000])
 def test_components_follow_long_chains_and_large_stars(spark, edges_per_task):
     chain = Random(3).sample(range(150), 150)

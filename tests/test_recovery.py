@@ -15,7 +15,8 @@ from gondola.plans import stores
 from gondola.plans.crawl.pagination import paginate
 from gondola.plans.ingest.restart import ProductLoad
 from gondola.plans.stores import sql as stores_sql
-from gondola.plans.stores.merges import merge_responses, price_history
+from gondola.plans.stores.history import price_history
+from gondola.plans.stores.merges import merge_responses
 from gondola.sources.versioned_table import VersionedTable
 from gondola.streaming import sql as streaming_sql
 from tests.support import brute_force
@@ -113,6 +114,7 @@ def test_late_batches_split_and_join_price_periods(spark, tmp_path):
     assert load((1, 100), (3, 100)) == [(100, 2)]
     assert load((2, 120)) == [(100, 1), (120, 1), (100, 1)]
     assert load((2, 100)) == load((2, 120)) == [(100, 3)]
+    assert load((4, 100), (5, 90)) == load((4, 100), (5, 90)) == [(100, 4), (90, 1)]
 
 
 def test_a_half_written_run_is_redone_and_a_finished_one_skipped(spark, tmp_path):
