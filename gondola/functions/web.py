@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What the storefronts expect: products per page, and the headers of every request.
+# What the storefronts expect: products per page, methods, and the headers of every request.
 REST_PAGE_SIZE = 24
 GRAPHQL_PAGE_SIZE = 100
+SUPPORTED_METHODS = ("GET", "POST")
 DEFAULT_HEADERS = {"Content-Type": "application/json", "User-Agent": "Mozilla/5.0"}
 
 # The two queries that open a GraphQL run: four levels of categories, and the home page.
@@ -62,6 +63,11 @@ def page_url(url: Column, page_no: Column) -> Column:
     return F.concat(address, separator, F.lit("pageindex="), page_no.cast("string"))
 
 
+def absolute_url(url: Column, base_url: Column) -> Column:
+    """A menu link that starts at its site's root, completed with the scheme and host of ``base_url``."""
+    return F.when(url.rlike("^/(?!/)"), F.concat(F.regexp_extract(base_url, "^[^/]*//[^/?#]*", 0), url)).otherwise(url)
+
+
 def _object(**fields: Column | str | int) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 

@@ -1,45 +1,19 @@
-"""Answer a table of requests, from captured responses or from the storefronts themselves.
+"""Answer a table of requests from captured responses. A failure is a row that says what went wrong."""
 
-A failure is a row that says what went wrong, never an exception.
-"""
+from collections.abc import Sequence
 
-import time
-from collections.abc import Callable, Iterator, Sequence
-from datetime import UTC, datetime
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from gondola.functions.web import request_headers, request_method
+from gondola.functions.web import SUPPORTED_METHODS, request_method
 from gondola.operators.batches import look_up
 from gondola.operators.responses import latest_responses, usable_body, with_document
 
-# Takes a request's method, URL, headers and payload; returns the status and body, or raises.
-Transport = Callable[[str, str, dict[str, str], str | None], tuple[int, str]]
-
-SUPPORTED_METHODS = ("GET", "POST")
-
-# The default pace of a live crawl.
-SECONDS_PER_REQUEST = 5.0
-CONNECTIONS_PER_HOST = 4
-
-_ANSWER = T.StructType(
-    [
-        T.StructField("status", T.IntegerType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("elapsed_ms", T.IntegerType()),
-    ]
-)
-_ANSWERS_PER_BATCH = 128
+ANSWER_COLUMNS = ["response_id", "status", "body", "error", "fetched_at", "elapsed_ms"]
 
 
 def _attach_captures(requests: DataFrame, captures: DataFrame, key: Sequence[str]) -> DataFrame:
-    latest = latest_responses(captures.select(*key, "response_id", *_ANSWER.names), key)
+    latest = latest_responses(captures.select(*key, *ANSWER_COLUMNS), key)
     return look_up(requests, latest, key, "left")
 
 
@@ -80,65 +54,3 @@ def fetch_html(requests: DataFrame, captures: DataFrame, scope: Sequence[str] =
     """Answer page requests with the latest capture of the same scope and URL. Error pages are kept."""
     answered = _attach_captures(requests.withColumn("method", F.lit("GET")), captures, [*scope, "url"])
     return _settle(answered, _delivery_problem())
-
-
-def fetch_live(
-    requests: DataFrame, transport: Transport, seconds_per_request: float, connections_per_host: int
-) -> DataFrame:
-    """Send each request once, in queue order, and add its status, body, error and timing.
-
-    On average a host gets at most one request every ``seconds_per_request``. Its requests are dealt
-    over ``connections_per_host`` tasks that share this allowance, so that a host with a long queue or
-    slow answers does not hang on one task. Every action on the result sends the requests again: write
-    it before using it.
-    """
-    prepared = requests.withColumns(
-        {
-            "method": request_method("method"),
-            "headers": request_headers("headers"),
-            "_connection": F.concat_ws(
-                "#",
-                F.lower(F.regexp_extract("url", r"//([^/?#]*)", 1)),
-                F.pmod(F.xxhash64("request_id"), F.lit(connections_per_host)),
-            ),
-        }
-    )
-    carried = prepared.drop("headers", "_connection").schema
-    result = T.StructType([*carried, *_ANSWER])
-    answer_schema, carried_names = to_arrow_schema(_ANSWER), carried.names
-    pause = seconds_per_request * connections_per_host
-
-    def attempt(request: dict) -> dict:
-        started = time.monotonic()
-        try:
-            if request["method"] not in SUPPORTED_METHODS:
-                raise ValueError(f"unsupported method {request['method']}")
-            payload = request["payload"] if request["method"] == "POST" else None
-            status, body = transport(request["method"], request["url"], dict(request["headers"]), payload)
-            answer = {"status": status, "body": body}
-        except Exception as failure:
-            answer = {"error": f"{type(failure).__name__}: {failure}"}
-        elapsed_ms = round((time.monotonic() - started) * 1000)
-        return {**answer, "fetched_at": datetime.now(UTC), "elapsed_ms": elapsed_ms}
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_at: dict[str, float] = {}
-
-        def in_turn(request: dict) -> dict:
-            wait = free_at.get(request["_connection"], 0.0) - time.monotonic()
-            if wait > 0:
-                time.sleep(wait)
-            free_at[request["_connection"]] = time.monotonic() + pause
-            return attempt(request)
-
-        for batch in batches:
-            for offset in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                part = batch.slice(offset, _ANSWERS_PER_BATCH)
-                queue = part.select(["_connection", "method", "url", "headers", "payload"]).to_pylist()
-                answers = pa.RecordBatch.from_pylist([in_turn(request) for request in queue], answer_schema)
-                yield pa.record_batch([*part.select(carried_names).columns, *answers.columns], result.names)
-
-    # An explicit count, since sizing tasks by bytes would put all hosts of a small queue into one.
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    queues = prepared.repartition(tasks, "_connection").sortWithinPartitions("queued_at", "request_id")
-    return queues.mapInArrow(send, result)

@@ -119,7 +119,8 @@ def gate_batches(
 ) -> DataFrame:
     """The valid records. In batch mode one invalid record holds back its whole batch, and no other.
 
-    Batch mode reads ``checked`` twice; materialize it first if it is costly.
+    Batch mode looks for the spoiled batches at once and so reads ``checked`` twice; materialize it first
+    if it is costly.
     """
     if mode not in ("batch", "row"):
         raise ValueError(f"Unknown mode: {mode!r}")

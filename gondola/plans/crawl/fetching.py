@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.functions.web import request_headers, request_method
-from gondola.operators.fetch import (
-    CONNECTIONS_PER_HOST,
-    SECONDS_PER_REQUEST,
-    Transport,
-    fetch_html,
-    fetch_json,
-    fetch_live,
-)
+from gondola.functions.web import absolute_url, request_headers, request_method
+from gondola.operators.fetch import fetch_html, fetch_json
+from gondola.operators.live_fetch import CONNECTIONS_PER_HOST, SECONDS_PER_REQUEST, Transport, fetch_live
+from gondola.operators.ranking import number_rows
 from gondola.operators.responses import JSON_SOURCES
 from gondola.sources.sinks import write_table
 from gondola.sources.tables import SOURCES, read_responses, read_table
@@ -60,16 +55,31 @@ def live_crawl(
     transport: Transport | None = None,
     seconds_per_request: float = SECONDS_PER_REQUEST,
     connections_per_host: int = CONNECTIONS_PER_HOST,
+    commit_every: int = 500,
 ) -> DataFrame:
     """Send the queued requests to the storefronts, paced per host, and log every attempt as a response.
 
-    Requests that the log in ``output_dir`` already holds are not sent again. There are no retries:
-    ``crawl_resume_requests`` queues what failed.
+    The log in ``output_dir`` is committed after every ``commit_every`` requests of each retailer, and
+    requests that it holds are not sent again. There are no retries: the resume jobs queue what failed.
     """
     log = VersionedTable(spark, f"{output_folder(spark, output_dir)}/live_responses", partition_by=["source"])
-    due = _queued(spark, data_dir, *SOURCES).withColumn("method", F.expr("if(source = 'html', 'GET', method)"))
+    due = _queued(spark, data_dir, *SOURCES)
     if log.exists:
-        due = due.join(log.read(), "request_id", "left_anti").select(*due.columns)
-    attempts = fetch_live(due, transport or http_transport(), seconds_per_request, connections_per_host)
-    log.append(attempts.withColumn("response_id", F.col("request_id")))
+        due = due.join(log.read(), "request_id", "left_anti")
+    queue = (
+        number_rows(due, ["retailer"], ["queued_at", "request_id"], "place")
+        .join(read_table(spark, data_dir, "retailers").select("retailer", "base_url"), "retailer")
+        .withColumns(
+            {
+                "response_id": F.col("request_id"),
+                "method": F.expr("if(source = 'html', 'GET', method)"),
+                "url": absolute_url(F.col("url"), F.col("base_url")),
+            }
+        )
+    )
+    last_place = queue.selectExpr("coalesce(max(place), 0)").first()[0]
+    for start in range(0, last_place + 1, commit_every):
+        part = queue.where(F.col("place").between(start, start + commit_every - 1))
+        answered = fetch_live(part, transport or http_transport(), seconds_per_request, connections_per_host, ["place"])
+        log.append(answered.drop("place", "base_url"))
     return log.read()

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.operators.fetch import CONNECTIONS_PER_HOST, SECONDS_PER_REQUEST, Transport, fetch_live
+from gondola.operators.fetch import ANSWER_COLUMNS
+from gondola.operators.live_fetch import CONNECTIONS_PER_HOST, SECONDS_PER_REQUEST, Transport, fetch_live
 from gondola.operators.responses import (
     JSON_SOURCES,
     PRODUCT_PAGE_KEY,
@@ -21,8 +22,6 @@ from gondola.sources.transport import http_transport
 from gondola.sources.versioned_table import VersionedTable
 from gondola.workspace import output_folder, stage
 
-_ANSWER = ["response_id", "status", "body", "error", "fetched_at"]
-
 
 def paginate(
     categories: DataFrame, source: JsonSource, fetch: Callable[[DataFrame], DataFrame], log: VersionedTable
@@ -58,7 +57,7 @@ def crawl_in_rounds(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Replay the REST crawl from its captures, one page number at a time, and count how each step went."""
     latest = product_pages(read_table(spark, data_dir, REST.table))
     # Sorted, so that each step can skip the bodies of other page numbers.
-    captures = stage(latest.select(*PRODUCT_PAGE_KEY, *_ANSWER).sortWithinPartitions("page_no"))
+    captures = stage(latest.select(*PRODUCT_PAGE_KEY, *ANSWER_COLUMNS).sortWithinPartitions("page_no"))
     pages = paginate(
         work_list(read_valid_categories(spark, data_dir, REST), REST),
         REST,

@@ -17,7 +17,7 @@ def _form_encoded(text: str) -> str:
     return f"replace(replace(replace(url_encode({text}), '%20', '+'), '%2A', '*'), '~', '%7E')"
 
 
-SHUFFLED_WORK_LIST = f"""{WITH_INGESTED}
+CATEGORY_WORK_LIST = f"""{WITH_INGESTED}
 SELECT run_id, slug,
     (row_number() OVER (PARTITION BY run_id ORDER BY min(pos)) - 1)::INT AS seen_no,
     (row_number() OVER (PARTITION BY run_id ORDER BY md5('42:' || slug)) - 1)::INT AS visit_no,

@@ -9,7 +9,7 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Response bodies compress twentyfold, so even a small shuffle block is worth its own task.
+    # Response bodies compress so well that even a small shuffle block is worth its own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Streams remember every response they have counted, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,7 +18,7 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Spark lists files with one task per path, up to this setting; a task per core is enough.
+# Spark lists files with one task per path, up to this setting; about one per core is enough.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _STARTUP_DEFAULTS = {
@@ -26,7 +26,7 @@ _STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One ingestion job alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -35,7 +35,8 @@ _STARTUP_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set those of ``RUNTIME_DEFAULTS`` that the session's owner has left unset."""
-    for name, value in {**RUNTIME_DEFAULTS, _LISTING_TASKS: spark.sparkContext.defaultParallelism}.items():
+    defaults = {**RUNTIME_DEFAULTS, _LISTING_TASKS: max(spark.sparkContext.defaultParallelism, 16)}
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -3,7 +3,7 @@
 import urllib.error
 import urllib.request
 
-from gondola.operators.fetch import Transport
+from gondola.operators.live_fetch import Transport
 
 
 def http_transport(timeout_seconds: float = 30.0) -> Transport:

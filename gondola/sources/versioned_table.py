@@ -13,8 +13,6 @@ from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
 from gondola.operators.batches import look_up
 from gondola.workspace import stage, unique_name
 
-SMALL_WRITE_BYTES = 32 * 2**20
-
 
 class _Version(NamedTuple):
     number: int = 0
@@ -34,17 +32,12 @@ class VersionedTable:
     there is one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        small_write_bytes: int = SMALL_WRITE_BYTES,
-    ):
+    small_write_bytes = 32 * 2**20
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
         self._data = f"{path}/data"
         self._partition_by = list(partition_by)
-        self._small_write_bytes = small_write_bytes
         self._versions = Folder(spark, f"{path}/versions")
         self._version = _Version()
 
@@ -55,7 +48,7 @@ class VersionedTable:
 
     @property
     def last_load(self) -> int | None:
-        """The greatest load number given to ``append``."""
+        """The greatest load number that has been stored."""
         return self._current().last_load
 
     def read(self) -> DataFrame:
@@ -72,19 +65,25 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add ``rows``. Given rising ``load`` numbers, a load that is already stored is skipped."""
-        last_load = self.last_load
-        if load is None or last_load is None or load > last_load:
-            self._commit(rows, replaced=set(), load=load)
+        if not self._holds(load):
+            self._commit(rows, set(), load)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``changes`` in; ``combine`` reduces stored and new rows alike to one row per key."""
-        if not self.exists:
-            self._commit(self._clustered(combine(changes), key), replaced=set())
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], load: int | None = None
+    ) -> None:
+        """Merge ``changes`` in; ``combine`` reduces stored and new rows alike to one row per key.
+
+        A ``combine`` that adds up needs ``load`` numbers, as in ``append``, to be safe to repeat.
+        """
+        if self._holds(load):
             return
-        # Searching large files for the keys reads the changes a second time.
-        changes = stage(combine(changes)) if self._large_files() else combine(changes)
-        touched = self._files_to_rewrite(changes.select(*key))
-        self._commit(self._clustered(combine(self._read(touched).unionByName(changes)), key), touched)
+        rows, touched = combine(changes), set()
+        if self._version.files:
+            # Searching large files for the keys reads the changes a second time.
+            rows = stage(rows) if self._large_files() else rows
+            touched = self._files_to_rewrite(rows.select(*key))
+            rows = combine(self._read(touched).unionByName(rows))
+        self._commit(self._clustered(rows, key), touched, load)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Withdraw the stored rows that match a row of ``keys`` and add ``rows`` in their place."""
@@ -94,6 +93,10 @@ class VersionedTable:
             rows = look_up(self._read(touched), keys, keys.columns, "left_anti").unionByName(rows)
         self._commit(self._clustered(rows, keys.columns), touched)
 
+    def _holds(self, load: int | None) -> bool:
+        last_load = self.last_load
+        return load is not None and last_load is not None and load <= last_load
+
     def _current(self) -> _Version:
         """The newest version, found in doubling steps so that a long history is never listed."""
         number, step = self._version.number, 1
@@ -120,7 +123,7 @@ class VersionedTable:
         if self._large_files():
             # Unlike a join, a range reaches the Parquet reader, which then skips unrelated files.
             leading = F.col(keys.columns[0])
-            stored = stored.where(leading.between(*keys.select(F.min(leading), F.max(leading)).first()))
+            stored = stored.where(leading.between(*[keys.select(end(leading)).scalar() for end in (F.min, F.max)]))
         return look_up(stored, keys, keys.columns, "left_semi")
 
     def _files_to_rewrite(self, keys: DataFrame) -> set[str]:
@@ -141,7 +144,7 @@ class VersionedTable:
         folder = f"{self._data}/{name}"
         rows.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*self._partition_by).parquet(folder)
         written = [_relative(uri) for uri in self._spark.read.schema(rows.schema).parquet(folder).inputFiles()]
-        is_small = Folder(self._spark, folder).size() < self._small_write_bytes
+        is_small = Folder(self._spark, folder).size() < self.small_write_bytes
         version = _Version(
             number=base.number + 1,
             schema=rows.schema.jsonValue(),

@@ -21,30 +21,35 @@ ALERT_MIN_ATTEMPTS = 5
 ALERT_ERROR_PERCENT = 20
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("retailer", "window_start").agg(
+        *[F.sum(name).alias(name) for name in ("attempts", "errors", "throttled")]
+    )
+    is_alarming = f"attempts >= {ALERT_MIN_ATTEMPTS} AND errors * 100 >= attempts * {ALERT_ERROR_PERCENT}"
+    return totals.withColumn("alert", F.expr(is_alarming))
+
+
 def stream_fetch_error_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert on retailers whose fetches fail or are throttled, in one-hour windows every quarter hour."""
     folder = f"{output_folder(spark, output_dir)}/streams/fetch_errors"
     table = VersionedTable(spark, f"{folder}/windows")
-    alert = f"attempts >= {ALERT_MIN_ATTEMPTS} AND errors * 100 >= attempts * {ALERT_ERROR_PERCENT} AS alert"
     attempts = read_responses(spark, data_dir, read=stream_table).select(
-        "source", "response_id", "retailer", "fetched_at", "status", is_error().alias("is_error")
-    )
-    windows = (
-        without_repeats(attempts, ["source", "response_id"])
-        .groupBy("retailer", F.window("fetched_at", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if("is_error").alias("errors"),
-            F.expr("count_if(status = 429) AS throttled"),
-        )
-        .selectExpr("retailer", "window.start AS window_start", "attempts", "errors", "throttled", alert)
+        "source",
+        "response_id",
+        "retailer",
+        "fetched_at",
+        F.lit(1).alias("attempts"),
+        is_error().cast("int").alias("errors"),
+        F.expr("if(status = 429, 1, 0) AS throttled"),
     )
 
-    def store(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        table.replace(changed.select("window_start", "retailer"), changed)
+    def count_in(new_attempts: DataFrame, batch_no: int) -> None:
+        windows = new_attempts.withColumn("window_start", F.window("fetched_at", "1 hour", "15 minutes")["start"])
+        # Computed even when the table already holds this batch, because that is what saves the stream's state.
+        counts = materialize(_add_up(windows))
+        table.upsert(counts, ["window_start", "retailer"], _add_up, load=batch_no)
 
-    drain(windows, folder, store, output_mode="update")
+    drain(without_repeats(attempts), folder, count_in, output_mode="update")
     return table.read()
 
 

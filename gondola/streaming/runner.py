@@ -1,6 +1,6 @@
 """Running a stream over whatever has arrived, so that a scheduler can start it again at any time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,6 @@ from gondola.filesystem import Folder
 from gondola.sources.versioned_table import VersionedTable
 from gondola.workspace import stage
 
-_DEDUPLICATION_SALTS = 256
-
 
 def drain(
     stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None], output_mode: str = "append"
@@ -34,13 +32,14 @@ def drain(
         process(spark.createDataFrame([], stream.schema), -1)
 
 
-def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A stream of small rows with each key once, however late its copies come.
+def without_repeats(stream: DataFrame) -> DataFrame:
+    """A stream of small rows with each row once, however late its copies come. Needs update mode.
 
-    Streaming deduplication does not combine copies before its shuffle, so a salted first pass does.
+    Unlike ``dropDuplicates``, an aggregation combines copies before its shuffle. The current timestamp is
+    that of the micro-batch, so a row is new exactly if it has arrived at only one such time.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _DEDUPLICATION_SALTS)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    arrivals = stream.withColumn("_arrived", F.current_timestamp()).groupBy(*stream.columns)
+    return arrivals.agg(F.expr("min(_arrived) = max(_arrived) AS _is_new")).where("_is_new").drop("_is_new")
 
 
 def without_seen(rows: DataFrame, seen: VersionedTable, key: str) -> DataFrame:

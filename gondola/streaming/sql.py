@@ -1,6 +1,5 @@
 """DuckDB statements of what the streaming jobs hold once all input has arrived."""
 
-from gondola.plans.archive.sql import WITH_SNAPSHOTS
 from gondola.plans.ingest.sql import PRODUCT_FIELDS, WITH_INGESTED, elements_of
 from gondola.plans.quality.sql import ALL_RESPONSES, JSON_PAGE_STATES
 
@@ -17,15 +16,6 @@ SELECT * FROM (
 WHERE code || name || price IS NOT NULL
 """
 
-STREAM_SNAPSHOT_FILES = f"""{WITH_SNAPSHOTS}
-SELECT path, retailer, saved_at,
-    CASE WHEN count(list) = 0 THEN 'unreadable' WHEN count(pos) = 0 THEN 'empty'
-        WHEN bool_and(is_valid) THEN 'loaded' ELSE 'rejected' END AS outcome,
-    count(pos)::INT AS records, (count(*) FILTER (NOT is_valid))::INT AS invalid_records
-FROM snapshots JOIN output_files USING (path) LEFT JOIN saved_products USING (path)
-WHERE entity = 'products' AND content IS NOT NULL GROUP BY ALL
-"""
-
 STREAM_FETCH_ERROR_WINDOWS = f"""
 SELECT *, attempts >= 5 AND 5 * errors >= attempts AS alert FROM (
     SELECT retailer, to_timestamp((epoch_us(fetched_at) // 900000000 - quarters) * 900) AS window_start,

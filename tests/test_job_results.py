@@ -14,18 +14,16 @@ from gondola.streaming import sql as streaming_sql
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, run_sql
 
-READS_A_FOLDER_TREE = {"snapshot_products_replay", "stream_snapshot_files"}
 SQL_MODULES = (ingest_sql, crawl_sql, archive_sql, stores_sql, quality_sql, prices_sql, catalog_sql, streaming_sql)
 STATEMENTS = {
     "graphql_products_ingest": ingest_sql.GRAPHQL_PRODUCTS_WITH_RAW_JSON,
-    "category_work_list": crawl_sql.SHUFFLED_WORK_LIST,
     "product_rejects": quality_sql.PRODUCT_FIELD_ERRORS,
     "category_rejects": quality_sql.CATEGORY_FIELD_ERRORS,
     **{
         job: getattr(module, job.upper())
         for module in SQL_MODULES
         for job in JOBS
-        if hasattr(module, job.upper()) and job not in READS_A_FOLDER_TREE
+        if hasattr(module, job.upper())
     },
 }
 

@@ -14,7 +14,10 @@ from gondola.sources.transport import http_transport
 from tests.support.rows import values_of
 from tests.support.tables import START, add_rows, response, run
 
-RETAILERS = [{"retailer": "api", "source": "rest"}, {"retailer": "site", "source": "html"}]
+RETAILERS = [
+    {"retailer": name, "source": source, "base_url": f"https://{name}.example.com/home?a=/"}
+    for name, source in (("api", "rest"), ("site", "html"))
+]
 
 
 def request(request_id: int, path: str = "", retailer: str = "api", **changes) -> dict:
@@ -35,9 +38,10 @@ def test_every_attempt_becomes_one_row_and_is_not_repeated(spark, tmp_path):
     posted = request(2, method="post", payload="{}", headers=[{"name": "User-Agent", "value": "mine"}])
     queue = [request(1, payload="{}"), posted, posted, request(3, "down"), request(4, method="PUT")]
     data_dir = add_rows(tmp_path, retailers=RETAILERS, crawl_requests=queue)
-    live_crawl(spark, data_dir, data_dir, echo(200), seconds_per_request=0)
-    add_rows(tmp_path, crawl_requests=[request(5, retailer="site", method="PUT")])
+    live_crawl(spark, data_dir, data_dir, echo(200), seconds_per_request=0, commit_every=3)
+    add_rows(tmp_path, crawl_requests=[request(5, retailer="site", method="PUT", url="/c")])
     log = live_crawl(spark, data_dir, data_dir, echo(404), seconds_per_request=0)
+    assert values_of(log.where("source = 'html'"), "url") == [("https://site.example.com/c",)]
     assert values_of(log, "request_id", "status", "body", "error") == [
         (1, 200, '["GET", "Mozilla/5.0", null]', None),
         (2, 200, '["POST", "mine", "{}"]', None),

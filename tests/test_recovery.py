@@ -26,14 +26,16 @@ from tests.support.tables import add_rows, category_list, frame, listing, produc
 
 
 @contextmanager
-def stopped_at_commit(number: int):
-    """Expect the block to be stopped when it has written the files of its ``number``-th table change."""
+def stopped_at_commit(number: int, after: bool = False):
+    """Expect the block to be stopped just before, or just after, it commits its ``number``-th table change."""
     publish, commits = Folder.publish_text, count(1)
 
     def publish_or_stop(*arguments):
-        if next(commits) == number:
+        stops = next(commits) == number
+        if after or not stops:
+            publish(*arguments)
+        if stops:
             raise InterruptedError("stopped by the test")
-        publish(*arguments)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish_text", publish_or_stop)
@@ -41,6 +43,12 @@ def stopped_at_commit(number: int):
             yield
 
 
+@pytest.fixture
+def large_files(monkeypatch):
+    """Treat every write as large, so that merges search for the files to rewrite as they do on real tables."""
+    monkeypatch.setattr(VersionedTable, "small_write_bytes", 0)
+
+
 def highest(rows):
     return rows.groupBy("shop", "code").agg(F.max("price").alias("price"))
 
@@ -61,8 +69,9 @@ def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
     assert values_of(table.read()) == [("a", "x", 2), ("a", "y", 3)]
 
 
+@pytest.mark.usefixtures("large_files")
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), partition_by=["shop"], small_write_bytes=0)
+    table = VersionedTable(spark, str(tmp_path), partition_by=["shop"])
     table.upsert(prices(spark, ("a", "x", 1), ("b", "x", 1)), ["shop", "code"], highest)
     before = set(table.read().inputFiles())
     table.upsert(prices(spark, ("a", "x", 2)), ["shop", "code"], highest)
@@ -92,9 +101,10 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
     assert values_of(VersionedTable(spark, str(tmp_path)).read()) == [("other", "x", 1)]
 
 
+@pytest.mark.usefixtures("large_files")
 def test_only_a_newer_attempt_replaces_a_stored_response(spark, tmp_path):
     older, stored = response(1, "te", 1, "older"), response(1, "te", 1, " ñ\r\n")
-    store = VersionedTable(spark, str(tmp_path), partition_by=["source", "retailer"], small_write_bytes=0)
+    store = VersionedTable(spark, str(tmp_path), partition_by=["source", "retailer"])
 
     def merge(attempt: dict) -> list[tuple]:
         merge_responses(store, frame(spark, REST.table, [attempt]).withColumn("source", F.lit("rest")))
@@ -161,18 +171,20 @@ def test_merging_the_same_loads_again_changes_nothing(spark, data_dirs, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("job", "last_commit"),
+    ("job", "commit", "after"),
     [
-        ("stream_rest_products", 2),
-        ("stream_html_cards", 1),
-        ("stream_fetch_error_windows", 1),
-        ("stream_scan_progress", 2),
-        ("stream_request_timeouts", 2),
-        ("stream_latest_prices", 1),
-        ("stream_price_alerts", 2),
+        ("stream_rest_products", 2, False),
+        ("stream_html_cards", 1, False),
+        ("stream_fetch_error_windows", 1, False),
+        ("stream_fetch_error_windows", 1, True),
+        ("stream_scan_progress", 2, False),
+        ("stream_request_timeouts", 2, False),
+        ("stream_latest_prices", 1, False),
+        ("stream_price_alerts", 2, False),
     ],
 )
-def test_a_stream_survives_late_rows_and_a_stop_within_a_batch(spark, tmp_path, job, last_commit):
+@pytest.mark.usefixtures("large_files")
+def test_a_stream_survives_late_rows_and_a_stop_within_a_batch(spark, tmp_path, job, commit, after):
     tables, data_dir = awkward_tables(seed=2), str(tmp_path / "in")
 
     def start():
@@ -182,7 +194,7 @@ def test_a_stream_survives_late_rows_and_a_stop_within_a_batch(spark, tmp_path,
     add_rows(tmp_path / "in", **{name: rows[::2] for name, rows in tables.items()})
     start()
     add_rows(tmp_path / "in", **{name: rows[1::2] for name, rows in tables.items()})
-    with stopped_at_commit(last_commit):
+    with stopped_at_commit(commit, after):
         start()
     statement = getattr(streaming_sql, job.upper(), None)
     expected = run_sql(data_dir, statement) if statement else getattr(brute_force, job)(data_dir)
