@@ -12,10 +12,8 @@ from pyspark.sql import types as T
 from gondola.functions.local_time import parse_iso_timestamp
 from gondola.functions.text import WHITE_SPACE
 
-# The JSON type for the first two letters of a variant's schema.
-_JSON_TYPES = """map(
-    'AR', 'array', 'BO', 'boolean', 'OB', 'object', 'ST', 'string', 'VO', 'null',
-    'BI', 'number', 'DE', 'number', 'DO', 'number')"""
+# The JSON type of a scalar variant's schema; every other scalar is a number.
+_SCALAR_TYPES = "map('BOOLEAN', 'boolean', 'STRING', 'string', 'VOID', 'null')"
 
 # Unix seconds of the years 1 to 9999.
 _UNIX_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -31,7 +29,12 @@ _FITS = {
 
 def json_type(value: Column) -> Column:
     """One of array, boolean, null, number, object and string."""
-    return F.expr(_JSON_TYPES)[F.substring(F.schema_of_variant(value), 1, 2)]
+    # Containers are told by a shallow cast, since their schema would have to visit everything within.
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        .when(value.isNotNull(), F.coalesce(F.expr(_SCALAR_TYPES)[F.schema_of_variant(value)], F.lit("number")))
+    )
 
 
 def members(value: Column) -> Column:
@@ -39,11 +42,19 @@ def members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def with_members(value: Column, **tags: Column) -> Column:
-    """JSON text of an object with ``tags`` laid over its own keys. Other values stay as they are."""
+def with_members(value: Column, text: Column, **tags: Column) -> Column:
+    """The compact JSON ``text`` of an object ``value`` with ``tags`` laid over its keys. Other values stay."""
     others = F.map_filter(members(value), lambda key, _: ~key.isin(*tags))
     added = F.create_map(*[part for key, tag in tags.items() for part in (F.lit(key), tag.cast("variant"))])
-    return F.coalesce(F.to_json(F.map_concat(others, added)), F.to_json(value))
+    has_tag_key = F.coalesce(*[F.try_variant_get(value, f"$.{key}", "variant") for key in tags]).isNotNull()
+    # Nearly always the tags are new keys, and appending them to the text spares writing the object again.
+    tag_text = F.to_json(F.struct(*[tag.alias(key) for key, tag in tags.items()]))
+    appended = F.concat(F.left(text, F.length(text) - 1), F.lit(","), F.substr(tag_text, F.lit(2)))
+    return (
+        F.when(~text.startswith("{"), text)
+        .when(has_tag_key | (text == "{}"), F.to_json(F.map_concat(others, added)))
+        .otherwise(appended)
+    )
 
 
 def as_string(value: Column) -> Column:

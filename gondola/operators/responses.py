@@ -16,14 +16,15 @@ PRODUCT_PAGE_KEY = [*SCAN_KEY, "page_no"]
 PAGE_KEY = ["run_id", "entity", "category_key", "page_no"]
 
 _END_MARK = "end of the JSON text"
+_FIRST = "[0]"
 
 
 @dataclass(frozen=True)
 class JsonSource:
     """Where a kind of storefront puts its records.
 
-    Paths are steps from the body down to the record list. With ``bare_list`` the body may also be
-    that list itself. ``work_key`` is the category field by which products are requested.
+    Paths are steps, ``.key`` or ``[0]``, from the body down to the record list. With ``bare_list`` the body
+    may also be that list itself. ``work_key`` is the category field by which products are requested.
     """
 
     name: str
@@ -107,10 +108,40 @@ def unwrap_items(documents: DataFrame, path: Sequence[str], bare_list: bool) ->
     return documents.select("*", items).drop("document")
 
 
+def _record_texts(path: Sequence[str]) -> Column:
+    """The elements of the array at ``path`` in ``body`` as text; null if anything has another shape."""
+    schema = "array<string>"
+    for step in reversed(path):
+        schema = f"array<{schema}>" if step == _FIRST else f"struct<{step[1:]} {schema}>"
+    value = F.from_json("body", schema)
+    for step in path:
+        value = F.get(value, 0) if step == _FIRST else value[step[1:]]
+    return value
+
+
+def unwrap_items_with_json(documents: DataFrame, path: Sequence[str], bare_list: bool) -> DataFrame:
+    """``unwrap_items`` of documents that still have their ``body``, plus each record's text as ``item_json``.
+
+    Cutting objects out of the body keeps their key order and is several times faster than writing
+    variants back as JSON, which is left for the odd cases.
+    """
+    texts = _record_texts(path)
+    if bare_list:
+        texts = F.when(F.col("body").rlike(r"^\s*\["), _record_texts([])).otherwise(texts)
+    records = F.arrays_zip(record_list(path, bare_list).alias("item"), F.coalesce(texts, F.array()).alias("text"))
+    item = F.col("_record.item")
+    item_json = F.coalesce(F.when(json_type(item) == "object", F.col("_record.text")), F.to_json(item))
+    return (
+        documents.select("*", F.posexplode(records).alias("pos", "_record"))
+        .withColumns({"item": item, "item_json": item_json})
+        .drop("document", "_record")
+    )
+
+
 def _is_merely_absent(path: Sequence[str]) -> Column:
     """For a document without a record list: whether all that it does hold has the expected shape."""
     places = accumulate(path, initial="")
-    expected = ["array" if step.startswith("[") else "object" for step in path] + ["null"]
+    expected = ["array" if step == _FIRST else "object" for step in path] + ["null"]
     checks = [json_type(extract_path(place)) == kind for place, kind in zip(places, expected, strict=True)]
     return F.coalesce(*reversed(checks))
 
@@ -142,12 +173,12 @@ def page_state(responses: DataFrame, source: JsonSource) -> DataFrame:
     return counted.withColumns({"state": state, "records": F.coalesce("records", F.lit(0))})
 
 
-def latest_page_states(responses: DataFrame, source: JsonSource) -> DataFrame:
-    """The state and record count of each page's latest response. Bodies are never shuffled."""
-    judged = page_state(responses, source).select(*PAGE_KEY, "response_id", "fetched_at", "state", "records")
-    return latest_responses(judged)
+def latest_page_states(responses: DataFrame, source: JsonSource, **summaries: Column) -> DataFrame:
+    """The state, record count and any ``summaries`` of each page's latest response. No body is shuffled."""
+    judged = page_state(responses, source).withColumns(summaries)
+    return latest_responses(judged.select(*PAGE_KEY, "response_id", "fetched_at", "state", "records", *summaries))
 
 
-def product_page_states(responses: DataFrame, source: JsonSource) -> DataFrame:
+def product_page_states(responses: DataFrame, source: JsonSource, **summaries: Column) -> DataFrame:
     """``latest_page_states`` of the product pages."""
-    return latest_page_states(responses.where("entity = 'products'"), source)
+    return latest_page_states(responses.where("entity = 'products'"), source, **summaries)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gondola.operators.batches import look_up
 from gondola.operators.responses import (
     PRODUCT_PAGE_KEY,
     SCAN_KEY,
@@ -13,9 +14,11 @@ from gondola.operators.responses import (
     product_page_states,
     product_pages,
     unwrap_items,
+    unwrap_items_with_json,
     usable_body,
     with_document,
 )
+from gondola.workspace import materialize
 
 PAGES_PER_BLOCK = 1024
 
@@ -70,32 +73,41 @@ def scan_progress(page_states: DataFrame, pages_per_block: int = PAGES_PER_BLOCK
     return scans.fillna("missing", ["next_state"])
 
 
-def scan_pages(responses: DataFrame, source: JsonSource, work_list: DataFrame | None = None) -> DataFrame:
-    """The product pages of every scan up to its first missing, failed or empty page, with ``document``.
+def scan_products(
+    responses: DataFrame, source: JsonSource, work_list: DataFrame | None = None, with_json: bool = False
+) -> DataFrame:
+    """One row per record of every scan, with its response's columns, its ``pos`` in the page and ``item``.
 
+    A scan ends before its first missing, failed or empty page; a short page does not end it.
+    ``with_json`` adds each record's text as ``item_json``.
     ``work_list``, one row per scan key, restricts the scans, and its other columns are carried along.
     Where scans end is worked out from page states alone; bodies are shuffled once, by page, and the
     list of pages to keep is brought to them.
     """
-    pages = product_pages(responses)
     scans = scan_progress(product_page_states(responses, source)).select(*SCAN_KEY, "pages_read")
     if work_list is not None:
         scans = scans.join(work_list, SCAN_KEY)
     kept = expand_pages(scans, F.col("pages_read")).drop("pages_read")
-    return with_document(pages.join(kept.hint("shuffle_hash"), PRODUCT_PAGE_KEY), F.col("body"))
+    pages = with_document(product_pages(responses).join(kept.hint("merge"), PRODUCT_PAGE_KEY), F.col("body"))
+    unwrap = unwrap_items_with_json if with_json else unwrap_items
+    return unwrap(pages, source.product_path, source.bare_list).drop("body")
 
 
-def scan_products(responses: DataFrame, source: JsonSource, work_list: DataFrame | None = None) -> DataFrame:
-    """One row per record of ``scan_pages``, with ``pos`` and ``item``. Short pages do not end a scan."""
-    pages = scan_pages(responses, source, work_list).drop("body")
-    return unwrap_items(pages, source.product_path, source.bare_list)
+def summarise_pages(responses: DataFrame, source: JsonSource, **summaries: Column) -> DataFrame:
+    """The key, ``records`` and ``summaries`` of each page of every scan; summaries read ``document``.
+
+    For reports that need little of each page: bodies are parsed once, where they lie, and not shuffled.
+    """
+    pages = materialize(product_page_states(responses, source, **summaries))
+    scans = scan_progress(pages).select(*SCAN_KEY, "pages_read")
+    return look_up(pages, scans, SCAN_KEY).where("page_no BETWEEN 1 AND pages_read")
 
 
 def category_documents(responses: DataFrame) -> DataFrame:
-    """Each run's latest category response as (run_id, document); the document is null if it failed."""
-    return with_document(category_pages(responses), usable_body()).select("run_id", "document")
+    """Each run's latest category response as (run_id, body, document); the document is null if it failed."""
+    return with_document(category_pages(responses), usable_body()).select("run_id", "body", "document")
 
 
 def scan_categories(responses: DataFrame, source: JsonSource) -> DataFrame:
     """One row (run_id, pos, item) per top-level record of each run's latest category response."""
-    return unwrap_items(category_documents(responses), source.category_path, source.bare_list)
+    return unwrap_items(category_documents(responses).drop("body"), source.category_path, source.bare_list)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.json_values import as_string
-from gondola.operators.responses import GRAPHQL, extract_path, unwrap_items
+from gondola.operators.responses import GRAPHQL, unwrap_items
 from gondola.operators.scans import category_documents, scan_products
 from gondola.operators.validation import CATEGORY, PRODUCT
 from gondola.plans.ingest.json_runs import (
@@ -29,10 +29,9 @@ def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) ->
     """Save each run's whole category response, then validate and export its roots and return them."""
     folder = f"{output_dir}/graphql/categories"
     documents = materialize(category_documents(responses).join(with_snapshot_name(runs, "categories"), "run_id"))
-    envelopes = F.coalesce(extract_path("", "array<variant>"), F.array(extract_path("")))
-    answered = documents.where("document IS NOT NULL").select("*", F.posexplode(envelopes).alias("pos", "item"))
-    save_raw(answered.drop("document"), folder, F.to_json("item"), ["pos"])
-    roots = unwrap_items(documents, GRAPHQL.category_path, GRAPHQL.bare_list)
+    # In valid JSON a line break can only be spacing, so removing it makes the response one line.
+    save_raw(documents.where("document IS NOT NULL"), folder, F.regexp_replace("body", r"[\r\n]+", ""), [])
+    roots = unwrap_items(documents.drop("body"), GRAPHQL.category_path, GRAPHQL.bare_list)
     return export_valid_runs(check_categories(roots), CATEGORY, folder, ["pos"])
 
 
@@ -41,8 +40,8 @@ def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str
     work = with_snapshot_name(work_list(categories, GRAPHQL, "retailer", "started_at"), "products")
     names = [as_string(F.try_variant_get("item", f"$.{key}", "variant")).alias(key) for key in ("sku", "name")]
     products = materialize(
-        scan_products(responses.drop("retailer"), GRAPHQL, work).select(
-            "run_id", *_PRODUCT_ORDER, "retailer", *names, F.to_json("item").alias("item"), "snapshot"
+        scan_products(responses.drop("retailer"), GRAPHQL, work, with_json=True).select(
+            "run_id", *_PRODUCT_ORDER, "retailer", *names, F.col("item_json").alias("item"), "snapshot"
         )
     )
     save_raw(products, f"{output_dir}/graphql/products", F.col("item"), _PRODUCT_ORDER)

@@ -61,11 +61,10 @@ def work_list(categories: DataFrame, source: JsonSource, *run_columns: str) -> D
     return categories.select("run_id", F.col(source.work_key).alias("category_key"), *run_columns).distinct()
 
 
-def tagged_products(responses: DataFrame, source: JsonSource, work: DataFrame, *carried: str) -> DataFrame:
+def tagged_products(responses: DataFrame, source: JsonSource, work: DataFrame, with_json: bool = False) -> DataFrame:
     """The product records of a work list with ``retailer`` and ``started_at``, tagged from these."""
-    items = scan_products(responses.drop("retailer"), source, work)
-    tagged = tag_category(tag_retailer(items, F.col("retailer")), F.col("started_at"))
-    return tagged.select("run_id", *PRODUCT_ORDER, "supermarket", "ingestion_time", "item", *carried)
+    items = scan_products(responses.drop("retailer"), source, work, with_json)
+    return tag_category(tag_retailer(items, F.col("retailer")), F.col("started_at"))
 
 
 def checked_products(

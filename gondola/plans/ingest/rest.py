@@ -39,9 +39,13 @@ def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str
     folder = f"{output_dir}/rest/products"
     work = with_snapshot_name(work_list(categories, REST, "retailer", "started_at"), "products")
     work = work.withColumn("iso_time", iso_timestamp("started_at"))
-    items = materialize(tagged_products(responses, REST, work, "retailer", "snapshot", "iso_time"))
-    raw = with_members(F.col("item"), category=F.col("category"), ingestion_time=F.col("iso_time"))
-    save_raw(items, folder, raw, PRODUCT_ORDER)
+    raw = with_members(F.col("item"), F.col("item_json"), category=F.col("category"), ingestion_time=F.col("iso_time"))
+    items = materialize(
+        tagged_products(responses, REST, work, with_json=True).select(
+            "run_id", *PRODUCT_ORDER, "supermarket", "ingestion_time", "item", "retailer", "snapshot", raw.alias("raw")
+        )
+    )
+    save_raw(items, folder, F.col("raw"), PRODUCT_ORDER)
     checked = conform(items, PRODUCT).select(*PRODUCT_COLUMNS, "errors")
     return export_valid_runs(checked, PRODUCT, folder, PRODUCT_ORDER)
 

@@ -99,17 +99,18 @@ def competitor_price_asof(spark: SparkSession, data_dir: str, max_age_days: int
         .withColumn("last_day", F.least(F.date_sub(next_date, 1), F.date_add("price_date", max_age_days)))
         .withColumn("day", F.expr("explode(sequence(unix_date(price_date), unix_date(last_day)))"))
     )
-    market = Window.partitionBy("code", "day")
-    ranked = market.orderBy("price", "supermarket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cheapest, runner_up = (F.nth_value(F.struct("supermarket", "price"), n).over(ranked) for n in (1, 2))
-    standing = {
-        "rivals": F.count("*").over(ranked) - 1,
-        "best": F.when(cheapest["supermarket"] == F.col("supermarket"), runner_up).otherwise(cheapest),
-        "price_rank": F.rank().over(market.orderBy("price")),
-    }
+    by_price = Window.partitionBy("code", "day").orderBy("price")
+    market = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cheapest, runner_up = (
+        F.nth_value(F.struct("supermarket", "price"), n).over(market.orderBy("price", "supermarket")) for n in (1, 2)
+    )
+    is_own_day = F.expr("day = unix_date(price_date)")
     return (
-        offers.withColumns(standing)
-        .where("day = unix_date(price_date)")
+        offers.withColumns({"rivals": F.count("*").over(market) - 1, "price_rank": F.rank().over(by_price)})
+        # Once ranked, an older offer matters only if it can be somebody's best rival.
+        .where(is_own_day | (F.col("price_rank") <= 2))
+        .withColumn("best", F.when(cheapest["supermarket"] == F.col("supermarket"), runner_up).otherwise(cheapest))
+        .where(is_own_day)
         .selectExpr(
             *PRODUCT_KEY,
             "price_date",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.json_values import as_string, as_whole_number
-from gondola.operators.batches import compare_runs, look_up, union_batches
+from gondola.operators.batches import compare_runs, union_batches
 from gondola.operators.profiling import count_products
 from gondola.operators.records import count_fields, infer_table
 from gondola.operators.responses import (
@@ -18,10 +18,8 @@ from gondola.operators.responses import (
     JsonSource,
     extract_path,
     latest_page_states,
-    product_page_states,
-    record_list,
 )
-from gondola.operators.scans import scan_categories, scan_pages, scan_products, scan_progress
+from gondola.operators.scans import scan_categories, scan_products, summarise_pages
 from gondola.operators.validation import (
     CATEGORY,
     PRODUCT,
@@ -72,18 +70,17 @@ def category_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def product_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the collected GraphQL products per page, category and run, and in total."""
-    pages = materialize(product_page_states(read_table(spark, data_dir, GRAPHQL.table), GRAPHQL))
-    scans = scan_progress(pages).select(*SCAN_KEY, "pages_read")
-    return count_products(look_up(pages, scans, SCAN_KEY).where("page_no BETWEEN 1 AND pages_read"))
+    return count_products(summarise_pages(read_table(spark, data_dir, GRAPHQL.table), GRAPHQL))
 
 
 def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pages of one scan that hold the very same records: the sign of a server ignoring the page number."""
 
     def repeats(source: JsonSource) -> DataFrame:
-        pages = scan_pages(read_table(spark, data_dir, source.table), source)
-        digest = F.sha2(F.to_json(record_list(source.product_path, source.bare_list)), 256)
-        alike = pages.groupBy(*SCAN_KEY, digest.alias("digest")).agg(
+        lists = [F.get_json_object("body", f"${path}") for path in ("".join(source.product_path), "")]
+        digest = F.md5(F.coalesce(*lists))
+        pages = summarise_pages(read_table(spark, data_dir, source.table), source, digest=digest)
+        alike = pages.groupBy(*SCAN_KEY, "digest").agg(
             F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page"), F.count("*").alias("pages")
         )
         return _named(alike.where("pages > 1").drop("digest"), source)
@@ -99,15 +96,19 @@ def graphql_scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.col("page_no") == 1, as_whole_number(value).try_cast("int"))
 
     products = extract_path("".join(GRAPHQL.product_path), "array<struct<sku variant>>")
+    pages = summarise_pages(
+        read_table(spark, data_dir, GRAPHQL.table),
+        GRAPHQL,
+        skus=F.transform(products, lambda product: as_string(product["sku"])),
+        reported_pages=reported("pages"),
+        reported_total=reported("total.value"),
+    )
     return (
-        scan_pages(read_table(spark, data_dir, GRAPHQL.table), GRAPHQL)
-        .withColumns({"reported_pages": reported("pages"), "reported_total": reported("total.value")})
-        .withColumn("product", F.explode(products))
-        .groupBy(*SCAN_KEY)
+        pages.withColumn("sku", F.explode("skus"))
+        .groupBy(*SCAN_KEY, "pages_read")
         .agg(
-            F.max("page_no").alias("pages_read"),
             F.count("*").alias("records"),
-            F.count_distinct(as_string(F.col("product.sku"))).alias("distinct_skus"),
+            F.count_distinct("sku").alias("distinct_skus"),
             F.max("reported_pages").alias("reported_pages"),
             F.max("reported_total").alias("reported_total"),
         )

@@ -63,8 +63,14 @@ def test_times_are_iso_text_or_unix_seconds(check):
 
 
 def test_tags_override_keys_of_objects_only(check):
-    cases = {'{"a":null,"tag":1}': '{"a":null,"tag":"ñ"}', "[1]": "[1]", "null": "null"}
-    check(from_json(lambda value: json_values.with_members(value, tag=F.lit("ñ"))), cases)
+    cases = {
+        '{"z":"}","a":{}}': '{"z":"}","a":{},"tag":"ñ"}',
+        '{"a":null,"tag":null}': '{"a":null,"tag":"ñ"}',
+        "{}": '{"tag":"ñ"}',
+        "[1]": "[1]",
+        "null": "null",
+    }
+    check(lambda given: json_values.with_members(F.parse_json(given), given, tag=F.lit("ñ")), cases)
 
 
 def test_iso_timestamps_carry_the_offset_in_force(check):

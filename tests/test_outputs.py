@@ -78,7 +78,7 @@ def test_raw_snapshots_are_tagged_and_kept_for_rejected_runs_too(output):
 
 
 def test_graphql_snapshots_keep_both_envelopes_and_nested_values(output):
-    for entity, expected in (("categories", TREE), ("products", [NESTED])):
+    for entity, expected in (("categories", [TREE]), ("products", [NESTED])):
         raw = newest(output / f"graphql/{entity}/raw")
         assert json_lines(raw / f"retailer=Graph/run=3/snapshot=graph_{entity}_{STAMP}") == expected
 

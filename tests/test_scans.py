@@ -1,5 +1,7 @@
 """Page states, scans and validation on hand-written responses."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ def test_only_an_empty_failed_or_missing_page_ends_a_scan(spark):
     assert dict(values_of(collected)) == {"short": 53, "gap": 2, "spoilt": 1, "mended": 3}
 
 
+def test_record_texts_are_whole_single_lines(spark):
+    records = [{"z": "ñ\n🧉", "a": [1.5, None, 2**70]}, "{", None, 5]
+    envelope = {"data": {"getProductsByCategory": {"category": {"products": records}}}}
+    bodies = [json.dumps([envelope], indent=2), [envelope, {"data": 5}, 7]]
+    responses = frame(spark, GRAPHQL.table, [response(1, "a", n, body) for n, body in enumerate(bodies, 1)])
+    scanned = scan_products(responses, GRAPHQL, with_json=True)
+    texts = [text for *_, text in values_of(scanned, "page_no", "pos", "item_json")]
+    assert [json.loads(text) for text in texts] == records * 2
+    assert not any("\n" in text for text in texts)
+
+
 @pytest.mark.parametrize("pages_per_block", [1, 3, PAGES_PER_BLOCK])
 def test_progress_does_not_depend_on_the_block_size(spark, pages_per_block):
     stops = [(stop, state) for stop in range(1, 9) for state in ("missing", "empty")]
