@@ -1,7 +1,7 @@
 """Connected components and PageRank.
 
-Both let each task finish the part of the graph that it holds, whose size is bounded, and use shuffles
-for what crosses between parts. Every step is checkpointed to the shared folder.
+Both let a task finish what it can within a bounded number of rows, and use joins for everything
+larger. Every step is saved to the shared folder.
 """
 
 from collections.abc import Iterator
@@ -12,11 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.operators.batches import look_up
-from gondola.workspace import materialize
+from gondola.operators.batches import look_up, union_batches
+from gondola.workspace import materialize, stage
 
 ROWS_PER_TASK = 1_000_000
 
+_NODE = ["graph", "node"]
+_FLOWS_PER_SUM = 8
+
 
 def _condense(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Replace every chunk of edges by stars around the smallest node of each of its components."""
@@ -79,77 +82,68 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
     return forest.toDF("node", "component")
 
 
-def _settle_blocks(nodes: DataFrame, inner_links: DataFrame) -> DataFrame:
-    """Let each node's ``inflow`` spread within its block; add the result to ``mass`` and keep it as ``gain``."""
-    schema = nodes.withColumnRenamed("inflow", "gain").schema
+def _rank_in_tasks(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Scores of graphs that are known to fit into a task each."""
 
-    def settle(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    def rank(members: pd.DataFrame, own_links: pd.DataFrame) -> pd.DataFrame:
         places = pd.Index(members["node"])
-        origin, target = places.get_indexer(links["node"]), places.get_indexer(links["target"])
-        share, flow = links["share"].to_numpy(), members.pop("inflow").to_numpy()
-        gain = flow.copy()
+        origin, target = places.get_indexer(own_links["node"]), places.get_indexer(own_links["target"])
+        share = damping / members["links_out"].to_numpy()[origin]
+        flow, mass = np.ones(len(places)), np.zeros(len(places))
         while flow.max() > np.finfo(float).eps:
+            mass += flow
             flow = np.bincount(target, flow[origin] * share, len(places))
-            gain += flow
-        return members.assign(mass=members["mass"] + gain, gain=gain)
+        return members.assign(score=mass / mass.sum())
 
     # Both sides descend from the same table, so one needs columns of its own.
-    inner_links = inner_links.toDF(*inner_links.columns)
-    blocks = nodes.groupBy("graph", "block").cogroup(inner_links.groupBy("graph", "block"))
-    return materialize(blocks.applyInPandas(settle, schema))
+    graphs = nodes.groupBy("graph").cogroup(links.toDF(*links.columns).groupBy("graph"))
+    return graphs.applyInPandas(rank, nodes.withColumn("score", F.lit(0.0)).schema)
+
+
+def _rank_by_joins(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Scores of graphs of any size. Only mass that is still moving takes part in a step."""
+
+    def add_up(parts: list[DataFrame]) -> DataFrame:
+        return union_batches(*parts).groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
+
+    routes = stage(look_up(links, nodes, _NODE).select(*_NODE, "target", (damping / F.col("links_out")).alias("share")))
+    flows = [nodes.selectExpr(*_NODE, "1D AS mass")]
+    while not (moving := flows[-1].where(F.col("mass") > tolerance)).isEmpty():
+        if len(flows) > _FLOWS_PER_SUM:
+            flows = [materialize(add_up(flows))]
+        passed_on = routes.join(moving, _NODE).selectExpr("graph", "target AS node", "mass * share AS mass")
+        flows.append(stage(add_up([passed_on])))
+    masses = materialize(nodes.join(add_up(flows), _NODE))
+    totals = masses.groupBy("graph").agg(F.sum("mass").alias("total"))
+    return look_up(masses, totals, ["graph"]).select(*nodes.columns, F.expr("mass / total AS score"))
 
 
 def page_rank(
     nodes: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
-    rows_per_block: int = ROWS_PER_TASK,
+    tolerance: float = 1e-11,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """PageRank within each graph, for distinct nodes (graph, node) and links (graph, node, target).
 
     Returns graph, node, score, links_in and links_out. Nodes without links pass their score evenly to
-    all, which makes the scores proportional to the solution of ``mass = 1 + damping × inflow``. Graphs
-    are hashed into blocks of about ``rows_per_block`` nodes and links. A block solves its own part, and
-    what flows between blocks is passed on until no score can be off by more than the share ``tolerance``.
-    Both inputs are read several times, so they should be materialized.
+    all, which makes the scores proportional to the mass that comes by if every node starts with 1 and
+    hands the ``damping`` share on along its links. Graphs are measured first: one of up to
+    ``rows_per_task`` nodes and links is solved in a task, and larger ones by joins until no node has more
+    than ``tolerance`` left to hand on. ``links`` is read several times, so it should be materialized.
     """
     ends = links.selectExpr("graph", "stack(2, node, 0, 1, target, 1, 0) AS (node, links_in, links_out)")
     degrees = materialize(
-        nodes.selectExpr("graph", "node", "0 AS links_in", "0 AS links_out")
+        nodes.selectExpr(*_NODE, "0 AS links_in", "0 AS links_out")
         .unionByName(ends)
-        .groupBy("graph", "node")
+        .groupBy(*_NODE)
         .agg(F.sum("links_in").alias("links_in"), F.sum("links_out").alias("links_out"))
     )
-    sizes = degrees.groupBy("graph").agg(F.expr(f"ceil(sum(links_out + 1) / {rows_per_block}) AS blocks"))
-    placed = look_up(degrees, sizes, ["graph"]).withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-    routes = materialize(
-        look_up(links, placed, ["graph", "node"]).selectExpr(
-            "graph",
-            "block",
-            "node",
-            "target",
-            f"{damping}D / links_out AS share",
-            "block = pmod(xxhash64(target), blocks) AS is_inner",
-        )
-    )
-    inner, crossing = routes.where("is_inner"), routes.where("NOT is_inner")
-
-    state = _settle_blocks(placed.selectExpr("*", "0D AS mass", "1D AS inflow"), inner)
-    whole, split = state.where("blocks = 1"), state.where("blocks > 1")
-    if not split.isEmpty():
-        inner = materialize(look_up(inner, sizes.where("blocks > 1"), ["graph"], "left_semi"))
-        while not split.where(F.col("gain") > tolerance).isEmpty():
-            inflow = (
-                crossing.join(split.select("graph", "node", "gain"), ["graph", "node"])
-                .groupBy("graph", F.col("target").alias("node"))
-                .agg(F.expr("sum(gain * share) AS inflow"))
-            )
-            fed = split.drop("gain").join(inflow, ["graph", "node"], "left").fillna(0.0, ["inflow"])
-            split = _settle_blocks(fed, inner)
-        state = whole.unionByName(split)
-
-    totals = state.groupBy("graph").agg(F.sum("mass").alias("total"))
-    return look_up(state, totals, ["graph"]).selectExpr(
-        "graph", "node", "mass / total AS score", "links_in", "links_out"
-    )
+    sizes = degrees.groupBy("graph").agg(F.expr("sum(links_out + 1) AS size"))
+    large = stage(sizes.where(F.col("size") > rows_per_task))
+    ranks = _rank_in_tasks(*[rows.join(large, "graph", "left_anti") for rows in (degrees, links)], damping)
+    if not large.isEmpty():
+        parts = [rows.join(large, "graph", "left_semi") for rows in (degrees, links)]
+        ranks = ranks.unionByName(_rank_by_joins(*parts, damping, tolerance))
+    return ranks.select(*_NODE, "score", "links_in", "links_out")

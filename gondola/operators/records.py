@@ -21,6 +21,8 @@ from gondola.operators.batches import compute_once
 MAX_INFERRED_COLUMNS = 1000
 OTHER_KEYS = "other_keys"
 
+_SCALAR_TYPES = {("boolean",): T.BooleanType(), ("number",): T.DoubleType(), ("string",): T.StringType()}
+
 
 def records_to_table(items: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and one column per field of ``schema``, read from each ``item``.
@@ -60,21 +62,12 @@ def _column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def _column_type(json_types: set[str]) -> T.DataType:
-    """What to cast a key's values to. A cast to string gives the JSON text of anything but a string."""
-    if json_types == {"boolean"}:
-        return T.BooleanType()
-    if json_types == {"number"}:
-        return T.DoubleType()
-    return T.VariantType() if json_types > {"string"} else T.StringType()
-
-
 def infer_table(
     items: DataFrame, field_counts: DataFrame, keep: Sequence[str], max_columns: int = MAX_INFERRED_COLUMNS
 ) -> DataFrame:
     """The object records as a table with one column per key in ``field_counts`` (see ``count_fields``).
 
-    A key that always holds one scalar type gets that type; any other holds JSON text. If there are
+    A key that always holds one scalar type gets that type; any other stays a variant. If there are
     more than ``max_columns`` keys, the rarest share the map column ``other_keys``.
     """
     found = (
@@ -84,7 +77,7 @@ def infer_table(
         .orderBy(F.desc("present"), "field")
         .take(max_columns + 1)
     )
-    types = {row.field: _column_type(set(row.types)) for row in found[:max_columns]}
+    types = {row.field: _SCALAR_TYPES.get(tuple(row.types), T.VariantType()) for row in found[:max_columns]}
     names = _column_names(types, [*keep, OTHER_KEYS])
     by_key, by_name = (
         T.StructType([T.StructField(label, kind) for label, kind in zip(labels, types.values(), strict=True)])
@@ -94,13 +87,12 @@ def infer_table(
     def column(key: str) -> Column:
         value = F.col("_record")[names[key]]
         if types[key] == T.VariantType():
-            value = F.when(~F.is_variant_null(value), F.to_json(value))
+            value = F.when(~F.is_variant_null(value), value)
         return value.alias(names[key], metadata={"json_key": key})
 
     columns = [column(key) for key in types]
     if len(found) > max_columns:
-        others = F.map_filter(members(F.col("item")), lambda key, _: ~key.isin(list(types)))
-        columns.append(F.transform_values(others, lambda _, value: F.to_json(value)).alias(OTHER_KEYS))
+        columns.append(F.map_filter(members(F.col("item")), lambda key, _: ~key.isin(list(types))).alias(OTHER_KEYS))
     objects = compute_once(items, "_record", F.col("item").try_cast(by_key).cast(by_name))
     return objects.where("_record IS NOT NULL").select(*keep, *columns)
 

@@ -1,6 +1,6 @@
 """From logged fetch attempts to pages: which attempt counts, whether it failed and what it holds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -153,7 +153,7 @@ def page_state(responses: DataFrame, source: JsonSource) -> DataFrame:
     error or a body that is not JSON, and ``malformed`` for JSON of another shape.
     """
 
-    def by_entity(read) -> Column:
+    def by_entity(read: Callable[[Sequence[str]], Column]) -> Column:
         if source.category_path == source.product_path:
             return read(source.product_path)
         is_category_list = F.col("entity") == "categories"

@@ -78,11 +78,12 @@ def scan_products(
 ) -> DataFrame:
     """One row per record of every scan, with its response's columns, its ``pos`` in the page and ``item``.
 
-    A scan ends before its first missing, failed or empty page; a short page does not end it.
-    ``with_json`` adds each record's text as ``item_json``.
+    A scan ends before its first missing, failed or empty page; a short page does not end it. That is
+    worked out from page states alone. Bodies are shuffled once, by page, and the list of pages to keep
+    is brought to them.
+
     ``work_list``, one row per scan key, restricts the scans, and its other columns are carried along.
-    Where scans end is worked out from page states alone; bodies are shuffled once, by page, and the
-    list of pages to keep is brought to them.
+    ``with_json`` adds each record's text as ``item_json``.
     """
     scans = scan_progress(product_page_states(responses, source)).select(*SCAN_KEY, "pages_read")
     if work_list is not None:
@@ -94,7 +95,7 @@ def scan_products(
 
 
 def summarise_pages(responses: DataFrame, source: JsonSource, **summaries: Column) -> DataFrame:
-    """The key, ``records`` and ``summaries`` of each page of every scan; summaries read ``document``.
+    """The key, ``records`` and ``summaries`` of each page of every scan; summaries read ``document`` or ``body``.
 
     For reports that need little of each page: bodies are parsed once, where they lie, and not shuffled.
     """

@@ -11,6 +11,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Response bodies compress so well that even a small shuffle block is worth its own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # A default batch of 4,096 large bodies would take a gigabyte per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streams remember every response they have counted, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

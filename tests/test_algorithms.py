@@ -83,7 +83,7 @@ def test_components_follow_long_chains_and_large_stars(spark, edges_per_task):
     assert values_of(found) == sorted(expected.items())
 
 
-def test_page_rank_converges_across_blocks(spark):
+def test_page_rank_is_the_same_in_a_task_and_by_joins(spark):
     random = Random(4)
     graphs = {
         "split": {(a, b) for a in range(12) for b in random.sample(range(40), 4) if a != b},
@@ -92,7 +92,7 @@ def test_page_rank_converges_across_blocks(spark):
     members = {"split": list(range(40)), "whole": list(range(4))}
     nodes = frame(spark, "graph string, node int", [(graph, node) for graph in graphs for node in members[graph]])
     links = frame(spark, "graph string, node int, target int", [(g, *link) for g in graphs for link in graphs[g]])
-    ranks = rows_of(page_rank(nodes, links, tolerance=1e-5, rows_per_block=30))
+    ranks = rows_of(page_rank(nodes, links, tolerance=1e-6, rows_per_task=30))
     expected = {
         (graph, node): score
         for graph in graphs
@@ -122,7 +122,8 @@ def test_inferred_tables_keep_every_key(spark):
     records = ['{"price": 1.5, "Price": "a", "pos": [1]}', '{"price": 2, "Price": 3, "pos": null, "rare": true}', "7"]
     items = frame(spark, "pos int, json string", list(enumerate(records))).withColumn("item", F.parse_json("json"))
     table = infer_table(items, count_fields(items, []), ["pos"], max_columns=3)
-    assert rows_of(table.orderBy("pos")) == [
-        {"pos": 0, "Price": '"a"', "pos_": "[1]", "price_": 1.5, "other_keys": []},
-        {"pos": 1, "Price": "3", "pos_": None, "price_": 2.0, "other_keys": [("rare", "true")]},
+    assert dict(table.dtypes)["price_"] == "double"
+    assert values_of(table.select(F.to_json(F.struct("*")))) == [
+        ('{"pos":0,"Price":"a","pos_":[1],"price_":1.5,"other_keys":{}}',),
+        ('{"pos":1,"Price":3,"price_":2.0,"other_keys":{"rare":true}}',),
     ]
