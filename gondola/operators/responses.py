@@ -16,6 +16,7 @@ PRODUCT_PAGE_KEY = [*SCAN_KEY, "page_no"]
 PAGE_KEY = ["run_id", "entity", "category_key", "page_no"]
 
 _END_MARK = "end of the JSON text"
+_NOT_UTF8 = "This JVM's default charset is not UTF-8. Start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
 _FIRST = "[0]"
 
 
@@ -78,11 +79,14 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Parse ``text`` into ``document``, to be read with ``extract_path``; null unless it is JSON.
 
     Spark stops reading after the first value and would take "404 Not Found" for a number. The text is
-    therefore parsed as the head of an array whose second element must be reached.
+    therefore parsed as the head of an array whose second element must be reached. That element ends in
+    an accent, which also exposes a JVM that would silently garble every accent read from a variant.
     """
-    boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARK
-    return compute_once(rows, "document", boxed).withColumn("document", F.when(is_whole, F.col("document")))
+    boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}ñ"]')))
+    end = F.try_variant_get("document", "$[1]", "string")
+    is_whole, is_garbled = end == f"{_END_MARK}ñ", end.startswith(_END_MARK)
+    checked = F.when(is_whole, F.col("document")).when(is_garbled, F.raise_error(_NOT_UTF8))
+    return compute_once(rows, "document", boxed).withColumn("document", checked)
 
 
 def extract_path(path: str, data_type: str = "variant") -> Column:

@@ -11,34 +11,29 @@ from gondola.operators.responses import JSON_SOURCES, PAGE_KEY, REST, latest_res
 from gondola.operators.series import PRODUCT_KEY
 from gondola.operators.validation import gate_batches
 from gondola.plans.ingest.json_runs import checked_products, read_log_and_runs, read_valid_categories
+from gondola.sources.sinks import folder_name
 from gondola.sources.tables import SOURCES, read_responses, read_table
 from gondola.sources.versioned_table import DerivedTable, VersionedTable
 from gondola.workspace import output_folder
 
-_STORED_PAGE_KEY = ["source", *PAGE_KEY]
+_STORED_PAGE_KEY = [*PAGE_KEY, "source"]
 
 
-def merge_responses(store: VersionedTable, responses: DataFrame) -> None:
-    """Merge logged attempts with their ``source`` into a table of each page's latest one."""
-    store.upsert(responses, _STORED_PAGE_KEY, lambda rows: latest_responses(rows, _STORED_PAGE_KEY))
+def merge_responses(spark: SparkSession, path: str, responses: DataFrame) -> DataFrame:
+    """Merge logged attempts with their ``source`` into the table of latest attempts at ``path``; return it."""
+    store = VersionedTable(spark, path, partition_by=["source", "retailer_folder"])
+    filed = responses.withColumn("retailer_folder", folder_name(F.col("retailer")))
+    store.upsert(filed, _STORED_PAGE_KEY, lambda rows: latest_responses(rows, _STORED_PAGE_KEY))
+    return store.read()
 
 
 def response_store_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the three response logs, one load each, into a table of each page's latest attempt."""
     path = f"{output_folder(spark, output_dir)}/response_store"
-    store = VersionedTable(spark, path, partition_by=["source", "retailer"])
     for source in SOURCES:
-        merge_responses(store, read_responses(spark, data_dir, [source]))
-    return store.read().selectExpr(
-        *_STORED_PAGE_KEY,
-        "response_id",
-        # A folder name cannot tell empty text from null, and a retailer is never null.
-        "coalesce(retailer, '') AS retailer",
-        "status",
-        "error",
-        "fetched_at",
-        "CAST(octet_length(body) AS bigint) AS body_bytes",
-    )
+        store = merge_responses(spark, path, read_responses(spark, data_dir, [source]))
+    body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")
+    return store.select("source", *PAGE_KEY, "response_id", "retailer", "status", "error", "fetched_at", body_bytes)
 
 
 def _current_price(rows: DataFrame) -> DataFrame:

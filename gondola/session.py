@@ -27,6 +27,8 @@ _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Java 17 takes its charset from the locale, and Spark reads JSON strings in that charset.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

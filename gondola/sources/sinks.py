@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
 from gondola.workspace import unique_name
 
-# Escaping can triple a name, and file systems allow 255 bytes.
-_MAX_FOLDER_BYTES = 80
+# File systems allow 255 bytes, the name of the folder level included.
+_MAX_FOLDER_NAME = 200
 
 
 def new_edition(path: str) -> str:
@@ -31,8 +31,14 @@ def newest_edition(spark: SparkSession, path: str) -> str:
 
 
 def folder_name(text: Column) -> Column:
-    """``text`` if it can name a folder, else its digest."""
-    return F.when(F.octet_length(text).between(1, _MAX_FOLDER_BYTES), text).otherwise(F.sha2(text, 256))
+    """``text`` spelled so that any file system and locale accepts it, as in "Hiper+Zandur~C3~AD".
+
+    Letters, digits and ``-._`` stay as they are. Empty and very long text is named by its digest.
+    """
+    encoded = F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")
+    # Plain names, which nearly all are, skip the encoding.
+    name = F.when(text.rlike(r"^[\w.-]*\z"), text).otherwise(encoded)
+    return F.when(F.length(name).between(1, _MAX_FOLDER_NAME), name).otherwise(F.sha2(text, 256))
 
 
 def run_folders(retailer: str) -> dict[str, Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gondola.filesystem import Folder
 from gondola.functions.local_time import FILE_STAMP_FORMAT, format_local, parse_file_stamp
+from gondola.operators.responses import extract_path, with_document
 from gondola.session import apply_defaults
 from gondola.sources.sinks import folder_name, write_folders
 from gondola.sources.tables import file_stream_options
@@ -57,7 +58,7 @@ def read_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     if not Folder(spark, root).subfolders():
         # Without any snapshot, the text reader takes the folder levels for columns and refuses them.
         lines = lines.limit(0)
-    return lines.select(*levels, F.try_parse_json("value").alias("item"))
+    return with_document(lines, F.col("value")).select(*levels, extract_path("").alias("item"))
 
 
 def parse_snapshot_names(files: DataFrame) -> DataFrame:

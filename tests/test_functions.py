@@ -2,11 +2,13 @@
 
 import json
 from datetime import UTC, date, datetime
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from gondola.functions import json_values, local_time, retail, text, web
+from gondola.sources.sinks import folder_name
 from tests.support.rows import rows_of
 from tests.support.tables import frame
 
@@ -124,6 +126,11 @@ def test_barcodes_need_their_check_digit(check):
     check(retail.is_usable_barcode, {"4006381333931": True, **dict.fromkeys(refused, False)})
 
 
+def test_folder_names_are_plain_ascii_and_never_collide(check):
+    cases = {"Shop_1-a.b": "Shop_1-a.b", "Híper */~": "H~C3~ADper+~2A~2F~7E"}
+    check(folder_name, {**cases, **{name: sha256(name.encode()).hexdigest() for name in ("", "ñ" * 40)}})
+
+
 def test_urls(check):
     cases = {"café & té~": "b?take=24&skip=48&classificationName=caf%C3%A9+%26+t%C3%A9%7E"}
     check(lambda slug: web.offset_url(F.lit("b"), slug, F.lit(3)), cases)

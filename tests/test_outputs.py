@@ -100,8 +100,8 @@ def test_each_retailer_and_entity_has_its_own_export(output):
 
     assert first_row("rest/categories", "Shop", 2) == ["0", "Te", "te", "Shop", CSV_TIME]
     assert first_row("graphql/categories", "Graph", 3)[:4] == ["9", "Té", "te", "Graph"]
-    assert first_row("html/categories", "Híper", 4) == ["A", "B", "C", "/c"]
-    assert first_row("html/products", "Híper", 4)[:4] == ["Té", "Sol", "1.500", "un."]
+    assert first_row("html/categories", "H~C3~ADper", 4) == ["A", "B", "C", "/c"]
+    assert first_row("html/products", "H~C3~ADper", 4)[:4] == ["Té", "Sol", "1.500", "un."]
     outcomes = dict(parquet_rows(output / "run_report", "run_id", "outcome"))
     assert outcomes == {1: "loaded", 2: "no_products", 3: "loaded", 4: "loaded"}
 

@@ -104,11 +104,10 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
 @pytest.mark.usefixtures("large_files")
 def test_only_a_newer_attempt_replaces_a_stored_response(spark, tmp_path):
     older, stored = response(1, "te", 1, "older"), response(1, "te", 1, " ñ\r\n")
-    store = VersionedTable(spark, str(tmp_path), partition_by=["source", "retailer"])
 
     def merge(attempt: dict) -> list[tuple]:
-        merge_responses(store, frame(spark, REST.table, [attempt]).withColumn("source", F.lit("rest")))
-        return values_of(store.read(), "retailer", "body")
+        load = frame(spark, REST.table, [attempt]).withColumn("source", F.lit("rest"))
+        return values_of(merge_responses(spark, str(tmp_path), load), "retailer", "body")
 
     assert merge(stored) == merge(older) == [("Shop", " ñ\r\n")]
     assert merge(response(1, "te", 1, None, retailer="Renamed", status=500)) == [("Renamed", None)]
