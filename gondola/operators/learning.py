@@ -1,4 +1,4 @@
-"""Small supervised models that train on Spark and score with plain column expressions."""
+"""Small supervised models that are trained and scored on Spark."""
 
 from collections.abc import Sequence
 

@@ -48,14 +48,13 @@ def card_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _likeness(pairs: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add measures of how alike a pair's two sides are, and name them. None depends on which is first."""
-    sides = pairs.withColumns({f"text_{side}": fold_text(f"name_{side}") for side in "ab"}).withColumns(
-        {f"{part.__name__}_{side}": part(f"text_{side}") for side in "ab" for part in (stems, numbers)}
-    )
+    sides = pairs.withColumns({f"text_{side}": fold_text(f"name_{side}") for side in "ab"})
+    sides = sides.withColumns({f"stems_{side}": stems(f"text_{side}") for side in "ab"})
     only_a, only_b = F.size(F.array_except("stems_a", "stems_b")), F.size(F.array_except("stems_b", "stems_a"))
     price_gap = F.abs(F.ln("price_a") - F.ln("price_b"))
     measures = {
         "shared_words": jaccard(F.col("stems_a"), F.col("stems_b")),
-        "shared_numbers": jaccard(F.col("numbers_a"), F.col("numbers_b")),
+        "shared_numbers": jaccard(numbers("text_a"), numbers("text_b")),
         "shared_spelling": jaccard(trigrams(alphanumerics("text_a")), trigrams(alphanumerics("text_b"))),
         "conflicting_words": F.log1p(F.least(only_a, only_b)),
         "extra_words": F.log1p(F.greatest(only_a, only_b)),
@@ -84,6 +83,7 @@ def price_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
         _term("unit", F.when(quantity > 0, base_unit).otherwise("none")),
     )
     category_terms = F.transform("categories", lambda category: _term("category", category["name"]))
+    term_lists = F.array_compact(F.array(single_terms, category_terms, stems("name")))
     products = materialize(
         latest_records(read_table(spark, data_dir, "catalog_products"))
         .withColumns({"name": fold_text("name"), "brand": fold_text("brand")})
@@ -94,9 +94,7 @@ def price_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
             "price",
             F.ln("price").alias("target"),
             F.array(F.coalesce(F.ln(quantity), F.lit(0.0))).alias("measures"),
-            F.array_compact(F.flatten(F.array_compact(F.array(single_terms, category_terms, stems("name"))))).alias(
-                "terms"
-            ),
+            F.array_compact(F.flatten(term_lists)).alias("terms"),
         )
     )
     predicted = ridge_predictions(products, _is_train())

@@ -123,7 +123,8 @@ class VersionedTable:
         if self._large_files():
             # Unlike a join, a range reaches the Parquet reader, which then skips unrelated files.
             leading = F.col(keys.columns[0])
-            stored = stored.where(leading.between(*[keys.select(end(leading)).scalar() for end in (F.min, F.max)]))
+            bounds = keys.select(F.min(leading), F.max(leading)).toArrow()
+            stored = stored.where(leading.between(*[bound[0].as_py() for bound in bounds.columns]))
         return look_up(stored, keys, keys.columns, "left_semi")
 
     def _files_to_rewrite(self, keys: DataFrame) -> set[str]:

@@ -15,6 +15,7 @@ from gondola.plans import ingest, prices, quality
 from gondola.session import RUNTIME_DEFAULTS, apply_defaults
 from gondola.sources.sinks import write_folders
 from gondola.sources.tables import read_table
+from gondola.sources.versioned_table import VersionedTable
 from gondola.workspace import CHECKPOINT_SETTING, materialize, shared_folder, stage
 
 # Makes a few thousand rows count as too many to broadcast or to give to one task.
@@ -91,6 +92,13 @@ def test_competitors_are_ranked_without_being_paired(spark, data_dirs, plan_of):
     assert "struct<code:string,price:bigint,supermarket:string,ingestion_time:timestamp>" in plan
 
 
+def test_a_lookup_in_a_large_table_skips_files_by_key_range(spark, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr(VersionedTable, "small_write_bytes", 0)
+    table = VersionedTable(spark, str(tmp_path))
+    table.append(spark.range(100))
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(table.read_keys(spark.range(5, 9)))
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
