@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators.batches import look_up, union_batches
-from gondola.workspace import materialize, stage
+from gondola.workspace import broadcast_if_small, materialize, stage
 
 ROWS_PER_TASK = 1_000_000
 
@@ -141,7 +141,7 @@ def page_rank(
         .agg(F.sum("links_in").alias("links_in"), F.sum("links_out").alias("links_out"))
     )
     sizes = degrees.groupBy("graph").agg(F.expr("sum(links_out + 1) AS size"))
-    large = stage(sizes.where(F.col("size") > rows_per_task))
+    large = broadcast_if_small(sizes.where(F.col("size") > rows_per_task))
     ranks = _rank_in_tasks(*[rows.join(large, "graph", "left_anti") for rows in (degrees, links)], damping)
     if not large.isEmpty():
         parts = [rows.join(large, "graph", "left_semi") for rows in (degrees, links)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.operators.batches import look_up
-from gondola.workspace import materialize, stage
+from gondola.workspace import broadcast_if_small, materialize
 
 _VALUE_BLOCK_BITS = 12
 
@@ -39,7 +39,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
         .withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     rows_before = F.sum("_size").over(Window.partitionBy(*by).orderBy("_part")) - F.col("_size")
-    shifts = stage(
+    shifts = broadcast_if_small(
         ordered.groupBy(*by, "_part")
         .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
         .select(*by, "_part", (rows_before - F.col("_first")).alias("_shift"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions.json_values import as_identifier, as_integer, as_string, as_time
 from gondola.operators.batches import compute_once
-from gondola.workspace import stage
+from gondola.workspace import broadcast_if_small
 
 
 class Field(NamedTuple):
@@ -126,7 +126,7 @@ def gate_batches(
         raise ValueError(f"Unknown mode: {mode!r}")
     if mode == "row":
         return checked.where(is_valid()).drop("errors")
-    spoiled = stage(checked.where(~is_valid()).select(*batch_key).distinct())
+    spoiled = broadcast_if_small(checked.where(~is_valid()).select(*batch_key).distinct())
     return checked.drop("errors").join(spoiled, list(batch_key), "left_anti")
 
 

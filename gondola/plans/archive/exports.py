@@ -13,7 +13,7 @@ from gondola.sources.csv_files import parse_csv_files, read_csv, write_csv
 from gondola.sources.sinks import folder_name, write_table
 from gondola.sources.snapshots import read_snapshots, snapshot_name, write_snapshots
 from gondola.sources.tables import read_table
-from gondola.workspace import concurrently, materialize, output_folder, stage
+from gondola.workspace import broadcast_if_small, concurrently, materialize, output_folder, stage
 
 _BATCH_KEY = ["supermarket", "ingestion_time"]
 _PRODUCT_SCHEMA = (
@@ -39,7 +39,7 @@ def snapshot_write(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     record = F.struct("code", "name", "price", "category", F.col("iso_time").alias("ingestion_time"))
     write_snapshots(
-        listings.join(batches.where("written"), _BATCH_KEY),
+        listings.join(broadcast_if_small(batches.where("written")), _BATCH_KEY),
         root,
         F.col("snapshot_name"),
         F.to_json(record, {"ignoreNullFields": "false"}),
@@ -71,7 +71,7 @@ def listings_csv_export(spark: SparkSession, data_dir: str, output_dir: str | No
         index="row_index",
         replace=True,
     )
-    exported = read_csv(spark, folder, f"row_index bigint, {_PRODUCT_SCHEMA}")
+    exported = read_csv(spark, folder, _PRODUCT_SCHEMA, index="row_index")
     return exported.select("supermarket", "row_index", "code", "name", "price", "category", "ingestion_time")
 
 

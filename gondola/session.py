@@ -20,6 +20,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Before a plan runs, Spark guesses sizes from compressed files and ignores explode, which can be wrong a
+# hundredfold. Only a very small guess is trusted; the usual limit applies to sizes measured at run time.
+_GUESSED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_DEFAULTS = {_GUESSED_BROADCAST_LIMIT: "512k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+
 # Spark lists files with one task per path, up to this setting; about one per core is enough.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -38,8 +43,10 @@ _STARTUP_DEFAULTS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of ``RUNTIME_DEFAULTS`` that the session's owner has left unset."""
+    """Fill in the run-time settings above that the session's owner has left unset."""
     defaults = {**RUNTIME_DEFAULTS, _LISTING_TASKS: max(spark.sparkContext.defaultParallelism, 16)}
+    if spark.conf.get(_GUESSED_BROADCAST_LIMIT, None) is None:
+        defaults.update(_BROADCAST_DEFAULTS)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -53,9 +53,11 @@ def write_csv(
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, index: str | None = None) -> DataFrame:
     """Read back every file that ``write_csv`` wrote under ``path``. Empty text comes back as null."""
-    return spark.read.schema(schema).options(multiLine=True, recursiveFileLookup=True, **_DIALECT).csv(path)
+    reader = spark.read.schema(f"`` bigint, {schema}" if index else schema)
+    rows = reader.options(multiLine=True, recursiveFileLookup=True, enforceSchema=False, **_DIALECT).csv(path)
+    return rows.toDF(index, *rows.columns[1:]) if index else rows
 
 
 def _unquote(field: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gondola.filesystem import Folder
 from gondola.sources.versioned_table import VersionedTable
-from gondola.workspace import stage
+from gondola.workspace import broadcast_if_small
 
 
 def drain(
@@ -49,4 +49,4 @@ def without_seen(rows: DataFrame, seen: VersionedTable, key: str) -> DataFrame:
     """
     if not seen.exists:
         return rows
-    return rows.join(stage(seen.read_keys(rows.select(key).distinct())), key, "left_anti")
+    return rows.join(broadcast_if_small(seen.read_keys(rows.select(key).distinct())), key, "left_anti")

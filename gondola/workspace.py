@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 4 * 2**20
 
 T = TypeVar("T")
 
@@ -51,15 +52,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_staged(rows: DataFrame) -> tuple[DataFrame, str]:
+    folder = f"{shared_folder(rows.sparkSession)}/staged-{unique_name()}"
+    rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, which can be read in part and whose true size Spark knows.
+    """Like ``materialize``, but as Parquet, so that later steps can read only some columns or rows."""
+    return _write_staged(rows)[0]
 
-    A staged table that turns out small is broadcast from the start, so the other side of a join with it
-    is never shuffled; a large one is joined by shuffle.
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stage the side of a join that is usually small, and mark it for broadcast only if it measures so.
+
+    The other side is then not shuffled at all. Above the limit the join is an ordinary shuffle join.
     """
-    folder = f"{shared_folder(rows.sparkSession)}/staged-{unique_name()}"
-    rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    staged, folder = _write_staged(rows)
+    return staged.hint("broadcast") if Folder(rows.sparkSession, folder).size() <= MAX_BROADCAST_BYTES else staged
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -16,7 +16,7 @@ from gondola.session import RUNTIME_DEFAULTS, apply_defaults
 from gondola.sources.sinks import write_folders
 from gondola.sources.tables import read_table
 from gondola.sources.versioned_table import VersionedTable
-from gondola.workspace import CHECKPOINT_SETTING, materialize, shared_folder, stage
+from gondola.workspace import CHECKPOINT_SETTING, broadcast_if_small, materialize, shared_folder, stage
 
 # Makes a few thousand rows count as too many to broadcast or to give to one task.
 TINY_CLUSTER = {
@@ -62,6 +62,13 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, hot_rows, pl
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_within_the_limit(spark, hot_rows, plan_of, monkeypatch, limit, join):
+    monkeypatch.setattr("gondola.workspace.MAX_BROADCAST_BYTES", limit)
+    with settings(spark, TINY_CLUSTER):
+        assert join in plan_of(hot_rows.join(broadcast_if_small(spark.range(100)), "id"))
+
+
 def test_a_hot_folder_is_written_by_many_tasks(spark, hot_rows, tmp_path):
     with settings(spark, TINY_CLUSTER):
         write_folders(hot_rows, str(tmp_path), {"folder": F.col("key")}, "csv", ["id"])
