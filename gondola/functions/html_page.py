@@ -1,8 +1,8 @@
 """Locates the elements of one HTML page. This is the per-row helper behind ``select_elements``.
 
 It follows a browser in what storefronts commonly get wrong: tags left open, stray end tags, any
-letter case, and markup inside scripts and comments. It does not reopen formatting tags that were
-closed implicitly, nor move misplaced content out of tables.
+letter case, and markup inside scripts, templates and comments. It does not reopen formatting tags
+that were closed implicitly, nor move misplaced content out of tables.
 """
 
 import re
@@ -12,8 +12,6 @@ from html.entities import html5
 
 # Element groups of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = frozenset("iframe noembed noframes script style xmp".split())
-_ESCAPABLE_TEXT = frozenset("textarea title".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _NEVER_ENDED = frozenset("body html".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -25,6 +23,13 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _STRUCTURE = _BLOCKS | _SCOPE | _TABLE_PARTS | {"button", "select"}
 
+# Elements whose content is no markup, and how that content reads as text.
+_OPAQUE = {
+    **dict.fromkeys("iframe noembed noframes script style xmp".split(), str),
+    **dict.fromkeys("textarea title".split(), unescape),
+    "template": lambda _: "",
+}
+
 # For a start tag: the open elements it ends, and the elements that shield them from it.
 _ITEM_SHIELDS = _STRUCTURE - {"address", "div", "p"}
 _IMPLIED_ENDS = {
@@ -55,7 +60,7 @@ _MARKUP = re.compile(
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
     re.ASCII | re.DOTALL,
 )
-_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.I) for tag in _RAW_TEXT | _ESCAPABLE_TEXT}
+_OPAQUE_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.I) for tag in _OPAQUE}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&([a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
 
@@ -121,9 +126,9 @@ class Page:
                 self._close(depth)
             elif tag:
                 self._start(tag, markup)
-                if tag in _TEXT_ENDS:
-                    content = html[position : _TEXT_ENDS[tag].search(html, position).start()]
-                    texts.append((content if tag in _RAW_TEXT else unescape(content)).strip(_SPACE))
+                if tag in _OPAQUE:
+                    content = html[position : _OPAQUE_ENDS[tag].search(html, position).start()]
+                    texts.append(_OPAQUE[tag](content).strip(_SPACE))
                     position += len(content)
         texts.append(unescape(pending + html[position:]).strip(_SPACE))
         while stack:

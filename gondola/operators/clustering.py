@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,67 +15,70 @@ MAX_SUMMARY_CELLS = 32_768
 _RESTARTS = 24
 _MIN_IMPROVEMENT = 1e-3
 
+Centres = list[list[float]]
 
-def _weighted_means(points: DataFrame, columns: Sequence[str], group: Sequence[Column]) -> np.ndarray:
-    """One row per group: its weight and then its mean. Callers bound the number of groups."""
-    means = [F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in columns]
-    rows = points.groupBy(*group).agg(F.array(F.sum("count"), *means).alias("summary")).collect()
-    return np.array(sorted(row.summary for row in rows))
 
+def _weighted_means(columns: Sequence[str]) -> list[Column]:
+    return [(F.sum(F.col(name) * F.col("count")) / F.sum("count")).alias(name) for name in columns]
 
-def _grid_summary(points: DataFrame, columns: Sequence[str], max_cells: int) -> np.ndarray:
+
+def _grid_summary(points: DataFrame, columns: Sequence[str], max_cells: int) -> DataFrame:
+    """The weight and mean of the points in each cell of a grid over their bounding box."""
     steps = max(int(max_cells ** (1 / len(columns))) - 1, 1)
     bounds = points.select(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
     cell = [
-        F.round((F.col(name) - low) * steps / (high - low or 1))
+        F.floor((F.col(name) - low) * steps / (high - low or 1))
         for name, (low, high) in zip(columns, bounds, strict=True)
     ]
-    return _weighted_means(points, columns, cell)
+    cells = points.groupBy(*cell).agg(F.sum("count").alias("count"), *_weighted_means(columns))
+    return cells.select(*columns, "count")
 
 
-def _best_start(summary: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _best_start(summary: DataFrame, columns: Sequence[str], k: int, seed: int) -> Centres:
     """The centres of the best of several weighted k-means++ runs (Arthur and Vassilvitskii, 2007)."""
-    weights, points = summary[:, 0], summary[:, 1:]
-    if len(points) <= k:
-        return points
-    random = np.random.default_rng(seed)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+    def run(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(list(columns))
+        weights, points = cells["count"].to_numpy(float), cells[list(columns)].to_numpy(float)
+        random = np.random.default_rng([seed, cells["restart"].iloc[0]])
+
+        def distances(centres: np.ndarray) -> np.ndarray:
+            return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
-    def run() -> tuple[float, np.ndarray]:
-        centres, odds = points[:0], weights
-        for _ in range(k):
+        centres, odds, cost = points[:0], weights, np.inf
+        while len(centres) < k and odds.any():
             centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
             odds = weights * distances(centres).min(axis=0)
-        cost = np.inf
         while (new_cost := weights @ (apart := distances(centres)).min(axis=0)) < cost:
             cost, nearest = new_cost, apart.argmin(axis=0)
             for cluster in np.unique(nearest):
                 centres[cluster] = np.average(points[nearest == cluster], 0, weights[nearest == cluster])
-        return cost, centres
+        return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
 
-    return min((run() for _ in range(_RESTARTS)), key=lambda result: result[0])[1]
+    restarts = summary.withColumn("restart", F.expr(f"explode(sequence(1, {_RESTARTS}))")).groupBy("restart")
+    results = restarts.applyInPandas(run, "cost double, centres array<array<double>>")
+    return results.orderBy("cost", "centres").first().centres
 
 
-def _nearest(centres: np.ndarray, columns: Sequence[str]) -> Column:
+def _nearest(centres: Centres, columns: Sequence[str]) -> Column:
     """The squared ``distance`` to the closest centre and its number as ``cluster``."""
     choices = []
-    for cluster, centre in enumerate(sorted(centres.tolist())):
+    for cluster, centre in enumerate(sorted(centres)):
         distance = " + ".join(f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(columns, centre, strict=True))
         choices.append(f"named_struct('distance', {distance}, 'cluster', {cluster})")
     return F.expr(f"array_min(array({', '.join(choices)}))")
 
 
-def _refine(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.ndarray:
+def _refine(points: DataFrame, columns: Sequence[str], centres: Centres) -> Centres:
     """Lloyd's steps over all points, until one no longer lowers the cost noticeably."""
-    cost = np.inf
+    cost = float("inf")
     while True:
-        nearest = _nearest(centres, columns)
-        new_cost = points.select(F.sum(nearest["distance"] * F.col("count"))).first()[0]
+        assigned = points.withColumn("nearest", _nearest(centres, columns)).groupBy("nearest.cluster")
+        clusters = assigned.agg(F.expr("sum(nearest.distance * count) AS cost"), *_weighted_means(columns)).collect()
+        new_cost = sum(cluster.cost for cluster in clusters)
         if new_cost >= cost * (1 - _MIN_IMPROVEMENT):
             return centres
-        cost, centres = new_cost, _weighted_means(points, columns, [nearest["cluster"]])[:, 1:]
+        cost, centres = new_cost, [[cluster[name] for name in columns] for cluster in clusters]
 
 
 def k_means(
@@ -82,17 +86,14 @@ def k_means(
 ) -> DataFrame:
     """Add ``cluster_no``, from 0 to k - 1. Equal points share a cluster; ``rows`` is read twice.
 
-    One k-means run often ends in a poor optimum, and restarting over the whole table is costly. Spark
-    therefore condenses the points into a weighted grid of bounded size, the restarts run on that
-    summary, and the best centres are refined over all points.
+    One k-means run often ends in a poor optimum, and restarting over the whole table is costly. The
+    points are therefore condensed into a weighted summary of bounded size, the restarts run on that
+    side by side, and the best centres are refined over all points.
     """
     points = materialize(rows.groupBy(*columns).count())
     distinct_points = points.count()
     if not distinct_points:
         return rows.withColumn("cluster_no", F.lit(0))
-    if distinct_points <= max_cells:
-        summary = _weighted_means(points, columns, [F.col(name) for name in columns])
-    else:
-        summary = _grid_summary(points, columns, max_cells)
-    centres = _refine(points, columns, _best_start(summary, k, seed))
+    summary = points if distinct_points <= max_cells else _grid_summary(points, columns, max_cells)
+    centres = _refine(points, columns, _best_start(summary, columns, k, seed))
     return rows.withColumn("cluster_no", _nearest(centres, columns)["cluster"])

@@ -1,5 +1,6 @@
 """From logged fetch attempts to pages: which attempt counts, whether it failed and what it holds."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -15,7 +16,8 @@ SCAN_KEY = ["run_id", "category_key"]
 PRODUCT_PAGE_KEY = [*SCAN_KEY, "page_no"]
 PAGE_KEY = ["run_id", "entity", "category_key", "page_no"]
 
-_END_MARK = "end of the JSON text"
+# Random, so that no body can imitate it.
+_END_MARK = uuid.uuid4().hex
 _NOT_UTF8 = "This JVM's default charset is not UTF-8. Start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
 _FIRST = "[0]"
 

@@ -23,6 +23,7 @@ LINKS = {
     "<li><a href=1>a<a href=2>b": [("a", "1"), ("b", "2")],
     "<li><div/><a href=1>in the div</a>": [],
     "<li><a href=1>whole</a><a href='cut": [("whole", "1")],
+    "<template><li><a href=1>no</a></template><li><a href=2>a<template>no</template></a>": [("a", "2")],
     "<!-- cut <li><a href=1>no</a>": [],
     None: [],
 }

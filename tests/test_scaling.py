@@ -21,6 +21,7 @@ from gondola.workspace import CHECKPOINT_SETTING, broadcast_if_small, materializ
 # Makes a few thousand rows count as too many to broadcast or to give to one task.
 TINY_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
