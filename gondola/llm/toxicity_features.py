@@ -27,7 +27,8 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # Tiers of the learned lexicon: the evidence (log-likelihood ratio) and the toxic share that their terms reach.
-TIERS = ((5, 0.5), (5, 0.9), (12, 0.5), (12, 0.9), (40, 0.75), (40, 0.98), (200, 0.98))
+# The surest come first, because a tree takes the first of equally good features.
+TIERS = ((200, 0.98), (40, 0.98), (40, 0.75), (12, 0.9), (12, 0.5), (5, 0.9), (5, 0.5))
 
 NEAR_WORDS = 4
 
@@ -37,7 +38,6 @@ _HIT_KINDS = (*WORD_LISTS, *[f"learned_{tier}" for tier in range(len(TIERS))])
 _STYLES = ("second_person", "capitals", "exclaimed", "questioned", "punctuated", "disguised")
 
 FEATURE_NAMES = (
-    "words",
     *[f"{kind}_{measure}" for kind in _HIT_KINDS for measure in ("count", "density")],
     "addressed_hits",
     "disguised_hits",
@@ -125,7 +125,6 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     beyond_chance = np.maximum(counts[len(listed) :] - 2 * (accidental + np.sqrt(accidental)), 0)
     counts[len(listed) :] = beyond_chance + counts[: len(listed)].sum(axis=0)
     columns = [
-        lengths,
         *[measure for count in counts for measure in (count, count / np.maximum(lengths, 1))],
         per_text(hits[nearby[1] > nearby[0]]),
         per_text(hits[_flags(is_disguised)[occurrences[hits]]]),

@@ -6,11 +6,10 @@ import string
 from fractions import Fraction
 from itertools import combinations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from tests.support.tables import frame
 
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = ("row", "key", "size", "block", "bit", "node", "label", "features", "content", "_part", "a.b")
@@ -19,8 +18,7 @@ _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def table(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields))
+    return frame(spark, schema, list(rows))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from gondola.llm.queries import token_round_trip
 from tests.llm.corpora import assert_keeps_clashing_columns, prose, table, with_clashing_columns
 from tests.support.rows import assert_same_rows, rows_of, table_rows, values_of
 
-PIECES = [*" \n\t\u00a0\x1c\x85'stmdlrve1²!é😀\u0301\u088f\0", "  ", "'ll", "the", "<|endoftext|>", "<|endof", "text|>"]
+PIECES = [*" \n\t\u00a0\x1c\x85'stmdlrve1²!é😀\u0301\u088f\0", "  ", "'ll", "the"]
+PIECES += ["<|endoftext|>", "<|endof", "text|>"]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,8 @@ def test_broken_and_unknown_ids_decode_as_in_the_library(spark, ours, library):
     half_a_character = ids_of(library, "a😀")[:-1] + ids_of(library, "b")
     rows = [(1, half_a_character), (2, [64, 99_999, None, -5, 50_256]), (3, None)]
     decoded = decode_tokens(table(spark, rows, "doc_id bigint, token_ids array<int>"), ours)
-    assert values_of(decoded, "doc_id", "text") == [(1, library.decode(half_a_character)), (2, "a<|endoftext|>"), (3, "")]
+    expected = [(1, library.decode(half_a_character)), (2, "a<|endoftext|>"), (3, "")]
+    assert values_of(decoded, "doc_id", "text") == expected
 
 
 def test_the_sample_digests_equal_the_library(spark, sample_dir, library):

@@ -48,7 +48,8 @@ def test_a_group_of_near_copies_is_spanned_without_its_pairs():
 def test_odd_rows_and_links_exactly_at_the_threshold(spark):
     rng = random.Random(10)
     tie, miss, long_text = prose(rng, 12), prose(rng, 11), prose(rng, 80_000)
-    texts = [None, "", " \n", " \n", "one two", "ONE\t two ", "two one", "É", "é", "a a a a", "a a a", "a a", "a\u00a0a"]
+    texts = [None, "", " \n", " \n", "one two", "ONE\t two ", "two one", "É", "é"]
+    texts += ["a a a a", "a a a", "a a", "a\u00a0a"]
     texts += [tie, tie.rsplit(" ", 1)[0], miss, miss.rsplit(" ", 1)[0], long_text, edited(rng, long_text, 900)]
     rows = [*enumerate(texts), (4, "one two"), (4, "another text"), (None, tie), (None, "alone"), (-7, long_text)]
     groups = similarity_groups(with_clashing_columns(table(spark, rows)), 3, 0.9)

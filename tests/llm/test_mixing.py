@@ -71,9 +71,11 @@ def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir):
 def test_odd_rows_are_emitted_as_planned_under_any_partitioning(spark):
     plan = rows_of(plan_mix(table(spark, ODD_ROWS, SCHEMA), **MIX_RECIPE))
     assert_follows_the_recipe(plan, ODD_ROWS)
-    mixed = rows_of(mix_sources(with_clashing_columns(table(spark, ODD_ROWS[::-1], SCHEMA).repartition(3)), **MIX_RECIPE))
+    reshuffled = with_clashing_columns(table(spark, ODD_ROWS[::-1], SCHEMA).repartition(3))
+    mixed = rows_of(mix_sources(reshuffled, **MIX_RECIPE))
     assert_keeps_clashing_columns(mixed)
-    assert Counter(row["doc_id"] for row in mixed) == Counter(row["doc_id"] for row in plan for _ in range(row["copies"]))
+    planned = Counter(row["doc_id"] for row in plan for _ in range(row["copies"]))
+    assert Counter(row["doc_id"] for row in mixed) == planned
 
 
 def test_a_source_without_weight_is_left_out_and_the_others_stop_at_their_cap(spark):

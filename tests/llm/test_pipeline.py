@@ -56,10 +56,11 @@ def test_only_the_secret_changes(outputs):
     assert changed == [{"doc_id": 203, "text": "password = [SECRET] here", "lang": None, "source": "a", "n_chars": 24}]
 
 
-def test_the_heavy_source_is_doubled_and_the_light_one_thinned(outputs):
-    before, after = [Counter(row["source"] for row in outputs[name]) for name in ("secrets", "mixing")]
+def test_the_sources_are_repeated_to_their_targets(outputs):
+    # Of 30,004, 19,200 and 9 words, the last source is capped and the others are taken 1.76 and 1.10 times.
+    taken = Counter(row["source"] for row in outputs["mixing"])
     assert all(row in outputs["secrets"] for row in outputs["mixing"])
-    assert after["a"] == 2 * before["a"] and 0.6 * before["b"] < after["b"] < 0.8 * before["b"]
+    assert taken["a"] in (7, 8) and taken["b"] in (175, 176) and taken[None] == 2
 
 
 def test_the_tokens_spell_the_mix(outputs):

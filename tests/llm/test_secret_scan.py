@@ -6,7 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gondola.llm.queries import secret_report
-from gondola.llm.secret_scan import DEFAULT_RULES, Rule, candidate_blocks, find_secrets, redact_secrets, trigram_postings
+from gondola.llm.secret_scan import (
+    DEFAULT_RULES,
+    Rule,
+    candidate_blocks,
+    find_secrets,
+    redact_secrets,
+    trigram_postings,
+)
 from gondola.llm.trigram_query import EVERY_TEXT, AllOf, AnyOf, trigram_query, trigrams_in
 from tests.llm.corpora import assert_keeps_clashing_columns, table, with_clashing_columns
 from tests.support.rows import assert_same_rows, rows_of, table_rows, values_of

@@ -8,7 +8,7 @@ import pytest
 
 from gondola.llm.queries import toxicity_scores, training_labels
 from gondola.llm.toxicity import fit_toxicity
-from gondola.llm.toxicity_features import FEATURE_NAMES, Lexicon, text_features
+from gondola.llm.toxicity_features import FEATURE_NAMES, TIERS, Lexicon, text_features
 from tests.llm.corpora import assert_keeps_clashing_columns, prose, table, with_clashing_columns
 from tests.support.rows import rows_of, table_rows, values_of
 
@@ -17,9 +17,9 @@ LABELS = "doc_id bigint, toxic int"
 
 def test_features_of_made_up_abuse():
     texts = ["YOU are an 1di0t, s.t.u.p.i.d!! Zorblax?", "", "idiot", "you"]
-    matrix = text_features(pa.array(texts), Lexicon(pa.array(["zorb"]), np.array([0b1])))
+    matrix = text_features(pa.array(texts), Lexicon(pa.array(["zorb"]), np.array([0b1]), np.zeros(len(TIERS))))
     abuse, empty, lone, _ = [dict(zip(FEATURE_NAMES, row, strict=True)) for row in matrix]
-    counts = {"words": 6, "insult_count": 2, "learned_0_count": 3, "learned_1_count": 2, "disguised_hits": 2}
+    counts = {"insult_count": 2, "learned_0_count": 3, "learned_1_count": 2, "disguised_hits": 2}
     rates = {"capitals_rate": 1 / 6, "exclaimed_rate": 1 / 6, "insult_density": 2 / 6, "addressed_hits": 2}
     assert abuse.items() >= (counts | rates).items()
     assert not any(empty.values())

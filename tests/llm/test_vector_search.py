@@ -25,7 +25,8 @@ def odd_vectors() -> list[tuple]:
 def by_all_pairs(rows: list[tuple], k: int) -> list[dict]:
     found = []
     for query_id, query in (row for row in rows if row[0] % 10 == 0):
-        scores = [(-sum(map(float.__mul__, query, vector), 0.0), vec_id) for vec_id, vector in rows if vec_id != query_id]
+        others = [row for row in rows if row[0] != query_id]
+        scores = [(-sum(map(float.__mul__, query, vector), 0.0), vec_id) for vec_id, vector in others]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             found.append({"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -score})
     return found
