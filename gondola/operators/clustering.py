@@ -1,99 +1,33 @@
-"""K-means for a few numeric columns, with many restarts at the price of one pass."""
+"""K-means for a few numeric columns."""
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.workspace import materialize
+from gondola.workspace import concurrently, stage
 
-# The summary that starts are tried on never has more rows than this.
-MAX_SUMMARY_CELLS = 32_768
+RESTARTS = 12
 
-_RESTARTS = 24
-_MIN_IMPROVEMENT = 1e-3
 
-Centres = list[list[float]]
-
-
-def _weighted_means(columns: Sequence[str]) -> list[Column]:
-    return [(F.sum(F.col(name) * F.col("count")) / F.sum("count")).alias(name) for name in columns]
-
-
-def _grid_summary(points: DataFrame, columns: Sequence[str], max_cells: int) -> DataFrame:
-    """The weight and mean of the points in each cell of a grid over their bounding box."""
-    steps = max(int(max_cells ** (1 / len(columns))) - 1, 1)
-    bounds = points.select(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
-    cell = [
-        F.floor((F.col(name) - low) * steps / (high - low or 1))
-        for name, (low, high) in zip(columns, bounds, strict=True)
-    ]
-    cells = points.groupBy(*cell).agg(F.sum("count").alias("count"), *_weighted_means(columns))
-    return cells.select(*columns, "count")
-
-
-def _best_start(summary: DataFrame, columns: Sequence[str], k: int, seed: int) -> Centres:
-    """The centres of the best of several weighted k-means++ runs (Arthur and Vassilvitskii, 2007)."""
-
-    def run(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(list(columns))
-        weights, points = cells["count"].to_numpy(float), cells[list(columns)].to_numpy(float)
-        random = np.random.default_rng([seed, cells["restart"].iloc[0]])
-
-        def distances(centres: np.ndarray) -> np.ndarray:
-            return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-        centres, odds, cost = points[:0], weights, np.inf
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-            odds = weights * distances(centres).min(axis=0)
-        while (new_cost := weights @ (apart := distances(centres)).min(axis=0)) < cost:
-            cost, nearest = new_cost, apart.argmin(axis=0)
-            for cluster in np.unique(nearest):
-                centres[cluster] = np.average(points[nearest == cluster], 0, weights[nearest == cluster])
-        return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
-
-    restarts = summary.withColumn("restart", F.expr(f"explode(sequence(1, {_RESTARTS}))")).groupBy("restart")
-    results = restarts.applyInPandas(run, "cost double, centres array<array<double>>")
-    return results.orderBy("cost", "centres").first().centres
-
-
-def _nearest(centres: Centres, columns: Sequence[str]) -> Column:
-    """The squared ``distance`` to the closest centre and its number as ``cluster``."""
-    choices = []
-    for cluster, centre in enumerate(sorted(centres)):
-        distance = " + ".join(f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(columns, centre, strict=True))
-        choices.append(f"named_struct('distance', {distance}, 'cluster', {cluster})")
-    return F.expr(f"array_min(array({', '.join(choices)}))")
-
-
-def _refine(points: DataFrame, columns: Sequence[str], centres: Centres) -> Centres:
-    """Lloyd's steps over all points, until one no longer lowers the cost noticeably."""
-    cost = float("inf")
-    while True:
-        assigned = points.withColumn("nearest", _nearest(centres, columns)).groupBy("nearest.cluster")
-        clusters = assigned.agg(F.expr("sum(nearest.distance * count) AS cost"), *_weighted_means(columns)).collect()
-        new_cost = sum(cluster.cost for cluster in clusters)
-        if new_cost >= cost * (1 - _MIN_IMPROVEMENT):
-            return centres
-        cost, centres = new_cost, [[cluster[name] for name in columns] for cluster in clusters]
-
-
-def k_means(
-    rows: DataFrame, columns: Sequence[str], k: int, seed: int = 42, max_cells: int = MAX_SUMMARY_CELLS
-) -> DataFrame:
+def k_means(rows: DataFrame, columns: Sequence[str], k: int, seed: int = 42, restarts: int = RESTARTS) -> DataFrame:
     """Add ``cluster_no``, from 0 to k - 1. Equal points share a cluster; ``rows`` is read twice.
 
-    One k-means run often ends in a poor optimum, and restarting over the whole table is costly. The
-    points are therefore condensed into a weighted summary of bounded size, the restarts run on that
-    side by side, and the best centres are refined over all points.
+    Equal points are fitted as one with their count as its weight. One run often ends in a poor optimum,
+    so several start side by side from different seeds, and the tightest wins.
     """
-    points = materialize(rows.groupBy(*columns).count())
-    distinct_points = points.count()
-    if not distinct_points:
+    located = rows.withColumn("_point", array_to_vector(F.array(*columns)))
+    points = stage(rows.groupBy(*columns).count().withColumn("_point", array_to_vector(F.array(*columns))))
+    if k == 1 or points.isEmpty():
         return rows.withColumn("cluster_no", F.lit(0))
-    summary = points if distinct_points <= max_cells else _grid_summary(points, columns, max_cells)
-    centres = _refine(points, columns, _best_start(summary, columns, k, seed))
-    return rows.withColumn("cluster_no", _nearest(centres, columns)["cluster"])
+
+    def fit(restart: int) -> KMeansModel:
+        learner = KMeans(featuresCol="_point", predictionCol="cluster_no", weightCol="count", k=k, maxIter=100)
+        # With as many sampling steps as clusters, k or fewer distinct points all become centres.
+        return learner.setInitSteps(k).setSeed(seed + restart).fit(points)
+
+    models = concurrently(rows.sparkSession, *[partial(fit, restart) for restart in range(restarts)])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(located).drop("_point")

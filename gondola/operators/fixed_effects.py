@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 
 from gondola.workspace import materialize
 
-MAX_DENSE_SELLERS = 512
-
 _SELLER = ["period", "seller"]
 _ITEM = ["period", "item"]
-_RELATIVE_RESIDUAL = 1e-11
 
 
-def seller_effects(cells: DataFrame, max_dense_sellers: int = MAX_DENSE_SELLERS) -> DataFrame:
+def seller_effects(cells: DataFrame) -> DataFrame:
     """(period, seller, items, effect) from one row per period, seller and item with its ``value``.
 
     Items with a single seller say nothing about levels and are left out. Effects average 0 among
     sellers that are connected through shared items. Eliminating the item effects leaves one equation
-    per seller: with few sellers these are summed in a single pass and solved directly, and with more
-    they are solved by conjugate gradients over joins.
+    per seller. Their coefficients are summed over all items in a single pass, so the system that a task
+    solves for a period grows with its sellers only.
     """
     cells = materialize(cells)
     shared = cells.groupBy(*_ITEM).agg(F.count("*").alias("sellers"), F.avg("value").alias("mean"))
@@ -32,12 +29,10 @@ def seller_effects(cells: DataFrame, max_dense_sellers: int = MAX_DENSE_SELLERS)
     sellers = materialize(
         centred.groupBy(*_SELLER).agg(F.count("*").alias("items"), F.sum("excess").alias("excess"))
     )
-    is_small = sellers.groupBy("period").count().where(F.col("count") > max_dense_sellers).isEmpty()
-    solve = _solve_directly if is_small else _solve_iteratively
-    return solve(centred.drop("excess"), sellers)
+    return _solve(centred.drop("excess"), sellers)
 
 
-def _solve_directly(cells: DataFrame, sellers: DataFrame) -> DataFrame:
+def _solve(cells: DataFrame, sellers: DataFrame) -> DataFrame:
     weight_schema = cells.selectExpr(*_SELLER, "seller AS other", "CAST(NULL AS double) AS weight").schema
 
     def add_up_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,8 +55,8 @@ def _solve_directly(cells: DataFrame, sellers: DataFrame) -> DataFrame:
         connected = matrix != 0
         for _ in range(len(members).bit_length()):
             connected = connected.astype(float) @ connected > 0
-        # Adding "the effects of my group sum to 0" to each equation makes the solution unique.
-        effects = np.linalg.solve(matrix + connected, members.pop("excess").to_numpy())
+        # Adding "the effects of my group average 0" to each equation makes the solution unique.
+        effects = np.linalg.solve(matrix + connected / connected.sum(axis=0), members.pop("excess").to_numpy())
         return members.assign(effect=effects)
 
     weights = (
@@ -74,35 +69,3 @@ def _solve_directly(cells: DataFrame, sellers: DataFrame) -> DataFrame:
     )
     periods = sellers.groupBy("period").cogroup(weights.groupBy("period"))
     return periods.applyInPandas(solve, sellers.withColumnRenamed("excess", "effect").schema)
-
-
-def _solve_iteratively(cells: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Conjugate gradients from 0, whose steps never change the mean effect of a connected group."""
-
-    def with_total(state: DataFrame, total: str) -> DataFrame:
-        return state.join(state.groupBy("period").agg(F.expr(total)), "period")
-
-    columns = [*_SELLER, "items", "effect", "residual", "direction", "error"]
-    is_open = f"max(abs(residual) / items) > {_RELATIVE_RESIDUAL} AS is_open"
-    start = sellers.selectExpr("*", "0D AS effect", "excess AS residual", "excess AS direction")
-    state = materialize(with_total(with_total(start, "sum(residual * residual) AS error"), is_open))
-    while not (moving := state.where("is_open").select(*columns)).isEmpty():
-        spread = cells.join(moving.select(*_SELLER, "direction"), _SELLER)
-        pushes = (
-            spread.join(spread.groupBy(*_ITEM).agg(F.avg("direction").alias("mean")), _ITEM)
-            .groupBy(*_SELLER)
-            .agg(F.expr("sum(direction - mean) AS push"))
-        )
-        pushed = with_total(materialize(moving.join(pushes, _SELLER)), "sum(direction * push) AS curvature")
-        stepped = pushed.withColumns(
-            {
-                "effect": F.expr("effect + error / curvature * direction"),
-                "residual": F.expr("residual - error / curvature * push"),
-            }
-        )
-        turned = with_total(stepped, "sum(residual * residual) AS new_error").withColumns(
-            {"direction": F.expr("residual + new_error / error * direction"), "error": F.col("new_error")}
-        )
-        finished = state.where("NOT is_open").select(*columns, "is_open")
-        state = materialize(with_total(turned.select(*columns), is_open).unionByName(finished))
-    return state.select(*_SELLER, "items", "effect")

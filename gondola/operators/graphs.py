@@ -1,24 +1,19 @@
-"""Connected components and PageRank.
-
-Both let a task finish what it can within a bounded number of rows, and use joins for everything
-larger. Every step is saved to the shared folder.
-"""
+"""Connected components and PageRank by repeated joins, whose progress is saved to the shared folder."""
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.operators.batches import look_up, union_batches
-from gondola.workspace import broadcast_if_small, materialize, stage
+from gondola.operators.batches import look_up
+from gondola.workspace import materialize, stage
 
 ROWS_PER_TASK = 1_000_000
 
 _NODE = ["graph", "node"]
-_FLOWS_PER_SUM = 8
+_STEPS_PER_SAVE = 12
 
 
 def _condense(edges: DataFrame, edges_per_task: int) -> DataFrame:
@@ -82,68 +77,51 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
     return forest.toDF("node", "component")
 
 
-def _rank_in_tasks(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Scores of graphs that are known to fit into a task each."""
-
-    def rank(members: pd.DataFrame, own_links: pd.DataFrame) -> pd.DataFrame:
-        places = pd.Index(members["node"])
-        origin, target = places.get_indexer(own_links["node"]), places.get_indexer(own_links["target"])
-        share = damping / members["links_out"].to_numpy()[origin]
-        flow, mass = np.ones(len(places)), np.zeros(len(places))
-        while flow.max() > np.finfo(float).eps:
-            mass += flow
-            flow = np.bincount(target, flow[origin] * share, len(places))
-        return members.assign(score=mass / mass.sum())
-
-    # Both sides descend from the same table, so one needs columns of its own.
-    graphs = nodes.groupBy("graph").cogroup(links.toDF(*links.columns).groupBy("graph"))
-    return graphs.applyInPandas(rank, nodes.withColumn("score", F.lit(0.0)).schema)
-
-
-def _rank_by_joins(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Scores of graphs of any size. Only mass that is still moving takes part in a step."""
-
-    def add_up(parts: list[DataFrame]) -> DataFrame:
-        return union_batches(*parts).groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
-
-    routes = stage(look_up(links, nodes, _NODE).select(*_NODE, "target", (damping / F.col("links_out")).alias("share")))
-    flows = [nodes.selectExpr(*_NODE, "1D AS mass")]
-    while not (moving := flows[-1].where(F.col("mass") > tolerance)).isEmpty():
-        if len(flows) > _FLOWS_PER_SUM:
-            flows = [materialize(add_up(flows))]
-        passed_on = routes.join(moving, _NODE).selectExpr("graph", "target AS node", "mass * share AS mass")
-        flows.append(stage(add_up([passed_on])))
-    masses = materialize(nodes.join(add_up(flows), _NODE))
-    totals = masses.groupBy("graph").agg(F.sum("mass").alias("total"))
-    return look_up(masses, totals, ["graph"]).select(*nodes.columns, F.expr("mass / total AS score"))
-
-
-def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """PageRank within each graph, for distinct nodes (graph, node) and links (graph, node, target).
-
-    Returns graph, node, score, links_in and links_out. Nodes without links pass their score evenly to
-    all, which makes the scores proportional to the mass that comes by if every node starts with 1 and
-    hands the ``damping`` share on along its links. Graphs are measured first: one of up to
-    ``rows_per_task`` nodes and links is solved in a task, and larger ones by joins until no node has more
-    than ``tolerance`` left to hand on. ``links`` is read several times, so it should be materialized.
-    """
+def _numbered_graph(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their degrees and an ``id`` that is unique across graphs, and each id's ``targets``."""
     ends = links.selectExpr("graph", "stack(2, node, 0, 1, target, 1, 0) AS (node, links_in, links_out)")
-    degrees = materialize(
+    numbered = stage(
         nodes.selectExpr(*_NODE, "0 AS links_in", "0 AS links_out")
         .unionByName(ends)
         .groupBy(*_NODE)
         .agg(F.sum("links_in").alias("links_in"), F.sum("links_out").alias("links_out"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    sizes = degrees.groupBy("graph").agg(F.expr("sum(links_out + 1) AS size"))
-    large = broadcast_if_small(sizes.where(F.col("size") > rows_per_task))
-    ranks = _rank_in_tasks(*[rows.join(large, "graph", "left_anti") for rows in (degrees, links)], damping)
-    if not large.isEmpty():
-        parts = [rows.join(large, "graph", "left_semi") for rows in (degrees, links)]
-        ranks = ranks.unionByName(_rank_by_joins(*parts, damping, tolerance))
-    return ranks.select(*_NODE, "score", "links_in", "links_out")
+    targets = numbered.selectExpr("graph", "node AS target", "id AS target_id")
+    by_id = links.join(targets, ["graph", "target"]).join(numbered, _NODE)
+    return numbered, stage(by_id.groupBy("id").agg(F.collect_list("target_id").alias("targets")))
+
+
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """PageRank within each graph, for distinct nodes (graph, node) and links (graph, node, target).
+
+    Returns graph, node, score, links_in and links_out. Nodes without links pass their score evenly to
+    all, which makes the scores proportional to a mass of 1 per node plus the ``damping`` share of what
+    flows in along links. The links are partitioned once, so a step shuffles only its sums. Steps go on
+    until no score has changed by the share ``tolerance`` between two saves. ``links`` is read twice.
+    """
+    numbered, outgoing = _numbered_graph(nodes, links)
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outgoing = outgoing.repartition(partitions, "id").sortWithinPartitions("id").persist()
+    mass = 1 + F.coalesce("inflow", F.lit(0.0))
+
+    def step(inflows: DataFrame) -> DataFrame:
+        shares = outgoing.hint("merge").join(inflows, "id", "left").withColumn("share", mass / F.size("targets"))
+        passed_on = shares.select(F.explode("targets").alias("id"), "share")
+        return passed_on.groupBy("id").agg((damping * F.sum("share")).alias("inflow"))
+
+    inflows, state = numbered.selectExpr("id", "0D AS inflow"), numbered.selectExpr("graph", "id", "1D AS mass")
+    try:
+        while True:
+            for _ in range(_STEPS_PER_SAVE):
+                inflows = step(inflows)
+            moved = state.join(inflows, "id", "left")
+            state = stage(moved.select("graph", "id", F.col("mass").alias("before"), mass.alias("mass")))
+            totals = state.groupBy("graph").agg(F.sum("mass").alias("total"), F.sum("before").alias("total_before"))
+            scores = look_up(state, totals, ["graph"]).withColumn("score", F.expr("mass / total"))
+            if scores.where(F.expr("abs(before / total_before / score - 1)") > tolerance).isEmpty():
+                break
+            inflows = state.selectExpr("id", "mass - 1 AS inflow")
+    finally:
+        outgoing.unpersist()
+    return numbered.join(scores.select("id", "score"), "id").select(*_NODE, "score", "links_in", "links_out")

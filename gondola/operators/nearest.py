@@ -17,14 +17,14 @@ from gondola.workspace import materialize
 _NESTED_BUCKETS = (8, (8, 14, 24, 40))
 _LOOSE_BUCKETS = (56, (7,))
 
-# A match this similar ends the search for its text.
-_CLOSE_ENOUGH = 0.9
+# A match may fall short of the best by this much similarity.
+TOLERANCE = 0.05
 
 _SEED = 42
 
 
 def _in_buckets(texts: DataFrame, bands: int, depths: Sequence[int]) -> DataFrame:
-    """Repeat each row of a single text column once for every ``bucket`` that it falls into."""
+    """Repeat each row once for every ``bucket`` that the text in its first column falls into."""
     multipliers = np.random.default_rng(_SEED).integers(2**64, size=(bands, max(depths)), dtype="u8") | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
@@ -47,7 +47,7 @@ def _in_buckets(texts: DataFrame, bands: int, depths: Sequence[int]) -> DataFram
         flat = np.column_stack(keys).ravel().view("i8")
         return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(keys)), flat)
 
-    return texts.withColumn("bucket", F.explode(bucket_keys(*texts.columns)))
+    return texts.withColumn("bucket", F.explode(bucket_keys(texts.columns[0])))
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -61,15 +61,16 @@ def _best_verified(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def nearest_texts(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """For each query, the most similar candidate, if one reaches ``threshold``, which should be 0.7 or more.
+    """For each query, a candidate within ``TOLERANCE`` of the most similar, if one reaches ``threshold``.
 
-    Both inputs have distinct ASCII texts in ``form``. Returns form, ``match`` and their true similarity.
-    Each step takes only the texts that the one before has not settled:
+    Both inputs have distinct ASCII texts in ``form``, and the threshold should be 0.7 or more. Returns form,
+    ``match`` and their true similarity. A text is settled only once nothing can beat its match by more than
+    the tolerance:
 
     1. Equal texts are joined directly.
     2. A text meets one candidate from each of its nested buckets. However dense a crowd of look-alikes,
-       this costs the same for each text and settles nearly all of them.
-    3. The rest meet every candidate in their loose buckets.
+       this costs the same for each text.
+    3. The rest meet every candidate in their loose buckets whose size allows a clearly better match.
     """
     waiting = queries.select("form").where("length(form) >= 3")
     offered = candidates.selectExpr("form AS match").where("length(match) >= 3")
@@ -81,6 +82,9 @@ def nearest_texts(queries: DataFrame, candidates: DataFrame, threshold: float) -
     meetings = look_up(_in_buckets(waiting, *_NESTED_BUCKETS), delegates, ["bucket"])
     close = materialize(_best_verified(meetings, threshold))
 
-    waiting = waiting.join(close.where(F.col("similarity") >= _CLOSE_ENOUGH), "form", "left_anti")
-    meetings = _in_buckets(waiting, *_LOOSE_BUCKETS).join(_in_buckets(offered, *_LOOSE_BUCKETS), "bucket")
+    needed = F.greatest(F.lit(threshold), F.col("similarity") + TOLERANCE).alias("needed")
+    waiting = waiting.join(close, "form", "left").select("form", needed, F.size(trigrams("form")).alias("size"))
+    offered = offered.withColumn("match_size", F.size(trigrams("match")))
+    asking, answering = _in_buckets(waiting.where("needed < 1"), *_LOOSE_BUCKETS), _in_buckets(offered, *_LOOSE_BUCKETS)
+    meetings = asking.join(answering, "bucket").where("least(size, match_size) / greatest(size, match_size) >= needed")
     return _best(union_batches(equal, close, _best_verified(meetings, threshold)))

@@ -1,12 +1,12 @@
-"""Firsts, row numbers and exact quantiles per group, none of which sends a whole group to one task."""
+"""Firsts, row numbers, running totals and exact quantiles per group. None sends a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.operators.batches import look_up
-from gondola.workspace import broadcast_if_small, materialize
+from gondola.operators.batches import look_up, union_batches
+from gondola.workspace import broadcast_if_small, materialize, stage
 
 _VALUE_BLOCK_BITS = 12
 
@@ -47,6 +47,39 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     return ordered.join(shifts, [*by, "_part"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
+def running_totals(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    combine: Callable[[str], Column] = F.sum,
+    **amounts: Column,
+) -> DataFrame:
+    """Add each amount's sum over the group's rows up to and including this one, however large the group.
+
+    The table is cut into sorted ranges of about equal size. Each range is summed by itself, starting from
+    one extra row that carries the totals of the ranges before it. Null is a group like any other. Instead
+    of the sum, ``combine`` may be any aggregate that can be applied to its own results, such as the maximum.
+    """
+    ranged = stage(
+        rows.withColumns({**amounts, "_part": F.spark_partition_id()})
+        .repartitionByRange(*by, *order, "_part")
+        .withColumn("_part", F.spark_partition_id())
+    )
+    earlier_parts = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(*by, "_part")
+        .agg(*[combine(name).alias(name) for name in amounts])
+        .withColumns({"_is_carry": F.lit(True), **{name: combine(name).over(earlier_parts) for name in amounts}})
+    )
+    so_far = (
+        Window.partitionBy(*by, "_part")
+        .orderBy(F.asc_nulls_last("_is_carry"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    summed = union_batches(ranged, carried).withColumns({name: combine(name).over(so_far) for name in amounts})
+    return summed.where(F.isnull("_is_carry")).drop("_part", "_is_carry")
+
+
 def _histogram(rows: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     size = F.sum(weight) if weight else F.count("*")
     return rows.where(F.isnotnull(value)).groupBy(*by, value).agg(size.alias("_rows"))

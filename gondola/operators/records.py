@@ -18,10 +18,7 @@ from gondola.functions.json_values import (
 )
 from gondola.operators.batches import compute_once
 
-MAX_INFERRED_COLUMNS = 1000
-OTHER_KEYS = "other_keys"
-
-_SCALAR_TYPES = {("boolean",): T.BooleanType(), ("number",): T.DoubleType(), ("string",): T.StringType()}
+_SCALAR_TYPES = {("boolean",): T.BooleanType(), ("string",): T.StringType()}
 
 
 def records_to_table(items: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
@@ -39,14 +36,19 @@ def records_to_table(items: DataFrame, schema: T.StructType, keep: Sequence[str]
 def count_fields(items: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, how many object records hold each top-level ``field`` with each ``json_type``.
 
-    The row whose field is null counts the group's object records themselves.
+    The row whose field is null counts the group's object records themselves. For numbers, ``fits_bigint``
+    and ``fits_double`` say whether that type holds all of them without altering a whole number.
     """
-    typed = F.transform(
-        F.map_entries(members(F.col("item"))),
-        lambda entry: F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")),
+    entries = F.array_append(F.map_entries(members(F.col("item"))), F.lit(None))
+    values = items.select(*by, F.inline(entries).alias("field", "value"))
+    typed = compute_once(values, "json_type", json_type(F.col("value")))
+    spelling = F.when(F.col("json_type") == "number", F.schema_of_variant("value"))
+    fits_double = F.when(spelling != "DOUBLE", F.abs(F.col("value").try_cast("double")) < 2**53).otherwise(True)
+    return typed.groupBy(*by, "field", "json_type").agg(
+        F.count("*").alias("count"),
+        F.every(spelling == "BIGINT").alias("fits_bigint"),
+        F.every(fits_double).alias("fits_double"),
     )
-    with_record = F.array_append(typed, F.lit(None).cast("struct<field string, json_type string>"))
-    return items.select(*by, F.inline(with_record)).groupBy(*by, "field", "json_type").count()
 
 
 def _column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
@@ -62,23 +64,26 @@ def _column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def infer_table(
-    items: DataFrame, field_counts: DataFrame, keep: Sequence[str], max_columns: int = MAX_INFERRED_COLUMNS
-) -> DataFrame:
+def _column_type(json_types: list[str], fits_bigint: bool | None, fits_double: bool) -> T.DataType:
+    if json_types == ["number"] and (fits_bigint or fits_double):
+        return T.LongType() if fits_bigint else T.DoubleType()
+    return _SCALAR_TYPES.get(tuple(json_types), T.VariantType())
+
+
+def infer_table(items: DataFrame, field_counts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The object records as a table with one column per key in ``field_counts`` (see ``count_fields``).
 
-    A key that always holds one scalar type gets that type; any other stays a variant. If there are
-    more than ``max_columns`` keys, the rarest share the map column ``other_keys``.
+    A key gets the scalar type that holds all its values unaltered, and stays a variant if there is none.
     """
     found = (
         field_counts.where("field IS NOT NULL")
         .groupBy("field")
-        .agg(F.sum("count").alias("present"), F.expr("collect_set(nullif(json_type, 'null')) AS types"))
-        .orderBy(F.desc("present"), "field")
-        .take(max_columns + 1)
+        .agg(F.expr("collect_set(nullif(json_type, 'null'))"), F.every("fits_bigint"), F.every("fits_double"))
+        .orderBy(F.sum("count").desc(), "field")
+        .collect()
     )
-    types = {row.field: _SCALAR_TYPES.get(tuple(row.types), T.VariantType()) for row in found[:max_columns]}
-    names = _column_names(types, [*keep, OTHER_KEYS])
+    types = {field: _column_type(*seen) for field, *seen in found}
+    names = _column_names(types, keep)
     by_key, by_name = (
         T.StructType([T.StructField(label, kind) for label, kind in zip(labels, types.values(), strict=True)])
         for labels in (names.keys(), names.values())
@@ -90,11 +95,8 @@ def infer_table(
             value = F.when(~F.is_variant_null(value), value)
         return value.alias(names[key], metadata={"json_key": key})
 
-    columns = [column(key) for key in types]
-    if len(found) > max_columns:
-        columns.append(F.map_filter(members(F.col("item")), lambda key, _: ~key.isin(list(types))).alias(OTHER_KEYS))
     objects = compute_once(items, "_record", F.col("item").try_cast(by_key).cast(by_name))
-    return objects.where("_record IS NOT NULL").select(*keep, *columns)
+    return objects.where("_record IS NOT NULL").select(*keep, *map(column, types))
 
 
 def flatten_category_tree(roots: DataFrame, keep: Sequence[str], max_depth: int = 4) -> DataFrame:

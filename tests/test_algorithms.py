@@ -1,9 +1,11 @@
 """The distributed algorithms against brute force, with limits so low that work has to cross tasks."""
 
+import json
 import math
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from gondola.operators.fixed_effects import seller_effects
 from gondola.operators.graphs import connected_components, page_rank
 from gondola.operators.nearest import nearest_texts
-from gondola.operators.ranking import number_rows, quantile, wide_quantile
+from gondola.operators.ranking import number_rows, quantile, running_totals, wide_quantile
 from gondola.operators.records import count_fields, infer_table
 from gondola.operators.similarity import similar_sets
 from tests.support import brute_force
@@ -27,6 +29,17 @@ def test_row_numbers_run_through_a_hot_group_of_copies(spark):
     assert values_of(numbered, "shop", "place", "value") == expected
 
 
+@pytest.mark.parametrize(("combine", "plain"), [(F.sum, int.__add__), (F.max, max)])
+def test_running_totals_carry_over_many_ranges(spark, combine, plain):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbers = session.range(500).withColumn("group", F.when(F.col("id") % 5 == 0, "fives"))
+    combined = running_totals(numbers, ["group"], ["id"], combine, total=F.expr("id % 170"))
+    totals = dict(values_of(combined, "id", "total"))
+    for group in (range(0, 500, 5), [number for number in range(500) if number % 5]):
+        assert [totals[number] for number in group] == list(accumulate((number % 170 for number in group), plain))
+
+
 @pytest.mark.parametrize("operator", [quantile, wide_quantile])
 @pytest.mark.parametrize("percent", [50, 95])
 def test_quantiles_are_exact(spark, operator, percent):
@@ -61,17 +74,30 @@ def test_similar_sets_misses_no_pair_at_any_size(spark, threshold):
     assert found == expected
 
 
-def test_nearest_texts_finds_the_best_in_a_crowd_of_look_alikes(spark):
+def near_best_matches(spark, queries: list[str], names: list[str]) -> int:
+    """How many queries get a match within 0.05 of their best; all must get one."""
+
     def grams(text: str) -> set[str]:
         return {text[start : start + 3] for start in range(len(text) - 2)}
 
+    tables = [frame(spark, "form string", [(text,) for text in part]) for part in ([*queries, "ab"], names)]
+    found, offered = dict(values_of(nearest_texts(*tables, 0.7), "form", "similarity")), list(map(grams, names))
+    best = [max(len(own & name) / len(own | name) for name in offered if own & name) for own in map(grams, queries)]
+    assert found.keys() == set(queries)
+    return sum(found[query] >= score - 0.05 for query, score in zip(queries, best, strict=True))
+
+
+def test_nearest_texts_finds_the_best_in_a_crowd_of_look_alikes(spark):
     texts = [f"yerbamatesuaveconmenta500g{number}" for number in Random(6).sample(range(10**5), 1500)]
-    queries, names = texts[:100], [grams(text) for text in texts[100:]]
-    tables = [frame(spark, "form string", [(text,) for text in part]) for part in ([*queries, "ab"], texts[100:])]
-    found = dict(values_of(nearest_texts(*tables, 0.7), "form", "similarity"))
-    best = {query: max(len(grams(query) & name) / len(grams(query) | name) for name in names) for query in queries}
-    assert found.keys() == best.keys()
-    assert sum(found[query] >= best[query] - 0.05 for query in queries) >= 95
+    assert near_best_matches(spark, texts[:100], texts[100:]) >= 95
+
+
+def test_close_decoys_do_not_end_the_search_for_a_closer_text(spark):
+    random = Random(7)
+    titles = ["".join(random.choices(ascii_lowercase, k=52)) for _ in range(100)]
+    # Five more letters give a similarity of 0.91 and sort first; one more gives 0.98.
+    decoys = {"0" + "".join(random.choices(ascii_lowercase, k=4)) + title for title in titles for _ in range(40)}
+    assert near_best_matches(spark, titles, [*decoys, *(f"z{title}" for title in titles)]) == 100
 
 
 @pytest.mark.parametrize("edges_per_task", [3, 10_000])
@@ -83,7 +109,7 @@ def test_components_follow_long_chains_and_large_stars(spark, edges_per_task):
     assert values_of(found) == sorted(expected.items())
 
 
-def test_page_rank_is_the_same_in_a_task_and_by_joins(spark):
+def test_page_rank_converges_on_open_graphs_and_closed_cycles(spark):
     random = Random(4)
     graphs = {
         "split": {(a, b) for a in range(12) for b in random.sample(range(40), 4) if a != b},
@@ -92,25 +118,24 @@ def test_page_rank_is_the_same_in_a_task_and_by_joins(spark):
     members = {"split": list(range(40)), "whole": list(range(4))}
     nodes = frame(spark, "graph string, node int", [(graph, node) for graph in graphs for node in members[graph]])
     links = frame(spark, "graph string, node int, target int", [(g, *link) for g in graphs for link in graphs[g]])
-    ranks = rows_of(page_rank(nodes, links, tolerance=1e-6, rows_per_task=30))
+    ranks = rows_of(page_rank(nodes, links))
     expected = {
         (graph, node): score
         for graph in graphs
         for node, score in brute_force.page_rank(members[graph], graphs[graph]).items()
     }
-    assert {(row["graph"], row["node"]): row["score"] for row in ranks} == pytest.approx(expected, rel=1e-5)
+    assert {(row["graph"], row["node"]): row["score"] for row in ranks} == pytest.approx(expected, rel=1e-8)
 
 
-@pytest.mark.parametrize("max_dense_sellers", [1, 100])
-def test_seller_effects_average_zero_in_each_connected_group(spark, max_dense_sellers):
+def test_seller_effects_average_zero_in_each_connected_group(spark):
     random = Random(5)
-    offers = {1: ["ab", "abc", "cd", "xy", "xy", "z"], 2: ["ax"]}
+    offers = {1: ["ab", "abc", "cd", "xy", "xy", "z"], 2: ["ax"], 3: list(pairwise(map(str, range(600))))}
     cells = {
         period: [(seller, item, random.random()) for item, sellers in enumerate(items) for seller in sellers]
         for period, items in offers.items()
     }
     rows = [(period, *cell) for period in cells for cell in cells[period]]
-    found = seller_effects(frame(spark, "period int, seller string, item int, value double", rows), max_dense_sellers)
+    found = seller_effects(frame(spark, "period int, seller string, item int, value double", rows))
     assert values_of(found) == [
         (period, seller, items, pytest.approx(effect, abs=1e-9))
         for period in cells
@@ -121,9 +146,20 @@ def test_seller_effects_average_zero_in_each_connected_group(spark, max_dense_se
 def test_inferred_tables_keep_every_key(spark):
     records = ['{"price": 1.5, "Price": "a", "pos": [1]}', '{"price": 2, "Price": 3, "pos": null, "rare": true}', "7"]
     items = frame(spark, "pos int, json string", list(enumerate(records))).withColumn("item", F.parse_json("json"))
-    table = infer_table(items, count_fields(items, []), ["pos"], max_columns=3)
+    table = infer_table(items, count_fields(items, []), ["pos"])
     assert dict(table.dtypes)["price_"] == "double"
     assert values_of(table.select(F.to_json(F.struct("*")))) == [
-        ('{"pos":0,"Price":"a","pos_":[1],"price_":1.5,"other_keys":{}}',),
-        ('{"pos":1,"Price":3,"price_":2.0,"other_keys":{"rare":true}}',),
+        ('{"pos":0,"Price":"a","pos_":[1],"price_":1.5}',),
+        ('{"pos":1,"Price":3,"price_":2.0,"rare":true}',),
     ]
+
+
+def test_every_key_of_a_wide_record_gets_a_column_and_no_integer_is_altered(spark):
+    large = 2**53 + 1
+    wide = {**{f"key{number}": "x" for number in range(1002)}, "id": large, "mixed": large, "huge": 2**70 + 1}
+    records = [(json.dumps(record),) for record in (wide, {"id": -(2**63), "mixed": 0.5})]
+    items = frame(spark, "json string", records).withColumn("item", F.parse_json("json"))
+    table = infer_table(items, count_fields(items, []), [])
+    assert len(table.columns) == 1005 and dict(table.dtypes)["id"] == "bigint"
+    numbers = table.selectExpr("id", "to_json(mixed)", "to_json(huge)")
+    assert values_of(numbers) == [(-(2**63), "0.5", None), (large, str(large), str(2**70 + 1))]

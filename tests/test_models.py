@@ -164,9 +164,9 @@ def test_clusters_are_as_tight_as_the_best_of_ten_plain_runs(result):
     assert scatter(points, products.cluster_no) <= 1.02 * best_plain_k_means(points)
 
 
-def test_k_means_condenses_many_points_to_a_grid(spark):
+def test_k_means_is_tight_on_many_distinct_points(spark):
     points = pd.DataFrame(np.random.default_rng(1).random((2000, 2)) ** 2, columns=["x", "y"])
-    clustered = k_means(spark.createDataFrame(points), ["x", "y"], 4, max_cells=100).toPandas()
+    clustered = k_means(spark.createDataFrame(points), ["x", "y"], 4).toPandas()
     assert scatter(clustered[["x", "y"]], clustered.cluster_no) <= 1.05 * best_plain_k_means(points)
 
 
