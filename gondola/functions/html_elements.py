@@ -6,9 +6,10 @@ located elements with Spark expressions; see ``gondola.operators.markup``.
 
 import re
 import sys
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import accumulate
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -35,12 +36,14 @@ class Pick(NamedTuple):
     """What to read for each element that matches ``selector``.
 
     The text and ``attribute`` are the element's own or, given ``descendant``, those of its first
-    descendant matching that selector; both are null if it has no such descendant.
+    descendant matching that selector; both are null if it has no such descendant. Containers that only
+    delimit other matches do without their text, which nested ones would repeat.
     """
 
     selector: str
     attribute: str | None = None
     descendant: str | None = None
+    with_text: bool = True
 
 
 class _Step(NamedTuple):
@@ -75,26 +78,25 @@ def _selectors(picks: list[Pick]) -> dict[str, list[list[_Step]]]:
     return {text: [_steps(alternative) for alternative in text.split(",")] for text in texts}
 
 
-def _fits(element: Element, steps: list[_Step]) -> bool:
-    is_child, tag, has_marks = steps[-1]
-    if tag not in ("", element.tag) or not has_marks(element.markup):
-        return False
-    outer = steps[:-1]
-    while outer and (element := element.parent):
-        if _fits(element, outer):
-            return True
-        if is_child:
-            break
-    return not outer
+def _below(elements: list[Element], containers: list[Element], as_child: bool) -> list[Element]:
+    """Those ``elements`` that are children, or else descendants, of one of the ordered ``containers``."""
+    if as_child:
+        parents = set(containers)
+        return [element for element in elements if element.parent in parents]
+    reach = list(accumulate((container.end for container in containers), max, initial=0))
+    return [one for one in elements if one.start < reach[bisect_left(containers, one.start, key=_start)]]
 
 
 def _select(page: Page, alternatives: list[list[_Step]]) -> list[Element]:
-    found = {
-        element
-        for steps in alternatives
-        for element in (page.by_tag[steps[-1].tag] if steps[-1].tag else page.elements)
-        if _fits(element, steps)
-    }
+    def fitting(step: _Step) -> list[Element]:
+        return [one for one in (page.by_tag[step.tag] if step.tag else page.elements) if step.has_marks(one.markup)]
+
+    found = set()
+    for first, *further in alternatives:
+        matches = fitting(first)
+        for step in further:
+            matches = _below(fitting(step), matches, step.is_child)
+        found.update(matches)
     return sorted(found, key=_start)
 
 
@@ -110,7 +112,7 @@ def _pick_from(page: Page, picks: list[Pick], selectors: dict[str, list[list[_St
                 return element.start, element.end, None, None
             source = inner[first]
         value = read_attributes(source.markup).get(pick.attribute.lower()) if pick.attribute else None
-        return element.start, element.end, page.text(source), value
+        return element.start, element.end, page.text(source) if pick.with_text else None, value
 
     return tuple([read(element, pick) for element in selected[pick.selector]] for pick in picks)
 

@@ -1,19 +1,23 @@
 """Locates the elements of one HTML page. This is the per-row helper behind ``select_elements``.
 
-It follows a browser in what storefronts commonly get wrong: tags left open, stray end tags, any
-letter case, and markup inside scripts, templates and comments. It does not reopen formatting tags
-that were closed implicitly, nor move misplaced content out of tables.
+Tokens come from the standard library. On top of them it follows a browser in what storefronts commonly get
+wrong: tags left open, stray end tags, and markup inside scripts and templates. It is no HTML engine, and does
+not, for one, move misplaced content out of tables. A page is read in linear time however deeply it nests.
 """
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from html.entities import html5
+from html.parser import HTMLParser
 
 # Element groups of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
-_NEVER_ENDED = frozenset("body html".split())
+_FOREIGN = ("math", "svg")
+_RAW_TEXT = ("iframe", "noembed", "noframes", "script", "style", "xmp")
+_ESCAPABLE_TEXT = ("textarea", "title")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _SCOPE = frozenset("applet caption marquee object table td template th".split())
@@ -22,45 +26,35 @@ _BLOCKS = _HEADINGS | frozenset(
     "footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
 _STRUCTURE = _BLOCKS | _SCOPE | _TABLE_PARTS | {"button", "select"}
-
-# Elements whose content is no markup, and how that content reads as text.
-_OPAQUE = {
-    **dict.fromkeys("iframe noembed noframes script style xmp".split(), str),
-    **dict.fromkeys("textarea title".split(), unescape),
-    "template": lambda _: "",
-}
+_NOT_INLINE = _BLOCKS | _TABLE_PARTS | {*_RAW_TEXT, *_ESCAPABLE_TEXT, "body", "html", "link", "meta", "template"}
 
 # For a start tag: the open elements it ends, and the elements that shield them from it.
 _ITEM_SHIELDS = _STRUCTURE - {"address", "div", "p"}
+_TABLE_SHIELDS = ("table", "template")
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _SCOPE),
-    "li": ({"li"}, _ITEM_SHIELDS),
-    "dd": ({"dd", "dt"}, _ITEM_SHIELDS),
-    "dt": ({"dd", "dt"}, _ITEM_SHIELDS),
-    "option": ({"option"}, _STRUCTURE),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
+    "li": (["li"], _ITEM_SHIELDS),
+    "option": (["option"], _STRUCTURE),
+    "tr": (["tr"], _TABLE_SHIELDS),
+    **dict.fromkeys(["dd", "dt"], (["dd", "dt"], _ITEM_SHIELDS)),
+    **dict.fromkeys(["td", "th"], (["td", "th"], _TABLE_SHIELDS)),
 }
 
 # The same for an end tag. Any other ends its own element unless a structural one lies between.
 _EXPLICIT_ENDS = {
-    **{tag: ({tag}, _SCOPE) for tag in _STRUCTURE | _FORMATTING},
-    **{tag: ({tag}, {"table"}) for tag in _TABLE_PARTS},
-    **{tag: (_HEADINGS, _SCOPE) for tag in _HEADINGS},
-    **{tag: ((), ()) for tag in _NEVER_ENDED},
-    "li": ({"li"}, _SCOPE | {"ol", "ul"}),
+    **{tag: ([tag], _SCOPE) for tag in _STRUCTURE | _FORMATTING},
+    **{tag: ([tag], _TABLE_SHIELDS) for tag in _TABLE_PARTS},
+    **dict.fromkeys(_HEADINGS, (_HEADINGS, _SCOPE)),
+    **dict.fromkeys(["body", "html"], ([], [])),
+    "li": (["li"], _SCOPE | {"ol", "ul"}),
+    "template": (["template"], []),
 }
 
+# A browser reopens at most this many equal formatting elements.
+_MAX_REOPENED = 3
+
 # Unicode white space.
 _SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
-_MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)(>?)"""
-    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
-    re.ASCII | re.DOTALL,
-)
-_OPAQUE_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.I) for tag in _OPAQUE}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&([a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
 
@@ -85,86 +79,130 @@ class Element:
 
     def __init__(self, tag: str, markup: str, parent: "Element | None", start: int, text_start: int):
         self.tag, self.markup, self.parent = tag, markup, parent
-        self.start, self.end = start, start + 1
-        self.text_start = self.text_end = text_start
+        self.start, self.text_start = start, text_start
+        self.end = self.text_end = None
 
 
-class Page:
+class Page(HTMLParser):
     """The elements and text nodes of a page, both in document order."""
 
+    CDATA_CONTENT_ELEMENTS = _RAW_TEXT + _ESCAPABLE_TEXT
+
     def __init__(self, html: str):
+        super().__init__()
         self.elements: list[Element] = []
         self.by_tag: dict[str, list[Element]] = defaultdict(list)
         self._texts: list[str] = []
+        self._text_parts: list[str] = []
         self._open: list[Element] = []
-        self._read(html.replace("\r\n", "\n").replace("\r", "\n"))
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        # Per open scope, the formatting elements that were closed without their end tag and still apply.
+        self._interrupted: list[list[Element]] = [[]]
+        # The last bracket flushes trailing text. A tag or comment that is cut off stays unread, as in a browser.
+        self.feed(html.replace("\r\n", "\n").replace("\r", "\n") + "<")
+        self._close(0)
 
     def text(self, element: Element) -> str:
         """The element's text nodes, each stripped, joined with nothing between."""
         return "".join(self._texts[element.text_start : element.text_end])
 
-    def _read(self, html: str) -> None:
-        texts, stack = self._texts, self._open
-        position, pending = 0, ""
-        while token := _MARKUP.search(html, position):
-            pending += html[position : token.start()]
-            position = token.end()
-            is_end, tag, markup, is_whole = token.groups()
-            tag = tag.lower() if is_whole else None
-            ends_innermost = is_end and stack and stack[-1].tag == tag and tag not in _NEVER_ENDED
-            if tag and is_end and not ends_innermost:
-                depth = self._find_open(*(_EXPLICIT_ENDS.get(tag) or ({tag}, _STRUCTURE)))
-                if depth is None and tag not in ("br", "p"):
-                    continue  # A stray end tag does not even split the text around it.
-            if pending:
-                texts.append(unescape(pending).strip(_SPACE))
-                pending = ""
-            if ends_innermost:
-                element = stack.pop()
-                element.end, element.text_end = len(self.elements), len(texts)
-            elif tag and is_end:
-                self._close(depth)
-            elif tag:
-                self._start(tag, markup)
-                if tag in _OPAQUE:
-                    content = html[position : _OPAQUE_ENDS[tag].search(html, position).start()]
-                    texts.append(_OPAQUE[tag](content).strip(_SPACE))
-                    position += len(content)
-        texts.append(unescape(pending + html[position:]).strip(_SPACE))
-        while stack:
-            self._close(len(stack) - 1)
+    def handle_data(self, data: str) -> None:
+        if self._interrupted[-1] and not self.cdata_elem:
+            self._reopen_formatting()
+        self._text_parts.append(unescape(data) if self.cdata_elem in _ESCAPABLE_TEXT else data)
 
-    def _start(self, tag: str, markup: str) -> None:
-        if tag in _IMPLIED_ENDS:
+    def handle_comment(self, data: str) -> None:
+        self._end_text()
+
+    handle_pi = handle_comment
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """In HTML, ``<![...>`` is a comment; the base class would raise on most of them."""
+        return self.parse_bogus_comment(i, report)
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "a":
+            self.handle_endtag(tag)
+        elif tag in _IMPLIED_ENDS:
             self._close(self._find_open(*_IMPLIED_ENDS[tag]))
-        if tag in _BLOCKS and "p" in self.by_tag:
-            self._close(self._find_open({"p"}, _SCOPE))
+        if tag in _BLOCKS and self._depths["p"]:
+            self._close(self._find_open(["p"], _SCOPE))
         if tag in _HEADINGS and self._open and self._open[-1].tag in _HEADINGS:
             self._close(len(self._open) - 1)
-        parent = self._open[-1] if self._open else None
-        element = Element(tag, markup, parent, len(self.elements), len(self._texts))
-        self.elements.append(element)
-        self.by_tag[tag].append(element)
-        if tag not in _VOID:
-            self._open.append(element)
-
-    def _find_open(self, tags, shields) -> int | None:
-        for depth in range(len(self._open) - 1, -1, -1):
-            tag = self._open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in shields:
-                break
-        return None
+        if self._interrupted[-1] and tag not in _NOT_INLINE:
+            self._reopen_formatting()
+        self._start(tag, self.get_starttag_text()[len(tag) + 1 : -1])
+        if tag in _VOID:
+            self._close(len(self._open) - 1)
 
-    def _close(self, depth: int | None) -> None:
-        """End the open element at ``depth`` and those within it; blocks outlive a formatting tag."""
-        if depth is None:
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        """A closing slash counts only in SVG and MathML."""
+        self.handle_starttag(tag, attrs)
+        if self._find_open(_FOREIGN, _STRUCTURE) is not None:
+            self.handle_endtag(tag)
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        if waiting := [element for element in self._interrupted[-1] if element.tag == tag]:
+            self._interrupted[-1].remove(waiting[-1])
             return
-        ending = self._open[depth:]
-        del self._open[depth:]
-        for element in ending:
-            if element.tag in _STRUCTURE and ending[0].tag in _FORMATTING:
-                self._open.append(element)
-            else:
-                element.end, element.text_end = len(self.elements), len(self._texts)
+        depth = self._find_open(*(_EXPLICIT_ENDS.get(tag) or ([tag], _STRUCTURE)))
+        if depth is None:
+            if tag in ("br", "p"):
+                self._end_text()
+        elif tag in _FORMATTING and self._find_open([tag], _STRUCTURE) is None:
+            self._end(self._open[depth])  # The blocks that were opened inside it go on.
+        else:
+            self._close(depth)
+
+    def _find_open(self, tags: Iterable[str], shields: Iterable[str]) -> int | None:
+        """The depth of the innermost open element with one of ``tags``, unless a shield lies within it."""
+        depths, depth = self._depths, -1
+        for tag in tags:
+            if depths[tag] and depths[tag][-1] > depth:
+                depth = depths[tag][-1]
+        is_covered = 0 <= depth < len(self._open) - 1
+        if depth < 0 or (is_covered and any(depths[tag] and depths[tag][-1] > depth for tag in shields)):
+            return None
+        return depth
+
+    def _end_text(self) -> None:
+        if self._text_parts:
+            text, self._text_parts = "".join(self._text_parts).strip(_SPACE), []
+            if text and not self._depths["template"]:
+                self._texts.append(text)
+
+    def _start(self, tag: str, markup: str) -> None:
+        self._end_text()
+        element = Element(tag, markup, self._open[-1] if self._open else None, len(self.elements), len(self._texts))
+        if not self._depths["template"]:
+            self.elements.append(element)
+            self.by_tag[tag].append(element)
+        self._depths[tag].append(len(self._open))
+        self._open.append(element)
+        if tag in _SCOPE:
+            self._interrupted.append([])
+
+    def _end(self, element: Element) -> None:
+        self._end_text()
+        element.end, element.text_end = len(self.elements), len(self._texts)
+        self._depths[element.tag].pop()
+        if element.tag in _SCOPE:
+            self._interrupted.pop()
+
+    def _close(self, depth: int | None) -> None:
+        """End the open element at ``depth``, if any, and all within it."""
+        while depth is not None and self._open and (len(self._open) > depth or self._open[-1].end is not None):
+            element = self._open.pop()
+            if element.end is None:
+                self._end(element)
+                if element.tag in _FORMATTING and len(self._open) > depth:
+                    waiting = self._interrupted[-1]
+                    if sum(other.tag == element.tag for other in waiting) < _MAX_REOPENED:
+                        waiting.insert(0, element)
+
+    def _reopen_formatting(self) -> None:
+        waiting, self._interrupted[-1] = self._interrupted[-1], []
+        for element in waiting:
+            self._start(element.tag, element.markup)

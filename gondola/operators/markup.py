@@ -47,7 +47,7 @@ def extract_elements(
     """
     picks, matches = {"wanted": Pick(selector, attribute)}, F.col("_found.wanted")
     if within_first:
-        picks["scope"] = Pick(within_first)
+        picks["scope"] = Pick(within_first, with_text=False)
         matches = within(matches, F.get("_found.scope", 0))
     found = _locate(pages, picks, html).select("*", F.posexplode(matches).alias("pos", "_match"))
     return found.select("*", "_match.text", "_match.value").drop("_found", "_match")
@@ -105,7 +105,7 @@ def complete_cards(cards: DataFrame, required: Sequence[str] = tuple(CARD_PARTS)
 
 def max_page(pages: DataFrame, pager: str = PAGER) -> DataFrame:
     """Add ``max_page``: the largest number that the page's first pager shows, or 1 if there is none."""
-    located = _locate(pages, {"pagers": Pick(pager), "labels": Pick(f"{pager} a, {pager} span")})
+    located = _locate(pages, {"pagers": Pick(pager, with_text=False), "labels": Pick(f"{pager} a, {pager} span")})
     labels = within(F.col("_found.labels"), F.get("_found.pagers", 0))
     largest = F.array_max(F.transform(labels, lambda label: label_to_int(label["text"])))
     return located.withColumn("max_page", F.coalesce(largest, F.lit(1))).drop("_found")

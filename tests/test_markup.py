@@ -1,5 +1,6 @@
 """Reading HTML as a browser does. All pages are made up for the tests, their flaws included."""
 
+import time
 from html import escape
 
 import pytest
@@ -24,6 +25,12 @@ LINKS = {
     "<li><div/><a href=1>in the div</a>": [],
     "<li><a href=1>whole</a><a href='cut": [("whole", "1")],
     "<template><li><a href=1>no</a></template><li><a href=2>a<template>no</template></a>": [("a", "2")],
+    '<ul><li><svg/><a href="/s">S</a></ul>': [("S", "/s")],
+    '<ul><li><a href="/a">A<li>B</ul>': [("A", "/a"), ("B", "/a")],
+    '<ul><li><b>x<li><a href="/b">B</a></ul>': [],
+    '<template><template></template><ul><li><a href="/t">T</a></ul></template>': [],
+    "<li><b>x<li></b><a href=1>ended in time</a>": [("ended in time", "1")],
+    "<table><td><b>x</table><![odd]><li><a href=1>cell ends bold &amp": [("cell ends bold &", "1")],
     "<!-- cut <li><a href=1>no</a>": [],
     None: [],
 }
@@ -71,6 +78,21 @@ def test_the_pager_gives_its_largest_number(spark):
     assert values_of(max_page(pages(spark, "<a>7</a>", *pagers))) == [(0, 1), (1, 2), (2, 0), (3, 1)]
 
 
+@pytest.mark.parametrize("nesting", ["<div>", "<span></i>", "<b><div></b>", "<li><i>x", "<div><li></ol>"])
+def test_deep_nesting_is_read_in_linear_time(nesting):
+    def seconds(size: int) -> float:
+        started = time.thread_time()
+        Page("<p></p>" + nesting * (size // len(nesting)))
+        return time.thread_time() - started
+
+    assert seconds(250_000) < 30 * max(seconds(25_000), 0.05)
+
+
+def test_a_pager_of_many_unclosed_containers_is_read(spark):
+    page = "<div class=product-pager-box>" + "<div>x" * 40_000 + "<a>7</a>"
+    assert values_of(max_page(pages(spark, page))) == [(0, 7)]
+
+
 @given(st.text(st.characters(exclude_categories=["C"])))
 def test_escaped_text_reads_back(words):
     page = Page(f'<a href="{escape(words)}">{escape(words)}</a>')
