@@ -70,11 +70,14 @@ def daily_price_steps(listings: DataFrame) -> DataFrame:
     )
 
 
-def stretches(series: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+def stretches(
+    series: DataFrame, key: Sequence[str], time: str, value: str, until: str | None = None, weight: str | None = None
+) -> DataFrame:
     """One row per maximal sequence of a key's consecutive rows with equal ``value``.
 
     Returns the key, the value, ``first_time``, ``last_time``, ``length`` and ``next_time``, the start
-    of the following stretch. All steps share one partitioning by key.
+    of the following stretch. All steps share one partitioning by key. A row may stand for ``weight`` rows
+    that lasted from its time ``until`` a later one, so that a stored stretch can be continued.
     """
     history = Window.partitionBy(*key).orderBy(time)
     starts = F.when(~F.col(value).eqNullSafe(F.lag(value).over(history)), F.col(time))
@@ -82,7 +85,7 @@ def stretches(series: DataFrame, key: Sequence[str], time: str, value: str) -> D
         series.withColumn("first_time", starts)
         .withColumn("first_time", F.max("first_time").over(history))
         .groupBy(*key, "first_time", value)
-        .agg(F.max(time).alias("last_time"), F.count("*").alias("length"))
+        .agg(F.max(until or time).alias("last_time"), F.sum(weight or F.lit(1)).alias("length"))
         .withColumn("next_time", F.lead("first_time").over(Window.partitionBy(*key).orderBy("first_time")))
     )
 

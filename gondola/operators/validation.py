@@ -98,12 +98,6 @@ def conform(items: DataFrame, schema: Sequence[Field]) -> DataFrame:
     return typed.withColumn("errors", errors).drop("_given", *defaults.values())
 
 
-def reject_where(checked: DataFrame, condition: Column, column: str) -> DataFrame:
-    """Add an error about ``column`` to the conformed records that meet ``condition``."""
-    extended = F.array_append("errors", _error(column, F.col(column).cast("variant")))
-    return checked.withColumn("errors", F.when(condition, extended).otherwise(F.col("errors")))
-
-
 def is_valid() -> Column:
     """Whether a conformed record has no errors."""
     return F.size("errors") == 0

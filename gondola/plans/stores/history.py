@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.local_time import local_month
+from gondola.operators.batches import union_batches
 from gondola.operators.series import PRODUCT_KEY, lowest_prices, stretches
 from gondola.sources.tables import read_table
-from gondola.sources.versioned_table import DerivedTable
+from gondola.sources.versioned_table import VersionedTable
 from gondola.workspace import output_folder, stage
 
 
-def _price_periods(observations: DataFrame) -> DataFrame:
-    periods = stretches(lowest_prices(observations, "ingestion_time"), PRODUCT_KEY, "ingestion_time", "price")
-    return periods.selectExpr(
+def _price_periods(logged: DataFrame, *continued: DataFrame) -> DataFrame:
+    """The periods of logged prices, which may repeat, going on from periods that ended before them."""
+    observations = lowest_prices(logged, "ingestion_time").selectExpr(
+        *PRODUCT_KEY, "price", "ingestion_time AS valid_from", "ingestion_time AS last_seen", "1L AS observations"
+    )
+    spells = union_batches(observations, *continued)
+    return stretches(spells, PRODUCT_KEY, "valid_from", "price", "last_seen", "observations").selectExpr(
         *PRODUCT_KEY,
         "first_time AS valid_from",
         "next_time AS valid_to",
@@ -23,10 +28,36 @@ def _price_periods(observations: DataFrame) -> DataFrame:
     )
 
 
-def price_history(spark: SparkSession, path: str) -> DerivedTable:
-    """Periods of equal price, fed in any order with loads of ``lowest_prices`` per ingestion time."""
-    # Loads are already reduced, so one shuffle by product serves both the reduction across loads and the periods.
-    return DerivedTable(spark, path, PRODUCT_KEY, lambda logged: _price_periods(logged.repartition(*PRODUCT_KEY)))
+class PriceHistory:
+    """Periods of equal price, fed in any order with loads of ``lowest_prices`` per ingestion time.
+
+    Closed periods are filed apart from open ones. A load that follows a product's last sighting only continues
+    its open period. A late one replaces the periods from its own time on, which are rebuilt from a log of the
+    observations. Repeating a load, or finishing one that stopped between its two writes, changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._log = VersionedTable(spark, f"{path}/log")
+        self._periods = VersionedTable(spark, path, partition_by=["is_current"])
+
+    def merge(self, observations: DataFrame, load: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Store a load. Returns each of its products with its first time as ``since``, and their periods from then."""
+        self._log.append(observations, load)
+        touched = self._log.read_newest_write().groupBy(*PRODUCT_KEY).agg(F.min("ingestion_time").alias("since"))
+        touched = stage(touched)
+        periods = stage(self._revised(touched) if self._periods.exists else _price_periods(self._log.read()))
+        self._periods.replace(touched, periods, "valid_to")
+        return touched, periods
+
+    def _revised(self, touched: DataFrame) -> DataFrame:
+        outdated = stage(touched.join(self._periods.read_keys(touched, "valid_to"), PRODUCT_KEY, "left"))
+        replay_from = F.expr("min(least(since, if(last_seen >= since, valid_from, NULL))) AS since")
+        logged = self._log.read_keys(outdated.groupBy(*PRODUCT_KEY).agg(replay_from), "ingestion_time")
+        return _price_periods(logged, outdated.where("last_seen < since"))
+
+    def read(self) -> DataFrame:
+        """All periods."""
+        return self._periods.read()
 
 
 def price_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +70,7 @@ def price_history_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     # Sorted, so that each load can skip the rows of other months.
     arrivals = stage(lowest_prices(listings, "ingestion_time", load_month).sortWithinPartitions("load_month"))
     months = sorted(row.load_month for row in arrivals.select("load_month").distinct().collect())
-    history = price_history(spark, f"{output_folder(spark, output_dir)}/price_history")
+    history = PriceHistory(spark, f"{output_folder(spark, output_dir)}/price_history")
     for load in [arrivals.where(F.col("load_month") == month) for month in months] or [arrivals]:
         history.merge(load.drop("load_month"))
     return history.read()

@@ -4,6 +4,8 @@ No merge here depends on the order of its loads or changes anything when a load
 that stopped can simply be run again on the same ``output_dir``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,11 @@ from gondola.operators.validation import gate_batches
 from gondola.plans.ingest.json_runs import checked_products, read_log_and_runs, read_valid_categories
 from gondola.sources.sinks import folder_name
 from gondola.sources.tables import SOURCES, read_responses, read_table
-from gondola.sources.versioned_table import DerivedTable, VersionedTable
-from gondola.workspace import output_folder
+from gondola.sources.versioned_table import VersionedTable
+from gondola.workspace import output_folder, stage
 
 _STORED_PAGE_KEY = [*PAGE_KEY, "source"]
+_CATEGORY_KEY = ["supermarket", "id"]
 
 
 def merge_responses(spark: SparkSession, path: str, responses: DataFrame) -> DataFrame:
@@ -64,22 +67,37 @@ def current_prices_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read()
 
 
-def _newest_names(sightings: DataFrame) -> DataFrame:
-    categories = sightings.groupBy("supermarket", "id").agg(
-        F.expr("max_by(struct(name, slug), struct(started_at, run_id, -pos, source = 'rest')) AS newest"),
-        F.min("started_at").alias("first_seen"),
-        F.max("started_at").alias("last_seen"),
-        F.count_distinct("run_id").alias("runs"),
+def _summarise(sightings: DataFrame, key: Sequence[str] = tuple(_CATEGORY_KEY)) -> DataFrame:
+    return sightings.groupBy(*key).agg(
+        F.max("newest").alias("newest"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("runs").alias("runs"),
     )
-    return categories.select("supermarket", "id", "newest.*", "first_seen", "last_seen", "runs")
 
 
 def merge_categories(spark: SparkSession, path: str, categories: DataFrame, source: str) -> DataFrame:
-    """Merge validated categories with their run's ``started_at`` into the table at ``path``; return it."""
-    dimension = DerivedTable(spark, path, ["supermarket", "id"], _newest_names)
-    sightings = categories.select("supermarket", "id", "name", "slug", "run_id", "started_at", "pos")
-    dimension.merge(sightings.withColumn("source", F.lit(source)))
-    return dimension.read()
+    """Merge validated categories with their run's ``started_at`` into the table at ``path``; return it.
+
+    A load is first logged, where a category counts a run only if the log does not pair the two yet, and is
+    then added to the table. Only the log of the load's own runs is read.
+    """
+    dimension, log = VersionedTable(spark, path), VersionedTable(spark, f"{path}/log")
+
+    def add_last_logged_load() -> None:
+        dimension.upsert(log.read_newest_write(), _CATEGORY_KEY, _summarise, log.last_load)
+
+    key = ["run_id", *_CATEGORY_KEY]
+    newest = f"struct(started_at, run_id, -pos AS place, {source == REST.name} AS is_rest, name, slug) AS newest"
+    rows = categories.selectExpr(*key, newest, "started_at AS first_seen", "started_at AS last_seen", "0L AS runs")
+    sightings = stage(_summarise(rows, key)).withColumn("runs", F.lit(1))
+    if log.exists:
+        add_last_logged_load()
+        counted = log.read_keys(sightings.select(*key)).where("runs = 1").selectExpr(*key, "0 AS runs")
+        sightings = sightings.drop("runs").join(counted, key, "left").fillna(1, ["runs"])
+    log.append(sightings, (log.last_load or 0) + 1)
+    add_last_logged_load()
+    return dimension.read().select(*_CATEGORY_KEY, "newest.name", "newest.slug", "first_seen", "last_seen", "runs")
 
 
 def category_dimension_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

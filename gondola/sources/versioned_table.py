@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
-from gondola.operators.batches import look_up
 from gondola.workspace import stage, unique_name
 
 
@@ -27,12 +26,14 @@ class VersionedTable:
     """A folder of Parquet files plus a numbered list of those that make up the table.
 
     A change writes new files and then publishes the next list, so a job that stops midway leaves the
-    previous version readable. A merge rewrites only the files that hold one of its keys, and those of
-    small writes, which would otherwise pile up. Keys must not be null. Files are never deleted, and
-    there is one writer at a time.
+    previous version readable. Merged files cover narrow ranges of the key, and a merge rewrites only
+    those that hold one of its keys, plus the files of small writes once they pile up. Keys must not be
+    null. Files are never deleted, and there is one writer at a time.
     """
 
+    rows_per_file = 1_000_000
     small_write_bytes = 32 * 2**20
+    max_small_files = 32
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
@@ -59,9 +60,12 @@ class VersionedTable:
         """Only the files that the last change wrote; after ``append``, the appended rows."""
         return self._read(self._current().newest_files)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``keys``."""
-        return self._matching(self.read(), keys)
+    def read_keys(self, keys: DataFrame, time: str | None = None) -> DataFrame:
+        """The stored rows that match a row of ``keys``.
+
+        If ``time`` names a column, ``keys`` also has ``since``, and rows whose time lies before it do not match.
+        """
+        return _matching(self.read(), keys, time)
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add ``rows``. Given rising ``load`` numbers, a load that is already stored is skipped."""
@@ -77,21 +81,19 @@ class VersionedTable:
         """
         if self._holds(load):
             return
-        rows, touched = combine(changes), set()
+        rows, touched = stage(combine(changes)), set()
         if self._version.files:
-            # Searching large files for the keys reads the changes a second time.
-            rows = stage(rows) if self._large_files() else rows
             touched = self._files_to_rewrite(rows.select(*key))
             rows = combine(self._read(touched).unionByName(rows))
         self._commit(self._clustered(rows, key), touched, load)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Withdraw the stored rows that match a row of ``keys`` and add ``rows`` in their place."""
+    def replace(self, keys: DataFrame, rows: DataFrame, time: str | None = None) -> None:
+        """Withdraw the rows that ``read_keys`` finds and add ``rows`` in their place."""
         touched = set()
-        if self.exists:
-            touched = self._files_to_rewrite(keys)
-            rows = look_up(self._read(touched), keys, keys.columns, "left_anti").unionByName(rows)
-        self._commit(self._clustered(rows, keys.columns), touched)
+        if self._current().files:
+            touched = self._files_to_rewrite(keys, time)
+            rows = _join_keys(self._read(touched), keys, time, "left_anti").unionByName(rows)
+        self._commit(self._clustered(rows, _key_names(keys, time)), touched)
 
     def _holds(self, load: int | None) -> bool:
         last_load = self.last_load
@@ -116,34 +118,24 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*[f"{self._data}/{name}" for name in sorted(files)]).select(*schema.names)
 
-    def _large_files(self) -> set[str]:
-        return set(self._version.files) - set(self._version.small_files)
-
-    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        if self._large_files():
-            # Unlike a join, a range reaches the Parquet reader, which then skips unrelated files.
-            leading = F.col(keys.columns[0])
-            bounds = keys.select(F.min(leading), F.max(leading)).toArrow()
-            stored = stored.where(leading.between(*[bound[0].as_py() for bound in bounds.columns]))
-        return look_up(stored, keys, keys.columns, "left_semi")
-
-    def _files_to_rewrite(self, keys: DataFrame) -> set[str]:
-        """The small files and those that hold any of ``keys``. Only key columns are read to find them."""
-        touched = set(self._version.small_files)
-        if large_files := self._large_files():
-            stored = self._read(large_files).select(*keys.columns, "_metadata.file_path")
-            holders = self._matching(stored, keys).select("file_path").distinct()
-            touched.update(_relative(row.file_path) for row in holders.collect())
-        return touched
+    def _files_to_rewrite(self, keys: DataFrame, time: str | None = None) -> set[str]:
+        """The files that hold any of ``keys``, found from key columns alone, and small files that have piled up."""
+        stored = self._read(self._version.files).withColumn("_file", F.col("_metadata.file_path"))
+        holders = _matching(stored, keys, time).select("_file").distinct().collect()
+        small_files = self._version.small_files if len(self._version.small_files) > self.max_small_files else ()
+        return {*(_relative(file) for (file,) in holders), *small_files}
 
     def _clustered(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Keep rows that change together in the same files, so that later merges touch few."""
-        return rows.hint("rebalance", *(self._partition_by or key[:1]))
+        """Sort by key across all files, so that later merges touch few. A hot key is split by where it came from."""
+        order = list(dict.fromkeys([*self._partition_by, *key]))
+        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+        return ranged.drop("_origin").sortWithinPartitions(*order)
 
     def _commit(self, rows: DataFrame, replaced: set[str], load: int | None = None) -> None:
         base, name = self._version, f"write={unique_name()}"
         folder = f"{self._data}/{name}"
-        rows.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*self._partition_by).parquet(folder)
+        writer = rows.write.options(maxRecordsPerFile=self.rows_per_file, **WITHOUT_CHECKSUM_FILES)
+        writer.partitionBy(*self._partition_by).parquet(folder)
         written = [_relative(uri) for uri in self._spark.read.schema(rows.schema).parquet(folder).inputFiles()]
         is_small = Folder(self._spark, folder).size() < self.small_write_bytes
         version = _Version(
@@ -158,6 +150,28 @@ class VersionedTable:
         self._version = version
 
 
+def _key_names(keys: DataFrame, time: str | None) -> list[str]:
+    return [name for name in keys.columns if not (time and name == "since")]
+
+
+def _join_keys(stored: DataFrame, keys: DataFrame, time: str | None, how: str) -> DataFrame:
+    conditions = [F.col(name) == F.col(f"_sought.{name}") for name in _key_names(keys, time)]
+    if time:
+        conditions.append(F.isnull(time) | (F.col(time) >= F.col("_sought.since")))
+    return stored.join(keys.select(F.struct("*").alias("_sought")), conditions, how)
+
+
+def _matching(stored: DataFrame, keys: DataFrame, time: str | None) -> DataFrame:
+    """Unlike the join, the ranges of the keys reach the Parquet reader, which then skips unrelated files."""
+    bounds = keys.select(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns])
+    (ranges,) = bounds.toArrow().to_pylist()
+    for name in _key_names(keys, time):
+        stored = stored.where(F.col(name).between(*ranges[name]))
+    if time:
+        stored = stored.where(F.isnull(time) | (F.col(time) >= ranges["since"][0]))
+    return _join_keys(stored, keys, time, "left_semi")
+
+
 def _relative(file_uri: str) -> str:
     return unquote(file_uri[file_uri.rindex("/write=") + 1 :])
 
@@ -167,7 +181,8 @@ class DerivedTable:
 
     Each load is appended to the log, and only the keys it mentions are computed again from all their
     facts. ``derive`` must give the same rows when facts are repeated; repeating a load, or finishing
-    one that stopped between its two writes, then changes nothing.
+    one that stopped between its two writes, then changes nothing. This suits keys that get all their
+    facts within a few loads, such as the pages of one crawl.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], derive: Callable[[DataFrame], DataFrame]):
@@ -179,7 +194,7 @@ class DerivedTable:
     def merge(self, facts: DataFrame, load: int | None = None) -> None:
         """Log ``facts`` and bring the rows of their keys up to date."""
         self._log.append(facts, load)
-        keys = self._log.read_newest_write().select(*self._key).distinct()
+        keys = stage(self._log.read_newest_write().select(*self._key).distinct())
         logged = self._log.read_keys(keys) if self._table.exists else self._log.read()
         self._table.replace(keys, self._derive(logged))
 

@@ -49,7 +49,7 @@ def stream_fetch_error_windows(spark: SparkSession, data_dir: str, output_dir: s
         counts = materialize(_add_up(windows))
         table.upsert(counts, ["window_start", "retailer"], _add_up, load=batch_no)
 
-    drain(without_repeats(attempts), folder, count_in, output_mode="update")
+    drain(without_repeats(attempts, ["source", "response_id"]), folder, count_in, output_mode="update")
     return table.read()
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from gondola.functions.retail import exact
 from gondola.operators.series import PRODUCT_KEY, lowest_prices, usable_prices, with_previous
+from gondola.plans.stores.history import PriceHistory
 from gondola.sources.tables import stream_table
-from gondola.sources.versioned_table import DerivedTable, VersionedTable
+from gondola.sources.versioned_table import VersionedTable
 from gondola.streaming.runner import drain
 from gondola.workspace import output_folder
 
@@ -38,23 +39,27 @@ def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | N
     return table.read()
 
 
-def _large_moves(observations: DataFrame) -> DataFrame:
-    earlier = {"previous_time": "ingestion_time", "previous_price": "price"}
+def _large_moves(periods: DataFrame) -> DataFrame:
+    steps = with_previous(periods, PRODUCT_KEY, "valid_from", previous_time="last_seen", previous_price="price")
     move = F.abs(exact("price") - exact("previous_price"))
-    return (
-        with_previous(lowest_prices(observations, "ingestion_time"), PRODUCT_KEY, "ingestion_time", **earlier)
-        .where(move * 100 >= exact("previous_price") * ALERT_MOVE_PERCENT)
-        .withColumn("direction", F.expr("if(price > previous_price, 'rise', 'cut')"))
+    return steps.where(move * 100 >= exact("previous_price") * ALERT_MOVE_PERCENT).selectExpr(
+        *PRODUCT_KEY,
+        "valid_from AS ingestion_time",
+        "price",
+        "previous_time",
+        "previous_price",
+        "if(price > previous_price, 'rise', 'cut') AS direction",
     )
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert for each large price move, and withdraw those that a late batch proves wrong."""
     folder = f"{output_folder(spark, output_dir)}/streams/price_alerts"
-    alerts = DerivedTable(spark, f"{folder}/alerts", PRODUCT_KEY, _large_moves)
+    history, alerts = PriceHistory(spark, f"{folder}/history"), VersionedTable(spark, f"{folder}/alerts")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        alerts.merge(lowest_prices(batch, "ingestion_time"), batch_no)
+        touched, periods = history.merge(lowest_prices(batch, "ingestion_time"), batch_no)
+        alerts.replace(touched, _large_moves(periods), "ingestion_time")
 
     drain(_observations(spark, data_dir), folder, store)
     return alerts.read()

@@ -19,7 +19,6 @@ from gondola.operators.validation import (
     field_names,
     is_valid,
     raw_json_if_invalid,
-    reject_where,
     tag_category,
     tag_retailer,
 )
@@ -28,41 +27,55 @@ from gondola.sources.snapshots import empty_snapshot_files, snapshot_file_stream
 from gondola.sources.tables import read_table, stream_table
 from gondola.sources.versioned_table import VersionedTable
 from gondola.streaming.runner import drain, without_seen
-from gondola.workspace import materialize, output_folder
+from gondola.workspace import output_folder, stage
 
 
-def _check_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    documents = with_document(pages.join(runs, "run_id", "left"), F.col("body"))
-    items = unwrap_items(documents, REST.product_path, REST.bare_list)
+def _check_pages(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid products and the invalid records of pages whose runs are known."""
+    items = unwrap_items(with_document(pages.join(runs, "run_id"), F.col("body")), REST.product_path, REST.bare_list)
     checked = conform(tag_category(tag_retailer(items, F.col("retailer")), F.col("started_at")), PRODUCT)
-    return reject_where(checked, F.isnull("retailer"), "run_id")
+    place = ["response_id", "pos", "run_id"]
+    checked = stage(checked.select(*place, *field_names(PRODUCT), raw_json_if_invalid(), "errors"))
+    invalid = checked.where(~is_valid()).select(*place, "raw_json", "errors")
+    return checked.where(is_valid()).drop("raw_json", "errors"), invalid
 
 
 def stream_rest_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate REST product pages as they arrive; append each valid product once and quarantine the rest.
 
-    A run must be registered before its pages arrive; records of an unknown run are quarantined too.
+    A page that arrives before its run is registered waits in a table, which every start tries again.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/rest_products"
-    products, quarantine, seen = (
-        VersionedTable(spark, f"{folder}/{name}") for name in ("products", "quarantine", "seen_responses")
+    products, quarantine, pending, seen = (
+        VersionedTable(spark, f"{folder}/{name}") for name in ("products", "quarantine", "pending", "seen_responses")
     )
-    place = ["response_id", "pos", "run_id"]
-
-    def store(pages: DataFrame, batch_no: int) -> None:
-        checked = _check_pages(latest_responses(pages, ["response_id"]), read_table(spark, data_dir, "crawl_runs"))
-        checked = materialize(checked.select(*place, *field_names(PRODUCT), raw_json_if_invalid(), "errors"))
-        checked = without_seen(checked, seen, "response_id")
-        products.append(checked.where(is_valid()).drop("raw_json", "errors"), batch_no)
-        quarantine.append(checked.where(~is_valid()).select(*place, "raw_json", "errors"), batch_no)
-        seen.append(checked.where("pos = 0").select("response_id"), batch_no)
 
-    pages = (
+    def store(batch: DataFrame, batch_no: int) -> None:
+        runs = read_table(spark, data_dir, "crawl_runs")
+        pages = without_seen(stage(latest_responses(batch, ["response_id"])), seen, "response_id")
+        # Committed first and read back, so that a repeated batch splits its pages as its first attempt did.
+        pending.append(pages.join(runs, "run_id", "left_anti"), batch_no)
+        ready = pages.join(pending.read().select("response_id"), "response_id", "left_anti")
+        for table, rows in zip((products, quarantine), _check_pages(ready, runs), strict=True):
+            table.append(rows, batch_no)
+        seen.append(pages.select("response_id"), batch_no)
+
+    def retry_pending() -> None:
+        runs = read_table(spark, data_dir, "crawl_runs")
+        ready = stage(pending.read().join(runs, "run_id", "left_semi"))
+        if not ready.isEmpty():
+            # Replacing rather than appending makes it safe to stop between the three tables.
+            contents = (*_check_pages(ready, runs), ready.limit(0))
+            for table, rows in zip((products, quarantine, pending), contents, strict=True):
+                table.replace(ready.select("response_id"), rows)
+
+    arrivals = (
         stream_table(spark, data_dir, REST.table)
         .where((F.col("entity") == "products") & ~is_error())
         .select("response_id", "run_id", "category_key", "fetched_at", "body")
     )
-    drain(pages, folder, store)
+    drain(arrivals, folder, store)
+    retry_pending()
     return products.read()
 
 

@@ -1,6 +1,6 @@
 """Running a stream over whatever has arrived, so that a scheduler can start it again at any time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +32,15 @@ def drain(
         process(spark.createDataFrame([], stream.schema), -1)
 
 
-def without_repeats(stream: DataFrame) -> DataFrame:
-    """A stream of small rows with each row once, however late its copies come. Needs update mode.
+def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream of small rows with each key once, however late its copies come. Needs update mode.
 
     Unlike ``dropDuplicates``, an aggregation combines copies before its shuffle. The current timestamp is
-    that of the micro-batch, so a row is new exactly if it has arrived at only one such time.
+    that of the micro-batch, so a key is new exactly if it has arrived at only one such time.
     """
-    arrivals = stream.withColumn("_arrived", F.current_timestamp()).groupBy(*stream.columns)
-    return arrivals.agg(F.expr("min(_arrived) = max(_arrived) AS _is_new")).where("_is_new").drop("_is_new")
+    arrivals = stream.withColumn("_arrived", F.current_timestamp()).groupBy(*key)
+    values = [F.any_value(name).alias(name) for name in stream.columns if name not in key]
+    return arrivals.agg(F.expr("min(_arrived) = max(_arrived) AS _is_new"), *values).where("_is_new").drop("_is_new")
 
 
 def without_seen(rows: DataFrame, seen: VersionedTable, key: str) -> DataFrame:

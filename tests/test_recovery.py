@@ -15,14 +15,14 @@ from gondola.plans import stores
 from gondola.plans.crawl.pagination import paginate
 from gondola.plans.ingest.restart import ProductLoad
 from gondola.plans.stores import sql as stores_sql
-from gondola.plans.stores.history import price_history
-from gondola.plans.stores.merges import merge_responses
+from gondola.plans.stores.history import PriceHistory
+from gondola.plans.stores.merges import merge_categories, merge_responses
 from gondola.sources.versioned_table import VersionedTable
 from gondola.streaming import sql as streaming_sql
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.rows import assert_same_rows, rows_of, run_sql, values_of
-from tests.support.tables import add_rows, category_list, frame, listing, product, response, run
+from tests.support.tables import START, add_rows, category_list, frame, listing, product, response, run
 
 
 @contextmanager
@@ -45,7 +45,7 @@ def stopped_at_commit(number: int, after: bool = False):
 
 @pytest.fixture
 def large_files(monkeypatch):
-    """Treat every write as large, so that merges search for the files to rewrite as they do on real tables."""
+    """Treat every write as large, so that no file is rewritten merely to compact it."""
     monkeypatch.setattr(VersionedTable, "small_write_bytes", 0)
 
 
@@ -82,7 +82,20 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert values_of(table.read()) == [("a", "x", 2), ("ñ %41/c", "x", 4)]
 
 
-def test_a_merge_compacts_small_writes(spark, tmp_path):
+def test_a_narrow_upsert_into_a_hot_shop_leaves_most_files_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "rows_per_file", 2_000)
+    rows = spark.range(40_000).selectExpr("'hot' AS shop", "format_string('%05d', id) AS code", "1 AS price")
+    table = VersionedTable(spark, str(tmp_path))
+    table.upsert(rows, ["shop", "code"], highest)
+    before = set(table.read().inputFiles())
+    changes = rows.where("code BETWEEN '20000' AND '20199'").withColumn("price", F.lit(2))
+    table.upsert(changes, ["shop", "code"], highest)
+    assert len(before) >= 20 and len(before - set(table.read().inputFiles())) <= 3
+    assert values_of(table.read().groupBy("price").count()) == [(1, 39_800), (2, 200)]
+
+
+def test_a_merge_compacts_small_writes_that_have_piled_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "max_small_files", 2)
     table = VersionedTable(spark, str(tmp_path))
     for code in "xyz":
         table.append(prices(spark, ("a", code, 1)))
@@ -114,7 +127,7 @@ def test_only_a_newer_attempt_replaces_a_stored_response(spark, tmp_path):
 
 
 def test_late_batches_split_and_join_price_periods(spark, tmp_path):
-    history = price_history(spark, str(tmp_path))
+    history = PriceHistory(spark, str(tmp_path))
 
     def load(*prices_by_day: tuple[int, int]) -> list[tuple]:
         history.merge(frame(spark, "price_listings", [listing("a", price, day) for day, price in prices_by_day]))
@@ -126,6 +139,27 @@ def test_late_batches_split_and_join_price_periods(spark, tmp_path):
     assert load((4, 100), (5, 90)) == load((4, 100), (5, 90)) == [(100, 4), (90, 1)]
 
 
+def test_a_load_in_order_rewrites_no_closed_period(spark, tmp_path):
+    history = PriceHistory(spark, str(tmp_path))
+    history.merge(frame(spark, "price_listings", [listing(code, 100 + day, day) for code in "ab" for day in range(4)]))
+    closed = {file for file in history.read().inputFiles() if "/is_current=false/" in file}
+    _, revised = history.merge(frame(spark, "price_listings", [listing("a", 103, 5), listing("b", 90, 5)]))
+    assert closed and closed < set(history.read().inputFiles())
+    assert values_of(revised, "code", "price", "observations") == [("a", 103, 2), ("b", 90, 1), ("b", 103, 1)]
+    assert history.read().count() == 9
+
+
+def test_a_category_load_that_stopped_after_its_log_is_finished_by_the_next(spark, tmp_path):
+    def merge(*run_ids: int) -> list[tuple]:
+        rows = [("shop", "7", f"name {run_id}", "te", run_id, START, 0) for run_id in run_ids]
+        schema = "supermarket string, id string, name string, slug string, run_id long, started_at timestamp, pos int"
+        return values_of(merge_categories(spark, str(tmp_path), frame(spark, schema, rows), "rest"), "name", "runs")
+
+    with stopped_at_commit(2):
+        merge(3, 1)
+    assert merge(1, 2, 2) == [("name 3", 3)]
+
+
 def test_a_half_written_run_is_redone_and_a_finished_one_skipped(spark, tmp_path):
     bodies = {1: [product("a"), product("a")], 2: [product("b")], 3: [product("c", None)], 4: []}
     rows = [row for n, body in bodies.items() for row in (category_list(n, "te"), response(n, "te", 1, body))]
@@ -172,7 +206,7 @@ def test_merging_the_same_loads_again_changes_nothing(spark, data_dirs, tmp_path
 @pytest.mark.parametrize(
     ("job", "commit", "after"),
     [
-        ("stream_rest_products", 2, False),
+        ("stream_rest_products", 3, False),
         ("stream_html_cards", 1, False),
         ("stream_fetch_error_windows", 1, False),
         ("stream_fetch_error_windows", 1, True),
@@ -180,6 +214,7 @@ def test_merging_the_same_loads_again_changes_nothing(spark, data_dirs, tmp_path
         ("stream_request_timeouts", 2, False),
         ("stream_latest_prices", 1, False),
         ("stream_price_alerts", 2, False),
+        ("stream_price_alerts", 3, False),
     ],
 )
 @pytest.mark.usefixtures("large_files")
@@ -200,13 +235,27 @@ def test_a_stream_survives_late_rows_and_a_stop_within_a_batch(spark, tmp_path,
     assert_same_rows(rows_of(start()), expected)
 
 
-def test_streamed_products_of_an_unknown_run_are_quarantined(spark, tmp_path):
-    data_dir = add_rows(tmp_path, crawl_runs=[run(1)], rest_responses=[response(2, "te", 1, [product("a")])])
-    assert streaming.stream_rest_products(spark, data_dir, data_dir).isEmpty()
+@pytest.mark.parametrize("first_start_is_stopped", [False, True])
+def test_a_page_that_precedes_its_run_is_loaded_once_the_run_appears(spark, tmp_path, first_start_is_stopped):
+    early = response(2, "te", 1, [product("early"), product("bad", None)])
+    data_dir = add_rows(tmp_path, crawl_runs=[run(1)], rest_responses=[early, response(1, "te", 1, [product("a")])])
+
+    def start():
+        return streaming.stream_rest_products(spark, data_dir, data_dir)
+
+    if first_start_is_stopped:
+        with stopped_at_commit(3):
+            start()
+    else:
+        assert values_of(start(), "code") == [("a",)]
+    add_rows(tmp_path, crawl_runs=[run(2)])
+    with stopped_at_commit(2):
+        start()
+    add_rows(tmp_path, rest_responses=[early])
+    assert_same_rows(rows_of(start()), run_sql(data_dir, streaming_sql.STREAM_REST_PRODUCTS))
+    assert values_of(start(), "code") == [("a",), ("early",)]
     quarantine = VersionedTable(spark, f"{data_dir}/streams/rest_products/quarantine").read()
-    ((raw_json, errors),) = values_of(quarantine, "raw_json", "errors")
-    assert json.loads(raw_json) == product("a")
-    assert errors == [{"field": "run_id", "error_type": "invalid", "input_json": "2"}]
+    assert [json.loads(raw_json) for (raw_json,) in values_of(quarantine, "raw_json")] == [product("bad", None)]
 
 
 def test_the_snapshot_watcher_reads_each_file_once(spark, tmp_path):
