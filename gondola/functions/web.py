@@ -9,14 +9,21 @@ GRAPHQL_PAGE_SIZE = 100
 SUPPORTED_METHODS = ("GET", "POST")
 DEFAULT_HEADERS = {"Content-Type": "application/json", "User-Agent": "Mozilla/5.0"}
 
+# The path of a REST storefront's unpaged category list.
+REST_CATEGORY_ENDPOINT = "/api/classifications/web?take=-1&storeType="
+
+# The fields of a GraphQL category.
+CATEGORY_FIELDS = """
+    reference name shortName slug path categoryNamesPath photoUrl imageUrl level boost
+    active hasChildren isAvailableInHome isFeatured isAssociatedToCatalog""".split()
+
 # The two queries that open a GraphQL run: four levels of categories, and the home page.
-_NODE_FIELDS = "reference name slug"
-CATEGORY_TREE_QUERY = (
-    "query GetCategoryTree($getCategoryInput: GetCategoryInput!) { "
-    "getCategory(getCategoryInput: $getCategoryInput) { "
-    + " subCategories { ".join([_NODE_FIELDS] * 4)
-    + " }" * 5
-)
+CATEGORY_TREE_QUERY = """
+query GetCategoryTree($getCategoryInput: GetCategoryInput!) {
+  getCategory(getCategoryInput: $getCategoryInput) {
+    FIELDS subCategories { FIELDS subCategories { FIELDS subCategories { FIELDS } } }
+  }
+}""".replace("FIELDS", " ".join(CATEGORY_FIELDS))
 HOME_PAGE_QUERY = (
     "query getDynamicHome($getDynamicHomeInput: GetDynamicHomeInput!) { "
     "getDynamicHome(getDynamicHomeInput: $getDynamicHomeInput) }"
@@ -63,6 +70,11 @@ def page_url(url: Column, page_no: Column) -> Column:
     return F.concat(address, separator, F.lit("pageindex="), page_no.cast("string"))
 
 
+def url_host(url: Column) -> Column:
+    """What follows the first ``://`` up to the path, query or fragment, in lower case; null if that is nothing."""
+    return F.nullif(F.lower(F.regexp_extract(url, "://([^/?#]*)", 1)), F.lit(""))
+
+
 def absolute_url(url: Column, base_url: Column) -> Column:
     """A menu link that starts at its site's root, completed with the scheme and host of ``base_url``."""
     return F.when(url.rlike("^/(?!/)"), F.concat(F.regexp_extract(base_url, "^[^/]*//[^/?#]*", 0), url)).otherwise(url)

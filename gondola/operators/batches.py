@@ -32,10 +32,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     return rows.select("*", packed).join(table.select("*", packed).drop(*key), "_key", how).drop("_key")
 
 
-def compare_runs(counts: DataFrame, runs: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Set each run's ``count`` per key against that of the same store's previous run.
+def compare_runs(counts: DataFrame, runs: DataFrame, key: Sequence[str], value: str = "count") -> DataFrame:
+    """Set each run's ``value`` per key against that of the same store's previous run.
 
-    Returns run_id, previous_run_id, the key, ``before`` and ``now``; a count is null on the side that
+    Returns run_id, previous_run_id, the key, ``before`` and ``now``; a value is null on the side that
     lacks the key. Runs without any counts are passed over, and a store's first run gives no rows.
     ``counts`` is read twice, so it should be materialized.
     """
@@ -43,9 +43,9 @@ def compare_runs(counts: DataFrame, runs: DataFrame, key: Sequence[str]) -> Data
     neighbours = runs.join(counts.select("run_id").distinct(), "run_id").select(
         "run_id", F.lag("run_id").over(store).alias("earlier"), F.lead("run_id").over(store).alias("later")
     )
-    both_sides = F.expr("""array(
-        named_struct('run_id', run_id, 'previous_run_id', earlier, 'before', NULL, 'now', count),
-        named_struct('run_id', later, 'previous_run_id', run_id, 'before', count, 'now', NULL))""")
+    both_sides = F.expr(f"""array(
+        named_struct('run_id', run_id, 'previous_run_id', earlier, 'before', NULL, 'now', {value}),
+        named_struct('run_id', later, 'previous_run_id', run_id, 'before', {value}, 'now', NULL))""")
     return (
         counts.join(neighbours, "run_id")
         .select(*key, F.inline(both_sides))

@@ -2,8 +2,10 @@
 
 import sys
 import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gondola.functions.web import SUPPORTED_METHODS, request_headers, request_method
+from gondola.functions.web import SUPPORTED_METHODS, request_headers, request_method, url_host
 
 # Tasks receive this code with their work, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,29 +36,37 @@ _ANSWER = pa.schema(
     }
 )
 _ANSWERS_PER_BATCH = 128
+_WAKE_UP_SECONDS = 0.02
 
 
-class _Sender:
-    """Sends one task's requests, each no sooner than ``pause`` seconds after the last on its connection."""
+def _in_turns(phases: Sequence[float], period: float, max_lateness: float) -> Iterator[int]:
+    """The numbers of requests, each at a moment when the clock modulo ``period`` shows its phase.
 
-    def __init__(self, transport: Transport, pause: float):
-        self._transport, self._pause = transport, pause
-        self._free_at: dict[str, float] = {}
-
-    def answer(self, connection: str, method: str, url: str, headers: list[tuple], payload: str | None) -> dict:
-        wait = self._free_at.get(connection, 0.0) - time.monotonic()
-        if wait > 0:
-            time.sleep(wait)
-        started = time.monotonic()
-        self._free_at[connection] = started + self._pause
-        try:
-            if method not in SUPPORTED_METHODS:
-                raise ValueError(f"unsupported method {method}")
-            status, body = self._transport(method, url, dict(headers), payload if method == "POST" else None)
-            answer = {"status": status, "body": body}
-        except Exception as failure:
-            answer = {"error": f"{type(failure).__name__}: {failure}"}
-        return {**answer, "fetched_at": datetime.now(UTC), "elapsed_ms": int((time.monotonic() - started) * 1000)}
+    Requests with one phase keep their order. A turn for which the task wakes up too late is left unused.
+    """
+    queues = defaultdict(deque)
+    for number, phase in enumerate(phases):
+        queues[phase].append(number)
+    while queues:
+        now = time.time()
+        wait, phase = min(((phase - now) % period if period else 0, phase) for phase in queues)
+        time.sleep(wait)
+        if time.time() - now - wait <= max_lateness:
+            yield queues[phase].popleft()
+            if not queues[phase]:
+                del queues[phase]
+
+
+def _answer(transport: Transport, method: str, url: str, headers: list[tuple], payload: str | None) -> dict:
+    started = time.monotonic()
+    try:
+        if method not in SUPPORTED_METHODS:
+            raise ValueError(f"unsupported method {method}")
+        status, body = transport(method, url, dict(headers), payload if method == "POST" else None)
+        answer = {"status": status, "body": body}
+    except Exception as failure:
+        answer = {"error": f"{type(failure).__name__}: {failure}"}
+    return {**answer, "fetched_at": datetime.now(UTC), "elapsed_ms": int((time.monotonic() - started) * 1000)}
 
 
 def fetch_live(
@@ -68,31 +78,33 @@ def fetch_live(
 ) -> DataFrame:
     """Send each request once, in ``order``, and add its status, body, error and timing.
 
-    On average a host gets at most one request every ``seconds_per_request``. Its requests are dealt
-    over ``connections_per_host`` tasks that share this allowance, so that a host with a long queue or
-    slow answers does not hang on one task. Every action on the result sends the requests again: write
-    it before using it.
+    A host gets at most one request every ``seconds_per_request``. Its requests are dealt over
+    ``connections_per_host`` tasks, so that slow answers do not hold up its queue. These take turns on the
+    wall clock, which needs no shared state: the pace holds across tasks, retries, calls and restarts, as far
+    as the machines' clocks agree. Every action on the result sends the requests again: write it before using it.
     """
     requests = requests.withColumn("method", request_method("method"))
     carried = requests.drop("headers").schema
-    host = F.lower(F.regexp_extract("url", r"//([^/?#]*)", 1))
-    connection = F.concat_ws("#", host, F.pmod(F.xxhash64("request_id"), F.lit(connections_per_host)))
+    host = F.coalesce(url_host(F.col("url")), F.lit(""))
+    connection = F.pmod(F.xxhash64("request_id"), F.lit(connections_per_host))
+    # Hosts are shifted against each other, so that those served by one task are not due at the same moment.
+    phase = (connection + F.crc32(host) / 2**32) * seconds_per_request
+    period, max_lateness = seconds_per_request * connections_per_host, max(seconds_per_request / 20, _WAKE_UP_SECONDS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = _Sender(transport, seconds_per_request * connections_per_host)
         for batch in batches:
-            for offset in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                part = batch.slice(offset, _ANSWERS_PER_BATCH)
-                queue = part.select(["connection", "method", "url", "headers", "payload"]).to_pylist()
-                answers = pa.RecordBatch.from_pylist([sender.answer(**request) for request in queue], _ANSWER)
-                columns = [*part.select(carried.names).columns, *answers.columns]
+            queue = batch.select(["method", "url", "headers", "payload"]).to_pylist()
+            turns = _in_turns(batch["phase"].to_pylist(), period, max_lateness)
+            while sent := {number: _answer(transport, **queue[number]) for number in islice(turns, _ANSWERS_PER_BATCH)}:
+                answers = pa.RecordBatch.from_pylist(list(sent.values()), _ANSWER)
+                columns = [*batch.select(carried.names).take(list(sent)).columns, *answers.columns]
                 yield pa.record_batch(columns, [*carried.names, *_ANSWER.names])
 
     # One task per core: tasks mostly wait, so further ones would queue, and fewer would serve hosts in turn.
     tasks = requests.sparkSession.sparkContext.defaultParallelism
     return (
-        requests.withColumns({"headers": request_headers("headers"), "connection": connection})
-        .repartition(tasks, "connection")
+        requests.withColumns({"headers": request_headers("headers"), "phase": phase})
+        .repartition(tasks, host, connection)
         .sortWithinPartitions(*order)
         .mapInArrow(send, T.StructType([*carried, *from_arrow_schema(_ANSWER)]))
     )

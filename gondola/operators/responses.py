@@ -20,6 +20,7 @@ PAGE_KEY = ["run_id", "entity", "category_key", "page_no"]
 _END_MARK = uuid.uuid4().hex
 _NOT_UTF8 = "This JVM's default charset is not UTF-8. Start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
 _FIRST = "[0]"
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class JsonSource:
     """Where a kind of storefront puts its records.
 
     Paths are steps, ``.key`` or ``[0]``, from the body down to the record list. With ``bare_list`` the body
-    may also be that list itself. ``work_key`` is the category field by which products are requested.
+    may also be that list itself. ``work_key`` is the category field by which products are requested, and
+    ``code_alias`` the storefront's own key for a product's code.
     """
 
     name: str
@@ -35,6 +37,7 @@ class JsonSource:
     product_path: tuple[str, ...]
     bare_list: bool
     work_key: str
+    code_alias: str | None = None
 
     @property
     def table(self) -> str:
@@ -48,6 +51,7 @@ GRAPHQL = JsonSource(
     product_path=("[0]", ".data", ".getProductsByCategory", ".category", ".products"),
     bare_list=False,
     work_key="id",
+    code_alias="sku",
 )
 JSON_SOURCES = (REST, GRAPHQL)
 
@@ -83,7 +87,12 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     Spark stops reading after the first value and would take "404 Not Found" for a number. The text is
     therefore parsed as the head of an array whose second element must be reached. That element ends in
     an accent, which also exposes a JVM that would silently garble every accent read from a variant.
+
+    An object that repeats a key is still JSON, and its last value counts. Spark can be told so only by a
+    session setting, which is switched on here unless the session's owner has set it.
     """
+    if rows.sparkSession.conf.get(_ALLOW_REPEATED_KEYS, None) is None:
+        rows.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
     boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}ñ"]')))
     end = F.try_variant_get("document", "$[1]", "string")
     is_whole, is_garbled = end == f"{_END_MARK}ñ", end.startswith(_END_MARK)
@@ -108,6 +117,11 @@ def record_count(path: Sequence[str], bare_list: bool) -> Column:
     return F.array_size(F.coalesce(*[extract_path(place, "array<struct<>>") for place in places]))
 
 
+def records_digest(source: JsonSource) -> Column:
+    """A digest of the product list in ``body``, whatever surrounds it."""
+    return F.md5(F.coalesce(*[F.get_json_object("body", f"${path}") for path in ("".join(source.product_path), "")]))
+
+
 def unwrap_items(documents: DataFrame, path: Sequence[str], bare_list: bool) -> DataFrame:
     """One row per record of each ``document``: its 0-based ``pos`` and the variant ``item``."""
     items = F.posexplode(record_list(path, bare_list)).alias("pos", "item")

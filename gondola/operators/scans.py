@@ -1,6 +1,6 @@
 """Pagination as set operations: which pages a crawler that reads until the first bad page would keep."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from gondola.operators.responses import (
     SCAN_KEY,
     JsonSource,
     category_pages,
+    latest_responses,
     product_page_states,
     product_pages,
     unwrap_items,
@@ -18,7 +19,7 @@ from gondola.operators.responses import (
     usable_body,
     with_document,
 )
-from gondola.workspace import materialize
+from gondola.workspace import broadcast_if_small, materialize, stage
 
 PAGES_PER_BLOCK = 1024
 
@@ -26,13 +27,15 @@ PAGES_PER_BLOCK = 1024
 def expand_pages(rows: DataFrame, last_page: Column, first_page: int = 1) -> DataFrame:
     """Repeat each row for every ``page_no`` from ``first_page`` to ``last_page``, if there is any.
 
-    Numbers are made block by block, so that no array grows with a pager's claim.
+    Numbers are made block by block, and the blocks are dealt out anew, so that neither an array nor one
+    task's work grows with a pager's claim.
     """
     blocks = f"if(_last >= {first_page}, sequence({first_page}, _last, {PAGES_PER_BLOCK}), NULL)"
     pages = f"sequence(_first, least(_first + {PAGES_PER_BLOCK - 1}, _last))"
     return (
         rows.withColumn("_last", last_page.cast("bigint"))
         .withColumn("_first", F.explode(F.expr(blocks)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .withColumn("_page", F.explode(F.expr(pages)))
         .select(*rows.columns, F.col("_page").cast("int").alias("page_no"))
     )
@@ -73,25 +76,41 @@ def scan_progress(page_states: DataFrame, pages_per_block: int = PAGES_PER_BLOCK
     return scans.fillna("missing", ["next_state"])
 
 
-def scan_products(
-    responses: DataFrame, source: JsonSource, work_list: DataFrame | None = None, with_json: bool = False
-) -> DataFrame:
+def _with_documents(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Bring ``pages`` to the responses that they name, and parse the bodies. This is a body's only shuffle."""
+    own = [name for name in responses.columns if name == "response_id" or name not in pages.columns]
+    delivered_once = latest_responses(responses, ["response_id"]).select(*own)
+    return with_document(delivered_once.join(pages.hint("merge"), "response_id"), usable_body())
+
+
+def scan_products(responses: DataFrame, source: JsonSource, work_list: DataFrame | None = None) -> DataFrame:
     """One row per record of every scan, with its response's columns, its ``pos`` in the page and ``item``.
 
     A scan ends before its first missing, failed or empty page; a short page does not end it. That is
-    worked out from page states alone. Bodies are shuffled once, by page, and the list of pages to keep
-    is brought to them.
+    worked out from page states alone, which name the responses to keep.
 
     ``work_list``, one row per scan key, restricts the scans, and its other columns are carried along.
-    ``with_json`` adds each record's text as ``item_json``.
     """
-    scans = scan_progress(product_page_states(responses, source)).select(*SCAN_KEY, "pages_read")
+    pages = summarise_pages(responses, source).select(*PRODUCT_PAGE_KEY, "response_id")
     if work_list is not None:
-        scans = scans.join(work_list, SCAN_KEY)
-    kept = expand_pages(scans, F.col("pages_read")).drop("pages_read")
-    pages = with_document(product_pages(responses).join(kept.hint("merge"), PRODUCT_PAGE_KEY), F.col("body"))
-    unwrap = unwrap_items_with_json if with_json else unwrap_items
-    return unwrap(pages, source.product_path, source.bare_list).drop("body")
+        pages = pages.join(work_list, SCAN_KEY)
+    return unwrap_items(_with_documents(pages, responses), source.product_path, source.bare_list).drop("body")
+
+
+def stage_products(
+    responses: DataFrame, source: JsonSource, work_list: DataFrame, describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``scan_products`` for jobs that read the records several times, without a pass for the page states.
+
+    ``describe`` gets the records, each with its text as ``item_json``, and returns what is to be staged, page
+    key and ``pos`` included. The staged keys then tell which pages lie beyond the end of their scan.
+    """
+    latest = product_pages(responses).select(*PRODUCT_PAGE_KEY, "response_id").join(work_list, SCAN_KEY)
+    items = unwrap_items_with_json(_with_documents(latest, responses), source.product_path, source.bare_list)
+    records = stage(describe(items.drop("body")))
+    filled = records.where("pos = 0").selectExpr(*PRODUCT_PAGE_KEY, "'ok' AS state", "1 AS records")
+    stranded = look_up(filled, scan_progress(filled), SCAN_KEY).where("page_no NOT BETWEEN 1 AND pages_read")
+    return records.join(broadcast_if_small(stranded.select(*PRODUCT_PAGE_KEY)), PRODUCT_PAGE_KEY, "left_anti")
 
 
 def summarise_pages(responses: DataFrame, source: JsonSource, **summaries: Column) -> DataFrame:

@@ -90,8 +90,8 @@ def csv_exports_reload(spark: SparkSession, data_dir: str, output_dir: str | Non
     return records.drop("record")
 
 
-def unified_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stack the REST, GraphQL and HTML product archives into one table with numeric prices."""
+def read_all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the three product archives under common names, told apart by ``source``."""
     rest = read_table(spark, data_dir, "price_listings").withColumn("source", F.lit("rest"))
     graphql = read_table(spark, data_dir, "catalog_products").selectExpr(
         "'graphql' AS source",
@@ -112,7 +112,12 @@ def unified_listings(spark: SparkSession, data_dir: str, output_dir: str | None
         F.col("categoria_nivel_2").alias("category"),
         "ingestion_time",
     )
-    stacked = union_batches(rest, graphql, html).select(
+    return union_batches(rest, graphql, html).select(
         "source", "supermarket", "code", "name", "brand", "price", "category", "ingestion_time"
     )
+
+
+def unified_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stack the REST, GraphQL and HTML product archives into one table with numeric prices."""
+    stacked = read_all_listings(spark, data_dir)
     return write_table(stacked, f"{output_folder(spark, output_dir)}/unified_listings", partition_by=["source"])

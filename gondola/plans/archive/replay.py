@@ -16,10 +16,11 @@ from gondola.operators.validation import (
     validation_errors,
 )
 from gondola.sources.csv_files import write_csv
-from gondola.sources.sinks import folder_name, new_edition, newest_edition, write_table
+from gondola.sources.listing import list_files
+from gondola.sources.sinks import complete_editions, folder_name, new_edition, write_table
 from gondola.sources.snapshots import parse_snapshot_names, read_snapshot_files, read_snapshots
 from gondola.sources.tables import read_table
-from gondola.workspace import concurrently, materialize, output_folder
+from gondola.workspace import broadcast_if_small, concurrently, materialize, output_folder
 
 _SCHEMAS = {"categories": CATEGORY, "products": PRODUCT}
 
@@ -93,12 +94,17 @@ def snapshot_categories_replay(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def rest_products_replay(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Validate again the raw product snapshots that the last REST ingestion left in ``output_dir``.
+    """Validate again each run's newest raw product snapshot, whichever REST ingestion left it in ``output_dir``.
 
     This recovers rejected runs once the schema or their snapshots have been mended, even if the
     responses are gone.
     """
-    saved = read_snapshots(spark, newest_edition(spark, f"{output_dir}/rest/products/raw"), ["retailer", "run"])
+    root = f"{output_dir}/rest/products/raw"
+    levels = F.expr("str_to_map(path, '/', '=')")
+    folders = list_files(spark, root).select(levels["edition"].alias("edition"), levels["run"].alias("run"))
+    finished = folders.where(F.col("edition").isin(*complete_editions(spark, root)))
+    newest = broadcast_if_small(finished.groupBy("run").agg(F.max("edition").alias("edition")))
+    saved = read_snapshots(spark, root, ["edition", "retailer", "run"]).join(newest, ["edition", "run"], "left_semi")
     items = saved.selectExpr("CAST(run AS bigint) AS run_id", "item")
     tagged = tag_retailer(items.join(read_table(spark, data_dir, "crawl_runs"), "run_id"), F.col("retailer"))
     checked = conform(tagged, PRODUCT).select("run_id", *field_names(PRODUCT), "errors")

@@ -3,6 +3,7 @@
 from gondola.plans.catalog.graphql_tables import graphql_category_tree, graphql_product_table
 from gondola.plans.catalog.links import (
     approx_card_matches,
+    category_crosswalk,
     product_identity_clusters,
     product_name_matches,
     related_product_rank,
@@ -19,6 +20,7 @@ from gondola.plans.catalog.shelves import (
 __all__ = [
     "approx_card_matches",
     "brand_shelf_share",
+    "category_crosswalk",
     "discount_claim_audit",
     "graphql_category_tree",
     "graphql_product_table",

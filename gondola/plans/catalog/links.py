@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from gondola.functions.retail import is_usable_barcode
 from gondola.functions.text import alphanumerics, fold_text, tokens
-from gondola.operators.batches import look_up, union_batches
+from gondola.operators.batches import compute_once, look_up, union_batches
 from gondola.operators.graphs import connected_components, page_rank
 from gondola.operators.nearest import nearest_texts
+from gondola.operators.ranking import first_per_key
 from gondola.operators.series import PRODUCT_KEY, SKU_KEY, latest_records
 from gondola.operators.similarity import similar_sets
 from gondola.sources.tables import read_table
-from gondola.workspace import materialize
+from gondola.workspace import materialize, stage
 
 NAME_SIMILARITY = Fraction(4, 5)
 TITLE_SIMILARITY = 0.7
@@ -106,6 +107,41 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.fillna(1, ["cluster_products", "cluster_retailers"])
 
 
+def _shelved_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct (retailer, category, barcode) of the listings and of the catalogue's top-level categories."""
+    catalogued = (
+        read_table(spark, data_dir, "catalog_products")
+        .selectExpr("retailer", "explode(filter(categories, entry -> entry.level = 1).reference) AS category", "ean")
+        .selectExpr("retailer", "category", "explode(ean) AS barcode")
+    )
+    listed = read_table(spark, data_dir, "price_listings").select("supermarket", "category", "code")
+    shelved = compute_once(catalogued.union(listed).dropna().distinct(), "usable", is_usable_barcode(F.col("barcode")))
+    return stage(shelved.where("usable").drop("usable"))
+
+
+def category_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each category to the category of every other retailer whose barcodes are most like its own.
+
+    A barcode counts once per category, so however often it is listed, its pairs are bounded by the categories.
+    """
+    own, other = ["retailer", "category"], ["other_retailer", "other_category"]
+    shelved = _shelved_barcodes(spark, data_dir)
+    sizes = shelved.groupBy(*own).count()
+    overlaps = (
+        shelved.join(shelved.toDF(*other, "barcode"), "barcode")
+        .where("retailer != other_retailer")
+        .groupBy(*own, *other)
+        .agg(F.count("*").alias("shared"))
+        .join(sizes.toDF(*own, "size"), own)
+        .join(sizes.toDF(*other, "other_size"), other)
+        .selectExpr(*own, *other, "shared", "shared / (size + other_size - shared) AS similarity")
+    )
+    closest_first = [F.desc("similarity"), F.desc("shared"), "other_category"]
+    best = stage(first_per_key(overlaps, [*own, "other_retailer"], closest_first))
+    returned = best.select(*other, *own, F.lit(True)).toDF(*own, *other, "is_mutual")
+    return best.join(returned, [*own, *other], "left").fillna({"is_mutual": False})
+
+
 def related_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how prominently each retailer features its products, by PageRank over related-product links."""
     latest = latest_records(read_table(spark, data_dir, "catalog_products"))

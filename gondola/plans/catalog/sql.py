@@ -129,6 +129,27 @@ GROUP BY a.supermarket, a.code, a.size, b.supermarket, b.code, b.size
 HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
 """
 
+CATEGORY_CROSSWALK = f"""
+WITH shelves AS (
+    SELECT retailer, category, list(DISTINCT barcode) AS barcodes
+    FROM (
+        SELECT supermarket AS retailer, category, code AS barcode FROM price_listings
+        UNION ALL
+        SELECT retailer, entry.reference, unnest(ean)
+        FROM (SELECT retailer, ean, unnest(categories) AS entry FROM catalog_products) WHERE entry.level = 1)
+    WHERE category IS NOT NULL AND {IS_USABLE_BARCODE} GROUP BY ALL),
+best AS (
+    SELECT a.retailer, a.category, b.retailer AS other_retailer, b.category AS other_category,
+        len(list_intersect(a.barcodes, b.barcodes)) AS shared,
+        shared / (len(a.barcodes) + len(b.barcodes) - shared) AS similarity
+    FROM shelves AS a JOIN shelves AS b ON a.retailer != b.retailer WHERE shared > 0
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY a.retailer, a.category, b.retailer ORDER BY similarity DESC, shared DESC, b.category))
+SELECT own.*, back.other_category = own.category AS is_mutual
+FROM best AS own JOIN best AS back
+    ON (back.retailer, back.category, back.other_retailer) = (own.other_retailer, own.other_category, own.retailer)
+"""
+
 PRODUCT_IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE marks AS (
     SELECT DISTINCT * FROM (SELECT retailer, sku, unnest(ean) AS barcode FROM catalog_products)

@@ -1,7 +1,14 @@
 """Planning requests, answering them and paging through categories."""
 
-from gondola.plans.crawl.fetching import fetch_html_captured, fetch_json_captured, live_crawl, request_defaults
-from gondola.plans.crawl.pagination import crawl_in_rounds, live_pagination
+from gondola.plans.crawl.end_to_end import fetch_and_ingest
+from gondola.plans.crawl.fetching import (
+    fetch_html_captured,
+    fetch_json_captured,
+    host_request_schedule,
+    live_crawl,
+    request_defaults,
+)
+from gondola.plans.crawl.pagination import crawl_in_rounds, graphql_crawl_in_rounds, live_pagination
 from gondola.plans.crawl.planning import (
     category_work_list,
     category_work_slice,
@@ -11,6 +18,7 @@ from gondola.plans.crawl.planning import (
     html_page_requests,
     html_resume_requests,
     rest_page_requests,
+    run_opening_requests,
 )
 
 __all__ = [
@@ -18,14 +26,18 @@ __all__ = [
     "category_work_slice",
     "crawl_in_rounds",
     "crawl_resume_requests",
+    "fetch_and_ingest",
     "fetch_html_captured",
     "fetch_json_captured",
     "graphql_category_requests",
+    "graphql_crawl_in_rounds",
     "graphql_request_payloads",
+    "host_request_schedule",
     "html_page_requests",
     "html_resume_requests",
     "live_crawl",
     "live_pagination",
     "request_defaults",
     "rest_page_requests",
+    "run_opening_requests",
 ]

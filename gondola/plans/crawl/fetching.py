@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.functions.web import absolute_url, request_headers, request_method
-from gondola.operators.fetch import fetch_html, fetch_json
+from gondola.functions.web import absolute_url, request_headers, request_method, url_host
+from gondola.operators.batches import union_batches
+from gondola.operators.fetch import ANSWER_COLUMNS, fetch_html, fetch_json
 from gondola.operators.live_fetch import CONNECTIONS_PER_HOST, SECONDS_PER_REQUEST, Transport, fetch_live
-from gondola.operators.ranking import number_rows
-from gondola.operators.responses import JSON_SOURCES
-from gondola.sources.sinks import write_table
+from gondola.operators.ranking import number_rows, running_totals
+from gondola.operators.responses import JSON_SOURCES, PAGE_KEY
+from gondola.sources.sinks import newest_edition, write_table
 from gondola.sources.tables import SOURCES, read_responses, read_table
 from gondola.sources.transport import http_transport
 from gondola.sources.versioned_table import VersionedTable
-from gondola.workspace import output_folder
+from gondola.workspace import output_folder, stage
 
 _ANSWER_SUMMARY = ["outcome", "response_id", "status", "CAST(octet_length(body) AS bigint) AS body_bytes"]
 
@@ -48,6 +49,47 @@ def fetch_html_captured(spark: SparkSession, data_dir: str, output_dir: str | No
     return written.selectExpr("request_id", *_ANSWER_SUMMARY)
 
 
+def read_answers(spark: SparkSession, output_dir: str, source: str) -> DataFrame:
+    """What the last captured fetch into ``output_dir`` answered for ``source``, as a response log to ingest.
+
+    An answer takes the id and time of its request, so that the last request for a page decides it.
+    """
+    folder = newest_edition(spark, f"{output_dir}/answered/{'html' if source == 'html' else 'json'}")
+    answers = spark.read.parquet(folder).where(F.col("source") == source)
+    as_responses = answers.withColumns({"response_id": F.col("request_id"), "fetched_at": F.col("queued_at")})
+    return as_responses.select(*PAGE_KEY, "retailer", "method", "url", "payload", *ANSWER_COLUMNS)
+
+
+def host_request_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    html_seconds: float = 3.5,
+    other_seconds: float = 6.25,
+) -> DataFrame:
+    """Give every queued request the earliest send time that keeps its host's pace, and write that queue.
+
+    A request waits for its pause after the one before it. Unrolled, its send time is the sum of all pauses so
+    far plus the largest lead that any request's queueing time had over that sum, so no host is walked in turn.
+    """
+    sources = read_table(spark, data_dir, "retailers").select("retailer", "source")
+    requests = read_table(spark, data_dir, "crawl_requests").distinct().join(sources, "retailer", "left")
+    requests = stage(requests.withColumn("host", url_host(F.col("url"))))
+    pause = F.when(F.col("source") == "html", round(html_seconds * 1e6)).otherwise(round(other_seconds * 1e6))
+    line = (["host"], ["queued_at", "request_id"])
+    lined_up = stage(running_totals(requests.where("host IS NOT NULL"), *line, slot=F.lit(1), paused=pause))
+    timed = running_totals(lined_up, *line, F.max, lead=F.expr("unix_micros(queued_at) - paused")).withColumns(
+        {
+            "slot": F.col("slot") - 1,
+            "send_at": F.expr("timestamp_micros(paused + lead)"),
+            "delay_us": F.expr("paused + lead - unix_micros(queued_at)"),
+        }
+    )
+    queue = union_batches(timed.drop("paused", "lead"), requests.where("host IS NULL"))
+    written = write_table(queue, f"{output_folder(spark, output_dir)}/requests/scheduled")
+    return written.select("request_id", "host", "slot", "send_at", "delay_us")
+
+
 def live_crawl(
     spark: SparkSession,
     data_dir: str,
@@ -74,12 +116,14 @@ def live_crawl(
                 "response_id": F.col("request_id"),
                 "method": F.expr("if(source = 'html', 'GET', method)"),
                 "url": absolute_url(F.col("url"), F.col("base_url")),
+                "part": F.expr(f"place div {commit_every}"),
             }
         )
     )
-    last_place = queue.selectExpr("coalesce(max(place), 0)").first()[0]
-    for start in range(0, last_place + 1, commit_every):
-        part = queue.where(F.col("place").between(start, start + commit_every - 1))
+    # One folder per part, so that sending a part reads no other.
+    queue = stage(queue.hint("rebalance", "part"), partition_by=["part"])
+    for number in range(queue.selectExpr("coalesce(max(part), 0)").first()[0] + 1):
+        part = queue.where(F.col("part") == number)
         answered = fetch_live(part, transport or http_transport(), seconds_per_request, connections_per_host, ["place"])
-        log.append(answered.drop("place", "base_url"))
+        log.append(answered.drop("place", "part", "base_url"))
     return log.read()

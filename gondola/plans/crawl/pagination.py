@@ -8,30 +8,62 @@ from pyspark.sql import functions as F
 from gondola.operators.fetch import ANSWER_COLUMNS
 from gondola.operators.live_fetch import CONNECTIONS_PER_HOST, SECONDS_PER_REQUEST, Transport, fetch_live
 from gondola.operators.responses import (
+    GRAPHQL,
     JSON_SOURCES,
-    PRODUCT_PAGE_KEY,
+    PAGE_KEY,
     REST,
     JsonSource,
+    latest_responses,
     page_state,
-    product_pages,
+    records_digest,
+    unwrap_items_with_json,
+    with_document,
+)
+from gondola.plans.crawl.planning import address_pages, as_queue, opening_requests, read_settings
+from gondola.plans.ingest.json_runs import (
+    read_valid_categories,
+    save_raw,
+    valid_categories,
+    with_snapshot_name,
+    work_list,
 )
-from gondola.plans.crawl.planning import address_pages, as_queue, read_settings
-from gondola.plans.ingest.json_runs import read_valid_categories, work_list
 from gondola.sources.tables import read_table
 from gondola.sources.transport import http_transport
 from gondola.sources.versioned_table import VersionedTable
 from gondola.workspace import output_folder, stage
 
+# Adds status, body and error to a table of requests.
+Fetch = Callable[[DataFrame], DataFrame]
+
+
+def _mark_repeats(pages: DataFrame, source: JsonSource, page_no: int) -> DataFrame:
+    """Give the state ``repeated`` to a page with the records of one that its scan remembers.
+
+    A scan remembers its last page and the last whose number was a power of two, which finds a cycle of any
+    length (Brent, 1980) without a look at the earlier pages.
+    """
+    digest = records_digest(source)
+    is_repeat = (F.col("state") == "ok") & F.array_contains("remembered", digest)
+    marked = pages.withColumns(
+        {
+            "state": F.when(is_repeat, "repeated").otherwise(F.col("state")),
+            "remembered": F.array(digest if page_no.bit_count() == 1 else F.col("remembered")[0], digest),
+        }
+    )
+    return marked.withColumn("records", F.expr("if(state = 'ok', records, 0)"))
+
 
 def paginate(
-    categories: DataFrame, source: JsonSource, fetch: Callable[[DataFrame], DataFrame], log: VersionedTable
+    categories: DataFrame, source: JsonSource, fetch: Fetch, log: VersionedTable, end_at_repeats: bool = False
 ) -> DataFrame:
     """Fetch page after page of every scan key in ``categories`` until all have ended; return the log.
 
-    ``fetch`` adds status, body and error to a table of page keys. Each page number's responses are
-    committed to ``log`` before the next is planned from them, so a stopped crawl resumes after the
-    last committed page number and never asks for a stored page again.
+    Each page number's responses are committed to ``log`` before the next is planned from them, so a stopped
+    crawl resumes after the last committed page number and never asks for a stored page again. Without
+    ``end_at_repeats``, a server that ignores the page number would be asked for ever.
     """
+    if end_at_repeats:
+        categories = categories.withColumn("remembered", F.array().cast("array<string>"))
     while True:
         page_no = (log.last_load or 0) + 1
         if page_no > 1:
@@ -39,7 +71,15 @@ def paginate(
             if categories.isEmpty():
                 return log.read()
         requests = categories.selectExpr("*", f"{page_no} AS page_no", "'products' AS entity")
-        log.append(page_state(fetch(requests), source).drop("document"), load=page_no)
+        pages = page_state(fetch(requests), source).drop("document")
+        log.append(_mark_repeats(pages, source, page_no) if end_at_repeats else pages, load=page_no)
+
+
+def answer_from(responses: DataFrame) -> Fetch:
+    """Answer requests with the latest logged response of their page; its columns are null if there is none."""
+    # Sorted, so that each step can skip the bodies of other page numbers.
+    captures = stage(latest_responses(responses).select(*PAGE_KEY, *ANSWER_COLUMNS).sortWithinPartitions("page_no"))
+    return lambda requests: requests.join(captures, PAGE_KEY, "left")
 
 
 def _tally(pages: DataFrame) -> DataFrame:
@@ -55,18 +95,58 @@ def _tally(pages: DataFrame) -> DataFrame:
 
 def crawl_in_rounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the REST crawl from its captures, one page number at a time, and count how each step went."""
-    latest = product_pages(read_table(spark, data_dir, REST.table))
-    # Sorted, so that each step can skip the bodies of other page numbers.
-    captures = stage(latest.select(*PRODUCT_PAGE_KEY, *ANSWER_COLUMNS).sortWithinPartitions("page_no"))
     pages = paginate(
         work_list(read_valid_categories(spark, data_dir, REST), REST),
         REST,
-        lambda requests: requests.join(captures, PRODUCT_PAGE_KEY, "left"),
+        answer_from(read_table(spark, data_dir, REST.table).where("entity = 'products'")),
         VersionedTable(spark, f"{output_folder(spark, output_dir)}/crawled_pages"),
     )
     return _tally(pages)
 
 
+def graphql_crawl_in_rounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the whole GraphQL crawl from its captures: category trees, their roots page by page, raw products.
+
+    Every step is stored under ``graphql/crawled_pages`` before the next is planned from it. The result has one
+    row per request.
+    """
+    folder = f"{output_folder(spark, output_dir)}/graphql"
+    log = VersionedTable(spark, f"{folder}/crawled_pages")
+    runs, settings = read_table(spark, data_dir, "crawl_runs"), read_settings(spark, data_dir)
+    answer = answer_from(read_table(spark, data_dir, GRAPHQL.table))
+
+    trees = opening_requests(spark, data_dir).where(F.col("source") == GRAPHQL.name).drop("source")
+    log.append(page_state(answer(trees.withColumn("entity", F.lit("categories"))), GRAPHQL).drop("document"), load=0)
+    roots = work_list(valid_categories(log.read(), runs, GRAPHQL), GRAPHQL, "retailer", "store_reference")
+    pages = paginate(roots, GRAPHQL, lambda due: answer(address_pages(due.join(settings, "retailer"), GRAPHQL)), log)
+
+    collected = pages.where("entity = 'products' AND state = 'ok'").drop("retailer")
+    documents = with_document(collected.join(with_snapshot_name(runs, "products"), "run_id"), F.col("body"))
+    products = unwrap_items_with_json(documents, GRAPHQL.product_path, GRAPHQL.bare_list)
+    save_raw(products, f"{folder}/products", F.col("item_json"), ["category_key", "page_no", "pos"])
+    return pages.selectExpr(
+        *PAGE_KEY,
+        "if(entity = 'products', page_no, 0) AS round_no",
+        "response_id",
+        "if(response_id IS NULL, 'missing', state) AS state",
+        "records",
+    )
+
+
+def paginate_storefronts(
+    spark: SparkSession, data_dir: str, source: JsonSource, send: Fetch, output_dir: str | None = None
+) -> DataFrame:
+    """``live_pagination`` with any way to ``send`` its addressed requests."""
+    settings = read_settings(spark, data_dir)
+
+    def fetch(pages: DataFrame) -> DataFrame:
+        return send(as_queue(address_pages(pages.join(settings, "retailer"), source)))
+
+    categories = work_list(read_valid_categories(spark, data_dir, source), source, "retailer", "store_reference")
+    log = VersionedTable(spark, f"{output_folder(spark, output_dir)}/live_pages/{source.name}")
+    return _tally(paginate(categories, source, fetch, log, end_at_repeats=True))
+
+
 def live_pagination(
     spark: SparkSession,
     data_dir: str,
@@ -78,15 +158,12 @@ def live_pagination(
 ) -> DataFrame:
     """Page through the listed categories of the REST or GraphQL storefronts themselves, paced per host.
 
-    The pages are kept in ``live_pages/<source>``; the result counts how each page number went.
+    The pages are kept in ``live_pages/<source>``; the result counts how each page number went. A scan whose
+    pages begin to repeat ends there and counts as broken.
     """
-    kind = {known.name: known for known in JSON_SOURCES}[source]
-    settings = read_settings(spark, data_dir)
 
-    def fetch(pages: DataFrame) -> DataFrame:
-        requests = as_queue(address_pages(pages.join(settings, "retailer"), kind))
+    def send(requests: DataFrame) -> DataFrame:
         return fetch_live(requests, transport or http_transport(), seconds_per_request, connections_per_host)
 
-    categories = work_list(read_valid_categories(spark, data_dir, kind), kind, "retailer", "store_reference")
-    log = VersionedTable(spark, f"{output_folder(spark, output_dir)}/live_pages/{source}")
-    return _tally(paginate(categories, kind, fetch, log))
+    kind = {known.name: known for known in JSON_SOURCES}[source]
+    return paginate_storefronts(spark, data_dir, kind, send, output_dir)

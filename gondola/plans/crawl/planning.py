@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.text import display_label
-from gondola.functions.web import category_payload, offset_url, page_offset, page_url, product_payload
+from gondola.functions.web import (
+    REST_CATEGORY_ENDPOINT,
+    category_payload,
+    offset_url,
+    page_offset,
+    page_url,
+    product_payload,
+)
 from gondola.operators.batches import union_batches
 from gondola.operators.markup import MENU_LEVELS, plan_pages
 from gondola.operators.responses import (
@@ -23,7 +30,7 @@ from gondola.operators.work_lists import DEFAULT_SEED, count_keys, distinct_keys
 from gondola.plans.ingest.html import read_menu_leaves
 from gondola.plans.ingest.json_runs import read_valid_categories, work_list
 from gondola.sources.sinks import write_table
-from gondola.sources.tables import read_table
+from gondola.sources.tables import SOURCES, read_table
 from gondola.workspace import output_folder
 
 # The part of a work list that a trial crawl visits, as the start and stop of a slice.
@@ -35,7 +42,7 @@ def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retailers").drop("source")
 
 
-def _listed_scans(spark: SparkSession, data_dir: str, source: JsonSource) -> DataFrame:
+def listed_scans(spark: SparkSession, data_dir: str, source: JsonSource) -> DataFrame:
     """Every category on a work list with the progress of its scan, begun or not."""
     work = work_list(read_valid_categories(spark, data_dir, source), source, "retailer", "store_reference")
     states = product_page_states(read_table(spark, data_dir, source.table), source)
@@ -55,12 +62,12 @@ def address_pages(pages: DataFrame, source: JsonSource) -> DataFrame:
     return addressed.drop("base_url", "client_id", "product_query")
 
 
-def as_queue(pages: DataFrame) -> DataFrame:
-    """Give addressed product pages the remaining columns of the request queue."""
+def as_queue(pages: DataFrame, entity: str = "products") -> DataFrame:
+    """Give addressed pages the remaining columns of the request queue."""
     return pages.withColumns(
         {
             "request_id": F.xxhash64(*PRODUCT_PAGE_KEY, "method", F.current_timestamp()),
-            "entity": F.lit("products"),
+            "entity": F.lit(entity),
             "headers": F.lit(None).cast("array<struct<name string, value string>>"),
             "queued_at": F.current_timestamp(),
         }
@@ -69,7 +76,7 @@ def as_queue(pages: DataFrame) -> DataFrame:
 
 def _repeat_requests(spark: SparkSession, data_dir: str, source: JsonSource) -> DataFrame:
     """A request for every page of each scan, and one more to find its end."""
-    scans = _listed_scans(spark, data_dir, source).join(read_settings(spark, data_dir), "retailer")
+    scans = listed_scans(spark, data_dir, source).join(read_settings(spark, data_dir), "retailer")
     return address_pages(expand_pages(scans, F.col("pages_read") + 1), source)
 
 
@@ -110,12 +117,37 @@ def rest_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def opening_requests(spark: SparkSession, data_dir: str, rest_endpoint: str = REST_CATEGORY_ENDPOINT) -> DataFrame:
+    """The addressed category page of every run whose retailer has a known ``source``, with its store."""
+    runs = read_table(spark, data_dir, "crawl_runs").join(read_table(spark, data_dir, "retailers"), "retailer")
+    source, base_url = F.col("source"), F.col("base_url")
+    category_list = F.concat(F.substring_index(base_url, "/", 3), F.lit(rest_endpoint))
+    return runs.where(source.isin(*SOURCES)).select(
+        "run_id",
+        "retailer",
+        "source",
+        "store_reference",
+        F.lit("").alias("category_key"),
+        F.lit(1).alias("page_no"),
+        F.when(source == GRAPHQL.name, "POST").otherwise("GET").alias("method"),
+        F.when(source == REST.name, category_list).otherwise(base_url).alias("url"),
+        F.when(source == GRAPHQL.name, category_payload(F.col("client_id"), F.col("store_reference"))).alias("payload"),
+    )
+
+
+def run_opening_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rest_endpoint: str = REST_CATEGORY_ENDPOINT
+) -> DataFrame:
+    """Queue each run's first request: for the REST category list, the GraphQL category tree or the HTML home page."""
+    queue = as_queue(opening_requests(spark, data_dir, rest_endpoint), "categories").drop("store_reference")
+    written = write_table(queue, f"{output_folder(spark, output_dir)}/requests/opening")
+    page = ["entity", "category_key", "page_no"]
+    return written.select("run_id", "retailer", "source", *page, "method", "url", "payload")
+
+
 def graphql_category_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the POST that opens each GraphQL run: the category tree and the home page in one batch."""
-    retailers = read_table(spark, data_dir, "retailers").where(F.col("source") == GRAPHQL.name)
-    payload = category_payload(F.col("client_id"), F.col("store_reference"))
-    runs = read_table(spark, data_dir, "crawl_runs").join(retailers, "retailer")
-    return runs.select("run_id", F.col("base_url").alias("url"), payload.alias("payload"))
+    return opening_requests(spark, data_dir).where(F.col("source") == GRAPHQL.name).select("run_id", "url", "payload")
 
 
 def graphql_request_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -156,7 +188,7 @@ def crawl_resume_requests(spark: SparkSession, data_dir: str, output_dir: str |
             .agg(F.count_distinct("response_id").alias("attempts"))
         )
         pages = (
-            _listed_scans(spark, data_dir, source)
+            listed_scans(spark, data_dir, source)
             .where("next_state != 'empty'")
             .withColumn("page_no", F.col("pages_read") + 1)
             .withColumnsRenamed({"next_state": "reason", "records": "records_so_far"})

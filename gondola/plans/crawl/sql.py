@@ -80,6 +80,21 @@ SELECT run_id, page_no AS round_no, count(*) AS requested,
 FROM requests LEFT JOIN states USING (run_id, category_key, page_no) GROUP BY ALL
 """
 
+GRAPHQL_CRAWL_IN_ROUNDS = f"""
+WITH graphql_responses AS (
+    FROM main.graphql_responses WHERE entity = 'products' OR category_key = '' AND page_no = 1)
+FROM ({WITH_INGESTED},
+states AS (SELECT * FROM ({JSON_PAGE_STATES}) WHERE source = 'graphql'),
+requests AS (
+    SELECT run_id, 'categories' AS entity, '' AS category_key, 1 AS page_no, source
+    FROM crawl_runs JOIN retailers USING (retailer)
+    UNION ALL
+    SELECT run_id, 'products', category_key, page_no, source FROM {_pages_to_repeat("graphql")})
+SELECT run_id, entity, category_key, page_no, if(entity = 'products', page_no, 0) AS round_no,
+    response_id, coalesce(state, 'missing') AS state, coalesce(records, 0) AS records
+FROM requests LEFT JOIN states USING (source, run_id, entity, category_key, page_no) WHERE source = 'graphql')
+"""
+
 REQUEST_DEFAULTS = """
 SELECT request_id, header.name AS header_name, coalesce(upper(method), 'GET') AS method,
     arg_max(header.value, place) AS header_value

@@ -1,5 +1,6 @@
 """The nightly entry point: every run of every retailer, by the jobs that fit its storefront."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,25 +20,38 @@ _STEPS = {
 }
 
 
-def ingest_all_retailers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the categories and products of all runs, and report per run how many rows were written.
-
-    Output lies under ``<source>/<entity>/``, apart per retailer and run. A bad run affects no other.
-    """
-    output_dir = output_folder(spark, output_dir)
+def read_runs_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All runs with the ``source`` of their retailer, null if it has no settings."""
     settings = read_table(spark, data_dir, "retailers").select("retailer", "source")
-    runs = read_table(spark, data_dir, "crawl_runs").join(settings, "retailer", "left")
+    return read_table(spark, data_dir, "crawl_runs").join(settings, "retailer", "left")
+
 
-    def ingest(source: str) -> DataFrame:
+def ingest_runs(
+    runs: DataFrame, read_log: Callable[[str], DataFrame], output_dir: str
+) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Ingest each run from the response log of its source. Returns, per source, the categories and the products."""
+
+    def ingest(source: str) -> tuple[DataFrame, DataFrame]:
         ingest_categories, ingest_products = _STEPS[source]
-        responses = read_table(spark, data_dir, f"{source}_responses")
+        responses = read_log(source)
         categories = ingest_categories(responses, runs.where(F.col("source") == source), output_dir)
-        products = ingest_products(responses, categories, output_dir)
-        return union_batches(
-            categories.selectExpr("run_id", "1 AS category_rows"), products.selectExpr("run_id", "1 AS product_rows")
-        )
+        return categories, ingest_products(responses, categories, output_dir)
+
+    results = concurrently(runs.sparkSession, *[partial(ingest, source) for source in _STEPS])
+    return dict(zip(_STEPS, results, strict=True))
 
-    written = union_batches(*concurrently(spark, *[partial(ingest, source) for source in _STEPS]))
+
+def ingest_all_retailers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the categories and products of all runs, and report per run how many rows were written.
+
+    Output lies under ``<source>/<entity>/``, apart per retailer and run. A bad run affects no other.
+    """
+    output_dir, runs = output_folder(spark, output_dir), read_runs_with_source(spark, data_dir)
+    ingested = ingest_runs(runs, lambda source: read_table(spark, data_dir, f"{source}_responses"), output_dir)
+    written = union_batches(
+        *[categories.selectExpr("run_id", "1 AS category_rows") for categories, _ in ingested.values()],
+        *[products.selectExpr("run_id", "1 AS product_rows") for _, products in ingested.values()],
+    )
     counts = ["category_rows", "product_rows"]
     outcome = (
         F.when(F.isnull("source") | ~F.col("source").isin(*_STEPS), "unknown_source")

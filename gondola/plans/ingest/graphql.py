@@ -5,45 +5,40 @@ from pyspark.sql import functions as F
 
 from gondola.functions.json_values import as_string
 from gondola.operators.responses import GRAPHQL, unwrap_items
-from gondola.operators.scans import category_documents, scan_products
-from gondola.operators.validation import CATEGORY, PRODUCT
+from gondola.operators.scans import stage_products
 from gondola.plans.ingest.json_runs import (
     CATEGORY_COLUMNS,
     accept_or_quarantine,
-    check_categories,
     checked_products,
-    export_valid_runs,
+    export_categories,
     read_log_and_runs,
     save_raw,
+    stage_category_lists,
     valid_categories,
     with_snapshot_name,
     work_list,
 )
-from gondola.workspace import materialize, output_folder
+from gondola.workspace import output_folder
 
 _PRODUCT_ORDER = ["category_key", "page_no", "pos"]
-_PRODUCT_WITH_SKU = [field._replace(alias="sku") if field.name == "code" else field for field in PRODUCT]
 
 
 def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) -> DataFrame:
     """Save each run's whole category response, then validate and export its roots and return them."""
     folder = f"{output_dir}/graphql/categories"
-    documents = materialize(category_documents(responses).join(with_snapshot_name(runs, "categories"), "run_id"))
+    documents = stage_category_lists(responses, runs)
     # In valid JSON a line break can only be spacing, so removing it makes the response one line.
     save_raw(documents.where("document IS NOT NULL"), folder, F.regexp_replace("body", r"[\r\n]+", ""), [])
     roots = unwrap_items(documents.drop("body"), GRAPHQL.category_path, GRAPHQL.bare_list)
-    return export_valid_runs(check_categories(roots), CATEGORY, folder, ["pos"])
+    return export_categories(roots, folder)
 
 
 def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:
     """Save the products of validated ``categories`` raw, and return them with ``item`` as JSON text."""
     work = with_snapshot_name(work_list(categories, GRAPHQL, "retailer", "started_at"), "products")
     names = [as_string(F.try_variant_get("item", f"$.{key}", "variant")).alias(key) for key in ("sku", "name")]
-    products = materialize(
-        scan_products(responses.drop("retailer"), GRAPHQL, work, with_json=True).select(
-            "run_id", *_PRODUCT_ORDER, "retailer", *names, F.col("item_json").alias("item"), "snapshot"
-        )
-    )
+    columns = ["run_id", *_PRODUCT_ORDER, "retailer", *names, F.col("item_json").alias("item"), "snapshot"]
+    products = stage_products(responses, GRAPHQL, work, lambda items: items.select(*columns))
     save_raw(products, f"{output_dir}/graphql/products", F.col("item"), _PRODUCT_ORDER)
     return products.drop("snapshot")
 
@@ -62,5 +57,5 @@ def graphql_products_ingest(spark: SparkSession, data_dir: str, output_dir: str
 
 def graphql_products_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate GraphQL products into the same table shape as REST products, setting bad records aside."""
-    checked = checked_products(*read_log_and_runs(spark, data_dir, GRAPHQL), GRAPHQL, _PRODUCT_WITH_SKU)
+    checked = checked_products(*read_log_and_runs(spark, data_dir, GRAPHQL), GRAPHQL)
     return accept_or_quarantine(checked, f"{output_folder(spark, output_dir)}/graphql/products")

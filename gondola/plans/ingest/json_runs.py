@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gondola.operators.batches import union_batches
 from gondola.operators.responses import JsonSource
-from gondola.operators.scans import scan_categories, scan_products
+from gondola.operators.scans import category_documents, scan_categories, scan_products
 from gondola.operators.validation import (
     CATEGORY,
     PRODUCT,
@@ -27,7 +27,7 @@ from gondola.sources.csv_files import write_csv
 from gondola.sources.sinks import new_edition, run_folders, write_table
 from gondola.sources.snapshots import snapshot_name, write_snapshots
 from gondola.sources.tables import read_table
-from gondola.workspace import concurrently, materialize
+from gondola.workspace import concurrently, stage
 
 CATEGORY_COLUMNS = ["run_id", "pos", *field_names(CATEGORY)]
 PRODUCT_ORDER = ["category", "page_no", "pos"]
@@ -61,19 +61,17 @@ def work_list(categories: DataFrame, source: JsonSource, *run_columns: str) -> D
     return categories.select("run_id", F.col(source.work_key).alias("category_key"), *run_columns).distinct()
 
 
-def tagged_products(responses: DataFrame, source: JsonSource, work: DataFrame, with_json: bool = False) -> DataFrame:
-    """The product records of a work list with ``retailer`` and ``started_at``, tagged from these."""
-    items = scan_products(responses.drop("retailer"), source, work, with_json)
+def tag_products(items: DataFrame) -> DataFrame:
+    """Tag product records that carry their run's ``retailer`` and ``started_at``."""
     return tag_category(tag_retailer(items, F.col("retailer")), F.col("started_at"))
 
 
-def checked_products(
-    responses: DataFrame, runs: DataFrame, source: JsonSource, schema: Sequence[Field] = PRODUCT
-) -> DataFrame:
-    """Every product record that ``runs`` collected, materialized: typed, with ``errors`` and ``raw_json``."""
+def checked_products(responses: DataFrame, runs: DataFrame, source: JsonSource) -> DataFrame:
+    """Every product record that ``runs`` collected, staged: typed, with ``errors`` and ``raw_json``."""
     work = work_list(valid_categories(responses, runs, source), source, "retailer", "started_at")
-    checked = conform(tagged_products(responses, source, work), schema)
-    return materialize(checked.select(*PRODUCT_COLUMNS, "errors", raw_json_if_invalid()))
+    schema = [field._replace(alias=source.code_alias) if field.name == "code" else field for field in PRODUCT]
+    checked = conform(tag_products(scan_products(responses, source, work)), schema)
+    return stage(checked.select(*PRODUCT_COLUMNS, "errors", raw_json_if_invalid()))
 
 
 def with_snapshot_name(runs: DataFrame, entity: str) -> DataFrame:
@@ -87,18 +85,28 @@ def save_raw(records: DataFrame, folder: str, json_text: Column, order: Sequence
     write_snapshots(records, root, F.col("snapshot"), json_text, run_folders("retailer"), order)
 
 
-def export_valid_runs(checked: DataFrame, schema: Sequence[Field], folder: str, order: Sequence[str]) -> DataFrame:
-    """Report all errors to ``folder/rejects``, export flawless runs to ``folder/csv`` and return those."""
-    checked = materialize(checked)
+def export_valid_runs(
+    checked: DataFrame, valid: DataFrame, schema: Sequence[Field], folder: str, order: Sequence[str]
+) -> DataFrame:
+    """Report the errors of ``checked`` to ``folder/rejects``, export ``valid`` to ``folder/csv`` and return it."""
+    errors = validation_errors(checked, ["run_id", "supermarket", *order])
+    concurrently(
+        checked.sparkSession,
+        lambda: write_csv(valid, new_edition(f"{folder}/csv"), run_folders("supermarket"), field_names(schema), order),
+        lambda: write_table(errors, f"{folder}/rejects"),
+    )
+    return valid
+
+
+def stage_category_lists(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``category_documents`` of ``runs``, with the runs' columns and snapshot names."""
+    return stage(category_documents(responses).join(with_snapshot_name(runs, "categories"), "run_id"))
 
-    def export() -> DataFrame:
-        valid = gate_batches(checked, ["run_id"])
-        write_csv(valid, new_edition(f"{folder}/csv"), run_folders("supermarket"), field_names(schema), order)
-        return valid
 
-    errors = validation_errors(checked, ["run_id", "supermarket", *order])
-    exported, _ = concurrently(checked.sparkSession, export, lambda: write_table(errors, f"{folder}/rejects"))
-    return exported
+def export_categories(items: DataFrame, folder: str) -> DataFrame:
+    """Validate the records of staged category lists, and export and return those of the flawless lists."""
+    checked = check_categories(items)
+    return export_valid_runs(checked, gate_documents(checked, ["run_id"]), CATEGORY, folder, ["pos"])
 
 
 def accept_or_quarantine(checked: DataFrame, folder: str) -> DataFrame:

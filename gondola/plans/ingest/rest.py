@@ -5,33 +5,34 @@ from pyspark.sql import functions as F
 
 from gondola.functions.json_values import with_members
 from gondola.functions.local_time import iso_timestamp
-from gondola.operators.responses import REST
-from gondola.operators.scans import scan_categories
-from gondola.operators.validation import CATEGORY, PRODUCT, conform
+from gondola.operators.responses import REST, unwrap_items
+from gondola.operators.scans import stage_products
+from gondola.operators.validation import PRODUCT, conform, gate_batches
 from gondola.plans.ingest.json_runs import (
     CATEGORY_COLUMNS,
     PRODUCT_COLUMNS,
     PRODUCT_ORDER,
     accept_or_quarantine,
-    check_categories,
     checked_products,
+    export_categories,
     export_valid_runs,
     read_log_and_runs,
     save_raw,
-    tagged_products,
+    stage_category_lists,
+    tag_products,
     valid_categories,
     with_snapshot_name,
     work_list,
 )
-from gondola.workspace import materialize, output_folder
+from gondola.workspace import output_folder
 
 
 def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) -> DataFrame:
     """Save, validate and export the category lists of ``runs``; return those of the valid runs."""
     folder = f"{output_dir}/rest/categories"
-    items = materialize(scan_categories(responses, REST).join(with_snapshot_name(runs, "categories"), "run_id"))
+    items = unwrap_items(stage_category_lists(responses, runs).drop("body"), REST.category_path, REST.bare_list)
     save_raw(items, folder, F.to_json("item"), ["pos"])
-    return export_valid_runs(check_categories(items), CATEGORY, folder, ["pos"])
+    return export_categories(items, folder)
 
 
 def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:
@@ -40,14 +41,15 @@ def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str
     work = with_snapshot_name(work_list(categories, REST, "retailer", "started_at"), "products")
     work = work.withColumn("iso_time", iso_timestamp("started_at"))
     raw = with_members(F.col("item"), F.col("item_json"), category=F.col("category"), ingestion_time=F.col("iso_time"))
-    items = materialize(
-        tagged_products(responses, REST, work, with_json=True).select(
-            "run_id", *PRODUCT_ORDER, "supermarket", "ingestion_time", "item", "retailer", "snapshot", raw.alias("raw")
-        )
-    )
-    save_raw(items, folder, F.col("raw"), PRODUCT_ORDER)
-    checked = conform(items, PRODUCT).select(*PRODUCT_COLUMNS, "errors")
-    return export_valid_runs(checked, PRODUCT, folder, PRODUCT_ORDER)
+
+    def describe(items: DataFrame) -> DataFrame:
+        checked = conform(tag_products(items), PRODUCT)
+        return checked.select(*PRODUCT_COLUMNS, "category_key", "errors", "retailer", "snapshot", raw.alias("raw"))
+
+    records = stage_products(responses, REST, work, describe)
+    save_raw(records, folder, F.col("raw"), PRODUCT_ORDER)
+    valid = gate_batches(records.select(*PRODUCT_COLUMNS, "errors"), ["run_id"])
+    return export_valid_runs(records, valid, PRODUCT, folder, PRODUCT_ORDER)
 
 
 def rest_categories_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from gondola.operators.responses import (
     JsonSource,
     extract_path,
     latest_page_states,
+    records_digest,
 )
 from gondola.operators.scans import scan_categories, scan_products, summarise_pages
 from gondola.operators.validation import (
@@ -77,9 +78,7 @@ def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pages of one scan that hold the very same records: the sign of a server ignoring the page number."""
 
     def repeats(source: JsonSource) -> DataFrame:
-        lists = [F.get_json_object("body", f"${path}") for path in ("".join(source.product_path), "")]
-        digest = F.md5(F.coalesce(*lists))
-        pages = summarise_pages(read_table(spark, data_dir, source.table), source, digest=digest)
+        pages = summarise_pages(read_table(spark, data_dir, source.table), source, digest=records_digest(source))
         alike = pages.groupBy(*SCAN_KEY, "digest").agg(
             F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page"), F.count("*").alias("pages")
         )

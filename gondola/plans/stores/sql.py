@@ -1,5 +1,6 @@
 """DuckDB statements of what the stored tables hold once all loads are merged."""
 
+from gondola.plans.archive.sql import UNIFIED_LISTINGS
 from gondola.plans.ingest.sql import WITH_INGESTED
 from gondola.plans.quality.sql import ALL_RESPONSES
 
@@ -44,3 +45,20 @@ SELECT supermarket, code, min(ingestion_time) AS valid_from,
     max(ingestion_time) AS last_seen, price, count(*) AS observations, valid_to IS NULL AS is_current
 FROM islands GROUP BY supermarket, code, price, island
 """
+
+DAILY_PRICES_WITH_LABELS = f"""
+WITH kept AS (
+    SELECT *, if(source = 'html', name || ' | ' || brand, code) AS product_ref FROM ({UNIFIED_LISTINGS})
+    WHERE price > 0 AND isfinite(price) AND if(source = 'html', name, code) != ''),
+products AS (
+    SELECT source, supermarket, product_ref,
+        first(name ORDER BY name IS NULL, ingestion_time DESC, name) AS name,
+        first(brand ORDER BY brand IS NULL, ingestion_time DESC, brand) AS brand,
+        first(category ORDER BY category IS NULL, ingestion_time DESC, category) AS category
+    FROM kept GROUP BY ALL),
+days AS (
+    SELECT source, supermarket, product_ref, timezone('America/Asuncion', ingestion_time)::DATE AS price_date,
+        min(price) AS price, count(*) AS sightings
+    FROM kept GROUP BY ALL)
+FROM days JOIN products USING (source, supermarket, product_ref)
+"""

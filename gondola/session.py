@@ -1,12 +1,13 @@
-"""Spark settings that the jobs rely on, and a session builder for the command line and tests."""
+"""Spark settings that suit the jobs, and a session builder for the command line and tests.
+
+No job tunes a session that it is given. Its owner can ask for these settings with ``apply_defaults``.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
-    # A JSON object that repeats a key is still JSON; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Response bodies compress so well that even a small shuffle block is worth its own task.

@@ -4,7 +4,7 @@ A job's output is written as a new edition, ``<path>/edition=<time>``, beside th
 executions. Running a job again therefore destroys nothing and never mixes old rows with new ones.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,18 @@ def new_edition(path: str) -> str:
     return f"{path}/edition={unique_name()}"
 
 
+def complete_editions(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the editions at ``path`` that were written to their end, newest first."""
+    editions = Folder(spark, path)
+    for folder in sorted(editions.subfolders(), reverse=True):
+        if editions.has(f"{folder}/_SUCCESS"):
+            yield folder.removeprefix("edition=")
+
+
 def newest_edition(spark: SparkSession, path: str) -> str:
     """The folder of the last edition at ``path`` that was written to its end."""
-    editions = Folder(spark, path)
-    for name in sorted(editions.subfolders(), reverse=True):
-        if editions.has(f"{name}/_SUCCESS"):
-            return f"{path}/{name}"
+    for name in complete_editions(spark, path):
+        return f"{path}/edition={name}"
     raise FileNotFoundError(f"No complete edition in {path}")
 
 

@@ -5,16 +5,14 @@ Single-file snapshots, each one JSON array named ``<retailer>_<entity>_<time>.js
 """
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.filesystem import Folder
 from gondola.functions.local_time import FILE_STAMP_FORMAT, format_local, parse_file_stamp
 from gondola.operators.responses import extract_path, with_document
-from gondola.session import apply_defaults
+from gondola.sources.listing import existing_paths, list_files
 from gondola.sources.sinks import folder_name, write_folders
 from gondola.sources.tables import file_stream_options
 
@@ -39,14 +37,15 @@ def write_snapshots(
 ) -> None:
     """Save each record's ``json_text`` as one line under ``root/<folders>/snapshot=<name>``.
 
-    Finding any of the snapshots already there raises FileExistsError before anything is written.
+    Finding any of the snapshots already there raises FileExistsError before anything is written. Only
+    the wanted folders are looked up for that, so their names must be plain, as ``folder_name`` makes them.
     """
     layout = {**folders, "snapshot": folder_name(name)}
     if Folder(records.sparkSession, root).exists():
-        wanted = records.select(*[value.cast("string").alias(key) for key, value in layout.items()])
-        saved = read_snapshots(records.sparkSession, root, list(folders)).select(*layout)
-        if clash := saved.distinct().intersect(wanted.distinct()).first():
-            raise FileExistsError(f"Snapshot {clash.snapshot} already exists in {root}")
+        levels = [F.concat(F.lit(f"{key}="), value.cast("string")) for key, value in layout.items()]
+        wanted = records.select(F.concat_ws("/", *levels).alias("path")).distinct()
+        if clash := existing_paths(wanted, root).first():
+            raise FileExistsError(f"Snapshot {clash.path} already exists in {root}")
     write_folders(records, root, layout, "text", [json_text.alias("record")], order)
 
 
@@ -54,8 +53,8 @@ def read_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     """The records saved by ``write_snapshots``: the named folder levels, ``snapshot`` and ``item``."""
     levels = [*folders, "snapshot"]
     schema = ", ".join(f"{name} string" for name in ["value", *levels])
-    lines = apply_defaults(spark).read.schema(schema).text(root)
-    if not Folder(spark, root).subfolders():
+    lines = spark.read.schema(schema).text(root)
+    if not Folder(spark, root).size():
         # Without any snapshot, the text reader takes the folder levels for columns and refuses them.
         lines = lines.limit(0)
     return with_document(lines, F.col("value")).select(*levels, extract_path("").alias("item"))
@@ -79,34 +78,18 @@ def _path_and_content(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _json_files(spark: SparkSession, folder: str) -> DataFrame:
-    return apply_defaults(spark).read.format("binaryFile").options(**_JSON_FILES).load(folder)
-
-
-def _skipped_files(files: DataFrame, folder: str) -> DataFrame:
-    """The files that Spark lists but does not scan, which are the empty ones. No content is read."""
-    spark = files.sparkSession
-    depth = urlsplit(Folder(spark, folder).uri, allow_fragments=False).path.count("/")
-    listed = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in files.inputFiles()]
-    return (
-        spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-        .join(_path_and_content(files, folder).select("path"), "path", "left_anti")
-        .withColumn("content", F.lit(""))
-    )
+def empty_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of ``read_snapshot_files`` that Spark's file sources never deliver: files of zero bytes."""
+    return list_files(spark, folder).where("size = 0 AND endswith(path, '.json')").selectExpr("path", "'' AS content")
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.json`` file in a folder tree as (path below the folder, content or null if not UTF-8)."""
-    files = _json_files(spark, folder)
-    return _path_and_content(files, folder).unionByName(_skipped_files(files, folder))
-
-
-def empty_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The part of ``read_snapshot_files`` that a file stream never delivers: files of zero bytes."""
-    return _skipped_files(_json_files(spark, folder), folder)
+    files = spark.read.format("binaryFile").options(**_JSON_FILES).load(folder)
+    return _path_and_content(files, folder).unionByName(empty_snapshot_files(spark, folder))
 
 
 def snapshot_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files of ``read_snapshot_files``, as they appear."""
-    reader = apply_defaults(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     return _path_and_content(reader.options(**_JSON_FILES, **file_stream_options()).load(folder), folder)

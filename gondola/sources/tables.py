@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.operators.batches import union_batches
-from gondola.session import apply_defaults
 
 SOURCES = ("rest", "graphql", "html")
 
@@ -56,12 +55,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` in ``data_dir``, read with its declared schema."""
-    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files, those added later included."""
-    reader = apply_defaults(spark).readStream.schema(SCHEMAS[name]).options(**file_stream_options())
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options())
     # As a glob, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

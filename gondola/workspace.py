@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import TypeVar
@@ -14,6 +14,7 @@ from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 4 * 2**20
+MAX_BROADCAST_ROWS = 500_000
 
 T = TypeVar("T")
 
@@ -52,24 +53,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_staged(rows: DataFrame) -> tuple[DataFrame, str]:
+def _write_staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     folder = f"{shared_folder(rows.sparkSession)}/staged-{unique_name()}"
-    rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(folder)
+    rows.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later steps can read only some columns or rows."""
-    return _write_staged(rows)[0]
+    return _write_staged(rows, partition_by)[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Stage the side of a join that is usually small, and mark it for broadcast only if it measures so.
 
-    The other side is then not shuffled at all. Above the limit the join is an ordinary shuffle join.
+    The other side is then not shuffled at all. Rows are counted too, since Parquet can pack very many into
+    few bytes. Above either limit the join is an ordinary shuffle join.
     """
     staged, folder = _write_staged(rows)
-    return staged.hint("broadcast") if Folder(rows.sparkSession, folder).size() <= MAX_BROADCAST_BYTES else staged
+    is_small = Folder(rows.sparkSession, folder).size() <= MAX_BROADCAST_BYTES and staged.count() <= MAX_BROADCAST_ROWS
+    return staged.hint("broadcast") if is_small else staged
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

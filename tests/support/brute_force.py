@@ -6,7 +6,7 @@ import io
 import json
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cache
 from html.parser import HTMLParser
 from itertools import pairwise
@@ -15,6 +15,7 @@ from xml.etree.ElementTree import Element, SubElement
 import numpy as np
 
 from gondola.plans.catalog.sql import LATEST_RECORDS
+from gondola.plans.crawl import sql as crawl_sql
 from gondola.plans.ingest import sql as ingest_sql
 from gondola.plans.prices.sql import WITH_PRICES
 from tests.support.rows import run_sql, table_rows
@@ -306,6 +307,48 @@ def ingest_all_retailers(data_dir: str) -> list[dict]:
     return report
 
 
+def host_request_schedule(data_dir: str) -> list[dict]:
+    is_html = {row["retailer"]: row["source"] == "html" for row in table_rows(data_dir, "retailers")}
+    requests = {(row["queued_at"], row["request_id"]): row for row in table_rows(data_dir, "crawl_requests")}
+    sent, schedule = defaultdict(list), []
+    for (queued_at, request_id), request in sorted(requests.items()):
+        host, timing = re.split("[/?#]", request["url"].partition("://")[2])[0].lower(), [None] * 4
+        if host:
+            pause = timedelta(seconds=3.5 if is_html.get(request["retailer"]) else 6.25)
+            send_at = max([queued_at, *[previous + pause for previous in sent[host][-1:]]])
+            timing = [host, len(sent[host]), send_at, (send_at - queued_at) // timedelta(microseconds=1)]
+            sent[host].append(send_at)
+        columns = ["request_id", "host", "slot", "send_at", "delay_us"]
+        schedule.append(dict(zip(columns, [request_id, *timing], strict=True)))
+    return schedule
+
+
+def product_change_feed(data_dir: str) -> list[dict]:
+    statements = {"rest": ingest_sql.REST_PRODUCTS_QUARANTINE, "graphql": ingest_sql.GRAPHQL_PRODUCTS_QUARANTINE}
+    in_order = sorted(_runs(data_dir).values(), key=lambda run: (run["started_at"], run["run_id"]))
+    resumed, changes = run_sql(data_dir, crawl_sql.CRAWL_RESUME_REQUESTS), []
+    for source, statement in statements.items():
+        offers, incomplete = defaultdict(dict), {row["run_id"] for row in resumed if row["source"] == source}
+        for (run_id, code), rows in _grouped(run_sql(data_dir, statement), "run_id", "code").items():
+            if code is None:
+                incomplete.add(run_id)
+            else:
+                offers[run_id][code] = min((row["price"], row["name"]) for row in rows)
+        for store in _grouped(in_order, "retailer", "store_reference").values():
+            for earlier, later in pairwise(run["run_id"] for run in store if run["run_id"] in offers):
+                for code in {code for code, _ in offers[earlier].items() ^ offers[later].items()}:
+                    kind = "changed"
+                    if code not in offers[earlier]:
+                        kind = "maybe_added" if earlier in incomplete else "added"
+                    elif code not in offers[later]:
+                        kind = "maybe_removed" if later in incomplete else "removed"
+                    row = dict(source=source, run_id=later, code=code, previous_run_id=earlier, change_type=kind)
+                    row["price"], row["name"] = offers[later].get(code, (None, None))
+                    row["previous_price"], row["previous_name"] = offers[earlier].get(code, (None, None))
+                    changes.append(row)
+    return changes
+
+
 def csv_exports_reload(data_dir: str) -> list[dict]:
     names = ["code", "name", "price", "category", "supermarket", "ingestion_time"]
 

@@ -11,8 +11,9 @@ import pytest
 
 from gondola.plans.crawl import live_crawl, live_pagination
 from gondola.sources.transport import http_transport
+from gondola.sources.versioned_table import VersionedTable
 from tests.support.rows import values_of
-from tests.support.tables import START, add_rows, response, run
+from tests.support.tables import START, add_rows, category_list, response, run
 
 RETAILERS = [
     {"retailer": name, "source": source, "base_url": f"https://{name}.example.com/home?a=/"}
@@ -51,17 +52,35 @@ def test_every_attempt_becomes_one_row_and_is_not_repeated(spark, tmp_path):
     ]
 
 
-def test_requests_to_one_host_keep_their_distance(spark, tmp_path):
-    data_dir = add_rows(tmp_path, retailers=RETAILERS, crawl_requests=[request(n) for n in range(4)])
-    log = live_crawl(spark, data_dir, None, echo(200), seconds_per_request=0.3, connections_per_host=1)
-    times = [fetched_at for _, fetched_at in values_of(log, "request_id", "fetched_at")]
-    assert all((later - earlier).total_seconds() > 0.2 for earlier, later in pairwise(times))
+def shortest_gap(log) -> float:
+    return min((later - earlier).total_seconds() for (earlier,), (later,) in pairwise(values_of(log, "fetched_at")))
+
+
+@pytest.mark.parametrize(("requests", "commit_every", "pace", "connections"), [(8, 500, 0.3, 4), (3, 1, 2, 1)])
+def test_the_pace_holds_across_connections_and_parts(spark, tmp_path, requests, commit_every, pace, connections):
+    data_dir = add_rows(tmp_path, retailers=RETAILERS, crawl_requests=[request(n) for n in range(requests)])
+    log = live_crawl(spark, data_dir, None, echo(200), pace, connections, commit_every)
+    assert log.count() == requests and shortest_gap(log) > 0.85 * pace
+
+
+@pytest.mark.parametrize(("cycle", "pace", "last_page"), [(1, 4, 2), (3, 0, 7)])
+def test_live_pagination_keeps_its_pace_and_ends_where_pages_repeat(spark, tmp_path, cycle, pace, last_page):
+    def shop(method, url, headers, payload):
+        skipped = int(url.partition("skip=")[2].partition("&")[0])
+        return 200, json.dumps({"asked": url, "items": [skipped // 24 % cycle]})
+
+    tables = {"retailers": RETAILERS, "crawl_runs": [run(1, "api")], "rest_responses": [category_list(1, "te")]}
+    data_dir = add_rows(tmp_path, **tables)
+    steps = live_pagination(spark, data_dir, data_dir, "rest", shop, pace, connections_per_host=1)
+    expected = [(page_no, 0, 1) for page_no in range(1, last_page)] + [(last_page, 1, 0)]
+    assert values_of(steps, "round_no", "broken", "records") == expected
+    assert shortest_gap(VersionedTable(spark, f"{data_dir}/live_pages/rest").read()) > 0.85 * pace
 
 
 def test_live_pagination_follows_each_category_to_its_end(spark, tmp_path):
     def shop(method, url, headers, payload):
         asked = json.loads(payload)[0]["variables"]["getProductsByCategoryInput"]
-        products = [{}, {}] if asked["currentPage"] <= int(asked["categoryReference"]) else []
+        products = [{}, asked] if asked["currentPage"] <= int(asked["categoryReference"]) else []
         return 200, json.dumps([{"data": {"getProductsByCategory": {"category": {"products": products}}}}])
 
     roots = [{"reference": pages, "name": "", "slug": ""} for pages in (0, 2)]

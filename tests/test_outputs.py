@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from gondola import cli
-from gondola.plans import archive, catalog, crawl, ingest
-from tests.support.rows import values_of
+from gondola.plans import archive, catalog, crawl, ingest, stores
+from gondola.plans.stores.mart import check_references
+from gondola.sources.listing import list_files
+from tests.support.rows import table_rows, values_of
 from tests.support.tables import add_rows, category_list, listing, product, response, run
 
 STAMP = "2024-10-01_14-00-00"
@@ -116,6 +118,22 @@ def test_a_mended_snapshot_brings_its_run_back(spark, shops, tmp_path):
     assert values_of(replayed, "code", "price") == [("a", 15), ("b", 1000), ("c", 16)]
 
 
+def test_replay_takes_each_runs_newest_snapshot_across_ingestions(spark, tmp_path):
+    for name, codes in {"first": {1: "old", 2: "only"}, "second": {1: "new"}, "third": {}}.items():
+        log = [row for n in codes for row in (category_list(n, "te"), response(n, "te", 1, [product(codes[n])]))]
+        data_dir = add_rows(tmp_path / name, crawl_runs=[run(1), run(2)], rest_responses=log)
+        ingest.rest_products_ingest(spark, data_dir, str(tmp_path))
+    assert values_of(archive.rest_products_replay(spark, data_dir, str(tmp_path)), "code") == [("new",), ("only",)]
+
+
+def test_a_deep_tree_is_listed_with_its_empty_files(spark, tmp_path):
+    sizes = {"top.json": 0, "a/b/c/d/e/f/g/h/i/ñ #%20.json": 2, "a/_hidden/x.json": 0}
+    for path, size in sizes.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(b"x" * size)
+    assert dict(values_of(list_files(spark, str(tmp_path)))) == {path: sizes[path] for path in sizes if "_" not in path}
+
+
 def test_quarantine_keeps_the_raw_record(spark, shops, tmp_path):
     ingest.rest_products_quarantine(spark, shops, str(tmp_path))
     assert sorted(parquet_rows(tmp_path / "rest/products/accepted", "code")) == [("a",), ("b",)]
@@ -142,6 +160,43 @@ def test_each_graphql_run_opens_with_one_category_request(spark, shops):
     assert (run_id, url, len(json.loads(payload))) == (3, "https://shop.example.com", 2)
 
 
+def test_opening_requests_form_a_queue_that_the_fetch_jobs_read(spark, shops, tmp_path):
+    rest, _, graphql, html = values_of(crawl.run_opening_requests(spark, shops, str(tmp_path)))
+    home, page = "https://shop.example.com", ("categories", "", 1)
+    assert rest == (1, "Shop", "rest", *page, "GET", f"{home}/api/classifications/web?take=-1&storeType=", None)
+    assert html == (4, "Híper", "html", *page, "GET", home, None)
+    assert graphql[:-1] == (3, "Graph", "graphql", *page, "POST", home)
+    tree, _ = json.loads(graphql[-1])
+    assert tree["variables"] == {"getCategoryInput": {"clientId": None, "storeReference": "1"}}
+    levels = [set(level.split()) - {"subCategories", "}"} for level in tree["query"].split("{")[2:]]
+    assert [len(fields) for fields in levels] == [15] * 4
+
+    queue = pq.read_table(newest(tmp_path / "requests/opening")).to_pylist()
+    data_dir = add_rows(tmp_path / "next", crawl_requests=queue, retailers=table_rows(shops, "retailers"))
+    log = crawl.live_crawl(spark, data_dir, transport=lambda *_: (200, "[]"), seconds_per_request=0)
+    assert values_of(log, "run_id", "status") == [(run_id, 200) for run_id in (1, 2, 3, 4)]
+
+
+def test_a_graphql_crawl_saves_its_products_and_asks_for_nothing_twice(spark, shops, tmp_path):
+    for _ in range(2):
+        requests = crawl.graphql_crawl_in_rounds(spark, shops, str(tmp_path))
+        assert values_of(requests, "round_no", "state") == [(0, "ok"), (1, "ok"), (2, "missing")]
+    raw = newest(tmp_path / "graphql/products/raw")
+    assert json_lines(raw / f"retailer=Graph/run=3/snapshot=graph_products_{STAMP}") == [NESTED]
+
+
+def test_the_mart_accounts_for_every_row(spark, tmp_path):
+    listings = [listing("a", 5), listing("a", 5), listing("", 5), listing(None, 0)]
+    data_dir = add_rows(tmp_path, price_listings=listings, catalog_products=[], product_cards=[])
+    assert values_of(stores.price_mart_build(spark, data_dir, data_dir), "product_ref", "sightings") == [("a", 2)]
+    assert sorted(parquet_rows(tmp_path / "mart/quarantine", "reason")) == [("no_identity",), ("unusable_price",)]
+    assert parquet_rows(tmp_path / "mart/report", "input_rows", "quarantined_rows", "kept_rows") == [(4, 2, 2)]
+    keys = spark.range(3).toDF("product_key")
+    for products in (keys.limit(2), keys.union(keys)):
+        with pytest.raises(ValueError, match="exactly one product"):
+            check_references(keys, products)
+
+
 def test_a_snapshot_is_never_overwritten(spark, tmp_path):
     def write(name: str, *rows: dict) -> list[tuple]:
         data_dir = add_rows(tmp_path / name, price_listings=list(rows))

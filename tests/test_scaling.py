@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gondola.operators.batches import look_up
 from gondola.operators.responses import REST, latest_responses
-from gondola.operators.scans import scan_products
+from gondola.operators.scans import expand_pages, scan_products
 from gondola.operators.validation import PRODUCT, conform, validation_errors
 from gondola.plans import ingest, prices, quality
 from gondola.session import RUNTIME_DEFAULTS, apply_defaults
@@ -63,9 +63,10 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, hot_rows, pl
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("unit", ["BYTES", "ROWS"])
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_within_the_limit(spark, hot_rows, plan_of, monkeypatch, limit, join):
-    monkeypatch.setattr("gondola.workspace.MAX_BROADCAST_BYTES", limit)
+def test_a_side_is_broadcast_only_within_the_limits(spark, hot_rows, plan_of, monkeypatch, unit, limit, join):
+    monkeypatch.setattr(f"gondola.workspace.MAX_BROADCAST_{unit}", limit)
     with settings(spark, TINY_CLUSTER):
         assert join in plan_of(hot_rows.join(broadcast_if_small(spark.range(100)), "id"))
 
@@ -76,6 +77,11 @@ def test_a_hot_folder_is_written_by_many_tasks(spark, hot_rows, tmp_path):
     assert len(list(tmp_path.glob("folder=0/*.csv"))) > 4
 
 
+def test_one_huge_pager_is_expanded_by_many_tasks(spark):
+    pages = expand_pages(spark.range(1), F.lit(100_000))
+    assert pages.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_retries_and_copies_are_dropped_before_the_shuffle(spark, data_dirs, plan_of):
     plan = plan_of(latest_responses(read_table(spark, data_dirs["sample"], REST.table)))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
@@ -85,7 +91,7 @@ def test_json_stays_in_the_jvm_and_is_parsed_once_per_pass(spark, data_dirs, pla
     items = scan_products(read_table(spark, data_dirs["sample"], REST.table), REST)
     plan = plan_of(validation_errors(conform(items, PRODUCT), ["run_id"]))
     assert "Python" not in plan
-    assert plan.count("parseJson(") == plan.count("FileScan") == 2
+    assert plan.count("parseJson(") == plan.count("FileScan") == 1
 
 
 def test_html_is_parsed_once_per_kind_of_page(spark, data_dirs, plan_of):
@@ -125,3 +131,10 @@ def test_defaults_never_override_the_sessions_own_settings(spark):
     assert name in RUNTIME_DEFAULTS
     with settings(spark, {name: "5m"}):
         assert apply_defaults(spark).conf.get(name) == "5m"
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, data_dirs):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, data_dirs["sample"], "retailers")
+    assert session.conf.getAll == before

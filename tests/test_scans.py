@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola.operators.responses import GRAPHQL, REST, page_state
-from gondola.operators.scans import PAGES_PER_BLOCK, expand_pages, scan_products, scan_progress
+from gondola.operators.scans import PAGES_PER_BLOCK, expand_pages, scan_products, scan_progress, stage_products
 from gondola.operators.validation import (
     CATEGORY,
     conform,
@@ -44,13 +44,18 @@ def test_page_states(spark, source, states):
     assert dict(values_of(page_state(responses, source), "body", "state")) == expected
 
 
+def staged_scan(responses, source):
+    return stage_products(responses, source, responses.select("run_id", "category_key").distinct(), lambda items: items)
+
+
 def test_only_an_empty_failed_or_missing_page_ends_a_scan(spark):
     rows = [page("short", n, size) for n, size in enumerate([24, 5, 24, 0, 24], 1)]
     rows += [page("gap", 1, 2), page("gap", 3, 2), page("headless", 2, 2)]
     rows += [page("spoilt", 1, 1), page("spoilt", 2, 1), page("spoilt", 2, 1, status=500), page("spoilt", 3, 1)]
     rows += [page("mended", 1, 9, error="reset"), *[page("mended", 1, 3)] * 2]
-    collected = scan_products(frame(spark, REST.table, rows), REST).groupBy("category_key").count()
-    assert dict(values_of(collected)) == {"short": 53, "gap": 2, "spoilt": 1, "mended": 3}
+    for scan in (scan_products, staged_scan):
+        collected = scan(frame(spark, REST.table, rows), REST).groupBy("category_key").count()
+        assert dict(values_of(collected)) == {"short": 53, "gap": 2, "spoilt": 1, "mended": 3}
 
 
 def test_record_texts_are_whole_single_lines(spark):
@@ -58,7 +63,7 @@ def test_record_texts_are_whole_single_lines(spark):
     envelope = {"data": {"getProductsByCategory": {"category": {"products": records}}}}
     bodies = [json.dumps([envelope], indent=2), [envelope, {"data": 5}, 7]]
     responses = frame(spark, GRAPHQL.table, [response(1, "a", n, body) for n, body in enumerate(bodies, 1)])
-    scanned = scan_products(responses, GRAPHQL, with_json=True)
+    scanned = staged_scan(responses, GRAPHQL)
     texts = [text for *_, text in values_of(scanned, "page_no", "pos", "item_json")]
     assert [json.loads(text) for text in texts] == records * 2
     assert not any("\n" in text for text in texts)
