@@ -9,8 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.frames import pack, random_fraction, running_totals, unpack, word_count
+from gondola.llm.frames import pack, random_fraction, unpack, word_count
 from gondola.operators.batches import look_up
+from gondola.operators.ranking import running_totals
 from gondola.workspace import broadcast_if_small, stage
 
 # Adds ``weight`` to a table of (source, source_size).

@@ -11,8 +11,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.frames import pack, running_totals, unpack
+from gondola.llm.frames import pack, unpack
 from gondola.operators.batches import look_up, union_batches
+from gondola.operators.ranking import running_totals
 from gondola.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"

@@ -1,10 +1,8 @@
 from collections import Counter, defaultdict
-from itertools import accumulate, cycle
+from itertools import cycle
 
 import pytest
-from pyspark.sql import functions as F
 
-from gondola.llm.frames import running_totals
 from gondola.llm.mixing import mix_sources, named_weights, plan_mix
 from gondola.llm.queries import MIX_RECIPE, source_mix
 from tests.llm.corpora import assert_keeps_clashing_columns, table, with_clashing_columns, words_of
@@ -51,16 +49,6 @@ def assert_follows_the_recipe(plan: list[dict], docs: list[tuple]) -> None:
         assert abs(sum(row["size"] * row["copies"] for row in rows) - target) <= max(row["size"] for row in rows)
 
 
-def test_running_totals_carry_over_many_ranges(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbers = session.range(500).withColumn("group", F.when(F.col("id") % 5 == 0, "fives"))
-    summed = running_totals(numbers, ["group"], ["id"], total=F.col("id"))
-    groups = [[number for number in range(500) if (number % 5 == 0) == is_five] for is_five in (True, False)]
-    expected = [pair for group in groups for pair in zip(group, accumulate(group), strict=True)]
-    assert values_of(summed, "id", "total") == sorted(expected)
-
-
 def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir):
     docs = [(doc["doc_id"], doc["source"], doc["text"]) for doc in table_rows(sample_dir, "documents")]
     plan = rows_of(source_mix(spark, sample_dir))
