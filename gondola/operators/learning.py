@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.workspace import materialize
+from gondola.workspace import broadcast_if_small, materialize
 
 # One labelled row in so many is held out for testing.
 TEST_EVERY = 5
@@ -79,11 +79,13 @@ def naive_bayes_predictions(rows: DataFrame, key: str, is_train: Column, smoothi
 
     The model is a table of counts that is joined, so neither terms nor labels have to fit in memory.
     Only labels that share a term with a row compete for it, and a row without any gets the commonest
-    label. ``rows`` is read several times.
+    label. While the model is small enough to broadcast, a row's evidence for all labels is summed and
+    compared within its task and never shuffled. ``rows`` is read several times.
     """
     train = rows.where(is_train)
-    counts = materialize(train.select("label", F.explode("terms").alias("term")).groupBy("label", "term").count())
-    labels = materialize(
+    counts = train.select("label", F.explode("terms").alias("term")).groupBy("label", "term").count()
+    counts = broadcast_if_small(counts)
+    labels = broadcast_if_small(
         train.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("terms")).alias("label_terms"))
     )
     vocabulary = counts.select(F.count_distinct("term")).scalar()
@@ -92,7 +94,8 @@ def naive_bayes_predictions(rows: DataFrame, key: str, is_train: Column, smoothi
     unseen_term = F.log(smoothing / (F.col("label_terms") + smoothing * vocabulary))
     likelihood = F.log("examples") + F.col("evidence") + F.col("row_terms") * unseen_term
     best = (
-        rows.select(key, F.size("terms").alias("row_terms"), F.explode("terms").alias("term"))
+        rows.repartition(key)
+        .select(key, F.size("terms").alias("row_terms"), F.explode("terms").alias("term"))
         .join(counts, "term")
         .groupBy(key, "row_terms", "label")
         .agg(F.sum(F.log1p(F.col("count") / smoothing)).alias("evidence"))
