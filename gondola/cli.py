@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,9 @@ from gondola.plans import archive, catalog, crawl, ingest, models, prices, quali
 from gondola.session import build_session
 from gondola.sources.sinks import write_table
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: getattr(package, name)
     for package in (ingest, crawl, archive, stores, quality, prices, catalog, models, streaming)
     for name in package.__all__
@@ -21,13 +23,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command per job; a job's plain keyword arguments become its options."""
     parser = argparse.ArgumentParser(prog="gondola", description="Run one catalogue or price job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("input_dir", help="the folder of input tables, or of snapshot files")
         options = list(inspect.signature(job).parameters.values())[2:]
         command.add_argument(
@@ -43,11 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the named job, store its result if there is an output folder, and show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, input_dir, output, master = (options.pop(key) for key in ("job", "input_dir", "output", "master"))
-    job = JOBS[name]
+    job = jobs[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output
     result = job(build_session(master), input_dir, **options)
