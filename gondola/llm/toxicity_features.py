@@ -9,12 +9,13 @@ import pyarrow.compute as pc
 from gondola.llm.arrays import as_lists, offsets_of, split_words
 
 # Common English abuse, known before any label is seen. Other languages and slang come from the learned lexicon.
+# Words that are everyday words in another language, such as the German article "die", are left out.
 WORD_LISTS = {
     "insult": """
         bastard clown coward creep cretin disgusting dumb fool freak idiot idiots imbecile jerk liar loser losers
         moron morons pathetic scum stupid trash ugly useless vermin worthless""".split(),
-    "profanity": "ass asshole bitch bullshit crap damn dick fuck fucked fucker fucking piss shit slut whore".split(),
-    "threat": "choke destroy die hang hate hurt kill murder punch shoot stab strangle".split(),
+    "profanity": "ass asshole bitch bullshit crap damn fuck fucked fucker fucking piss shit slut whore".split(),
+    "threat": "choke destroy hate hurt kill murder punch shoot strangle".split(),
 }
 
 # Ways to address the reader in English, French, Spanish and German.
