@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.frames import pack, random_fraction, unpack, word_count
-from gondola.operators.batches import look_up
+from gondola.operators.batches import look_up, union_batches
 from gondola.operators.ranking import running_totals
 from gondola.workspace import broadcast_if_small, stage
 
@@ -86,9 +86,13 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every document, with all its columns, as many times as ``plan_mix`` takes it.
 
-    Rows that agree in doc_id, source and text are interchangeable, and one of them supplies all their copies.
+    Texts are shuffled once. Rows that agree in doc_id, source and text cannot be told apart, so where the plan
+    takes some of them once more than the others, one of them supplies those extra copies.
     """
-    plan = plan_mix(docs, weighting, total_ratio, max_epochs, seed)
-    taken = plan.where("copies > 0").select("row_key", "copies")
-    originals = pack(docs, row_key=_row_key(seed)).dropDuplicates(["row_key"])
-    return unpack(look_up(taken, originals, ["row_key"]).select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    plan = stage(plan_mix(docs, weighting, total_ratio, max_epochs, seed).select("row_key", "copies"))
+    keyed, fewest = pack(docs, row_key=_row_key(seed)), plan.groupBy("row_key").agg(F.min("copies").alias("fewest"))
+    mixed = look_up(keyed, fewest, ["row_key"]).select("row", F.explode(F.array_repeat(F.lit(0), "fewest")))
+    extras = look_up(plan, fewest, ["row_key"]).where("copies > fewest")
+    if not extras.isEmpty():
+        mixed = union_batches(mixed, look_up(extras, keyed.dropDuplicates(["row_key"]), ["row_key"]))
+    return unpack(mixed)

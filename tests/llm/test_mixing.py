@@ -66,6 +66,11 @@ def test_odd_rows_are_emitted_as_planned_under_any_partitioning(spark):
     assert Counter(row["doc_id"] for row in mixed) == planned
 
 
+def test_repeated_rows_share_a_fractional_number_of_copies(spark):
+    docs = table(spark, [(1, "a", "the same row")] * 10, SCHEMA)
+    assert values_of(mix_sources(docs, **MIX_RECIPE)) == [(1, "a", "the same row")] * 15
+
+
 def test_a_source_without_weight_is_left_out_and_the_others_stop_at_their_cap(spark):
     docs = table(spark, [(1, "a", "x"), (2, "b", "x y z w v"), (3, None, "x y z")], SCHEMA)
     plan = plan_mix(docs, named_weights({"a": 1}), max_epochs=3)
