@@ -15,6 +15,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", WHITE_SPACE: r"\s+"}
 _SURROGATES = slice(0xD800, 0xE000)
+_CHARACTERS_PER_CALL = 4_096
 
 
 def character_classes() -> np.ndarray:
@@ -29,9 +30,10 @@ def character_classes() -> np.ndarray:
     every_character = points.tobytes().decode("utf-32-le")
     classes = np.full(len(points), OTHER, np.uint8)
     for kind, pattern in _CLASS_PATTERNS.items():
-        runs = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every_character)
-        for _, (start, end) in runs:
-            classes[start:end] = kind
+        finder = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        for first in range(0, len(points), _CHARACTERS_PER_CALL):
+            for _, (start, end) in finder.pre_tokenize_str(every_character[first : first + _CHARACTERS_PER_CALL]):
+                classes[first + start : first + end] = kind
     return classes
 
 
