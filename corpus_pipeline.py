@@ -1,6 +1,8 @@
 """From raw documents to training tokens: drop toxic texts and near copies, redact, mix the sources, encode.
 
-Every stage takes (spark, docs, data folder). All but the last return the columns of ``documents``.
+Every stage takes (spark, docs, data folder). All but the last return the columns of ``documents``; further
+columns are dropped, whatever their names. Texts of any length are read whole, a null in any column is carried
+along, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,30 +21,47 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model learned from the folder's labels scores below one half. Null counts as empty."""
+    """The documents that a model learned from the folder's labels scores below one half.
+
+    A null text scores like the empty one, and repeated rows share their fate. Without labels of both kinds,
+    all documents get the labels' smoothed toxic share, so with no labels all stay.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return fit_toxicity(docs, training_labels(spark, sf_dir)).keep_clean(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The smallest doc_id of each group linked by 80% of their five-word shingles. Texts without words all stay."""
+    """The smallest doc_id of each group linked by 80% of their five-word shingles, or more.
+
+    Of repeated rows one stays. Null texts and those without words are linked with nothing and all stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), n=5, similarity=0.8)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a marker in place of each secret. ``n_chars`` is counted again where the text changed."""
+    """All documents, with a marker in place of each secret. ``n_chars`` follows where the length changes.
+
+    Overlapping secrets share a marker. Null and empty texts and repeated rows stay as they are.
+    """
     redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("length_before")))
     n_chars = F.coalesce(F.nullif(F.length("text"), F.col("length_before")), "n_chars")
     return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the recipe takes it: not at all, once or twice. Null is a source like any other."""
+    """Each document as often as the recipe takes it: not at all, once or twice.
+
+    Null is a source like any other, a null text has no words, and repeated rows count each by itself. Documents
+    of equal size are lined up by a hash, so reruns agree.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), **MIX_RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's packed token ids, with their number and digests. A null or empty text has none."""
+    """Every row's packed token ids, with their number and digests.
+
+    A null or empty text has no tokens, and a repeated row is encoded as often as it occurs.
+    """
     return pack_tokens(docs, ByteBpe()).select("doc_id", *token_digests(), "lang", "source", "packed_ids")
 
 
