@@ -110,18 +110,22 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         passed_on = shares.select(F.explode("targets").alias("id"), "share")
         return passed_on.groupBy("id").agg((damping * F.sum("share")).alias("inflow"))
 
-    inflows, state = numbered.selectExpr("id", "0D AS inflow"), numbered.selectExpr("graph", "id", "1D AS mass")
+    # Mass that circles in a closed loop settles slowest, by exactly this factor per save, so its limit is known
+    # (Haveliwala et al., 2003).
+    decay = damping**_STEPS_PER_SAVE
+    limit = ((mass - decay * F.col("mass")) / (1 - decay)).alias("limit")
+    state = numbered.selectExpr("graph", "id", "1D AS mass", "1D AS `limit`")
     try:
         while True:
+            inflows = state.selectExpr("id", "mass - 1 AS inflow")
             for _ in range(_STEPS_PER_SAVE):
                 inflows = step(inflows)
             moved = state.join(inflows, "id", "left")
-            state = stage(moved.select("graph", "id", F.col("mass").alias("before"), mass.alias("mass")))
-            totals = state.groupBy("graph").agg(F.sum("mass").alias("total"), F.sum("before").alias("total_before"))
-            scores = look_up(state, totals, ["graph"]).withColumn("score", F.expr("mass / total"))
+            state = stage(moved.select("graph", "id", F.col("limit").alias("before"), limit, mass.alias("mass")))
+            totals = state.groupBy("graph").agg(F.sum("limit").alias("total"), F.sum("before").alias("total_before"))
+            scores = look_up(state, totals, ["graph"]).withColumn("score", F.col("limit") / F.col("total"))
             if scores.where(F.expr("abs(before / total_before / score - 1)") > tolerance).isEmpty():
                 break
-            inflows = state.selectExpr("id", "mass - 1 AS inflow")
     finally:
         outgoing.unpersist()
     return numbered.join(scores.select("id", "score"), "id").select(*_NODE, "score", "links_in", "links_out")
