@@ -31,14 +31,14 @@ def _price_periods(logged: DataFrame, *continued: DataFrame) -> DataFrame:
 class PriceHistory:
     """Periods of equal price, fed in any order with loads of ``lowest_prices`` per ingestion time.
 
-    Closed periods are filed apart from open ones. A load that follows a product's last sighting only continues
-    its open period. A late one replaces the periods from its own time on, which are rebuilt from a log of the
-    observations. Repeating a load, or finishing one that stopped between its two writes, changes nothing.
+    Periods are filed by the month in which they closed. A load that follows a product's last sighting only
+    continues its open period. A late one replaces the periods from its own time on, which are rebuilt from a log
+    of the observations. Repeating a load, or finishing one that stopped between its two writes, changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._log = VersionedTable(spark, f"{path}/log")
-        self._periods = VersionedTable(spark, path, partition_by=["is_current"])
+        self._periods = VersionedTable(spark, path, partition_by=["closed_in"])
 
     def merge(self, observations: DataFrame, load: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Store a load. Returns each of its products with its first time as ``since``, and their periods from then."""
@@ -46,7 +46,8 @@ class PriceHistory:
         touched = self._log.read_newest_write().groupBy(*PRODUCT_KEY).agg(F.min("ingestion_time").alias("since"))
         touched = stage(touched)
         periods = stage(self._revised(touched) if self._periods.exists else _price_periods(self._log.read()))
-        self._periods.replace(touched, periods, "valid_to")
+        closed_in = F.coalesce(local_month("valid_to").cast("string"), F.lit("open"))
+        self._periods.replace(touched, periods.withColumn("closed_in", closed_in), "valid_to")
         return touched, periods
 
     def _revised(self, touched: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ class PriceHistory:
 
     def read(self) -> DataFrame:
         """All periods."""
-        return self._periods.read()
+        return self._periods.read().drop("closed_in")
 
 
 def price_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

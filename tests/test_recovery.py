@@ -142,7 +142,7 @@ def test_late_batches_split_and_join_price_periods(spark, tmp_path):
 def test_a_load_in_order_rewrites_no_closed_period(spark, tmp_path):
     history = PriceHistory(spark, str(tmp_path))
     history.merge(frame(spark, "price_listings", [listing(code, 100 + day, day) for code in "ab" for day in range(4)]))
-    closed = {file for file in history.read().inputFiles() if "/is_current=false/" in file}
+    closed = {file for file in history.read().inputFiles() if "/closed_in=open/" not in file}
     _, revised = history.merge(frame(spark, "price_listings", [listing("a", 103, 5), listing("b", 90, 5)]))
     assert closed and closed < set(history.read().inputFiles())
     assert values_of(revised, "code", "price", "observations") == [("a", 103, 2), ("b", 90, 1), ("b", 103, 1)]
