@@ -35,6 +35,14 @@ class Folder:
         """The bytes of all files in and below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def holds_data(self) -> bool:
+        """Whether any file in or below the folder has content. The search ends at the first."""
+        files = self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            if files.next().getLen():
+                return True
+        return False
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside; none if this one does not exist."""
         entries = self._fs.listStatus(self._path) if self.exists() else []

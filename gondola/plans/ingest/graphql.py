@@ -13,6 +13,7 @@ from gondola.plans.ingest.json_runs import (
     export_categories,
     read_log_and_runs,
     save_raw,
+    save_raw_beside,
     stage_category_lists,
     valid_categories,
     with_snapshot_name,
@@ -28,9 +29,9 @@ def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) ->
     folder = f"{output_dir}/graphql/categories"
     documents = stage_category_lists(responses, runs)
     # In valid JSON a line break can only be spacing, so removing it makes the response one line.
-    save_raw(documents.where("document IS NOT NULL"), folder, F.regexp_replace("body", r"[\r\n]+", ""), [])
+    readable, line = documents.where("document IS NOT NULL"), F.regexp_replace("body", r"[\r\n]+", "")
     roots = unwrap_items(documents.drop("body"), GRAPHQL.category_path, GRAPHQL.bare_list)
-    return export_categories(roots, folder)
+    return save_raw_beside(readable, folder, line, [], lambda: export_categories(roots, folder))
 
 
 def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The steps that the REST and GraphQL jobs share: collect, tag, save raw, validate and export."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,14 @@ def save_raw(records: DataFrame, folder: str, json_text: Column, order: Sequence
     write_snapshots(records, root, F.col("snapshot"), json_text, run_folders("retailer"), order)
 
 
+def save_raw_beside(
+    records: DataFrame, folder: str, json_text: Column, order: Sequence[str], export: Callable[[], DataFrame]
+) -> DataFrame:
+    """``save_raw`` of staged records while ``export`` runs. They are all saved, whatever it rejects or raises."""
+    _, exported = concurrently(records.sparkSession, lambda: save_raw(records, folder, json_text, order), export)
+    return exported
+
+
 def export_valid_runs(
     checked: DataFrame, valid: DataFrame, schema: Sequence[Field], folder: str, order: Sequence[str]
 ) -> DataFrame:

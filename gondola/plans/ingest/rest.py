@@ -17,7 +17,7 @@ from gondola.plans.ingest.json_runs import (
     export_categories,
     export_valid_runs,
     read_log_and_runs,
-    save_raw,
+    save_raw_beside,
     stage_category_lists,
     tag_products,
     valid_categories,
@@ -31,8 +31,7 @@ def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) ->
     """Save, validate and export the category lists of ``runs``; return those of the valid runs."""
     folder = f"{output_dir}/rest/categories"
     items = unwrap_items(stage_category_lists(responses, runs).drop("body"), REST.category_path, REST.bare_list)
-    save_raw(items, folder, F.to_json("item"), ["pos"])
-    return export_categories(items, folder)
+    return save_raw_beside(items, folder, F.to_json("item"), ["pos"], lambda: export_categories(items, folder))
 
 
 def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:
@@ -46,10 +45,12 @@ def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str
         checked = conform(tag_products(items), PRODUCT)
         return checked.select(*PRODUCT_COLUMNS, "category_key", "errors", "retailer", "snapshot", raw.alias("raw"))
 
+    def export() -> DataFrame:
+        valid = gate_batches(records.select(*PRODUCT_COLUMNS, "errors"), ["run_id"])
+        return export_valid_runs(records, valid, PRODUCT, folder, PRODUCT_ORDER)
+
     records = stage_products(responses, REST, work, describe)
-    save_raw(records, folder, F.col("raw"), PRODUCT_ORDER)
-    valid = gate_batches(records.select(*PRODUCT_COLUMNS, "errors"), ["run_id"])
-    return export_valid_runs(records, valid, PRODUCT, folder, PRODUCT_ORDER)
+    return save_raw_beside(records, folder, F.col("raw"), PRODUCT_ORDER, export)
 
 
 def rest_categories_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

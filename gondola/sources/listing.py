@@ -14,48 +14,44 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from gondola.filesystem import Folder
-from gondola.operators.batches import union_batches
-from gondola.workspace import stage
 
 # Tasks receive this code with their work, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64()})
-_LEVELS_PER_JOB = 3
+_DEALT_LEVELS = 3
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
 
 
-def _one_level_down(entries: DataFrame, root_uri: str) -> DataFrame:
-    """Replace every folder among ``entries`` by what it holds. A folder has no size, and its path ends in a slash."""
+def _contents(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
+    """Replace every folder among ``entries`` by what it holds. A folder has no size."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _open(root_uri)
         for batch in batches:
             yield batch.drop_null().cast(_ENTRIES)
             for folder in batch["path"].filter(batch["size"].is_null()).to_pylist():
-                found = filesystem.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
-                shown = [entry for entry in found if not entry.base_name.startswith(("_", "."))]
-                paths = [folder + entry.base_name + ("" if entry.is_file else "/") for entry in shown]
-                yield pa.record_batch([paths, [entry.size if entry.is_file else None for entry in shown]], _ENTRIES)
+                selector = FileSelector(f"{root}/{folder}", allow_not_found=True, recursive=recursive)
+                found = filesystem.get_file_info(selector)
+                sizes = [entry.size if entry.is_file else None for entry in found]
+                yield pa.record_batch([[entry.path.removeprefix(f"{root}/") for entry in found], sizes], _ENTRIES)
 
-    return entries.mapInArrow(descend, "path string, size bigint")
+    return entries.mapInArrow(descend, "path string, size bigint").where("NOT path RLIKE '(^|/)[._]'")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path below the folder, size) of every file in a tree. Names that start with ``_`` or ``.`` are hidden."""
+    """(path below the folder, size) of every file in a tree. Names that start with ``_`` or ``.`` are hidden.
+
+    The folders of the upper levels are dealt out over all tasks, which list whatever lies deeper.
+    """
     root_uri, tasks = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
-    unlisted, files = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size"), []
-    while not (files and unlisted.isEmpty()):
-        entries = _one_level_down(unlisted, root_uri)
-        for _ in range(_LEVELS_PER_JOB):
-            entries = _one_level_down(entries.repartition(tasks, "path"), root_uri)
-        entries = stage(entries)
-        unlisted = entries.where("size IS NULL")
-        files.append(entries.where("size IS NOT NULL"))
-    return union_batches(*files)
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    for _ in range(_DEALT_LEVELS):
+        entries = _contents(entries, root_uri, recursive=False).repartition(tasks, "path")
+    return _contents(entries, root_uri, recursive=True).where("size IS NOT NULL")
 
 
 def existing_paths(paths: DataFrame, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def read_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     levels = [*folders, "snapshot"]
     schema = ", ".join(f"{name} string" for name in ["value", *levels])
     lines = spark.read.schema(schema).text(root)
-    if not Folder(spark, root).size():
+    if not Folder(spark, root).holds_data():
         # Without any snapshot, the text reader takes the folder levels for columns and refuses them.
         lines = lines.limit(0)
     return with_document(lines, F.col("value")).select(*levels, extract_path("").alias("item"))
