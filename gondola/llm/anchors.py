@@ -13,6 +13,8 @@ from gondola.llm.arrays import offsets_of, run_lengths
 from gondola.llm.suffix_sort import HASH_BASE, powers_of, prefix_hashes
 
 _POSITION_BITS = np.uint64(2**32 - 1)
+# Hashing takes some forty bytes per window, which at this size still fit the processor's cache.
+_WINDOWS_PER_PASS = 2**15
 
 
 class Segments(NamedTuple):
@@ -57,32 +59,32 @@ def _without_recurrences(segments: Segments, data: np.ndarray) -> Segments:
     return segments.select(is_kept)
 
 
-class Segmenter:
+class Segmenter(NamedTuple):
     """Cuts texts of at least ``window`` bytes into segments; a window chooses among ``choices`` grams."""
 
-    def __init__(self, window: int, choices: int):
-        self._window, self._choices = window, choices
-        self._powers = self._inverse_powers = np.zeros(0, np.uint64)
-
-    def _gram_hashes(self, data: np.ndarray) -> np.ndarray:
-        if len(self._powers) < len(data):
-            self._powers = powers_of(HASH_BASE, len(data))
-            self._inverse_powers = powers_of(pow(HASH_BASE, -1, 2**64), len(data)) * np.uint64(HASH_BASE)
-        sums, gram = prefix_hashes(data, self._powers), self._window - self._choices + 1
-        return (sums[gram:] - sums[:-gram]) * self._inverse_powers[: len(sums) - gram]
+    window: int
+    choices: int
+
+    def _anchor_changes(self, data: np.ndarray) -> np.ndarray:
+        """Three rows: each window that has another anchor than the one before, that anchor's place and its hash."""
+        span, gram, found = _WINDOWS_PER_PASS + self.window - 1, self.window - self.choices + 1, []
+        powers = powers_of(HASH_BASE, span)
+        unshift = powers_of(pow(HASH_BASE, -1, 2**64), span) * np.uint64(HASH_BASE)
+        for origin in range(0, len(data) - self.window + 1, _WINDOWS_PER_PASS):
+            sums = prefix_hashes(data[origin : origin + span], powers)
+            hashes = (sums[gram:] - sums[:-gram]) * unshift[: len(sums) - gram]
+            chosen = _sliding_minima(hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), self.choices)
+            starts = offsets_of(run_lengths(chosen))[:-1]
+            pivots = (chosen[starts] & _POSITION_BITS).astype(np.int64)
+            found.append([origin + starts, origin + pivots, hashes[pivots].view(np.int64)])
+        changes = np.hstack(found)
+        return changes[:, np.diff(changes[1], prepend=-1) != 0]
 
     def segments(self, data: np.ndarray, offsets: np.ndarray) -> Segments:
         """The segments, in order, of texts that lie end to end in ``data``."""
-        hashes = self._gram_hashes(data)
-        ranked = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-        chosen = _sliding_minima(ranked, self._choices)
-
-        windows_end = offsets[1:] - self._window + 1
-        is_cut = np.concatenate([[True], chosen[1:] != chosen[:-1], [True]])
-        is_cut[offsets[:-1]] = is_cut[windows_end] = True
-        cuts = np.flatnonzero(is_cut)
+        changes, windows_end = self._anchor_changes(data), offsets[1:] - self.window + 1
+        cuts = np.unique(np.concatenate([changes[0], offsets[:-1], windows_end]))
         starts, texts = cuts[:-1], np.searchsorted(offsets, cuts[:-1], side="right") - 1
-        pivots = (chosen[starts] & _POSITION_BITS).astype(np.int64)
-        ends = cuts[1:] + self._window - 1
-        found = Segments(texts, hashes[pivots].view(np.int64), starts, pivots, ends, np.zeros_like(starts))
+        _, pivots, anchors = changes[:, np.searchsorted(changes[0], starts, side="right") - 1]
+        found = Segments(texts, anchors, starts, pivots, cuts[1:] + self.window - 1, np.zeros_like(starts))
         return _without_recurrences(found.select(starts < windows_end[texts]), data)

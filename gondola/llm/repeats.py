@@ -23,9 +23,6 @@ from gondola.workspace import stage
 MIN_REPEAT_BYTES = 400
 SUFFIXES_PER_ANCHOR = 4_096
 
-# Hashing takes some forty bytes per byte of text, which at this size still fit the processor's cache.
-_HASHED_BYTES = 2**16
-
 _SEGMENTS = "piece bigint, anchor bigint, origin bigint, pivot bigint, tail bigint, content binary"
 
 
@@ -36,7 +33,7 @@ def _anchors(content: Column, segmenter: Segmenter) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def anchors(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_slice(texts[rows]) for rows in byte_slices(texts, _HASHED_BYTES)])
+        return pa.concat_arrays([of_slice(texts[rows]) for rows in byte_slices(texts)])
 
     return anchors(content)
 
@@ -54,7 +51,7 @@ def _cut_segments(pieces: DataFrame, wanted: str, segmenter: Segmenter) -> DataF
         return pa.record_batch({**owner, **place, "content": contents})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (of_slice(batch[rows]) for batch in batches for rows in byte_slices(batch["content"], _HASHED_BYTES))
+        return (of_slice(batch[rows]) for batch in batches for rows in byte_slices(batch["content"]))
 
     return pieces.where(F.size(wanted) > 0).select("piece", wanted, "content").mapInArrow(cut, _SEGMENTS)
 
