@@ -35,6 +35,9 @@ _SCREENING_MARGIN = 0.12
 # Every set weighs this many shingles more, which also bounds the number of short sets in a block.
 _SET_OVERHEAD = 200
 
+_IS_HOST = "reach >= size"
+_MAY_MEET_HOST = "host_size <= least(size, reach) AND size <= host_reach"
+
 
 def _profile(text: Column, n: int, screened_share: float) -> Column:
     """A set's size and digest, and those of its shingles whose hash lies in the screened share of all hashes."""
@@ -112,11 +115,16 @@ def _in_shifts(rows: DataFrame, group: str, shingles_per_block: int) -> DataFram
     return stage(sized.withColumn("shift", F.pmod(F.xxhash64("node"), "shifts")).drop("shifts"))
 
 
+def _host_limits() -> list[Column]:
+    """Aggregates over hosts, the postings by which a set can be the smaller of a link, for ``_MAY_MEET_HOST``."""
+    return [F.min("size").alias("host_size"), F.max("reach").alias("host_reach")]
+
+
 def _residents(prefixes: DataFrame, shingles_per_block: int) -> DataFrame:
-    """(node, leader, block) for the sets whose prefix meets the part of another's that smaller sets are found by."""
-    candidate = F.when(F.col("reach") >= F.col("size"), F.struct("oddness", "node"))
-    leaders = prefixes.groupBy("shingle").agg(F.min(candidate).alias("leader"), F.count("*").alias("holders"))
-    led = look_up(prefixes, leaders.where("holders > 1 AND leader IS NOT NULL"), ["shingle"])
+    """(node, leader, block) for the sets that are a host or may meet one."""
+    leader = F.min(F.struct("oddness", "node")).alias("leader")
+    leaders = prefixes.where(_IS_HOST).groupBy("shingle").agg(leader, *_host_limits())
+    led = look_up(prefixes, leaders, ["shingle"]).where(_MAY_MEET_HOST)
     followers = stage(led.groupBy("node", "size").agg(F.min("leader")["node"].alias("leader")))
     housed = _in_shifts(followers, "leader", shingles_per_block)
     return housed.select("node", "leader", F.xxhash64("leader", "shift").alias("block"))
@@ -129,17 +137,13 @@ def _visits(prefixes: DataFrame, residents: DataFrame) -> DataFrame:
     """
     postings = prefixes.join(residents, "node")
     hosts = (
-        postings.where("reach >= size")
+        postings.where(_IS_HOST)
         .groupBy("shingle", F.col("block").alias("host"))
-        .agg(
-            F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
-            F.min("size").alias("host_size"),
-            F.max("reach").alias("host_reach"),
-        )
+        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"), *_host_limits())
     )
     routes = look_up(postings.select("shingle", "label").distinct(), hosts, ["shingle"])
     routed = postings.join(routes.where("NOT label <=> only_label"), ["shingle", "label"])
-    possible = routed.where("host != block AND host_size <= least(size, reach) AND size <= host_reach")
+    possible = routed.where(f"host != block AND {_MAY_MEET_HOST}")
     return stage(possible.select("node", "size", "label", F.col("host").alias("block")).distinct())
 
 
