@@ -97,6 +97,14 @@ def scan_products(responses: DataFrame, source: JsonSource, work_list: DataFrame
     return unwrap_items(_with_documents(pages, responses), source.product_path, source.bare_list).drop("body")
 
 
+def _beyond_first_gap(pages: DataFrame) -> DataFrame:
+    """Those of distinct product pages that counting up from page 1 of their scan never reaches."""
+    numbers = "stack(3, 1L, false, page_no + 1L, false, bigint(page_no), true) AS (number, is_there)"
+    expected = pages.selectExpr(*SCAN_KEY, numbers).groupBy(*SCAN_KEY, "number").agg(F.expr("any(is_there) AS found"))
+    gaps = expected.where("number > 0 AND NOT found").groupBy(*SCAN_KEY).agg(F.min("number").alias("first_gap"))
+    return look_up(pages, gaps, SCAN_KEY).where("page_no NOT BETWEEN 1 AND first_gap").select(*PRODUCT_PAGE_KEY)
+
+
 def stage_products(
     responses: DataFrame, source: JsonSource, work_list: DataFrame, describe: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -108,9 +116,8 @@ def stage_products(
     latest = product_pages(responses).select(*PRODUCT_PAGE_KEY, "response_id").join(work_list, SCAN_KEY)
     items = unwrap_items_with_json(_with_documents(latest, responses), source.product_path, source.bare_list)
     records = stage(describe(items.drop("body")))
-    filled = records.where("pos = 0").selectExpr(*PRODUCT_PAGE_KEY, "'ok' AS state", "1 AS records")
-    stranded = look_up(filled, scan_progress(filled), SCAN_KEY).where("page_no NOT BETWEEN 1 AND pages_read")
-    return records.join(broadcast_if_small(stranded.select(*PRODUCT_PAGE_KEY)), PRODUCT_PAGE_KEY, "left_anti")
+    stranded = _beyond_first_gap(records.where("pos = 0").select(*PRODUCT_PAGE_KEY))
+    return records.join(broadcast_if_small(stranded), PRODUCT_PAGE_KEY, "left_anti")
 
 
 def summarise_pages(responses: DataFrame, source: JsonSource, **summaries: Column) -> DataFrame:

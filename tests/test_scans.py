@@ -53,9 +53,10 @@ def test_only_an_empty_failed_or_missing_page_ends_a_scan(spark):
     rows += [page("gap", 1, 2), page("gap", 3, 2), page("headless", 2, 2)]
     rows += [page("spoilt", 1, 1), page("spoilt", 2, 1), page("spoilt", 2, 1, status=500), page("spoilt", 3, 1)]
     rows += [page("mended", 1, 9, error="reset"), *[page("mended", 1, 3)] * 2]
+    rows += [page("odd numbers", n, 1) for n in (-3, 0, 1, 2**31 - 1)]
     for scan in (scan_products, staged_scan):
         collected = scan(frame(spark, REST.table, rows), REST).groupBy("category_key").count()
-        assert dict(values_of(collected)) == {"short": 53, "gap": 2, "spoilt": 1, "mended": 3}
+        assert dict(values_of(collected)) == {"short": 53, "gap": 2, "spoilt": 1, "mended": 3, "odd numbers": 1}
 
 
 def test_record_texts_are_whole_single_lines(spark):
