@@ -25,7 +25,7 @@ _OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, dat
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command per job; a job's plain keyword arguments become its options."""
-    parser = argparse.ArgumentParser(prog="gondola", description="Run one catalogue or price job on Spark.")
+    parser = argparse.ArgumentParser(prog="gondola", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
