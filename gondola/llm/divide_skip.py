@@ -57,8 +57,8 @@ class InvertedLists:
                 if (place := bisect_left(members, target, place, end)) < end:
                     heapq.heappush(heap, (members[place], place, end))
 
-    def search(self, query: np.ndarray, required: np.ndarray, is_wanted: np.ndarray) -> Iterator[int]:
-        """The wanted sets that share their ``required`` number of tokens with the query, in ascending order.
+    def search(self, query: np.ndarray, required: np.ndarray, is_wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The wanted sets that share their ``required`` number of tokens with the query, ascending, and their overlaps.
 
         The caller may clear entries of ``is_wanted`` between results, and the merge then jumps over them.
         """
@@ -70,8 +70,8 @@ class InvertedLists:
         lists = lists[np.argsort(-self._lengths[lists])]
         long_count = min(threshold - 1, int(threshold / (_PROBE_COST * math.log2(self._lengths[lists[0]]) + 1)))
         for member, count in self._merge_skip(lists[long_count:], threshold - long_count, is_wanted):
-            if count + self._probe(lists[:long_count], member) >= required[member]:
-                yield member
+            if (overlap := count + self._probe(lists[:long_count], member)) >= required[member]:
+                yield member, overlap
 
 
 def _parity_bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -83,30 +83,48 @@ def _parity_bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return bitmaps.reshape(-1, words).view(np.uint64)
 
 
-def spanning_links(
-    tokens: np.ndarray, sizes: np.ndarray, labels: np.ndarray, visitors: int, queries: int, threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Pairs of labels that connect all sets whose Jaccard similarity reaches ``threshold``.
-
-    The non-empty sets lie end to end in ``tokens``. All but the first ``visitors`` are indexed, and each of the
-    first ``queries`` is searched among the indexed sets after it. Sets with one label are known to be connected
-    and are not compared, so a group of n near copies takes n verifications and not n squared.
-    """
-    offsets, labels, bitmaps = offsets_of(sizes), labels.copy(), _parity_bitmaps(tokens, sizes)
-    index = InvertedLists(tokens[offsets[visitors] :], sizes[visitors:])
-    member_sizes, member_labels = sizes[visitors:], labels[visitors:]
-    share = threshold / (1 + threshold)
-    for query in range(queries):
-        together = sizes[query] + member_sizes
-        required = -(-together * share.numerator // share.denominator)
-        is_wanted = (member_labels != labels[query]) & (required <= np.minimum(sizes[query], member_sizes))
-        is_wanted[: max(0, query - visitors)] = False
+class Tile:
+    """Non-empty sets that lie end to end in ``tokens``. All but the first ``visitors`` are its indexed members."""
+
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, labels: np.ndarray, visitors: int, threshold: Fraction):
+        self._tokens, self._sizes, self._labels, self._visitors = tokens, sizes, labels, visitors
+        self._offsets, self._bitmaps = offsets_of(sizes), _parity_bitmaps(tokens, sizes)
+        self._index = InvertedLists(tokens[self._offsets[visitors] :], sizes[visitors:])
+        self._share = threshold / (1 + threshold)
+
+    def _partners(self, query: int, is_wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The wanted members whose Jaccard similarity with a set reaches the threshold, and their overlaps."""
+        size, member_sizes = self._sizes[query], self._sizes[self._visitors :]
+        together = size + member_sizes
+        required = -(-together * self._share.numerator // self._share.denominator)
+        is_wanted &= required <= np.minimum(size, member_sizes)
         others = np.flatnonzero(is_wanted)
-        differing = np.bitwise_count(bitmaps[visitors + others] ^ bitmaps[query]).sum(axis=1, dtype=np.int64)
-        is_wanted[others] = differing <= (together - 2 * required)[others]
-        if not is_wanted.any():
-            continue
-        for member in index.search(tokens[offsets[query] : offsets[query + 1]], required, is_wanted):
-            yield labels[query], member_labels[member]
-            is_reached = labels == member_labels[member]
-            labels[is_reached], is_wanted[is_reached[visitors:]] = labels[query], False
+        differing = np.bitwise_count(self._bitmaps[self._visitors + others] ^ self._bitmaps[query])
+        is_wanted[others] = differing.sum(axis=1, dtype=np.int64) <= (together - 2 * required)[others]
+        if is_wanted.any():
+            yield from self._index.search(self._tokens[self._offsets[query] :][:size], required, is_wanted)
+
+    def spanning_links(self, queries: int) -> Iterator[tuple[int, int, int]]:
+        """Just enough links (label, other label, overlap) to connect the first ``queries`` sets with their partners.
+
+        Each is searched among the members after it. Sets with one label are known to be connected and are not
+        compared, so a group of n near copies takes n verifications and not n squared.
+        """
+        labels = self._labels.copy()
+        member_labels = labels[self._visitors :]
+        for query in range(queries):
+            is_wanted = member_labels != labels[query]
+            is_wanted[: max(0, query - self._visitors)] = False
+            for member, overlap in self._partners(query, is_wanted):
+                yield labels[query], member_labels[member], overlap
+                is_reached = labels == member_labels[member]
+                labels[is_reached], is_wanted[is_reached[self._visitors :]] = labels[query], False
+
+    def all_links(self, queries: int) -> Iterator[tuple[int, int, int]]:
+        """Every link from one of the first ``queries`` sets to a member that is smaller, by size and then by label."""
+        member_sizes, member_labels = self._sizes[self._visitors :], self._labels[self._visitors :]
+        for query in range(queries):
+            size, label = self._sizes[query], self._labels[query]
+            is_smaller = (member_sizes < size) | ((member_sizes == size) & (member_labels < label))
+            for member, overlap in self._partners(query, is_smaller):
+                yield label, member_labels[member], overlap

@@ -1,4 +1,4 @@
-"""Groups of documents linked by the Jaccard similarity of their word shingles, found without approximation.
+"""Groups and pairs of documents linked by the Jaccard similarity of their word shingles, found without approximation.
 
 1. Equal sets collapse into one, and sets with too many shingles of their own to have a link are put aside.
 2. The others are ordered rarest shingle first. Two linked sets must share a shingle of their prefixes.
@@ -11,8 +11,11 @@ probability of about n² / 2^64.
 """
 
 import hashlib
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.arrays import as_lists, byte_slices, offsets_of, run_lengths, whole_groups
-from gondola.llm.divide_skip import spanning_links
+from gondola.llm.divide_skip import Tile
 from gondola.llm.frames import digest, pack, text_or_empty, unpack
 from gondola.llm.shingles import shingle_set, shingle_sets
 from gondola.operators.batches import look_up, union_batches
@@ -34,10 +37,13 @@ SHINGLES_PER_BLOCK = 500_000
 _SCREENING_MARGIN = 0.12
 # Every set weighs this many shingles more, which also bounds the number of short sets in a block.
 _SET_OVERHEAD = 200
+_LINKS_PER_BATCH = 100_000
 
 _IS_HOST = "reach >= size"
 _MAY_MEET_HOST = "host_size <= least(size, reach) AND size <= host_reach"
 
+_Finder = Callable[[Tile, int], Iterator[tuple[int, int, int]]]
+
 
 def _profile(text: Column, n: int, screened_share: float) -> Column:
     """A set's size and digest, and those of its shingles whose hash lies in the screened share of all hashes."""
@@ -121,13 +127,13 @@ def _host_limits() -> list[Column]:
 
 
 def _residents(prefixes: DataFrame, shingles_per_block: int) -> DataFrame:
-    """(node, leader, block) for the sets that are a host or may meet one."""
+    """(node, label, leader, block) for the sets that are a host or may meet one. Each is its own label."""
     leader = F.min(F.struct("oddness", "node")).alias("leader")
     leaders = prefixes.where(_IS_HOST).groupBy("shingle").agg(leader, *_host_limits())
     led = look_up(prefixes, leaders, ["shingle"]).where(_MAY_MEET_HOST)
     followers = stage(led.groupBy("node", "size").agg(F.min("leader")["node"].alias("leader")))
     housed = _in_shifts(followers, "leader", shingles_per_block)
-    return housed.select("node", "leader", F.xxhash64("leader", "shift").alias("block"))
+    return housed.select("node", F.col("node").alias("label"), "leader", F.xxhash64("leader", "shift").alias("block"))
 
 
 def _visits(prefixes: DataFrame, residents: DataFrame) -> DataFrame:
@@ -147,65 +153,128 @@ def _visits(prefixes: DataFrame, residents: DataFrame) -> DataFrame:
     return stage(possible.select("node", "size", "label", F.col("host").alias("block")).distinct())
 
 
-def _search(seats: DataFrame, sets: DataFrame, threshold: Fraction, among_members: bool) -> DataFrame:
-    """The pairs of labels that T-occurrence search links, given seats (tile, is_member, node, label)."""
+def _search(seats: DataFrame, sets: DataFrame, threshold: Fraction, find: _Finder, among_members: bool) -> DataFrame:
+    """The links (label, other, overlap) that ``find`` gives for seats (tile, is_member, node, label)."""
 
-    def links_in(tile: pa.RecordBatch) -> list[tuple[int, int]]:
-        tokens, sizes = tile["shingles"].flatten().to_numpy(), tile["size"].to_numpy()
-        visitors = len(tile) - pc.sum(tile["is_member"]).as_py()
-        queries = len(tile) if among_members else visitors
-        return list(spanning_links(tokens, sizes, tile["label"].to_numpy(), visitors, queries, threshold))
+    def links_in(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
+        visitors = len(rows) - pc.sum(rows["is_member"]).as_py()
+        tokens, sizes, labels = rows["shingles"].flatten().to_numpy(), rows["size"].to_numpy(), rows["label"].to_numpy()
+        return find(Tile(tokens, sizes, labels, visitors, threshold), len(rows) if among_members else visitors)
 
-    def search(batches):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):
             tiles = pairwise(offsets_of(run_lengths(rows["tile"].to_numpy())))
-            links = np.array([link for start, end in tiles for link in links_in(rows[start:end])], np.int64)
-            yield pa.record_batch(list(links.reshape(-1, 2).T), ["label", "other"])
+            links = (link for start, end in tiles for link in links_in(rows[start:end]))
+            while some := list(islice(links, _LINKS_PER_BATCH)):
+                yield pa.record_batch(list(np.array(some, np.int64).T), ["label", "other", "overlap"])
 
     tiles = seats.join(sets, "node").repartition("tile").sortWithinPartitions("tile", "is_member")
-    return tiles.mapInArrow(search, "label bigint, other bigint")
+    return tiles.mapInArrow(search, "label bigint, other bigint, overlap bigint")
 
 
 def _seats(rows: DataFrame, tile: Column, is_member: bool) -> DataFrame:
     return rows.select(tile.alias("tile"), F.lit(is_member).alias("is_member"), "node", "label")
 
 
+def _seats_abroad(visits: DataFrame, residents: DataFrame, shingles_per_block: int) -> DataFrame:
+    """Tiles in which a block's residents meet its visitors, one shift at a time."""
+    visitors, tile = _in_shifts(visits, "block", shingles_per_block), F.xxhash64("block", "shift")
+    hosts = residents.join(visitors.select("block", "shift").distinct(), "block")
+    return union_batches(_seats(hosts, tile, True), _seats(visitors, tile, False))
+
+
 def _relabelled(residents: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links).withColumnRenamed("node", "label")
+    components = connected_components(links.select("label", "other")).withColumnRenamed("node", "label")
     joined = residents.join(components, "label", "left")
     return stage(joined.select("node", "block", F.coalesce("component", "label").alias("label")))
 
 
 def _label_sets(sets: DataFrame, threshold: Fraction, shingles_per_block: int) -> DataFrame:
     """(node, label) for sets (node, size, shingles); connected sets get one label, and lone ones may get no row."""
+    search = partial(_search, sets=sets, threshold=threshold, find=Tile.spanning_links)
     prefixes = _prefix_postings(sets, threshold)
-    residents = _residents(prefixes, shingles_per_block).withColumn("label", F.col("node"))
+    residents = _residents(prefixes, shingles_per_block)
     leaders = residents.selectExpr("block", "leader AS node", "leader AS label").distinct()
     at_home = union_batches(_seats(residents, F.col("block"), True), _seats(leaders, F.col("block"), False))
-    residents = _relabelled(residents, _search(at_home, sets, threshold, among_members=True))
+    residents = _relabelled(residents, search(at_home, among_members=True))
 
     visits = _visits(prefixes, residents)
     if not visits.isEmpty():
-        visitors, tile = _in_shifts(visits, "block", shingles_per_block), F.xxhash64("block", "shift")
-        hosts = residents.join(visitors.select("block", "shift").distinct(), "block")
-        abroad = union_batches(_seats(hosts, tile, True), _seats(visitors, tile, False))
-        residents = _relabelled(residents, _search(abroad, sets, threshold, among_members=False))
+        abroad = _seats_abroad(visits, residents, shingles_per_block)
+        residents = _relabelled(residents, search(abroad, among_members=False))
     return residents.select("node", "label")
 
 
-def _labelled_rows(docs: DataFrame, n: int, similarity: float, shingles_per_block: int) -> DataFrame:
-    """(doc_id, text_key, size, label) per document."""
+def _link_sets(sets: DataFrame, threshold: Fraction, shingles_per_block: int) -> DataFrame:
+    """Every link (label, other, overlap) between sets (node, size, shingles), once. A label is a node."""
+    search = partial(_search, sets=sets, threshold=threshold, find=Tile.all_links)
+    prefixes = _prefix_postings(sets, threshold)
+    residents = _residents(prefixes, shingles_per_block)
+    at_home = _seats(residents, F.col("block"), True)
+    abroad = _seats_abroad(_visits(prefixes, residents), residents, shingles_per_block)
+    return stage(union_batches(search(at_home, among_members=True), search(abroad, among_members=False)))
+
+
+def _checked_threshold(n: int, similarity: float) -> Fraction:
     if n < 1 or not 0 < similarity <= 1:
         raise ValueError("Shingles need at least one word, and the similarity must lie in (0, 1].")
-    threshold = Fraction(similarity).limit_denominator(10**6)
-    rows = _screened_rows(docs, n, threshold)
+    return Fraction(similarity).limit_denominator(10**6)
+
+
+def _linkable_sets(docs: DataFrame, rows: DataFrame, n: int) -> DataFrame:
+    """(node, size, shingles) for those of the ``_screened_rows`` that may have a link."""
     suspects = broadcast_if_small(rows.where("may_link").select("text_key", "node", "size"))
     texts = docs.select(digest(text_or_empty()).alias("text_key"), "text").join(suspects, "text_key")
-    sets = stage(texts.dropDuplicates(["node"]).select("node", "size", shingle_set(F.col("text"), n).alias("shingles")))
-    labelled = rows.join(_label_sets(sets, threshold, shingles_per_block), "node", "left")
+    return stage(texts.dropDuplicates(["node"]).select("node", "size", shingle_set(F.col("text"), n).alias("shingles")))
+
+
+def _labelled_rows(docs: DataFrame, n: int, similarity: float, shingles_per_block: int) -> DataFrame:
+    """(doc_id, text_key, size, label) per document."""
+    threshold = _checked_threshold(n, similarity)
+    rows = _screened_rows(docs, n, threshold)
+    labelled = rows.join(_label_sets(_linkable_sets(docs, rows, n), threshold, shingles_per_block), "node", "left")
     return labelled.select("doc_id", "text_key", "size", F.coalesce("label", "node").alias("label"))
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` (class_id, other_class_id, similarity) and ``members`` (doc_id, n_shingles, class_id, n_links)."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, n: int = 5, similarity: float = 0.8, shingles_per_block: int = SHINGLES_PER_BLOCK
+) -> SimilarPairs:
+    """The links behind ``similarity_groups``, with their Jaccard similarities.
+
+    Rows with equal sets form a class, named by its smallest doc_id, so copies are never expanded into pairs.
+    Two linked classes are listed once, the smaller name first. ``n_links`` counts the other rows that a row is
+    linked with, those of its own class included. A row without words has no class and no links, and a class
+    whose ids are all null has a null name. Other odd rows are treated as in ``similarity_groups``.
+
+    The work grows with the pairs returned. To only group many near copies, ``similarity_groups`` is far cheaper.
+    """
+    threshold = _checked_threshold(n, similarity)
+    rows = _screened_rows(docs, n, threshold)
+    links = _link_sets(_linkable_sets(docs, rows, n), threshold, shingles_per_block)
+    by_set = rows.where("size > 0").groupBy("node", "size")
+    classes = stage(by_set.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")))
+
+    def end(key: str, name: str) -> DataFrame:
+        return classes.select(F.col("node").alias(key), F.struct("class_id", "size", "copies").alias(name))
+
+    named = links.join(end("label", "one"), "label").join(end("other", "two"), "other")
+    names = F.sort_array(F.array("one.class_id", "two.class_id"))
+    jaccard = F.expr("overlap / (one.size + two.size - overlap) AS similarity")
+    partners = named.selectExpr("stack(2, label, two.copies, other, one.copies) AS (node, partners)")
+    counted = classes.join(partners.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
+    members = look_up(rows, counted.drop("size"), ["node"], "left").selectExpr(
+        "doc_id", "size AS n_shingles", "class_id", "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links"
+    )
+    return SimilarPairs(named.select(names[0].alias("class_id"), names[1].alias("other_class_id"), jaccard), members)
+
+
 def similarity_groups(
     docs: DataFrame, n: int = 5, similarity: float = 0.8, shingles_per_block: int = SHINGLES_PER_BLOCK
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from gondola.llm.divide_skip import InvertedLists, spanning_links
-from gondola.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from gondola.llm.divide_skip import InvertedLists, Tile
+from gondola.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from gondola.llm.queries import near_duplicate_groups
 from tests.llm.corpora import (
     assert_keeps_clashing_columns,
@@ -36,13 +37,13 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_occurrences():
     for query in sets[:40]:
         required, is_wanted = rng.integers(1, 18) + rng.integers(0, 3, 300), rng.random(300) < 0.8
         overlaps = np.array([len(np.intersect1d(query, one)) for one in sets])
-        expected = np.flatnonzero(is_wanted & (overlaps >= required)).tolist()
+        expected = [(member, overlaps[member]) for member in np.flatnonzero(is_wanted & (overlaps >= required))]
         assert list(index.search(query, required, is_wanted)) == expected
 
 
 def test_a_group_of_near_copies_is_spanned_without_its_pairs():
     tokens = np.concatenate([np.append(np.arange(50), 50 + own) for own in range(500)])
-    assert len(list(spanning_links(tokens, np.full(500, 51), np.arange(500), 0, 500, Fraction(9, 10)))) == 499
+    assert len(list(Tile(tokens, np.full(500, 51), np.arange(500), 0, Fraction(9, 10)).spanning_links(500))) == 499
 
 
 def test_odd_rows_and_links_exactly_at_the_threshold(spark):
@@ -70,6 +71,32 @@ def test_chains_and_crowds_over_many_blocks_lose_no_link(spark, n, similarity):
     assert_same_rows(rows_of(groups), expected_groups(rows, n, similarity))
 
 
+def test_pairs_and_link_counts_over_many_blocks_equal_those_of_all_pairs(spark):
+    rng = random.Random(12)
+    crowd, tie, long_text = prose(rng, 70), prose(rng, 7), prose(rng, 20_000)
+    texts = [None, "", " ", tie, tie.rsplit(" ", 1)[0], long_text, edited(rng, long_text, 50), crowd, f" {crowd}"]
+    texts += [f"{edited(rng, crowd, rng.randint(1, 2))} {prose(rng, rng.randint(0, 3))}" for _ in range(90)]
+    rows = [*enumerate(texts), (7, crowd), (None, tie), (None, "alone"), (3, "another text")]
+    sets = [frozenset(shingles_of(text, 3)) for _, text in rows]
+    ids = {one: {row[0] for row, other in zip(rows, sets, strict=True) if other == one} for one in sets if one}
+    names = {one: min(found - {None}, default=None) for one, found in ids.items()}
+
+    def are_linked(one: frozenset, other: frozenset) -> bool:
+        return bool(one) and 5 * len(one & other) >= 4 * (len(one) + len(other) - len(one & other))
+
+    def pair(one: frozenset, other: frozenset) -> dict:
+        first, second = sorted((names[one], names[other]))
+        return {"class_id": first, "other_class_id": second, "similarity": len(one & other) / len(one | other)}
+
+    def member(row: tuple, one: frozenset) -> dict:
+        n_links = sum(are_linked(one, other) for other in sets) - bool(one)
+        return {"doc_id": row[0], "n_shingles": len(one), "class_id": names.get(one), "n_links": n_links}
+
+    found = similar_pairs(with_clashing_columns(table(spark, rows)), 3, 0.8, shingles_per_block=3_000)
+    assert_same_rows(rows_of(found.pairs), [pair(*both) for both in combinations(names, 2) if are_linked(*both)])
+    assert_same_rows(rows_of(found.members), list(map(member, rows, sets)))
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(11)
     text, other = prose(rng, 200), prose(rng, 200)
@@ -84,6 +111,10 @@ def test_no_documents_form_no_groups(spark):
     assert drop_near_duplicates(table(spark, [])).isEmpty()
 
 
+def test_no_documents_form_no_pairs(spark):
+    assert all(result.isEmpty() for result in similar_pairs(table(spark, [])))
+
+
 def test_the_sample_groups_equal_those_of_all_pairs(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents")]
     assert_same_rows(rows_of(near_duplicate_groups(spark, sample_dir)), expected_groups(rows, 3, "0.9"))
