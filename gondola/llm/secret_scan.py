@@ -3,6 +3,9 @@
 Each rule's pattern yields a Boolean query over trigrams. Posting lists are bitmaps over blocks of 64
 document ids, so answering a query is bitwise arithmetic and a common trigram is never a hot key. A pattern
 then runs only on the documents that its query leaves; a rule without mandatory trigrams runs on all.
+
+A single scan indexes just the trigrams that its rules ask for. A corpus that is scanned again whenever a rule
+is added can keep an index of all its trigrams instead.
 """
 
 from collections.abc import Collection, Sequence
@@ -18,6 +21,9 @@ from gondola.llm.trigram_query import EVERY_TEXT, AllOf, Query, trigram_query, t
 from gondola.workspace import broadcast_if_small
 
 _BLOCK_BITS = 6
+# Stretches of ASCII that overlap by two characters, so that a long text's trigrams are never held all at once.
+_STRETCH = r"(?=(\p{ASCII}{3,4098}))\p{ASCII}{1,4096}"
+_TRIGRAM = "(?s)(?=(...))"
 _RANKED_SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
@@ -65,6 +71,10 @@ def _index_place() -> dict[str, Column]:
     return {"block": F.shiftright(doc_id, _BLOCK_BITS), "bit": bit}
 
 
+def _postings(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("trigram", "block").agg(F.bit_or("bit").alias("members"))
+
+
 def trigram_postings(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
     """The inverted index (trigram, block, members) of the lower-cased texts, for the given trigrams.
 
@@ -72,9 +82,20 @@ def trigram_postings(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
     """
     vocabulary = F.lit(sorted(trigrams)).cast("array<string>")
     held = let(F.lower("text"), lambda text: F.filter(vocabulary, lambda trigram: text.contains(trigram)))
-    place = [value.alias(name) for name, value in _index_place().items()]
-    occurrences = docs.select(*place, F.explode_outer(held).alias("trigram")).dropna()
-    return occurrences.groupBy("trigram", "block").agg(F.bit_or("bit").alias("members"))
+    placed = docs.select("doc_id", "text").withColumns(_index_place())
+    return _postings(placed.select("block", "bit", F.explode_outer(held).alias("trigram")).dropna())
+
+
+def trigram_index(docs: DataFrame) -> DataFrame:
+    """The ``trigram_postings`` of every ASCII trigram, which serve any rules. Null and short texts have none.
+
+    Each task's rows are sorted, so that a scan of the stored index skips the trigrams that it does not need.
+    The indexes of several batches of documents may simply be stacked.
+    """
+    stretches = F.explode_outer(F.regexp_extract_all(F.lower("text"), F.lit(_STRETCH))).alias("stretch")
+    trigrams = F.explode_outer(F.regexp_extract_all("stretch", F.lit(_TRIGRAM))).alias("trigram")
+    placed = docs.select("doc_id", stretches).withColumns(_index_place())
+    return _postings(placed.select("block", "bit", trigrams).dropna()).sortWithinPartitions("trigram", "block")
 
 
 def _members_meeting(query: Query, postings: Column) -> Column:
@@ -126,21 +147,28 @@ def _verified_spans(text: Column, rule: Rule, rank: int) -> Column:
     return let(F.regexp_extract_all(text, pattern, 0), locate)
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
     """Add ``secrets`` to documents (doc_id, text): an array of (kind, start, end), by start and then by rule.
 
     Positions count code points from 0, the end excluded. One rule's matches are leftmost and do not overlap;
     those of different rules may. A null or empty text has no secrets, and a text of any length is read whole.
     Every row is judged by its own text, also if its id is null or repeated, and no rows give no rows. Other
     columns are kept; one named ``secrets`` is replaced.
+
+    A stored ``trigram_index`` saves one pass over the texts. It must cover every row with its present id and
+    text: secrets in a text that it has not seen are missed.
     """
-    return unpack(_scan(docs, rules), "secrets")
+    return unpack(_scan(docs, rules, index), "secrets")
 
 
-def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
     queries = [trigram_query(rule.pattern) for rule in rules]
     indexed = [query for query in queries if query != EVERY_TEXT]
-    postings = trigram_postings(docs, trigrams_in(AllOf(tuple(indexed))))
+    trigrams = sorted(trigrams_in(AllOf(tuple(indexed))))
+    if index is None:
+        postings = trigram_postings(docs, trigrams)
+    else:
+        postings = _postings(index.where(F.col("trigram").isin(trigrams)).withColumnRenamed("members", "bit"))
     candidates = broadcast_if_small(candidate_blocks(postings, indexed))
 
     def is_candidate(query: Query) -> Column:
@@ -157,12 +185,14 @@ def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return pack(docs, **_index_place()).join(candidates, "block", "left").select("row", secrets.alias("secrets"))
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker: str = "[SECRET]", index: DataFrame | None = None
+) -> DataFrame:
     """The documents with one ``marker`` in place of every run of characters that ``find_secrets`` reports.
 
     Rows and columns stay as they are, and so does a text without secrets, a null one included.
     """
-    scanned = _scan(docs, rules).withColumn("runs", merge_spans(F.col("secrets")))
+    scanned = _scan(docs, rules, index).withColumn("runs", merge_spans(F.col("secrets")))
     text = F.col("row.text")
     redacted = F.when(F.size("runs") > 0, F.array_join(pieces_outside(text, F.col("runs")), marker)).otherwise(text)
     return unpack(scanned.select(F.col("row").withField("text", redacted).alias("row")))

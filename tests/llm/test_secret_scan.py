@@ -12,6 +12,7 @@ from gondola.llm.secret_scan import (
     candidate_blocks,
     find_secrets,
     redact_secrets,
+    trigram_index,
     trigram_postings,
 )
 from gondola.llm.trigram_query import EVERY_TEXT, AllOf, AnyOf, trigram_query, trigrams_in
@@ -92,6 +93,27 @@ def test_postings_leave_only_documents_with_the_mandatory_trigrams(spark):
     assert values_of(blocks) == [(-1, [-(2**63)]), (0, [1 - 2**63])]
 
 
+def test_the_full_index_holds_every_ascii_trigram_of_long_and_odd_texts(spark):
+    texts = [None, "", "ab", "A\nb", "é😀abcédefg", *["x" * length + "AKIA" for length in range(4_090, 4_100)]]
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        for trigram in re.findall(r"(?=([\x00-\x7f]{3}))", (text or "").lower()):
+            expected[trigram] = expected.get(trigram, 0) | 1 << doc_id
+    index = rows_of(trigram_index(with_clashing_columns(table(spark, enumerate(texts)))))
+    assert {row["trigram"]: row["members"] for row in index} == expected
+    assert trigram_index(table(spark, [])).isEmpty()
+
+
+def test_a_stored_index_of_two_batches_serves_rules_written_later(spark, tmp_path):
+    docs = table(spark, [*enumerate(TEXTS), (None, TEXTS[3]), (20, "a PIN-1234")])
+    for batch in (docs.where("doc_id < 5"), docs.where("doc_id >= 5 OR doc_id IS NULL")):
+        trigram_index(batch).write.mode("append").parquet(str(tmp_path))
+    index = spark.read.parquet(str(tmp_path))
+    assert all(row["secrets"] == base_spans(row["text"]) for row in rows_of(find_secrets(docs, index=index)))
+    redacted = redact_secrets(docs, [Rule("pin", "PIN-[0-9]+")], "#", index)
+    assert values_of(redacted.where("doc_id = 20")) == [(20, "a #")]
+
+
 def test_spans_equal_a_plain_scan_on_odd_rows(spark):
     rows = [*enumerate(TEXTS), (3, TEXTS[3]), (3, "same id, no secret"), (None, TEXTS[3]), (-(2**63), TEXTS[7])]
     found = rows_of(find_secrets(with_clashing_columns(table(spark, rows))))
