@@ -8,13 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gondola.llm.arrays import places_within, run_lengths
 from gondola.workspace import stage
 
 ROWS_PER_BLOCK = 16_384
+# Wide vectors make shorter blocks, so that a task's memory does not grow with the dimension.
+COMPONENTS_PER_BLOCK = 2**22
 
 # Bounds on scores are widened by this share, which covers the rounding of double precision many times over.
 ROUNDING_SLACK = 1e-11
@@ -80,13 +82,18 @@ def _block(rows: pa.Table, width: int) -> Block:
     return Block(rows["vec_id"].to_numpy(), matrix)
 
 
-def _dealt(vectors: DataFrame, number_type: str, rows_per_block: int) -> tuple[DataFrame, int]:
-    """Deal the usable rows into blocks by a serial number, which spreads repeated ids and vectors too."""
+def _numbered(vectors: DataFrame, number_type: str) -> tuple[DataFrame, int, int]:
+    """The usable rows with a ``serial`` number, how many they are, and the length of the longest vector."""
     usable = vectors.where(F.isnotnull("vec_id") & is_finite_vector("embedding"))
     typed = usable.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number_type}>"))
-    numbered = stage(typed.withColumn("serial", F.monotonically_increasing_id()))
-    blocks = max(1, math.ceil(numbered.count() / rows_per_block))
-    return numbered.withColumn("block", F.pmod(F.hash("serial"), F.lit(blocks))), blocks
+    numbered = stage(typed.withColumns({"serial": F.monotonically_increasing_id(), "width": F.size("embedding")}))
+    count, width = numbered.agg(F.count("*"), F.max("width")).first()
+    return numbered.drop("width"), count, width or 1
+
+
+def block_count(rows: int, width: int, rows_per_block: int) -> int:
+    """How many blocks it takes to keep both the rows and the components of each within bounds."""
+    return max(1, math.ceil(rows / max(1, min(rows_per_block, COMPONENTS_PER_BLOCK // width))))
 
 
 def search_tiles(
@@ -114,13 +121,15 @@ def search_tiles(
             best.append(pa.table(columns, ["query", "query_id", "vec_id", "score"]))
         return pa.concat_tables(best)
 
-    def repeated(rows: DataFrame, own: str, other: str, times: int):
-        copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
-        return copies.withColumnRenamed("block", own).groupBy("query_block", "vector_block")
+    queries, query_count, query_width = _numbered(queries, number_type)
+    vectors, vector_count, vector_width = _numbered(vectors, number_type)
+    counts = {"query_block": query_count, "vector_block": vector_count}
+    blocks = {side: block_count(rows, max(query_width, vector_width), rows_per_block) for side, rows in counts.items()}
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        """Deal rows by their serial, which spreads repeated ids and vectors too, and send them to every other block."""
+        dealt = rows.withColumn(own, F.pmod(F.hash("serial"), F.lit(blocks[own])))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
-    queries, query_blocks = _dealt(queries, number_type, rows_per_block)
-    vectors, vector_blocks = _dealt(vectors, number_type, rows_per_block)
-    tiles = repeated(queries, "query_block", "vector_block", vector_blocks).cogroup(
-        repeated(vectors, "vector_block", "query_block", query_blocks)
-    )
+    tiles = tiled(queries, "query_block", "vector_block").cogroup(tiled(vectors, "vector_block", "query_block"))
     return tiles.applyInArrow(search, f"query bigint, query_id bigint, vec_id bigint, score {number_type}")

@@ -3,11 +3,11 @@ import math
 import numpy as np
 import pytest
 
-from gondola.llm import sql
+from gondola.llm import sql, vector_tiles
 from gondola.llm.exact_search import ApproximationFile, top_inner_products
 from gondola.llm.neighbours import QuantisedBlock, nearest_neighbours
 from gondola.llm.queries import embedding_neighbours, exact_top_k
-from gondola.llm.vector_tiles import Block
+from gondola.llm.vector_tiles import COMPONENTS_PER_BLOCK, ROWS_PER_BLOCK, Block, block_count
 from tests.llm.corpora import table, with_clashing_columns
 from tests.support.rows import assert_same_rows, rows_of, run_sql, values_of
 
@@ -57,6 +57,21 @@ def test_few_or_no_candidates(spark, search):
     assert rows_of(search(two, none, 5)) == rows_of(search(none, two, 5)) == []
 
 
+@pytest.mark.parametrize("width", [1, 64, 4_096, 10**8])
+def test_a_block_is_bounded_in_rows_and_in_components(width):
+    rows = 10**7 / block_count(10**7, width, ROWS_PER_BLOCK)
+    assert 1 <= rows <= ROWS_PER_BLOCK
+    assert rows * width <= max(COMPONENTS_PER_BLOCK, width)
+
+
+@pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
+def test_wide_vectors_in_short_blocks_equal_all_pairs(spark, monkeypatch, search):
+    monkeypatch.setattr(vector_tiles, "COMPONENTS_PER_BLOCK", 2_000)
+    rows = list(enumerate(np.random.default_rng(5).normal(size=(60, 500)).tolist()))
+    vectors = table(spark, rows, SCHEMA)
+    assert_same_rows(rows_of(search(vectors.where("vec_id % 10 = 0"), vectors, 7)), by_all_pairs(rows, 7))
+
+
 def test_integer_scores_stay_exact_beyond_double_precision(spark):
     rows = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2])]
     vectors = table(spark, rows, "vec_id bigint, embedding array<bigint>")
