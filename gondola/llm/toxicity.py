@@ -36,6 +36,7 @@ _CALIBRATION_FOLD = 0
 _EXAMPLES_PER_TASK = 20_000
 # Isotonic steps tie many texts; this much of the trees' own estimate keeps them in order.
 _TIE_BREAKING_SHARE = 0.02
+_PRIOR_POINTS = 10
 
 
 def _readable_text() -> Column:
@@ -129,6 +130,18 @@ def _with_estimate(rows: DataFrame, trees: Transformer) -> DataFrame:
     return trees.transform(rows).withColumn("estimate", vector_to_array(F.col("probability"))[1])
 
 
+def fit_calibration(estimates: DataFrame) -> Transformer:
+    """An isotonic curve from ``estimate`` to ``calibrated``, fitted on any number of rows (estimate, toxic).
+
+    A few points on the diagonal count as examples too. Where real ones are scarce the estimate therefore stands,
+    whereas a plain fit would score everything above its highest example like that one.
+    """
+    share = (F.col("id") + 0.5) / _PRIOR_POINTS
+    prior = estimates.sparkSession.range(0, _PRIOR_POINTS, 1, 1).select(share.alias("estimate"), share.alias("toxic"))
+    calibrator = IsotonicRegression(featuresCol="estimate", labelCol="toxic", predictionCol="calibrated")
+    return calibrator.fit(estimates.select("estimate", "toxic").unionByName(prior))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A learned lexicon, and a step that adds ``score`` to a table of feature vectors."""
@@ -162,8 +175,7 @@ def fit_toxicity(
     """Learn from documents (doc_id, text) and labels (doc_id, toxic), of which at most ``max_documents`` ids are used.
 
     Labels that are null, not 0 or 1, or name no document are ignored; an id labelled both ways is toxic. If the
-    examples lack a class, as with an empty table, every text gets their smoothed toxic share. If the calibration
-    fold lacks one, the trees' own estimate stands.
+    examples lack a class, as with an empty table, every text gets their smoothed toxic share.
     """
     examples = _examples(docs, labels, max_documents, seed)
     calibrates = F.col("fold") == _CALIBRATION_FOLD
@@ -181,13 +193,7 @@ def fit_toxicity(
     described = stage(described).coalesce(tasks)
     booster = GBTClassifier(labelCol="toxic", maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=STEP_SIZE, seed=seed)
     trees = booster.setMinInstancesPerNode(3).fit(described.where(~calibrates))
-    if not counts.keys() >= {(True, 0), (True, 1)}:
-        return ToxicityModel(
-            lexicons[_ALL_FOLDS], lambda rows: _with_estimate(rows, trees).withColumnRenamed("estimate", "score")
-        )
-
-    calibrator = IsotonicRegression(featuresCol="estimate", labelCol="toxic", predictionCol="calibrated")
-    curve = calibrator.fit(_with_estimate(described.where(calibrates), trees))
+    curve = fit_calibration(_with_estimate(described.where(calibrates), trees))
     score = F.col("calibrated") + _TIE_BREAKING_SHARE * (F.col("estimate") - F.col("calibrated"))
     return ToxicityModel(
         lexicons[_ALL_FOLDS], lambda rows: curve.transform(_with_estimate(rows, trees)).withColumn("score", score)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from gondola.llm.queries import toxicity_scores, training_labels
-from gondola.llm.toxicity import fit_toxicity
+from gondola.llm.toxicity import fit_calibration, fit_toxicity
 from gondola.llm.toxicity_features import FEATURE_NAMES, TIERS, Lexicon, text_features
 from tests.llm.corpora import assert_keeps_clashing_columns, prose, table, with_clashing_columns
 from tests.support.rows import rows_of, table_rows, values_of
@@ -57,6 +57,24 @@ def test_without_both_classes_every_document_is_kept(spark, labels):
     assert fit_toxicity(docs, table(spark, labels, LABELS)).keep_clean(docs).count() == 2
 
 
+@pytest.mark.parametrize(
+    ("examples", "expected"),
+    [([], 0.95), ([(0.02, 0)] * 9 + [(0.01, 1)], 0.95), ([(0.95, 0)] * 700 + [(0.95, 1)] * 300, 0.3)],
+    ids=["no examples", "only low estimates", "many examples"],
+)
+def test_calibration_overrules_a_high_estimate_only_with_evidence(spark, examples, expected):
+    curve = fit_calibration(table(spark, examples, "estimate double, toxic int"))
+    [row] = rows_of(curve.transform(table(spark, [(0.95,)], "estimate double")))
+    assert row["calibrated"] == pytest.approx(expected, abs=0.01)
+
+
+def test_a_few_dozen_labels_suffice_to_reject_plain_abuse(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    predicted = {row["doc_id"]: row["predicted"] for row in rows_of(toxicity_scores(spark, folder))}
+    toxic, flagged = np.array([(row["toxic"], predicted[row["doc_id"]]) for row in table_rows(folder, "labels")]).T
+    assert flagged[toxic == 1].mean() >= 0.8 and flagged[toxic == 0].mean() <= 0.03
+
+
 def test_held_out_labels_are_not_offered_for_training(spark, sample_dir):
     expected = [row["doc_id"] for row in table_rows(sample_dir, "labels") if zlib.crc32(b"%d" % row["doc_id"]) % 5]
     assert values_of(training_labels(spark, sample_dir), "doc_id") == [(doc_id,) for doc_id in sorted(expected)]
