@@ -8,6 +8,7 @@ A single scan indexes just the trigrams that its rules ask for. A corpus that is
 is added can keep an index of all its trigrams instead.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +25,7 @@ _BLOCK_BITS = 6
 # Stretches of ASCII that overlap by two characters, so that a long text's trigrams are never held all at once.
 _STRETCH = r"(?=(\p{ASCII}{3,4098}))\p{ASCII}{1,4096}"
 _TRIGRAM = "(?s)(?=(...))"
+_UTF32_BYTES = 4
 _RANKED_SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
@@ -185,6 +187,17 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
     return pack(docs, **_index_place()).join(candidates, "block", "left").select("row", secrets.alias("secrets"))
 
 
+def _text_outside(text: Column, runs: Column) -> Column:
+    """``pieces_outside`` in linear time. They are cut from UTF-32, as each cut in UTF-8 would count from the start."""
+
+    def in_bytes(run: Column) -> Column:
+        return F.struct(*[(run[edge] * _UTF32_BYTES).alias(edge) for edge in ("start", "end")])
+
+    pieces = pieces_outside(F.encode(text, "UTF-32"), F.transform(runs, in_bytes))
+    # Decoding swallows a leading byte order mark, which must not be one that the text holds.
+    return F.transform(pieces, lambda piece: F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
+
+
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker: str = "[SECRET]", index: DataFrame | None = None
 ) -> DataFrame:
@@ -194,5 +207,5 @@ def redact_secrets(
     """
     scanned = _scan(docs, rules, index).withColumn("runs", merge_spans(F.col("secrets")))
     text = F.col("row.text")
-    redacted = F.when(F.size("runs") > 0, F.array_join(pieces_outside(text, F.col("runs")), marker)).otherwise(text)
+    redacted = F.when(F.size("runs") > 0, F.array_join(_text_outside(text, F.col("runs")), marker)).otherwise(text)
     return unpack(scanned.select(F.col("row").withField("text", redacted).alias("row")))

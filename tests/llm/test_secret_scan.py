@@ -140,6 +140,12 @@ def test_redaction_joins_overlapping_spans_and_leaves_clean_texts(spark):
     assert values_of(redact_secrets(docs, marker="#")) == [(1, "😀 token=#, #"), (2, "clean"), (3, None), (4, "#")]
 
 
+def test_redaction_keeps_byte_order_marks_and_copes_with_a_dump_of_credentials(spark):
+    line = "\ufeffé😀 token={}"
+    docs = table(spark, [(1, line.format("abcdef") * 100_000)])
+    assert values_of(redact_secrets(docs, marker="#")) == [(1, line.format("#") * 100_000)]
+
+
 def test_the_report_equals_a_plain_scan_and_runs_no_python(spark, sample_dir):
     def expected(doc: dict) -> dict:
         spans = base_spans(doc["text"])
