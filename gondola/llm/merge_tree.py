@@ -40,9 +40,11 @@ class MergeTable:
             rows = np.full(is_used.shape, NO_SYMBOL)
             rows[is_used] = symbols[places]
             if len(words) < _MIN_WORDS_IN_STEP:
-                symbols[places] = np.array([self._merge_one(row) for row in rows])[is_used]
+                for row in rows:
+                    self._merge_one(row)
             else:
-                symbols[places] = self._merge_in_step(rows)[is_used]
+                self._merge_in_step(rows)
+            symbols[places] = rows[is_used]
         is_token = symbols != NO_SYMBOL
         return symbols[is_token].astype(np.int32), offsets_of(is_token)[offsets]
 
@@ -61,13 +63,16 @@ class MergeTable:
             trees[:, width : 2 * width] = np.minimum(children[:, ::2], children[:, 1::2])
         return trees
 
-    def _merge_one(self, row: np.ndarray) -> list[int]:
-        """A word's tokens, each at the place of its first symbol."""
-        width, symbols, tree = len(row), row.tolist(), self._trees(row[None])[0].tolist()
-        after, before = list(range(1, width + 1)), [width - 1, *range(width - 1)]
+    def _merge_one(self, row: np.ndarray) -> None:
+        """Replace a word's symbols by its tokens, each at the place of its first symbol.
+
+        The arrays are read through memory views, since lists would take five times the room for a very long word.
+        """
+        width, symbols, tree = len(row), memoryview(row), memoryview(self._trees(row[None])[0])
+        after, before = [memoryview(np.roll(np.arange(width, dtype=np.int32), shift)) for shift in (-1, 1)]
 
         def update(place: int) -> None:
-            pair = symbols[place] << _HALF_BITS | symbols[after[place] % width]
+            pair = symbols[place] << _HALF_BITS | symbols[after[place]]
             least = self._pairs.get_loc(pair) << _HALF_BITS | place if pair in self._pairs else _NO_MERGE
             node = width + place
             while node and tree[node] != least:
@@ -81,9 +86,8 @@ class MergeTable:
             after[place], before[after[absorbed]] = after[absorbed], place
             for changed in (absorbed, place, before[place]):
                 update(changed)
-        return symbols
 
-    def _merge_in_step(self, rows: np.ndarray) -> np.ndarray:
+    def _merge_in_step(self, rows: np.ndarray) -> None:
         """``_merge_one`` for many words at once: in each round, every unfinished word makes its next merge."""
         count, width = rows.shape
         symbols, trees = rows.ravel(), self._trees(rows).ravel()
@@ -108,4 +112,3 @@ class MergeTable:
             update(first, absorbed, np.full(len(first), _NO_MERGE))
             update(first, places, self._leaves(merged, symbols[first + following], places))
             update(first, previous, self._leaves(symbols[first + previous], merged, previous))
-        return rows
