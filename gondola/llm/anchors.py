@@ -5,13 +5,17 @@ so equal windows have equal anchors at the same offset. Successive windows mostl
 they make up one segment.
 """
 
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
-from gondola.llm.arrays import offsets_of, run_lengths
+from gondola.llm.arrays import offsets_of, places_within, run_lengths
 from gondola.llm.suffix_sort import HASH_BASE, powers_of, prefix_hashes
 
+# In periodic text nearly every window opens a segment, so recurrences are dropped after this many.
+WINDOWS_PER_STRETCH = 2**18
+
 _POSITION_BITS = np.uint64(2**32 - 1)
 # Hashing takes some forty bytes per window, which at this size still fit the processor's cache.
 _WINDOWS_PER_PASS = 2**15
@@ -80,11 +84,27 @@ class Segmenter(NamedTuple):
         changes = np.hstack(found)
         return changes[:, np.diff(changes[1], prepend=-1) != 0]
 
-    def segments(self, data: np.ndarray, offsets: np.ndarray) -> Segments:
-        """The segments, in order, of texts that lie end to end in ``data``."""
-        changes, windows_end = self._anchor_changes(data), offsets[1:] - self.window + 1
-        cuts = np.unique(np.concatenate([changes[0], offsets[:-1], windows_end]))
-        starts, texts = cuts[:-1], np.searchsorted(offsets, cuts[:-1], side="right") - 1
+    def _of_stretches(self, data: np.ndarray, texts: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> Segments:
+        """The segments of adjacent stretches, each being the windows of one text that start in [first, end)."""
+        changes = self._anchor_changes(data[firsts[0] : ends[-1] + self.window - 1])
+        changes[:2] += firsts[0]
+        cuts = np.unique(np.concatenate([changes[0], firsts, ends]))
+        starts, stretches = cuts[:-1], np.searchsorted(firsts, cuts[:-1], side="right") - 1
         _, pivots, anchors = changes[:, np.searchsorted(changes[0], starts, side="right") - 1]
-        found = Segments(texts, anchors, starts, pivots, cuts[1:] + self.window - 1, np.zeros_like(starts))
-        return _without_recurrences(found.select(starts < windows_end[texts]), data)
+        found = Segments(stretches, anchors, starts, pivots, cuts[1:] + self.window - 1, np.zeros_like(starts))
+        kept = _without_recurrences(found.select(starts < ends[stretches]), data)
+        return kept._replace(text=texts[kept.text])
+
+    def segments(self, data: np.ndarray, offsets: np.ndarray) -> Segments:
+        """The segments, in order, of texts that lie end to end in ``data``.
+
+        Stretches are counted from each text's own start, so its segments do not depend on the texts beside it.
+        """
+        windows_end = offsets[1:] - self.window + 1
+        counts = -((offsets[:-1] - windows_end) // WINDOWS_PER_STRETCH)
+        texts = np.repeat(np.arange(len(counts)), counts)
+        firsts = offsets[texts] + places_within(counts) * WINDOWS_PER_STRETCH
+        ends = np.minimum(firsts + WINDOWS_PER_STRETCH, windows_end[texts])
+        together = starmap(slice, pairwise(offsets_of(run_lengths(firsts // WINDOWS_PER_STRETCH))))
+        parts = [self._of_stretches(data, texts[some], firsts[some], ends[some]) for some in together]
+        return Segments(*map(np.concatenate, zip(*parts, strict=True)))

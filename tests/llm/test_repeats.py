@@ -1,11 +1,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from gondola.llm import anchors
 from gondola.llm.queries import repeated_passages
 from gondola.llm.repeats import find_repeats, remove_repeats
 from gondola.llm.suffix_sort import HASH_BASE, Suffixes
@@ -61,6 +63,25 @@ def test_dense_repeats_also_when_anchors_are_too_crowded_for_a_task(spark, windo
     assert_finds_all(spark, texts, window, suffixes_per_anchor=suffixes_per_anchor)
 
 
+def test_stretch_borders_neither_hide_nor_invent_a_repeat(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "WINDOWS_PER_STRETCH", 17)
+    rng = random.Random(13)
+    passage = prose(rng, 12)
+    texts = [f"{prose(rng, 15)}{passage[rng.randrange(70) :]}{prose(rng, 15)}" for _ in range(40)]
+    assert_finds_all(spark, [*texts, "<" + "abc" * 90 + ">", "z" * 30, "y" * 47, prose(rng, 300)], 30)
+
+
+def test_long_periodic_text_is_segmented_in_bounded_memory():
+    data = np.zeros(4_000_000, np.uint8)
+    tracemalloc.start()
+    try:
+        anchors.Segmenter(400, 266).segments(data, np.array([0, len(data)]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * 2**20
+
+
 def test_removal_keeps_all_rows_and_columns(spark):
     rows = [(1, "xé12345y"), (None, "©12345"), (3, None), (4, "twice!"), (4, "twice!"), (5, "")]
     cleaned = rows_of(remove_repeats(with_clashing_columns(table(spark, rows)), 5))
