@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gondola.functions.binding import let
 
+ASCII_WHITE_SPACE = " \t\n\v\f\r"
+
 _FRACTION_STEPS = 10**12
 
 
