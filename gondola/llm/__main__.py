@@ -14,6 +14,9 @@ REPORTS = [
     queries.toxicity_scores,
     queries.url_verdicts,
     queries.embedding_neighbours,
+    queries.conversation_audit,
+    queries.embedding_clusters,
+    queries.repeated_lines,
 ]
 
 if __name__ == "__main__":

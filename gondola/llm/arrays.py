@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2**21
+SLICE_VALUES = 2**18
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -53,6 +54,32 @@ def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise(offsets_of(run_lengths(starts // size))))
 
 
+def row_slices(rows: int, width: int, values: int = SLICE_VALUES) -> list[slice]:
+    """Ranges of rows that hold about ``values`` numbers each. There is always one, if only an empty one."""
+    step = max(1, values // max(1, width))
+    return [slice(first, first + step) for first in range(0, max(1, rows), step)]
+
+
+def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Non-null lists of at most ``width`` numbers as the rows of a 64-bit matrix, filled up with zeros."""
+    values, lengths = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), width), f"{values.dtype.kind}8")
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix
+
+
+def pack_cells(cells: np.ndarray, bits: int) -> pa.BinaryArray:
+    """Each row of a matrix of bytes as one binary value that spends ``bits`` on each."""
+    planes = np.hstack([np.packbits(cells >> bit & 1, axis=1) for bit in range(bits)])
+    return as_binaries(planes.ravel(), np.arange(len(cells) + 1) * planes.shape[1])
+
+
+def unpack_cells(codes: pa.Array, width: int, bits: int) -> np.ndarray:
+    """The matrix, of ``width`` columns, that ``pack_cells`` was given."""
+    planes = raw_bytes(codes)[0].reshape(len(codes), bits, -(-width // 8))
+    return sum(np.unpackbits(planes[:, bit], axis=1, count=width) << bit for bit in range(bits))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space. Returns the distinct words and, per occurrence, its word and its text."""
     lists = pc.ascii_split_whitespace(texts)

@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.llm.bpe import ByteBpe, pack_tokens
+from gondola.llm.centroids import cluster_vectors
+from gondola.llm.conversation_repair import audit_conversations
 from gondola.llm.exact_search import top_inner_products
 from gondola.llm.frames import text_or_empty
 from gondola.llm.jaccard_join import similarity_groups
+from gondola.llm.line_dedup import find_repeated_lines, without_lines
 from gondola.llm.mixing import cyclic_weights, plan_mix
 from gondola.llm.neighbours import nearest_neighbours
 from gondola.llm.repeats import find_repeats, text_key
@@ -16,6 +19,7 @@ from gondola.llm.tables import read_corpus_table
 from gondola.llm.toxicity import fit_toxicity
 from gondola.llm.url_filter import ALLOW, BLOCK, judge_urls
 from gondola.llm.vector_tiles import is_finite_vector
+from gondola.workspace import broadcast_if_small, stage
 
 MIX_RECIPE = {"weighting": cyclic_weights([5, 2, 1]), "total_ratio": 1.5, "max_epochs": 2}
 
@@ -76,10 +80,14 @@ def _is_query() -> Column:
     return F.col("vec_id") % QUERY_EVERY == 0
 
 
+def _embeddings_in_64ths(spark: SparkSession, data_dir: str) -> DataFrame:
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    return finite.withColumn("embedding", F.transform("embedding", lambda value: F.floor(64 * value)))
+
+
 def exact_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """For every twentieth embedding, the highest inner products after rounding components down to 64ths."""
-    finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
-    vectors = finite.withColumn("embedding", F.transform("embedding", lambda value: F.floor(64 * value)))
+    vectors = _embeddings_in_64ths(spark, data_dir)
     return top_inner_products(vectors.where(_is_query()), vectors, k)
 
 
@@ -89,6 +97,24 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     return nearest_neighbours(vectors.where(_is_query()), vectors, k)
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 16, rounds: int = 3) -> DataFrame:
+    """Per embedding of 64 components, rounded down to 64ths, its k-means cluster and how tight the clusters are.
+
+    An inertia is a sum of squared distances; like those, it is null if it exceeds 64 bits.
+    """
+
+    def total(name: str) -> Column:
+        return F.when(F.every(F.isnotnull(name)), F.sum(F.col(name).cast("decimal(38, 0)")).try_cast("bigint"))
+
+    centroids, members = cluster_vectors(_embeddings_in_64ths(spark, data_dir), k, dimensions=64, rounds=rounds)
+    members = stage(members.select("vec_id", "cluster", "distance"))
+    digests = centroids.select("cluster", F.expr("sha2(array_join(centroid, ','), 256) AS centroid_sha256"))
+    inertias = members.groupBy("cluster").agg(total("distance").alias("cluster_inertia"))
+    clusters = broadcast_if_small(inertias.join(digests, "cluster"))
+    inertia = clusters.select(total("cluster_inertia")).scalar().alias("inertia")
+    return members.join(clusters, "cluster").select(*members.columns, "cluster_inertia", inertia, "centroid_sha256")
+
+
 def token_digests() -> list[Column]:
     """The number of tokens that ``pack_tokens`` found, and the digests of their ids and of their decoded text."""
     return [
@@ -120,6 +146,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its lines go because three or more documents share them, and the digest of the rest."""
+    docs = find_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.size(F.split(text_or_empty(), "\n")).cast("bigint").alias("n_lines"),
+        F.size("dropped_lines").cast("bigint").alias("n_dropped"),
+        F.sha2(without_lines(text_or_empty(), F.col("dropped_lines")), 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group among those that share 90% of their three-word shingles."""
     return similarity_groups(read_corpus_table(spark, data_dir, "documents"), n=3, similarity=0.9)
@@ -147,3 +184,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
     rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
     return judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def conversation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, its faults, the cheapest edits that repair it and the digest of the result."""
+    return audit_conversations(read_corpus_table(spark, data_dir, "conversations"))
