@@ -1,5 +1,6 @@
 """Writing, cataloguing and reloading snapshots and CSV exports."""
 
+from gondola.plans.archive.backfill import archive_backfill
 from gondola.plans.archive.exports import csv_exports_reload, listings_csv_export, snapshot_write, unified_listings
 from gondola.plans.archive.replay import (
     rest_products_replay,
@@ -9,6 +10,7 @@ from gondola.plans.archive.replay import (
 )
 
 __all__ = [
+    "archive_backfill",
     "csv_exports_reload",
     "listings_csv_export",
     "rest_products_replay",

@@ -13,7 +13,7 @@ from gondola.sources.csv_files import parse_csv_files, read_csv, write_csv
 from gondola.sources.sinks import folder_name, write_table
 from gondola.sources.snapshots import read_snapshots, snapshot_name, write_snapshots
 from gondola.sources.tables import read_table
-from gondola.workspace import broadcast_if_small, concurrently, materialize, output_folder, stage
+from gondola.workspace import broadcast_if_small, concurrently, output_folder, stage
 
 _BATCH_KEY = ["supermarket", "ingestion_time"]
 _PRODUCT_SCHEMA = (
@@ -75,17 +75,32 @@ def listings_csv_export(spark: SparkSession, data_dir: str, output_dir: str | No
     return exported.select("supermarket", "row_index", "code", "name", "price", "category", "ingestion_time")
 
 
+def _csv_files(files: DataFrame) -> DataFrame:
+    return files.where(F.col("path").endswith(".csv"))
+
+
+def check_csv_exports(files: DataFrame) -> DataFrame:
+    """The typed records of the product exports among ``files``, staged; broken ones keep their ``record`` text."""
+    schema = T.StructType.fromDDL(f"row_index string, {_PRODUCT_SCHEMA}")
+    records = parse_csv_files(_csv_files(files), schema).drop("row_index")
+    return stage(records.withColumn("record", F.expr("if(is_valid, NULL, record)")))
+
+
+def broken_records(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """(path, pos, record) of what ``check_csv_exports`` could not read, and the bare path of each unreadable export."""
+    unreadable = _csv_files(files).where("content IS NULL").select("path")
+    return union_batches(checked.where("NOT is_valid").select("path", "pos", "record"), unreadable)
+
+
 def csv_exports_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load archived CSV exports into a product table, setting broken records aside with their path."""
     folder = f"{output_folder(spark, output_dir)}/reloaded"
-    files = read_table(spark, data_dir, "output_files").where(F.col("path").endswith(".csv"))
-    schema = T.StructType.fromDDL(f"row_index string, {_PRODUCT_SCHEMA}")
-    records = parse_csv_files(files, schema).drop("row_index")
-    records = materialize(records.withColumn("record", F.expr("if(is_valid, NULL, record)")))
-    products = records.where("is_valid").drop("record", "is_valid")
-    broken = records.where("NOT is_valid").select("path", "pos", "record")
+    files = read_table(spark, data_dir, "output_files")
+    records = check_csv_exports(files)
     concurrently(
-        spark, lambda: write_table(products, f"{folder}/products"), lambda: write_table(broken, f"{folder}/quarantine")
+        spark,
+        lambda: write_table(records.where("is_valid").drop("record", "is_valid"), f"{folder}/products"),
+        lambda: write_table(broken_records(records, files), f"{folder}/quarantine"),
     )
     return records.drop("record")
 

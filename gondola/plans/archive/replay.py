@@ -1,9 +1,10 @@
 """Rebuilding validated tables from saved snapshots, without fetching anything again."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.operators.responses import REST, record_count, record_list, with_document
 from gondola.operators.validation import (
     CATEGORY,
     PRODUCT,
@@ -18,48 +19,59 @@ from gondola.operators.validation import (
 from gondola.sources.csv_files import write_csv
 from gondola.sources.listing import list_files
 from gondola.sources.sinks import complete_editions, folder_name, new_edition, write_table
-from gondola.sources.snapshots import parse_snapshot_names, read_snapshot_files, read_snapshots
+from gondola.sources.snapshots import (
+    parse_snapshot_names,
+    read_snapshots,
+    snapshot_files,
+    snapshot_lengths,
+    snapshot_records,
+)
 from gondola.sources.tables import read_table
-from gondola.workspace import broadcast_if_small, concurrently, materialize, output_folder
+from gondola.workspace import broadcast_if_small, concurrently, materialize, output_folder, stage
 
 _SCHEMAS = {"categories": CATEGORY, "products": PRODUCT}
 
 _FILE = ["path", "retailer", "saved_at"]
-_RECORD_PATH = REST.product_path
-
+_LIST = ["path", "list_no"]
+_OUTCOME = """CASE
+    WHEN list_no IS NULL THEN 'unreadable'
+    WHEN records = 0 THEN 'empty'
+    WHEN invalid_records > 0 THEN 'rejected'
+    ELSE 'loaded' END AS outcome"""
 
-def check_snapshots(files: DataFrame, entity: str) -> DataFrame:
-    """The conformed records of the ``entity`` snapshots among ``files`` (path, content), materialized.
 
-    The file name supplies the supermarket and the default ingestion time. So that no file goes
-    unnoticed, one without records keeps a row whose ``pos`` is null, with ``is_readable`` telling why.
-    """
-    snapshots = with_document(parse_snapshot_names(files).where(F.col("entity") == entity), F.col("content"))
-    items = snapshots.withColumn("is_readable", record_count(_RECORD_PATH, bare_list=True).isNotNull()).select(
-        *_FILE, "is_readable", F.posexplode_outer(record_list(_RECORD_PATH, bare_list=True)).alias("pos", "item")
-    )
-    tagged = default_ingestion_time(tag_retailer(items, F.col("retailer")), F.col("saved_at"))
-    return materialize(conform(tagged, _SCHEMAS[entity]).drop("item"))
+class CheckedSnapshots(NamedTuple):
+    """The records of the flawless files, the field errors of the rejected ones, and every file's outcome and counts."""
 
+    valid: DataFrame
+    errors: DataFrame
+    outcomes: DataFrame
 
-def valid_snapshot_rows(checked: DataFrame, entity: str) -> DataFrame:
-    """The records of the files in which every record is valid."""
-    valid = gate_batches(checked.where("pos IS NOT NULL"), ["path"])
-    return valid.select("path", "pos", *field_names(_SCHEMAS[entity]))
 
+def check_snapshots(files: DataFrame, entity: str) -> CheckedSnapshots:
+    """Validate the ``entity`` snapshots among ``files``, which have a path and a content or folder. Each is read once.
 
-def file_outcomes(checked: DataFrame) -> DataFrame:
-    """One row per checked file: whether it is unreadable, empty, rejected or loaded, and its counts."""
-    counts = checked.groupBy(*_FILE, "is_readable").agg(
-        F.count("pos").cast("int").alias("records"),
-        F.count_if(F.isnotnull("pos") & ~is_valid()).cast("int").alias("invalid_records"),
+    The file name supplies the supermarket and the default ingestion time. A file is unreadable, empty, rejected for
+    any invalid record, or loaded. What was read of a file before it turned out to be unreadable counts for nothing.
+    """
+    items = snapshot_records(parse_snapshot_names(files).where(F.col("entity") == entity))
+    tagged = default_ingestion_time(tag_retailer(items, F.col("retailer")), F.col("saved_at"))
+    fields = field_names(_SCHEMAS[entity])
+    checked = stage(conform(tagged, _SCHEMAS[entity]).select(*_FILE, "list_no", "pos", *fields, "errors"))
+    lists = stage(
+        checked.groupBy(*_FILE, "list_no").agg(
+            F.count("pos").cast("int").alias("records"),
+            F.count_if(F.isnotnull("pos") & ~is_valid()).cast("int").alias("invalid_records"),
+            F.bool_or(F.isnull("pos")).alias("counts"),
+        )
+    )
+    spoiled = broadcast_if_small(lists.where("invalid_records > 0 OR NOT counts").select(*_LIST, "counts"))
+    records = checked.where("pos IS NOT NULL")
+    return CheckedSnapshots(
+        valid=records.join(spoiled, _LIST, "left_anti").select("path", "pos", *fields),
+        errors=validation_errors(records.join(spoiled.where("counts"), _LIST, "left_semi"), ["path", "pos"]),
+        outcomes=lists.where("counts").selectExpr(*_FILE, _OUTCOME, "records", "invalid_records"),
     )
-    outcome = """CASE
-        WHEN NOT is_readable THEN 'unreadable'
-        WHEN records = 0 THEN 'empty'
-        WHEN invalid_records > 0 THEN 'rejected'
-        ELSE 'loaded' END AS outcome"""
-    return counts.selectExpr(*_FILE, outcome, "records", "invalid_records")
 
 
 def replay_snapshots(files: DataFrame, entity: str, output_dir: str | None = None) -> DataFrame:
@@ -70,13 +82,11 @@ def replay_snapshots(files: DataFrame, entity: str, output_dir: str | None = Non
     """
     spark = files.sparkSession
     folder = f"{output_folder(spark, output_dir)}/replay/{entity}"
-    checked = check_snapshots(files, entity)
-    valid = valid_snapshot_rows(checked, entity)
-    errors = validation_errors(checked.where("pos IS NOT NULL"), ["path", "pos"])
+    valid, errors, outcomes = check_snapshots(files, entity)
     per_retailer, fields = {"retailer": folder_name(F.col("supermarket"))}, field_names(_SCHEMAS[entity])
     concurrently(
         spark,
-        lambda: write_table(file_outcomes(checked), f"{folder}/files"),
+        lambda: write_table(outcomes, f"{folder}/files"),
         lambda: write_table(errors, f"{folder}/rejects"),
         lambda: write_csv(valid, new_edition(f"{folder}/csv"), per_retailer, fields, ["path", "pos"]),
     )
@@ -84,8 +94,8 @@ def replay_snapshots(files: DataFrame, entity: str, output_dir: str | None = Non
 
 
 def snapshot_products_replay(spark: SparkSession, snapshot_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild validated product tables from the snapshot files in a folder tree."""
-    return replay_snapshots(read_snapshot_files(spark, snapshot_dir), "products", output_dir)
+    """Rebuild validated product tables from the snapshot files in a folder tree, however large they are."""
+    return replay_snapshots(snapshot_files(spark, snapshot_dir), "products", output_dir)
 
 
 def snapshot_categories_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,10 +124,8 @@ def rest_products_replay(spark: SparkSession, data_dir: str, output_dir: str) ->
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the archived files, and mark each retailer's newest usable snapshot of each entity."""
     files = parse_snapshot_names(read_table(spark, data_dir, "output_files"))
-    documents = with_document(files, F.when(F.isnotnull("saved_at"), F.col("content")))
-    counted = materialize(
-        documents.select(*_FILE, "entity", record_count(_RECORD_PATH, bare_list=True).alias("records"))
-    )
+    snapshot_content = F.when(F.isnotnull("saved_at"), F.col("content")).alias("content")
+    counted = stage(snapshot_lengths(files.select(*_FILE, "entity", snapshot_content)))
     newest = (
         counted.where("records IS NOT NULL")
         .groupBy("retailer", "entity")
@@ -129,6 +137,6 @@ def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         "entity",
         "saved_at",
         "CASE WHEN saved_at IS NULL THEN 'not_snapshot' WHEN records IS NULL THEN 'unreadable' ELSE 'ok' END AS state",
-        "records",
+        "int(records) AS records",
         "is_latest IS NOT NULL AS is_latest",
     )

@@ -35,6 +35,10 @@ saved_products AS (
         FROM saved_records WHERE entity = 'products'))
 """
 
+VALID_SNAPSHOT_PRODUCTS = f"""{WITH_SNAPSHOTS}
+SELECT * EXCLUDE (is_valid) FROM saved_products QUALIFY bool_and(is_valid) OVER (PARTITION BY path)
+"""
+
 SNAPSHOT_CATEGORIES_REPLAY = f"""{WITH_SNAPSHOTS}
 SELECT * FROM (
     SELECT path, pos, {CATEGORY_FIELDS}, retailer AS supermarket, {own_time_or("saved_at")} AS ingestion_time

@@ -22,7 +22,8 @@ _ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64()})
 _DEALT_LEVELS = 3
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a location as Hadoop spells it, and the path within that."""
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
 
 
@@ -30,7 +31,7 @@ def _contents(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
     """Replace every folder among ``entries`` by what it holds. A folder has no size."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open(root_uri)
+        filesystem, root = open_folder(root_uri)
         for batch in batches:
             yield batch.drop_null().cast(_ENTRIES)
             for folder in batch["path"].filter(batch["size"].is_null()).to_pylist():
@@ -59,7 +60,7 @@ def existing_paths(paths: DataFrame, folder: str) -> DataFrame:
     root_uri = Folder(paths.sparkSession, folder).uri
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open(root_uri)
+        filesystem, root = open_folder(root_uri)
         for batch in batches:
             found = filesystem.get_file_info([f"{root}/{path}" for path in batch["path"].to_pylist()])
             yield batch.filter([entry.type != FileType.NotFound for entry in found])

@@ -1,7 +1,7 @@
 """Raw snapshots: the records of one retailer, entity and moment, saved before any validation.
 
 Snapshots are written as folders of JSON Lines, which many tasks can write and read at once.
-Single-file snapshots, each one JSON array named ``<retailer>_<entity>_<time>.json``, can be read too.
+Single-file snapshots, each one JSON array named ``<retailer>_<entity>_<time>.json``, can be read too, at any size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gondola.filesystem import Folder
 from gondola.functions.local_time import FILE_STAMP_FORMAT, format_local, parse_file_stamp
 from gondola.operators.responses import extract_path, with_document
+from gondola.sources.json_arrays import split_json_arrays
 from gondola.sources.listing import existing_paths, list_files
 from gondola.sources.sinks import folder_name, write_folders
 from gondola.sources.tables import file_stream_options
@@ -20,6 +21,8 @@ from gondola.sources.tables import file_stream_options
 _FILE_NAME = r"(?s)^(.+)_([^_]+)_(\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d)\.json\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+# Where an object holds the records, if the file is not their bare array.
+_RECORDS_KEY = "items"
 
 
 def snapshot_name(retailer: Column | str, entity: str, saved_at: Column | str) -> Column:
@@ -70,26 +73,44 @@ def parse_snapshot_names(files: DataFrame) -> DataFrame:
     )
 
 
-def _path_and_content(files: DataFrame, folder: str) -> DataFrame:
-    root = Folder(files.sparkSession, folder).uri
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-    )
+def _below(root: str, location: Column) -> list[Column]:
+    return [F.substr(location, F.lit(len(root) + 2)).alias("path"), F.lit(root).alias("folder")]
 
 
-def empty_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The part of ``read_snapshot_files`` that Spark's file sources never deliver: files of zero bytes."""
-    return list_files(spark, folder).where("size = 0 AND endswith(path, '.json')").selectExpr("path", "'' AS content")
+def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, folder) of every ``.json`` file in a folder tree, dealt over all tasks. None is opened yet."""
+    listed = list_files(spark, folder).where("endswith(path, '.json')")
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return listed.select("path", F.lit(Folder(spark, folder).uri).alias("folder")).repartition(tasks, "path")
 
 
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``.json`` file in a folder tree as (path below the folder, content or null if not UTF-8)."""
-    files = spark.read.format("binaryFile").options(**_JSON_FILES).load(folder)
-    return _path_and_content(files, folder).unionByName(empty_snapshot_files(spark, folder))
+def snapshot_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``snapshot_files`` as they appear, except those of zero bytes, which Spark sees but never delivers."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_JSON_FILES, **file_stream_options())
+    return reader.load(folder).select(*_below(Folder(spark, folder).uri, F.col("path")))
 
 
-def snapshot_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files of ``read_snapshot_files``, as they appear."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _path_and_content(reader.options(**_JSON_FILES, **file_stream_options()).load(folder), folder)
+def files_seen_by_stream(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+    """Every file, empty or not, that a ``snapshot_file_stream`` has logged in its checkpoint; no listing is made."""
+    logged = spark.read.schema("path string").json(f"{checkpoint}/sources/0").dropna().distinct()
+    location = F.url_decode(F.replace(F.regexp_replace("path", "^([^/]*:)///", "$1/"), F.lit("+"), F.lit("%2B")))
+    return logged.select(*_below(Folder(spark, folder).uri, location))
+
+
+def snapshot_lengths(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` or ``folder`` by its number of ``records``, which is null if it is unreadable."""
+    closing = split_json_arrays(files, _RECORDS_KEY, with_elements=False)
+    counted = closing.withColumn("records", F.when(F.isnotnull("list_no"), F.col("first_pos")))
+    return counted.drop("list_no", "first_pos", "elements")
+
+
+def snapshot_records(files: DataFrame) -> DataFrame:
+    """One row (list_no, pos, item) per record of files of any size, and a closing row with a null ``pos`` per file.
+
+    ``split_json_arrays`` says how files are given, and how the closing row tells which records count. The records of
+    a large file are parsed by many tasks, each record by itself.
+    """
+    runs = split_json_arrays(files, _RECORDS_KEY).repartition("path", "first_pos")
+    texts = runs.select("*", F.posexplode_outer("elements").alias("place", "text")).drop("elements")
+    records = with_document(texts, F.col("text")).withColumn("pos", F.expr("int(first_pos + place)"))
+    return records.withColumn("item", extract_path("")).drop("first_pos", "place", "text", "document")

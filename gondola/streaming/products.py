@@ -22,8 +22,8 @@ from gondola.operators.validation import (
     tag_category,
     tag_retailer,
 )
-from gondola.plans.archive.replay import check_snapshots, file_outcomes, valid_snapshot_rows
-from gondola.sources.snapshots import empty_snapshot_files, snapshot_file_stream
+from gondola.plans.archive.replay import check_snapshots
+from gondola.sources.snapshots import files_seen_by_stream, parse_snapshot_names, snapshot_file_stream
 from gondola.sources.tables import read_table, stream_table
 from gondola.sources.versioned_table import VersionedTable
 from gondola.streaming.runner import drain, without_seen
@@ -111,10 +111,12 @@ def stream_snapshot_files(spark: SparkSession, snapshot_dir: str, output_dir: st
 
     def store(files: DataFrame, batch_no: int) -> None:
         checked = check_snapshots(files, "products")
-        products.append(valid_snapshot_rows(checked, "products"), batch_no)
-        outcomes.append(file_outcomes(checked), batch_no)
+        products.append(checked.valid, batch_no)
+        outcomes.append(checked.outcomes, batch_no)
 
     drain(snapshot_file_stream(spark, snapshot_dir), folder, store)
-    unseen = empty_snapshot_files(spark, snapshot_dir).join(outcomes.read(), "path", "left_anti")
-    outcomes.append(file_outcomes(check_snapshots(unseen, "products")))
+    seen = parse_snapshot_names(files_seen_by_stream(spark, snapshot_dir, f"{folder}/checkpoint"))
+    undelivered = seen.where("entity = 'products'").join(outcomes.read(), "path", "left_anti")
+    if not undelivered.isEmpty():
+        outcomes.append(check_snapshots(undelivered.selectExpr("path", "'' AS content"), "products").outcomes)
     return outcomes.read()

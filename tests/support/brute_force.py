@@ -11,9 +11,11 @@ from functools import cache
 from html.parser import HTMLParser
 from itertools import pairwise
 from xml.etree.ElementTree import Element, SubElement
+from zoneinfo import ZoneInfo
 
 import numpy as np
 
+from gondola.plans.archive.sql import VALID_SNAPSHOT_PRODUCTS
 from gondola.plans.catalog.sql import LATEST_RECORDS
 from gondola.plans.crawl import sql as crawl_sql
 from gondola.plans.ingest import sql as ingest_sql
@@ -195,6 +197,31 @@ def html_resume_requests(data_dir: str) -> list[dict]:
     ]
 
 
+def html_crawl_in_rounds(data_dir: str) -> list[dict]:
+    sites = {row["retailer"] for row in table_rows(data_dir, "retailers") if row["source"] == "html"}
+    links = {(leaf["run_id"], leaf["leaf_pos"]): leaf["url"] for leaf in html_menu_ingest(data_dir)}
+    rounds = {(run_id, "categories", "", 1): 0 for run_id in _runs(data_dir)}
+    rounds |= {(run_id, "products", url, 0): 1 for (run_id, _), url in links.items()}
+    for page in html_page_requests(data_dir):
+        rounds[page["run_id"], "products", links[page["run_id"], page["leaf_pos"]], page["page_no"]] = 2
+    key = ("run_id", "entity", "category_key", "page_no")
+    attempts = _grouped(table_rows(data_dir, "html_responses"), *key)
+    answers = {page: max((row["fetched_at"], row["response_id"]) for row in rows)[1] for page, rows in attempts.items()}
+    found = html_products_ingest(data_dir)
+    cards = Counter((card["run_id"], "products", card["url_categoria"], card["page_no"]) for card in found)
+    return [
+        {
+            **dict(zip(key, page, strict=True)),
+            "round_no": round_no,
+            "response_id": answers.get(page),
+            "state": "ok" if page in _html_pages(data_dir) else "failed" if page in answers else "missing",
+            "cards": cards[page],
+        }
+        for page, round_no in rounds.items()
+        if _runs(data_dir)[page[0]]["retailer"] in sites
+    ]
+
+
 def card_completeness(data_dir: str) -> list[dict]:
     return [
         {
@@ -370,6 +397,27 @@ def csv_exports_reload(data_dir: str) -> list[dict]:
     ]
 
 
+def archive_backfill(data_dir: str) -> list[dict]:
+    def daily(rows: list[dict], *kept: str) -> dict[tuple, tuple]:
+        days = defaultdict(list)
+        for row in rows:
+            if row["supermarket"] and row["code"] and row["price"] > 0:
+                day = row["ingestion_time"].astimezone(ZoneInfo("America/Asuncion")).date()
+                days[row["supermarket"].lower(), row["code"], day].append(tuple(row[name] for name in kept))
+        return {key: min(found) for key, found in days.items()}
+
+    archived = {key: price for key, (price,) in daily(table_rows(data_dir, "price_listings"), "price").items()}
+    candidates = run_sql(data_dir, VALID_SNAPSHOT_PRODUCTS) + csv_exports_reload(data_dir)
+    return [
+        {
+            **dict(zip(("supermarket_key", "code", "price_date", "price", "path", "pos"), key + found, strict=True)),
+            "archive_price": archived.get(key),
+            "outcome": {None: "added", found[0]: "confirmed"}.get(archived.get(key), "conflict"),
+        }
+        for key, found in daily(candidates, "price", "path", "pos").items()
+    ]
+
+
 def _fit(value, shape):
     if isinstance(shape, dict):
         return {key: _fit(value.get(key), part) for key, part in shape.items()} if type(value) is dict else None

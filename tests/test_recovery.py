@@ -1,15 +1,11 @@
 """Jobs that are stopped midway, fed late or run twice end with the same tables."""
 
 import json
-from contextlib import contextmanager
-from itertools import count
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gondola import streaming
-from gondola.filesystem import Folder
 from gondola.operators.responses import REST
 from gondola.plans import stores
 from gondola.plans.crawl.pagination import paginate
@@ -22,27 +18,10 @@ from gondola.streaming import sql as streaming_sql
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.rows import assert_same_rows, rows_of, run_sql, values_of
+from tests.support.stops import stopped_at_commit
 from tests.support.tables import START, add_rows, category_list, frame, listing, product, response, run
 
 
-@contextmanager
-def stopped_at_commit(number: int, after: bool = False):
-    """Expect the block to be stopped just before, or just after, it commits its ``number``-th table change."""
-    publish, commits = Folder.publish_text, count(1)
-
-    def publish_or_stop(*arguments):
-        stops = next(commits) == number
-        if after or not stops:
-            publish(*arguments)
-        if stops:
-            raise InterruptedError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_text", publish_or_stop)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
-            yield
-
-
 @pytest.fixture
 def large_files(monkeypatch):
     """Treat every write as large, so that no file is rewritten merely to compact it."""
