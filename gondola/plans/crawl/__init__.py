@@ -20,6 +20,7 @@ from gondola.plans.crawl.planning import (
     rest_page_requests,
     run_opening_requests,
 )
+from gondola.plans.crawl.storefronts import html_crawl_in_rounds, live_crawl_and_ingest
 
 __all__ = [
     "category_work_list",
@@ -33,9 +34,11 @@ __all__ = [
     "graphql_crawl_in_rounds",
     "graphql_request_payloads",
     "host_request_schedule",
+    "html_crawl_in_rounds",
     "html_page_requests",
     "html_resume_requests",
     "live_crawl",
+    "live_crawl_and_ingest",
     "live_pagination",
     "request_defaults",
     "rest_page_requests",

@@ -1,19 +1,22 @@
 """The live crawl, with transports that answer in-process. No test touches a network."""
 
+import csv
 import io
 import json
 import urllib.error
 import urllib.request
 from email.message import Message
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from gondola.plans.crawl import live_crawl, live_pagination
+from gondola.plans.crawl import html_crawl_in_rounds, live_crawl, live_crawl_and_ingest, live_pagination
 from gondola.sources.transport import http_transport
 from gondola.sources.versioned_table import VersionedTable
 from tests.support.rows import values_of
-from tests.support.tables import START, add_rows, category_list, response, run
+from tests.support.stops import stopped_at_commit
+from tests.support.tables import START, add_rows, category_list, product, response, run
 
 RETAILERS = [
     {"retailer": name, "source": source, "base_url": f"https://{name}.example.com/home?a=/"}
@@ -95,6 +98,81 @@ def test_live_pagination_follows_each_category_to_its_end(spark, tmp_path):
     assert counts == [(1, 2, 1, 2), (2, 1, 0, 2), (3, 1, 1, 0)]
 
 
+def answering(pages: dict[str, str], journal: Path):
+    """A transport that knows ``pages`` by their URLs, and notes in ``journal`` what it is asked."""
+
+    def send(method, url, headers, payload):
+        with journal.open("a") as lines:
+            lines.write(f"{url}\n")
+        return (200, pages[url]) if url in pages else (404, "Not here")
+
+    return send
+
+
+def exported(folder: Path) -> list[list[str]]:
+    parts = sorted(max(folder.glob("edition=*")).rglob("*.csv"))
+    return [row for part in parts for row in list(csv.reader(part.read_text().splitlines()))[1:]]
+
+
+def test_live_answers_reach_the_export_and_a_restart_asks_nothing_twice(spark, tmp_path):
+    def page(slug: str, skip: int) -> str:
+        return f"https://api.example.com/items?take=24&skip={skip}&classificationName={slug}"
+
+    opening = "https://api.example.com/api/classifications/web?take=-1&storeType="
+    pages = {
+        opening: category_list(1, "te", "café", "te")["body"],
+        **{page("te", skip): json.dumps([product("a", "15")]) for skip in (0, 24)},
+        page("te", 48): "[]",
+        page("caf%C3%A9", 0): json.dumps({"items": [product("b")]}),
+    }
+    retailers = [{"retailer": "api", "source": "rest", "base_url": "https://api.example.com/items"}, RETAILERS[1]]
+    data_dir = add_rows(tmp_path, retailers=retailers, crawl_runs=[run(1, "api"), run(2, "site")])
+    arguments = (spark, data_dir, data_dir, answering(pages, tmp_path / "asked"), 0.3, 2)
+    with stopped_at_commit(2, after=True):
+        live_crawl_and_ingest(*arguments)
+    assert values_of(live_crawl_and_ingest(*arguments), "code", "price", "url") == [
+        ("a", 15, page("te", 0)),
+        ("a", 15, page("te", 24)),
+        ("b", 1000, page("caf%C3%A9", 0)),
+    ]
+    assert sorted((tmp_path / "asked").read_text().split()) == sorted([*pages, page("caf%C3%A9", 24)])
+    log = VersionedTable(spark, f"{data_dir}/rest/responses").read()
+    assert values_of(log, "status") == [(200,)] * 5 + [(404,)] and shortest_gap(log) > 0.85 * 0.3
+    assert [row[2] for row in exported(tmp_path / "rest/categories/csv")] == ["te", "café", "te"]
+    assert [row[2:5] for row in exported(tmp_path / "rest/products/csv")] == [
+        ["1000", "café", "api"],
+        *[["15", "te", "api"]] * 2,
+    ]
+    assert all(any((tmp_path / f"rest/{entity}/raw").rglob("part-*")) for entity in ("categories", "products"))
+
+
+def test_an_html_crawl_goes_from_the_home_page_to_the_cards_and_resumes(spark, tmp_path):
+    leaves = "".join(f'<li class=level3><a href="{link}">C</a>' for link in ("/te?a=1#top", "/te?a=1#top", "/gone"))
+    card = """<div class=producto><h2 class=product-title>Té</h2><div class=product-brand>Sol</div>
+        <span class=price-label>1.500</span><span class=unidad-medida>un.</span></div>"""
+    site, pager = "https://site.example.com", "<div class=product-pager-box><div><a>{}</a></div></div>"
+    pages = {
+        RETAILERS[1]["base_url"]: f"<li class=level1><a>A</a><ul><li class=level2><a>B</a><ul>{leaves}",
+        f"{site}/te?a=1#top": pager.format(2),
+        f"{site}/te?a=1&pageindex=2": card + pager.format(9),
+    }
+    data_dir = add_rows(tmp_path, retailers=RETAILERS, crawl_runs=[run(1, "api"), run(2, "site")])
+    arguments = (spark, data_dir, data_dir, answering(pages, tmp_path / "asked"), 0)
+    with stopped_at_commit(2, after=True):
+        html_crawl_in_rounds(*arguments)
+    assert values_of(html_crawl_in_rounds(*arguments), "round_no", "category_key", "page_no", "state", "cards") == [
+        (0, "", 1, "ok", 0),
+        (1, "/gone", 0, "failed", 0),
+        (1, "/te?a=1#top", 0, "ok", 0),
+        (2, "/gone", 1, "failed", 0),
+        (2, "/te?a=1#top", 1, "failed", 0),
+        (2, "/te?a=1#top", 2, "ok", 2),
+    ]
+    unknown = [f"{site}/gone", f"{site}/gone?pageindex=1", f"{site}/te?a=1&pageindex=1"]
+    assert sorted((tmp_path / "asked").read_text().split()) == sorted([*pages, *unknown])
+    assert [row[:7] for row in exported(tmp_path / "html/products/csv")] == [["Té", "Sol", "1.500", "un.", *"ABC"]] * 2
+
+
 def test_the_http_transport_returns_error_pages_in_their_encoding(monkeypatch):
     def refuse(sent, timeout):
         headers = Message()
