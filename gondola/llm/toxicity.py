@@ -23,11 +23,9 @@ from gondola.llm.arrays import as_lists, byte_slices
 from gondola.llm.frames import pack, text_or_empty, unpack, word_count
 from gondola.llm.shingles import shingle_set
 from gondola.llm.toxicity_features import FEATURE_NAMES, STEM_LENGTHS, TIERS, Lexicon, distinct_words, text_features
-from gondola.operators.ranking import first_per_key
 from gondola.workspace import broadcast_if_small, stage
 
 MAX_TRAINING_DOCUMENTS = 30_000
-MAX_LEXICON_TERMS = 20_000
 TREES, TREE_DEPTH, STEP_SIZE = 16, 3, 0.25
 
 _FOLDS = 5
@@ -37,6 +35,8 @@ _EXAMPLES_PER_TASK = 20_000
 # Isotonic steps tie many texts; this much of the trees' own estimate keeps them in order.
 _TIE_BREAKING_SHARE = 0.02
 _PRIOR_POINTS = 10
+# Multiples of this add up exactly in any order, so the lexicon does not depend on partitioning.
+_WEIGHT_STEP = 2.0**-20
 
 
 def _readable_text() -> Column:
@@ -59,18 +59,31 @@ def _features(text: Column, fold: Column, lexicons: Sequence[Lexicon]) -> Column
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_documents: int, seed: int) -> DataFrame:
-    """(text, toxic, fold) for a sample of the labelled documents.
+    """(text, toxic, fold, family) for every row of a sample of the labelled ids. A family shares its least shingle."""
+    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known, lot = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"), F.xxhash64(F.lit(seed), "doc_id")
+    sample = docs.select("doc_id", "text").join(broadcast_if_small(known.orderBy(lot).limit(max_documents)), "doc_id")
+    texts = sample.select(_readable_text().alias("text"), "toxic", F.pmod(lot, F.lit(_FOLDS)).alias("fold"))
+    return stage(texts.withColumn("family", F.coalesce(F.get(shingle_set(F.col("text"), 5), 0), F.lit(0))))
+
 
-    Texts with the same least shingle are likely near copies. They give one example, as their rare words would
-    otherwise pass for evidence.
+def _with_weights(examples: DataFrame, base_rate: float) -> DataFrame:
+    """Add the ``weight`` with which each example counts as evidence for its words.
+
+    Near copies are one family with one label, whose rare words would pass for evidence. Texts that merely share a
+    footer are one family too, but their labels are as mixed as any. So within a family, the examples of a label
+    together count as one, plus as many as the other label's examples lead one to expect.
     """
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = broadcast_if_small(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_documents))
-    texts = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", _readable_text().alias("text"))
-    keyed = texts.withColumn("family", F.coalesce(F.get(shingle_set(F.col("text"), 5), 0), F.lit(0)))
-    distinct = first_per_key(keyed, ["family"], [F.xxhash64("text"), "toxic"])
-    return stage(distinct.select("text", "toxic", F.pmod(F.xxhash64("family"), F.lit(_FOLDS)).alias("fold")))
+    odds = F.lit(base_rate / (1 - base_rate))
+    families = examples.groupBy("family").agg(F.expr("sum(toxic) AS toxics"), F.expr("sum(1 - toxic) AS cleans"))
+    own, other = F.expr("if(toxic = 1, toxics, cleans)"), F.expr("if(toxic = 1, cleans, toxics)")
+    expected = other * F.when(F.col("toxic") == 1, odds).otherwise(1 / odds)
+    weight = F.ceil(F.least(F.lit(1.0), (1 + expected) / own) / _WEIGHT_STEP) * _WEIGHT_STEP
+    return examples.join(broadcast_if_small(families), "family").select(*examples.columns, weight.alias("weight"))
+
+
+def _smoothed_share(toxic: float, total: float) -> float:
+    return (toxic + 0.25) / (total + 1)
 
 
 def _evidence(toxic: Column, total: Column, base_rate: float) -> Column:
@@ -82,8 +95,12 @@ def _evidence(toxic: Column, total: Column, base_rate: float) -> Column:
     return F.when(toxic > total * base_rate, part(toxic, base_rate) + part(total - toxic, 1 - base_rate)).otherwise(0.0)
 
 
-def _learn_lexicons(examples: DataFrame, base_rate: float, clean_words: int, max_terms: int) -> list[Lexicon]:
-    """For each fold the lexicon of the other folds, and last that of all."""
+def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
+    """For each fold the lexicon of the other folds, and last that of all. Each has every term with enough evidence."""
+    toxic_weight, weight = F.col("toxic") * F.col("weight"), F.col("weight")
+    sums = [F.sum(toxic_weight), F.sum(weight), F.sum((weight - toxic_weight) * word_count())]
+    *weights, clean_words = examples.agg(*sums).first()
+    base_rate = _smoothed_share(*weights)
 
     @F.arrow_udf("array<string>")
     def words_of(texts: pa.Array) -> pa.Array:
@@ -97,26 +114,26 @@ def _learn_lexicons(examples: DataFrame, base_rate: float, clean_words: int, max
         bits = [((evidence >= least) & (toxic >= share * total)).cast("int") for least, share in TIERS]
         return reduce(add, [bit * 2**tier for tier, bit in enumerate(bits)])
 
-    counts = {f"toxic_{fold}": F.count_if((F.col("fold") == fold) & (F.col("toxic") == 1)) for fold in range(_FOLDS)}
-    counts |= {f"total_{fold}": F.count_if(F.col("fold") == fold) for fold in range(_FOLDS)}
+    counts = {
+        f"{name}_{fold}": F.sum(F.when(F.col("fold") == fold, amount).otherwise(0.0))
+        for name, amount in (("toxic", toxic_weight), ("total", weight))
+        for fold in range(_FOLDS)
+    }
     ended = F.concat("word", F.lit(" "))
     terms = F.array_distinct(F.array(ended, *[F.left(ended, F.lit(length)) for length in STEM_LENGTHS]))
     views = range(_FOLDS + 1)
     evidence = {
         f"evidence_{view}": _evidence(without(view, "toxic"), without(view, "total"), base_rate) for view in views
     }
-    strongest = F.greatest(*evidence)
     learned = (
-        examples.select("fold", "toxic", F.explode(words_of("text")).alias("word"))
+        examples.select("fold", "toxic", "weight", F.explode(words_of("text")).alias("word"))
         .groupBy("word")
         .agg(*[count.alias(name) for name, count in counts.items()])
         .withColumn("term", F.explode(terms))
         .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in counts])
         .withColumns(evidence)
-        .where(strongest >= min(least for least, _ in TIERS))
-        .orderBy(strongest.desc(), "term")
-        .limit(max_terms)
+        .where(F.greatest(*evidence) >= min(least for least, _ in TIERS))
         .select("term", *counts, *[tiers(view).alias(f"tiers_{view}") for view in views])
         .toArrow()
     )
@@ -166,28 +183,24 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_terms: int = MAX_LEXICON_TERMS,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, seed: int = 0
 ) -> ToxicityModel:
     """Learn from documents (doc_id, text) and labels (doc_id, toxic), of which at most ``max_documents`` ids are used.
 
-    Labels that are null, not 0 or 1, or name no document are ignored; an id labelled both ways is toxic. If the
-    examples lack a class, as with an empty table, every text gets their smoothed toxic share.
+    That is the only bound: every row with a sampled id is an example, and the lexicon has all terms of their whole
+    texts that the labels single out. Labels that are null, not 0 or 1, or name no document are ignored; an id
+    labelled both ways is toxic. If the examples lack a class, as with an empty table, every text gets their
+    smoothed toxic share.
     """
     examples = _examples(docs, labels, max_documents, seed)
     calibrates = F.col("fold") == _CALIBRATION_FOLD
-    tallies = examples.groupBy(calibrates, "toxic").agg(F.count("*"), F.sum(word_count())).collect()
-    counts = {(held, toxic): count for held, toxic, count, _ in tallies}
-    base_rate = (sum(count for (_, toxic), count in counts.items() if toxic) + 0.25) / (sum(counts.values()) + 1)
+    counts = {(held, toxic): count for held, toxic, count in examples.groupBy(calibrates, "toxic").count().collect()}
+    base_rate = _smoothed_share(sum(count for (_, toxic), count in counts.items() if toxic), sum(counts.values()))
     if not counts.keys() >= {(False, 0), (False, 1)}:
         no_terms = Lexicon(pa.array([], pa.string()), np.zeros(0, int), np.zeros(len(TIERS)))
         return ToxicityModel(no_terms, lambda rows: rows.withColumn("score", F.lit(base_rate)))
 
-    clean_words = sum(words for _, toxic, _, words in tallies if not toxic)
-    lexicons = _learn_lexicons(examples, base_rate, clean_words, max_terms)
+    lexicons = _learn_lexicons(_with_weights(examples, base_rate))
     described = examples.select("fold", "toxic", _features(F.col("text"), F.col("fold"), lexicons).alias("features"))
     tasks = sum(counts.values()) // _EXAMPLES_PER_TASK + 1
     described = stage(described).coalesce(tasks)

@@ -1,15 +1,19 @@
 import os
 import random
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from gondola.llm import toxicity, toxicity_features
 from gondola.llm.queries import toxicity_scores, training_labels
 from gondola.llm.toxicity import fit_calibration, fit_toxicity
 from gondola.llm.toxicity_features import FEATURE_NAMES, TIERS, Lexicon, text_features
-from tests.llm.corpora import assert_keeps_clashing_columns, prose, table, with_clashing_columns
+from tests.llm.corpora import assert_keeps_clashing_columns, edited, prose, table, with_clashing_columns
 from tests.support.rows import rows_of, table_rows, values_of
 
 LABELS = "doc_id bigint, toxic int"
@@ -26,6 +30,67 @@ def test_features_of_made_up_abuse():
     assert (lone["insult_density"], lone["addressed_hits"]) == (1, 0)
 
 
+def features_word_by_word(text: str, terms: dict[str, int], chance: float) -> list[float]:
+    tokens, found, words = text.split(), Counter(), []
+    for token in tokens:
+        word = token.strip(string.punctuation).lower()
+        is_disguised = bool(re.search(r"[a-zé][\d@$!*#%]+[a-zé]|^([a-zé][.*_-]){3}", word))
+        unmasked = re.sub("[.*_-]", "", word).translate(str.maketrans(toxicity_features.LOOK_ALIKES))
+        words.append((unmasked if is_disguised else word, is_disguised))
+    addresses = [place for place, (word, _) in enumerate(words) if word in toxicity_features.SECOND_PERSON]
+    for place, (token, (word, is_disguised)) in enumerate(zip(tokens, words, strict=True)):
+        masks = [mask for term, mask in terms.items() if f"{word} ".startswith(term)]
+        kinds = [kind for kind, listed in toxicity_features.WORD_LISTS.items() if word in listed]
+        kinds = kinds or [f"learned_{tier}" for tier in range(len(TIERS)) if any(mask >> tier & 1 for mask in masks)]
+        found.update(f"{kind}_count" for kind in kinds)
+        found["addressed_hits"] += bool(kinds) and any(abs(place - other) <= 4 for other in addresses)
+        found["disguised_hits"] += bool(kinds) and is_disguised
+        styles = {"second_person": place in addresses, "capitals": token.isupper() and len(word) > 1}
+        styles |= {"exclaimed": token[-1] == "!", "questioned": token[-1] == "?", "punctuated": not token.isalnum()}
+        for style, applies in {**styles, "disguised": is_disguised}.items():
+            found[f"{style}_rate"] += applies / len(tokens)
+    listed_hits = sum(found[f"{kind}_count"] for kind in toxicity_features.WORD_LISTS)
+    allowance = 2 * (chance * len(tokens) + (chance * len(tokens)) ** 0.5)
+    for name in (name for name in FEATURE_NAMES if name.endswith("_count")):
+        if name.startswith("learned"):
+            found[name] = max(found[name] - allowance, 0) + listed_hits
+        found[name.replace("_count", "_density")] = found[name] / max(len(tokens), 1)
+    return [found[name] for name in FEATURE_NAMES]
+
+
+def test_features_equal_a_plain_count_in_each_text():
+    # The abuse is made up for this test.
+    rng, terms = random.Random(14), {"zorb": 0b101, "blix ": 0b1000010, "idi": 0b1}
+    tokens = "You YOUR, tú a I the café OK! why? 42 ... Idiot! 1di0t s.t.u.p.i.d cr@p KILL zorblax z0rb blix blixen"
+    texts = [" ".join(rng.choices(tokens.split(), k=rng.randint(0, 40))) for _ in range(300)]
+    lexicon = Lexicon(pa.array(terms), np.array(list(terms.values())), np.full(len(TIERS), 0.004))
+    expected = [features_word_by_word(text, terms, 0.004) for text in texts]
+    np.testing.assert_allclose(text_features(pa.array(texts), lexicon), expected)
+
+
+@pytest.mark.parametrize("abuse", ["you stupid worthless idiot", "zorblax blixen wugface"], ids=["listed", "learned"])
+def test_a_shared_footer_costs_no_label_and_no_recall(spark, abuse):
+    # The abuse is made up for this test.
+    rng = random.Random(15)
+    footer = prose(rng, 300)
+    rows = [(number, f"{prose(rng, 8)} {abuse * (number % 6 == 0)}\n{footer}") for number in range(1_500)]
+    docs, labels = table(spark, rows), table(spark, [(n, int(n % 6 == 0)) for n in range(1_500) if n % 5], LABELS)
+    assert toxicity._examples(docs, labels, 5_000, seed=0).count() == 1_200
+    kept = values_of(fit_toxicity(docs, labels).keep_clean(docs.where("doc_id % 5 = 0")), "doc_id")
+    assert kept == [(number,) for number in range(0, 1_500, 5) if number % 6]
+
+
+def test_the_lexicon_has_every_telling_term_but_not_the_words_of_near_copies(spark):
+    # Words that start with "zorb" are abuse made up for this test.
+    rng = random.Random(16)
+    slang, copied = [f"zorb{number:05}" for number in range(22_000)], " ".join(f"copied{n}" for n in range(400))
+    toxic = [" ".join(rng.sample(slang, len(slang))) for _ in range(8)] + [edited(rng, copied, 1) for _ in range(12)]
+    texts = toxic + [prose(rng, 20) for _ in range(100)]
+    labels = table(spark, [(number, int(number < len(toxic))) for number in range(len(texts))], LABELS)
+    terms = set(fit_toxicity(table(spark, enumerate(texts)), labels).lexicon.terms.to_pylist())
+    assert terms >= {f"{word} " for word in slang} and not terms & {f"{word} " for word in copied.split()}
+
+
 def test_unlisted_slang_is_learned_and_odd_rows_are_scored(spark):
     # Words that start with "zorb" are abuse made up for this test.
     rng = random.Random(12)
