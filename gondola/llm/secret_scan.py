@@ -55,9 +55,18 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 
+# A private key reaches to its END line, however the text between is escaped or quoted. Without that line it takes
+# its headers and all base64 up to the first word of prose. Nothing is tried twice, so the time is linear.
+_KEY_LABEL = "[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+_UP_TO_KEY_END = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_KEY_LINE_BREAK = r"""(?:[\s"',>#*]|<br ?/?>|\\++[nrt]?)*+"""
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info): ?[\w,-]++|(?:Version|Comment):[^\r\n\\]*+"
+_KEY_LINE = r"(?![A-Z]?[a-z]{0,19}(?:[ ,;:!?]|\.(?!\.)))[A-Za-z0-9+/=]++"
+_CUT_OFF_KEY = f"(?:{_KEY_LINE_BREAK}(?:{_KEY_HEADER}|{_KEY_LINE}))*+"
+
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_UP_TO_KEY_END}|{_CUT_OFF_KEY})"),
     Rule("github_token", r"gh[opsru]_[A-Za-z0-9]{36,}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]*"),
     Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)(?=@)", group=1, min_length=3),
@@ -203,7 +212,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The documents with one ``marker`` in place of every run of characters that ``find_secrets`` reports.
 
-    Rows and columns stay as they are, and so does a text without secrets, a null one included.
+    Rows and columns stay as they are, and so does a text without secrets, a null one included. By the default
+    rules a private key goes whole, also if it is escaped as in JSON, encrypted, or cut off before its END line.
     """
     scanned = _scan(docs, rules, index).withColumn("runs", merge_spans(F.col("secrets")))
     text = F.col("row.text")

@@ -1,4 +1,7 @@
+import base64
+import json
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -10,7 +13,7 @@ from gondola.llm.bpe import ByteBpe
 from gondola.llm.tables import SCHEMAS
 from gondola.workspace import stage
 from tests.llm.corpora import edited, prose, table, with_clashing_columns
-from tests.support.rows import rows_of
+from tests.support.rows import rows_of, values_of
 
 
 def write_tables(spark, folder, **tables: list[tuple]) -> str:
@@ -70,3 +73,24 @@ def test_the_tokens_spell_the_mix(outputs):
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=[], labels=[])).isEmpty()
+
+
+def test_no_line_of_a_private_key_survives(spark):
+    # The keys are random bytes, made up for this test.
+    body = "\n".join(textwrap.wrap(base64.b64encode(random.Random(17).randbytes(1_190)).decode(), 64))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF00FF00FF00FF\n"
+    plain, encrypted = f"{begin}\n{body}\n{end}", f"{begin}\n{headers}\n{body}\n{end}"
+    armoured = f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: Made up 1.0\n\n{body}\n=AbC1"
+    spellings = [
+        lambda key: key,
+        lambda key: json.dumps(key)[1:-1].replace("/", "\\/"),
+        lambda key: json.dumps(json.dumps(key.replace("\n", "\r\n")))[3:-3],
+        *[lambda key, joint=joint: key.replace("\n", joint) for joint in ('\\n" +\n  "', "\n# ", "<br>\n")],
+    ]
+    keys = [spell(key) for spell in spellings for key in (plain, encrypted, plain[:300], encrypted[:700], armoured)]
+    keys += [encrypted[:700].replace("\n", " "), begin + f"\n{body}" * 2_000]
+    expected = {f'The key "{key}" has leaked.': 'The key "[SECRET]" has leaked.' for key in keys}
+    expected |= {plain[:-40]: "[SECRET]", f"{begin} opens a key. " * 20_000: "[SECRET] opens a key. " * 20_000}
+    docs = table(spark, [(n, text, None, None, None) for n, text in enumerate(expected)], SCHEMAS["documents"])
+    assert values_of(corpus_pipeline.redact(spark, docs, ""), "doc_id", "text") == list(enumerate(expected.values()))
