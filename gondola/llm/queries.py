@@ -12,7 +12,7 @@ from gondola.llm.jaccard_join import similarity_groups
 from gondola.llm.line_dedup import find_repeated_lines, without_lines
 from gondola.llm.mixing import cyclic_weights, plan_mix
 from gondola.llm.neighbours import nearest_neighbours
-from gondola.llm.repeats import find_repeats, text_key
+from gondola.llm.repeats import find_repeated_words, find_repeats, text_key
 from gondola.llm.secret_scan import BASE_RULES, find_secrets
 from gondola.llm.sharding import assign_shards, stored_size
 from gondola.llm.tables import read_corpus_table
@@ -131,18 +131,25 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | N
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes and runs belong to repeats of 400 bytes, and the digest of the other bytes."""
+    """Per document, how many bytes and runs belong to repeats of 400 bytes, and the digest of the other bytes.
+
+    Fifty short words take fewer bytes than that and so stay. ``n_repeated_words`` therefore counts the words in
+    repeated passages of over 50 words, and ``has_repeated_passage`` marks the documents with any.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     sizes = docs.select("doc_id", text_key().alias("text_key"), F.octet_length(text_or_empty()).alias("n_bytes"))
-    cuts = find_repeats(docs).selectExpr(
-        "text_key", "length(kept) AS n_kept", "size(runs) AS n_spans", "sha2(kept, 256) AS kept_sha256"
-    )
-    return sizes.join(cuts, "text_key", "left").selectExpr(
+    summary = ["length(kept) AS n_kept", "size(runs) AS n_spans", "sha2(kept, 256) AS kept_sha256"]
+    cuts = stage(find_repeats(docs).selectExpr("text_key", *summary))
+    word_total = "aggregate(runs, 0L, (total, run) -> total + run.end - run.start) AS n_words"
+    passages = find_repeated_words(docs).selectExpr("text_key", word_total)
+    return sizes.join(stage(cuts.join(passages, "text_key", "full")), "text_key", "left").selectExpr(
         "doc_id",
         "bigint(n_bytes) AS n_bytes",
         "coalesce(n_bytes - n_kept, 0L) AS n_removed",
         "coalesce(n_spans, 0L) AS n_spans",
         "coalesce(kept_sha256, lower(hex(text_key))) AS kept_sha256",
+        "coalesce(n_words, 0L) AS n_repeated_words",
+        "n_words IS NOT NULL AS has_repeated_passage",
     )
 
 

@@ -8,21 +8,33 @@ for one task become a corpus of their own, in which copies collapse and the rest
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.anchors import Segmenter
-from gondola.llm.arrays import as_lists, byte_slices, raw_bytes, run_lengths, whole_groups
+from gondola.llm.arrays import (
+    as_binaries,
+    as_lists,
+    byte_slices,
+    offsets_of,
+    raw_bytes,
+    run_lengths,
+    split_words,
+    whole_groups,
+)
 from gondola.llm.frames import digest, merge_spans, pack, pieces_outside, text_or_empty, unpack
 from gondola.llm.suffix_sort import matched_reach
 from gondola.operators.batches import look_up, union_batches
 from gondola.workspace import stage
 
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 51
 SUFFIXES_PER_ANCHOR = 4_096
 
+_WORD_CODE = np.dtype("<u4")
 _SEGMENTS = "piece bigint, anchor bigint, origin bigint, pivot bigint, tail bigint, content binary"
 
 
@@ -108,6 +120,11 @@ def _repeated_runs(pieces: DataFrame, window: int, choices: int, suffixes_per_an
     return suspects.join(by_piece, "piece").select("key", "content", merge_spans(F.col("spans")).alias("runs"))
 
 
+def _first_choices(window: int) -> int:
+    """An anchor starts out as a third of a window: long enough to be rare, and short enough for few segments."""
+    return max(1, 2 * window // 3)
+
+
 def text_key() -> Column:
     """The SHA-256 of ``text``, a null one being empty, by which ``find_repeats`` names texts."""
     return digest(text_or_empty())
@@ -128,11 +145,40 @@ def find_repeats(
         raise ValueError("A repeat must be at least one byte long.")
     long_enough = docs.where(F.octet_length("text") >= min_bytes)
     pieces = long_enough.select(text_key().alias("key"), F.col("text").cast("binary").alias("content"))
-    found = _repeated_runs(pieces, min_bytes, max(1, 2 * min_bytes // 3), suffixes_per_anchor)
+    found = _repeated_runs(pieces, min_bytes, _first_choices(min_bytes), suffixes_per_anchor)
     kept = F.array_join(pieces_outside(F.col("content"), F.col("runs")).cast("array<string>"), "").cast("binary")
     return found.select(F.col("key").alias("text_key"), "runs", kept.alias("kept"))
 
 
+def find_repeated_words(docs: DataFrame, min_words: int = MIN_REPEAT_WORDS) -> DataFrame:
+    """``find_repeats`` counted in words: one row (text_key, runs) for each distinct text that holds a repeated passage.
+
+    A passage of ``min_words`` may be far shorter than a threshold in bytes, and may be spaced or wrapped anew. Words
+    are separated by ASCII white space, and ``runs`` gives their places from 0. Each is spelled as a 32-bit hash for
+    the suffix sort, so a repeat takes in a neighbouring word by accident with a probability of 2^-32. Odd rows are
+    treated as in ``find_repeats``.
+    """
+    if min_words < 1:
+        raise ValueError("A repeat must be at least one word long.")
+    size = _WORD_CODE.itemsize
+
+    def of_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
+        distinct, words, owners = split_words(rows["text"])
+        hashes = pd.util.hash_array(distinct.cast(pa.binary()).to_numpy(zero_copy_only=False), categorize=False)
+        counts = np.bincount(owners, minlength=len(rows))
+        content = as_binaries(hashes.astype(_WORD_CODE)[words].view(np.uint8), offsets_of(counts) * size)
+        return pa.record_batch({"key": rows["key"], "content": content}).filter(counts >= min_words)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (of_slice(batch[rows]) for batch in batches for rows in byte_slices(batch["text"]))
+
+    texts = docs.where(F.isnotnull("text")).select(text_key().alias("key"), "text")
+    pieces, window = texts.mapInArrow(spell, "key binary, content binary"), min_words * size
+    found = _repeated_runs(pieces, window, _first_choices(window), SUFFIXES_PER_ANCHOR)
+    whole_words = f"named_struct('start', (run.start + {size - 1}) div {size}, 'end', run.end div {size})"
+    return found.selectExpr("key AS text_key", f"transform(runs, run -> {whole_words}) AS runs")
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
     """The documents, with all their rows and columns, without the bytes that ``find_repeats`` reports.
 

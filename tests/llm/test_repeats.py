@@ -9,9 +9,9 @@ import pytest
 
 from gondola.llm import anchors
 from gondola.llm.queries import repeated_passages
-from gondola.llm.repeats import find_repeats, remove_repeats
+from gondola.llm.repeats import find_repeated_words, find_repeats, remove_repeats
 from gondola.llm.suffix_sort import HASH_BASE, Suffixes
-from tests.llm.corpora import assert_keeps_clashing_columns, edited, prose, table, with_clashing_columns
+from tests.llm.corpora import assert_keeps_clashing_columns, edited, prose, table, with_clashing_columns, words_of
 from tests.support.rows import assert_same_rows, rows_of, table_rows
 
 
@@ -91,19 +91,52 @@ def test_removal_keeps_all_rows_and_columns(spark):
 
 
 def test_no_documents_hold_no_repeats(spark):
-    assert remove_repeats(table(spark, [])).isEmpty()
+    assert remove_repeats(table(spark, [])).isEmpty() and find_repeated_words(table(spark, [])).isEmpty()
 
 
-def test_the_sample_report_equals_counting_all_windows(spark, sample_dir):
-    docs = table_rows(sample_dir, "documents")
-    expected = [
-        {
+def repeated_word_counts(texts: list[str | None], window: int) -> list[int]:
+    split = [tuple(words_of(text)) for text in texts]
+    passages = [[hash(own[at : at + window]) for at in range(len(own) - window + 1)] for own in split]
+    counts = Counter(one for own in passages for one in own)
+    starts = [[at for at, one in enumerate(own) if counts[one] > 1] for own in passages]
+    return [len({at + step for at in own for step in range(window)}) for own in starts]
+
+
+def checked_report(spark, folder: str) -> dict[int, dict]:
+    docs = table_rows(folder, "documents")
+    texts = [doc["text"] for doc in docs]
+    counted = zip(docs, by_counting_windows(texts, 400), repeated_word_counts(texts, 51), strict=True)
+    expected = {
+        doc["doc_id"]: {
             "doc_id": doc["doc_id"],
-            "n_bytes": len(doc["text"].encode()),
+            "n_bytes": len((doc["text"] or "").encode()),
             "n_removed": sum(end - start for start, end in runs),
             "n_spans": len(runs),
             "kept_sha256": hashlib.sha256(kept).hexdigest(),
+            "n_repeated_words": words,
+            "has_repeated_passage": words > 0,
         }
-        for doc, (runs, kept) in zip(docs, by_counting_windows([doc["text"] for doc in docs], 400), strict=True)
-    ]
-    assert_same_rows(rows_of(repeated_passages(spark, sample_dir)), expected)
+        for doc, (runs, kept), words in counted
+    }
+    assert_same_rows(rows_of(repeated_passages(spark, folder)), list(expected.values()))
+    return expected
+
+
+def test_the_sample_report_equals_counting_all_windows(spark, sample_dir):
+    checked_report(spark, sample_dir)
+
+
+def test_passages_on_both_sides_of_400_bytes_and_of_50_words(spark, tmp_path):
+    rng = random.Random(18)
+
+    def passage(words: int, letters: int) -> str:
+        return " ".join("".join(rng.choices("abcdef", k=letters)) for _ in range(words))
+
+    planted = [passage(50, 4), passage(51, 4), passage(50, 9), passage(51, 9)]
+    texts = [f"{prose(rng, 70)}{gap}{one}{gap}{prose(rng, 70)}" for gap in "\n\t" for one in planted]
+    wrapped = passage(80, 9)
+    texts += [wrapped, wrapped.replace(" ", "\r\n"), None, "", " " * 399]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = checked_report(spark, str(tmp_path))
+    found = [(report[doc_id]["n_removed"], report[doc_id]["n_repeated_words"]) for doc_id in (0, 1, 2, 3, 8)]
+    assert found == [(0, 0), (0, 51), (499, 0), (509, 51), (0, 80)]
