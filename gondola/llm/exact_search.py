@@ -5,18 +5,22 @@ in. A scan of the cells bounds every distance, here the negated inner product. E
 the order of their lower bounds, until no unread one can displace the k-th result.
 """
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from gondola.llm.arrays import places_within, run_lengths
+from gondola.llm.arrays import pack_cells, places_within, run_lengths, unpack_cells
 from gondola.llm.vector_tiles import (
     ROUNDING_SLACK,
     ROWS_PER_BLOCK,
+    SCORE_LIMIT,
     Block,
+    CodedBlock,
     Scored,
-    contenders,
     inner_products,
     search_tiles,
 )
@@ -24,34 +28,24 @@ from gondola.operators.ranking import head
 
 CELL_BITS = 6
 
+_TOO_LARGE = "A score among the best does not fit 64 bits; search these vectors as doubles."
 
-class ApproximationFile:
-    """The cells of one block. In every dimension they hold equally many vectors."""
 
-    def __init__(self, vectors: Block, cell_bits: int = CELL_BITS):
-        count = len(vectors.ids)
-        order = np.argsort(vectors.matrix, axis=0)
-        ascending = np.take_along_axis(vectors.matrix, order, axis=0).astype(float)
-        borders = np.linspace(0, count, min(count, 2**cell_bits) + 1).round().astype(int)
-        cells = np.empty(order.shape, np.uint16)
-        np.put_along_axis(cells, order, np.repeat(np.arange(len(borders) - 1), np.diff(borders))[:, None], axis=0)
-        low = np.take_along_axis(ascending[borders[:-1]], cells, axis=0)
-        high = np.take_along_axis(ascending[borders[1:] - 1], cells, axis=0)
-        self._vectors = vectors
-        self._largest = np.abs(ascending).max(axis=0)
-        self._centres = (low + high) / 2
-        self._radii = (high - low) / 2 + ROUNDING_SLACK * np.maximum(-low, high)
-
-    def search(self, queries: Block, k: int) -> Scored:
-        """The pairs that had to be read before every query's best ``k`` were certain."""
-        weights = queries.matrix.astype(float)
-        if queries.matrix.dtype.kind == "i" and (np.abs(weights) @ self._largest).max() >= 2**63:
-            raise OverflowError("Inner products may not fit 64 bits; search these vectors as doubles.")
-        estimate, error = weights @ self._centres.T, np.abs(weights) @ self._radii.T
-        pairs = contenders(queries, self._vectors, estimate, error, k)
-        ceilings = estimate[pairs] + error[pairs]
-        order = np.lexsort((-ceilings, pairs[0]))
-        query_rows, vector_rows, ceilings = pairs[0][order], pairs[1][order], ceilings[order]
+class ApproximationFile(CodedBlock):
+    """The cells of one block, and by cell and dimension the least and the greatest value in it."""
+
+    def __init__(self, cells: np.ndarray, lows: np.ndarray, highs: np.ndarray):
+        radii = (highs - lows) / 2 + ROUNDING_SLACK * np.maximum(-lows, highs)
+        self._centres, self._radii = [np.take_along_axis(table, cells, axis=0) for table in ((lows + highs) / 2, radii)]
+
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, width = queries.astype(float), queries.shape[1]
+        return weights @ self._centres[:, :width].T, np.abs(weights) @ self._radii[:, :width].T
+
+    def refine(self, queries: Block, vectors: Block, contenders: Scored, k: int) -> Scored:
+        """The pairs that had to be read, most promising first, before every query's best ``k`` were certain."""
+        order = np.lexsort((-contenders.scores, contenders.query_rows))
+        query_rows, vector_rows, ceilings = [column[order] for column in contenders]
         turns = places_within(run_lengths(query_rows))
 
         best, read = np.full((len(queries.ids), k), -np.inf), []
@@ -60,7 +54,7 @@ class ApproximationFile:
         while len(waiting):
             is_due = turns[waiting] < reach
             due, waiting = waiting[is_due], waiting[~is_due]
-            scores[due] = inner_products(queries, self._vectors, query_rows[due], vector_rows[due])
+            scores[due] = inner_products(queries, vectors, query_rows[due], vector_rows[due])
             fresh = np.full((len(best), reach), -np.inf)
             fresh[query_rows[due], turns[due]] = scores[due]
             best = np.partition(np.hstack([best, fresh]), -k, axis=1)[:, -k:]
@@ -70,6 +64,24 @@ class ApproximationFile:
         return Scored(query_rows[read], vector_rows[read], scores[read])
 
 
+class CellCoding(NamedTuple):
+    """Cells of ``bits`` each, which in every dimension hold equally many of a block's vectors."""
+
+    bits: int = CELL_BITS
+
+    def encode(self, matrix: np.ndarray) -> tuple[pa.BinaryArray, bytes]:
+        order = np.argsort(matrix, axis=0)
+        ascending = np.take_along_axis(matrix, order, axis=0).astype("<f8")
+        borders = np.linspace(0, len(matrix), min(len(matrix), 2**self.bits) + 1).round().astype(int)
+        cells = np.empty(order.shape, np.uint8)
+        np.put_along_axis(cells, order, np.repeat(np.arange(len(borders) - 1), np.diff(borders))[:, None], axis=0)
+        return pack_cells(cells, self.bits), ascending[[borders[:-1], borders[1:] - 1]].tobytes()
+
+    def open(self, codes: pa.BinaryArray, codebook: bytes, width: int) -> ApproximationFile:
+        lows, highs = np.frombuffer(codebook, "<f8").reshape(2, -1, width)
+        return ApproximationFile(unpack_cells(codes, width, self.bits), lows, highs)
+
+
 def top_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int, cell_bits: int = CELL_BITS, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
@@ -80,11 +92,16 @@ def top_inner_products(
     own id. A row takes no part if its id or vector is null or a component is null or not finite. Shorter
     vectors are filled up with zeros. A repeated vector row is ranked as often as it occurs, a repeated query
     row is answered as often, and if either table is empty so is the result.
+
+    Integer scores are exact whatever the components. The search fails only if a score that it must return reaches
+    the limits of 64 bits.
     """
+    if not 1 <= cell_bits <= 8:
+        raise ValueError("A cell takes 1 to 8 bits.")
     components = [rows.schema["embedding"].dataType.elementType for rows in (queries, vectors)]
     number_type = "bigint" if all(isinstance(kind, IntegralType) for kind in components) else "double"
-    found = search_tiles(
-        queries, vectors, k, lambda block: ApproximationFile(block, cell_bits).search, number_type, rows_per_block
-    )
-    best = head(found, ["query"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", (F.col("row_no") + 1).alias("rank"), "vec_id", "score")
+    found = search_tiles(queries, vectors, k, CellCoding(cell_bits), number_type, rows_per_block)
+    best, score = head(found, ["query"], [F.desc("score"), "vec_id"], k), F.col("score")
+    if number_type == "bigint":
+        score = F.when(F.abs(score) < SCORE_LIMIT, score).otherwise(F.raise_error(_TOO_LARGE))
+    return best.select("query_id", (F.col("row_no") + 1).alias("rank"), "vec_id", score.alias("score"))

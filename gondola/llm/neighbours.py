@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gondola.llm.arrays import as_binaries, raw_bytes
 from gondola.llm.vector_tiles import (
     ROUNDING_SLACK,
     ROWS_PER_BLOCK,
     Block,
+    CodedBlock,
     Scored,
-    contenders,
     inner_products,
     search_tiles,
 )
@@ -31,31 +32,51 @@ _ROWS_PER_BATCH = 10_000
 _RESULT = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-class QuantisedBlock:
-    """Each vector as a scale times int8 codes, with the lengths of that approximation and of what it misses."""
+def _layout(width: int) -> np.dtype:
+    return np.dtype([("scale", "<f8"), ("length", "<f8"), ("error", "<f8"), ("levels", "i1", (width,))])
 
-    def __init__(self, vectors: Block):
-        self.vectors = vectors
-        self.scales = np.maximum(np.abs(vectors.matrix).max(axis=1) / _LARGEST_CODE, np.finfo(float).tiny)
-        scaled = vectors.matrix / self.scales[:, None]
-        self.codes = np.rint(scaled).astype(np.int8)
-        self.lengths = self.scales * np.linalg.norm(self.codes, axis=1)
-        self.errors = self.scales * np.linalg.norm(scaled - self.codes, axis=1) + ROUNDING_SLACK * self.lengths
+
+def _quantised(matrix: np.ndarray) -> np.ndarray:
+    """Each vector as a scale times int8 levels, with the lengths of that approximation and of what it misses."""
+    codes = np.empty(len(matrix), _layout(matrix.shape[1]))
+    codes["scale"] = scales = np.maximum(np.abs(matrix).max(axis=1) / _LARGEST_CODE, np.finfo(float).tiny)
+    scaled = matrix / scales[:, None]
+    codes["levels"] = levels = np.rint(scaled)
+    codes["length"] = scales * np.linalg.norm(levels, axis=1)
+    codes["error"] = scales * np.linalg.norm(scaled - levels, axis=1) + ROUNDING_SLACK * codes["length"]
+    return codes
+
+
+class QuantisedBlock(CodedBlock):
+    """The int8 tile of one block."""
+
+    def __init__(self, codes: np.ndarray):
+        self._scales = codes["scale"].copy()
+        self._spread = np.vstack([codes["error"], codes["length"] + codes["error"]])
         # BLAS has no integer product, but floats hold these sums exactly while they fit the mantissa.
-        fits_single = self.codes.shape[1] * _LARGEST_CODE**2 < 2**24
-        self._tile = self.codes.astype(np.float32 if fits_single else np.float64)
+        fits_single = codes["levels"].shape[1] * _LARGEST_CODE**2 < 2**24
+        self._tile = codes["levels"].astype(np.float32 if fits_single else np.float64)
+
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        asked = _quantised(queries)
+        products = asked["levels"].astype(self._tile.dtype) @ self._tile[:, : queries.shape[1]].T
+        error = np.column_stack([asked["length"], asked["error"]]) @ self._spread
+        return products * asked["scale"][:, None] * self._scales, error
+
+    def refine(self, queries: Block, vectors: Block, contenders: Scored, k: int) -> Scored:
+        """All pairs that survived the bounds, recomputed in double precision."""
+        return contenders._replace(scores=inner_products(queries, vectors, *contenders[:2]))
+
+
+class ByteCoding:
+    """One byte per component, and three numbers per vector. It needs no codebook."""
 
-    def bounds(self, queries: Block) -> tuple[np.ndarray, np.ndarray]:
-        """For every query and vector, the inner product of their codes and how far the true one can be from it."""
-        asked = QuantisedBlock(queries)
-        estimate = (asked._tile @ self._tile.T) * asked.scales[:, None] * self.scales
-        error = np.column_stack([asked.lengths, asked.errors]) @ np.vstack([self.errors, self.lengths + self.errors])
-        return estimate, error
+    def encode(self, matrix: np.ndarray) -> tuple[pa.BinaryArray, bytes]:
+        codes = _quantised(matrix)
+        return as_binaries(codes.view(np.uint8), np.arange(len(codes) + 1) * codes.itemsize), b""
 
-    def search(self, queries: Block, k: int) -> Scored:
-        """The pairs that the bounds cannot keep out of the best ``k``, with their exact scores."""
-        pairs = contenders(queries, self.vectors, *self.bounds(queries), k)
-        return Scored(*pairs, inner_products(queries, self.vectors, *pairs))
+    def open(self, codes: pa.BinaryArray, codebook: bytes, width: int) -> QuantisedBlock:
+        return QuantisedBlock(raw_bytes(codes)[0].view(_layout(width)))
 
 
 def _merge_by_heaps(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -84,6 +105,6 @@ def nearest_neighbours(
     occurs, a repeated query row is answered as often, and if either table is empty so is the result.
     """
     queries, vectors = [rows.where(F.exists("embedding", lambda value: value != 0)) for rows in (queries, vectors)]
-    found = search_tiles(queries, vectors, k, lambda block: QuantisedBlock(block).search, "double", rows_per_block)
+    found = search_tiles(queries, vectors, k, ByteCoding(), "double", rows_per_block)
     by_query = found.repartition("query").sortWithinPartitions("query")
     return by_query.mapInArrow(partial(_merge_by_heaps, k=k), "query_id bigint, rank int, vec_id bigint, score double")

@@ -1,25 +1,41 @@
-"""What the vector searches share: meeting every block of queries with every block of vectors in a task."""
+"""What the vector searches share: scan stored codes for bounds, then fetch the few exact vectors that can matter.
+
+1. The vectors are dealt into blocks of bounded size, which are encoded once and staged.
+2. Every block of queries meets the codes of every block of vectors in a task. The blocks are scanned in rounds of
+   growing size, and each round starts from a query's floor: the k-th highest score that the earlier ones guarantee.
+   A task reports only the queries for which its block may reach the floor.
+3. A query visits the blocks that may reach its final floor. They read their exact vectors and return the pairs that
+   do, so about k rows per query are left to merge, however many blocks there are.
+"""
 
 import math
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import accumulate
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.arrays import places_within, run_lengths
-from gondola.workspace import stage
+from gondola.llm.arrays import as_lists, as_matrix, offsets_of, places_within, row_slices, run_lengths
+from gondola.operators.batches import union_batches
+from gondola.operators.ranking import head
+from gondola.workspace import broadcast_if_small, concurrently, stage
 
 ROWS_PER_BLOCK = 16_384
 # Wide vectors make shorter blocks, so that a task's memory does not grow with the dimension.
 COMPONENTS_PER_BLOCK = 2**22
+# After each round, this many times as many blocks have been scanned as before it.
+ROUND_GROWTH = 4
 
 # Bounds on scores are widened by this share, which covers the rounding of double precision many times over.
 ROUNDING_SLACK = 1e-11
+# Integer scores stop here, in both directions.
+SCORE_LIMIT = 2**63 - 1
 
 _QUERIES_PER_PASS = 64
 
@@ -31,23 +47,52 @@ class Block:
     ids: np.ndarray
     matrix: np.ndarray
 
-    def passes(self) -> Iterator[tuple[int, "Block"]]:
-        """A few rows at a time with the place of the first, so that their bounds against a block stay small."""
-        for first in range(0, len(self.ids), _QUERIES_PER_PASS):
-            rows = slice(first, first + _QUERIES_PER_PASS)
-            yield first, Block(self.ids[rows], self.matrix[rows])
+    @classmethod
+    def of_rows(cls, rows: pa.Table, width: int | None = None) -> "Block":
+        """Rows (vec_id, embedding), filled up with zeros to the longest. Components beyond ``width`` are left out."""
+        vectors = rows["embedding"].combine_chunks()
+        longest = max(1, pc.max(vectors.value_lengths()).as_py())
+        return cls(rows["vec_id"].to_numpy(), as_matrix(vectors, longest)[:, :width])
 
 
 class Scored(NamedTuple):
-    """Pairs given by their rows in a block of queries and a block of vectors, with their exact scores."""
+    """Pairs given by their rows in a block of queries and a block of vectors, with scores or bounds on them."""
 
     query_rows: np.ndarray
     vector_rows: np.ndarray
     scores: np.ndarray
 
 
-# Prepares a block of vectors; the result finds, for queries and k, pairs among which are each query's best k.
-Indexer = Callable[[Block], Callable[[Block, int], Scored]]
+class CodedBlock(ABC):
+    """The codes of one block of vectors, opened for searching."""
+
+    @abstractmethod
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every query, which may be shorter than the vectors, and every vector: an estimate and its worst error."""
+
+    @abstractmethod
+    def refine(self, queries: Block, vectors: Block, contenders: Scored, k: int) -> Scored:
+        """The exact scores of enough ``contenders`` to hold each query's best ``k`` of them."""
+
+    def contenders(self, queries: Block, ids: np.ndarray, floors: np.ndarray, k: int) -> tuple[Scored, np.ndarray]:
+        """The pairs that may be among the best, with their ceilings; and each query's ``k`` best guaranteed scores."""
+        estimate, error = self.bounds(queries.matrix)
+        is_other, place = queries.ids[:, None] != ids, max(len(ids) - k, 0)
+        lowest = np.where(is_other, estimate - error, -np.inf)
+        lowest.partition(place, axis=1)
+        ceilings = estimate + error
+        pairs = np.nonzero(is_other & (ceilings >= np.maximum(lowest[:, place], floors)[:, None]))
+        return Scored(*pairs, ceilings[pairs]), lowest[:, place:]
+
+
+class Coding(Protocol):
+    """A way to approximate vectors."""
+
+    def encode(self, matrix: np.ndarray) -> tuple[pa.BinaryArray, bytes]:
+        """The code of each vector of a block, and a codebook that they share."""
+
+    def open(self, codes: pa.BinaryArray, codebook: bytes, width: int) -> CodedBlock:
+        """What ``encode`` gave for vectors of ``width`` components, in any order."""
 
 
 def is_finite_vector(vector: Column | str) -> Column:
@@ -57,79 +102,144 @@ def is_finite_vector(vector: Column | str) -> Column:
 
 def inner_products(queries: Block, vectors: Block, query_rows: np.ndarray, vector_rows: np.ndarray) -> np.ndarray:
     """The scores of pairs, summed in component order so that equal pairs score equally in every task."""
-    scores = np.zeros(len(query_rows), vectors.matrix.dtype)
-    for of_queries, of_vectors in zip(queries.matrix.T, vectors.matrix.T, strict=True):
-        scores += of_queries[query_rows] * of_vectors[vector_rows]
-    return scores
+    width, scores = queries.matrix.shape[1], []
+    for pairs in row_slices(len(query_rows), width):
+        one, other = queries.matrix[query_rows[pairs]], vectors.matrix[vector_rows[pairs], :width]
+        scores.append(np.cumsum(one * other, axis=1)[:, -1] + 0)
+        if one.dtype.kind == "i":
+            may_overflow = np.abs(one * other.astype(float)).sum(axis=1) > SCORE_LIMIT / 2
+            exact = (one[may_overflow].astype(object) * other[may_overflow]).sum(axis=1)
+            scores[-1][may_overflow] = np.clip(exact, -SCORE_LIMIT, SCORE_LIMIT)
+    return np.concatenate(scores)
 
 
-def contenders(
-    queries: Block, vectors: Block, estimate: np.ndarray, error: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose highest possible score reaches their query's k-th highest guaranteed one."""
-    is_other = queries.ids[:, None] != vectors.ids
-    lowest = np.where(is_other, estimate - error, -np.inf)
-    place = max(len(vectors.ids) - k, 0)
-    lowest.partition(place, axis=1)
-    return np.nonzero(is_other & (estimate + error >= lowest[:, place, None]))
+def block_count(rows: int, width: int, rows_per_block: int) -> int:
+    """How many blocks it takes to keep both the rows and the components of each within bounds."""
+    return max(1, math.ceil(rows / max(1, min(rows_per_block, COMPONENTS_PER_BLOCK // width))))
 
 
-def _block(rows: pa.Table, width: int) -> Block:
-    vectors = rows["embedding"].combine_chunks()
-    values, lengths = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), width), values.dtype)
-    matrix[np.arange(width) < lengths[:, None]] = values
-    return Block(rows["vec_id"].to_numpy(), matrix)
+def _usable(vectors: DataFrame, number_type: str) -> DataFrame:
+    usable = vectors.where(F.isnotnull("vec_id") & is_finite_vector("embedding"))
+    return usable.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number_type}>"))
 
 
-def _numbered(vectors: DataFrame, number_type: str) -> tuple[DataFrame, int, int]:
-    """The usable rows with a ``serial`` number, how many they are, and the length of the longest vector."""
-    usable = vectors.where(F.isnotnull("vec_id") & is_finite_vector("embedding"))
-    typed = usable.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number_type}>"))
-    numbered = stage(typed.withColumns({"serial": F.monotonically_increasing_id(), "width": F.size("embedding")}))
-    count, width = numbered.agg(F.count("*"), F.max("width")).first()
-    return numbered.drop("width"), count, width or 1
+def _rankable(vectors: DataFrame, k: int) -> DataFrame:
+    """Leave out copies of a vector that lose every tie: whichever id a query skips, ``k`` copies come before them."""
+    keyed = vectors.withColumn("fingerprint", F.xxhash64("embedding"))
+    per_id = head(keyed, ["fingerprint", "embedding", "vec_id"], ["vec_id"], k)
+    return head(per_id, ["fingerprint", "embedding"], ["vec_id"], 2 * k).select(*vectors.columns)
 
 
-def block_count(rows: int, width: int, rows_per_block: int) -> int:
-    """How many blocks it takes to keep both the rows and the components of each within bounds."""
-    return max(1, math.ceil(rows / max(1, min(rows_per_block, COMPONENTS_PER_BLOCK // width))))
+def in_blocks(vectors: DataFrame, rows_per_block: int) -> tuple[DataFrame, int]:
+    """The rows with a ``serial`` and a ``block`` from 0, and the number of blocks.
+
+    Only vectors whose lengths lie within a factor of two share a block, so a long one shrinks no block of short ones.
+    """
+    scale = F.ceil(F.log2(F.greatest(F.size("embedding"), F.lit(1)))).cast("int")
+    numbered = stage(vectors.withColumns({"serial": F.monotonically_increasing_id(), "scale": scale}))
+    rows = dict(numbered.groupBy("scale").count().collect())
+    counts = [block_count(rows[n], 2**n, rows_per_block) if n in rows else 0 for n in range(max(rows, default=0) + 1)]
+    first, count = [F.lit(numbers)[F.col("scale")] for numbers in (list(accumulate(counts, initial=0)), counts)]
+    return numbered.withColumn("block", first + F.pmod(F.hash("serial"), count)), sum(counts)
+
+
+def _encoded(vectors: DataFrame, coding: Coding) -> DataFrame:
+    """Stage each vector beside its ``code``. One row of each block also holds the ``codebook``."""
+
+    def encode(rows: pa.Table) -> pa.Table:
+        matrix = Block.of_rows(rows).matrix
+        codes, codebook = coding.encode(matrix)
+        shared = pa.array([codebook] + [None] * (len(rows) - 1))
+        sized = rows.append_column("width", pa.array(np.full(len(rows), matrix.shape[1], np.int32)))
+        return sized.append_column("code", codes).append_column("codebook", shared)
+
+    stored = vectors.select("block", "vec_id", "embedding")
+    schema = f"{stored.schema.toDDL()}, width int, code binary, codebook binary"
+    return stage(stored.groupBy("block").applyInArrow(encode, schema))
+
+
+def _passes(queries: pa.Table, stored: pa.Table, coding: Coding) -> Iterator[tuple[CodedBlock, pa.Table, Block]]:
+    """A few queries at a time, so that their bounds against the stored block stay small."""
+    if queries and stored:
+        width, codebook = stored["width"][0].as_py(), stored["codebook"].drop_null()[0].as_py()
+        coded = coding.open(stored["code"].combine_chunks(), codebook, width)
+        for first in range(0, len(queries), _QUERIES_PER_PASS):
+            some = queries.slice(first, _QUERIES_PER_PASS)
+            yield coded, some, Block.of_rows(some, width)
+
+
+def _scan(queries: DataFrame, query_blocks: int, stored: DataFrame, blocks: range, coding: Coding, k: int) -> DataFrame:
+    """(serial, target, ceiling, guarantees): the ``blocks`` that may reach a query's floor, and what would raise it."""
+
+    def scan(query_rows: pa.Table, codes: pa.Table) -> pa.Table:
+        leads = []
+        for coded, rows, asked in _passes(query_rows, codes, coding):
+            floors, ceilings = rows["floor"].to_numpy(), np.full(len(rows), -np.inf)
+            contenders, guarantees = coded.contenders(asked, codes["vec_id"].to_numpy(), floors, k)
+            np.maximum.at(ceilings, contenders.query_rows, contenders.scores)
+            is_news = guarantees > floors[:, None]
+            news = as_lists(guarantees[is_news], offsets_of(is_news.sum(axis=1)))
+            found = {"serial": rows["serial"], "target": rows["target"], "ceiling": ceilings, "guarantees": news}
+            leads.append(pa.table(found).filter(ceilings > -np.inf))
+        return pa.concat_tables(leads or [pa.table({})])
+
+    def each_of(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+    due = stored.where(F.col("block").between(blocks[0], blocks[-1])).withColumnRenamed("block", "target")
+    codes, tile = due.drop("embedding").withColumn("block", each_of(range(query_blocks))), ["block", "target"]
+    tiles = queries.withColumn("target", each_of(blocks)).groupBy(*tile).cogroup(codes.groupBy(*tile))
+    return stage(tiles.applyInArrow(scan, "serial bigint, target int, ceiling double, guarantees array<double>"))
+
+
+def _with_floors(queries: DataFrame, leads: DataFrame, k: int) -> DataFrame:
+    best = head(leads.select("serial", F.explode("guarantees").alias("floor")), ["serial"], [F.desc("floor")], k)
+    return queries.join(best.where(f"row_no = {k - 1}").drop("row_no"), "serial", "left").fillna(-math.inf, ["floor"])
+
+
+def _fetch(visits: DataFrame, stored: DataFrame, coding: Coding, k: int, rows_per_block: int) -> DataFrame:
+    """Score the queries in their ``target`` blocks. A block that very many visit is copied to several lanes."""
+
+    def fetch(query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
+        best, vectors = [], Block.of_rows(vector_rows)
+        for coded, rows, asked in _passes(query_rows, vector_rows, coding):
+            floors = rows["floor"].to_numpy()
+            found = coded.refine(asked, vectors, coded.contenders(asked, vectors.ids, floors, k)[0], k)
+            order = np.lexsort((vectors.ids[found.vector_rows], -found.scores, found.query_rows))
+            top = order[places_within(run_lengths(found.query_rows[order])) < k]
+            asking, answering, scores = [column[top] for column in found]
+            columns = [rows["serial"].take(asking), asked.ids[asking], vectors.ids[answering], scores]
+            counts = (scores >= floors[asking]) | (scores == SCORE_LIMIT)
+            best.append(pa.table(columns, ["query", "query_id", "vec_id", "score"]).filter(counts))
+        return pa.concat_tables(best or [pa.table({})])
+
+    load = F.count("*") * F.greatest(F.lit(1 / rows_per_block), F.pow(F.lit(2), "scale") / COMPONENTS_PER_BLOCK)
+    loads = broadcast_if_small(visits.groupBy("target", "scale").agg(F.ceil(load).alias("lanes")))
+    dealt = visits.join(loads, ["target", "scale"]).withColumn("lane", F.pmod(F.hash("serial"), "lanes")).drop("lanes")
+    lanes = loads.selectExpr("target AS block", "scale AS query_scale", "explode(sequence(0L, lanes - 1)) AS lane")
+    copies = stored.join(lanes, "block").groupBy(*lanes.columns)
+    met = dealt.groupBy("target", "scale", "lane").cogroup(copies)
+    score = stored.schema["embedding"].dataType.elementType.simpleString()
+    return met.applyInArrow(fetch, f"query bigint, query_id bigint, vec_id bigint, score {score}")
 
 
 def search_tiles(
-    queries: DataFrame, vectors: DataFrame, k: int, indexer: Indexer, number_type: str, rows_per_block: int
+    queries: DataFrame, vectors: DataFrame, k: int, coding: Coding, number_type: str, rows_per_block: int
 ) -> DataFrame:
-    """(query, query_id, vec_id, score): the best ``k`` of every block of vectors for every query row.
+    """(query, query_id, vec_id, score): exactly scored pairs, among which are the best ``k`` of every query row.
 
     ``query`` tells apart query rows that share an id.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-
-    def search(query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
-        if not (query_rows and vector_rows):
-            return pa.table({})
-        lengths = [pc.max(pc.list_value_length(rows["embedding"])).as_py() for rows in (query_rows, vector_rows)]
-        asked, block = _block(query_rows, max(1, *lengths)), _block(vector_rows, max(1, *lengths))
-        find, serials, best = indexer(block), query_rows["serial"].to_numpy(), []
-        for first, some in asked.passes():
-            found = find(some, k)
-            order = np.lexsort((block.ids[found.vector_rows], -found.scores, found.query_rows))
-            top = order[places_within(run_lengths(found.query_rows[order])) < k]
-            rows = first + found.query_rows[top]
-            columns = [serials[rows], asked.ids[rows], block.ids[found.vector_rows[top]], found.scores[top]]
-            best.append(pa.table(columns, ["query", "query_id", "vec_id", "score"]))
-        return pa.concat_tables(best)
-
-    queries, query_count, query_width = _numbered(queries, number_type)
-    vectors, vector_count, vector_width = _numbered(vectors, number_type)
-    counts = {"query_block": query_count, "vector_block": vector_count}
-    blocks = {side: block_count(rows, max(query_width, vector_width), rows_per_block) for side, rows in counts.items()}
-
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        """Deal rows by their serial, which spreads repeated ids and vectors too, and send them to every other block."""
-        dealt = rows.withColumn(own, F.pmod(F.hash("serial"), F.lit(blocks[own])))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
-
-    tiles = tiled(queries, "query_block", "vector_block").cogroup(tiled(vectors, "vector_block", "query_block"))
-    return tiles.applyInArrow(search, f"query bigint, query_id bigint, vec_id bigint, score {number_type}")
+    (asked, query_blocks), (dealt, blocks) = concurrently(
+        queries.sparkSession,
+        lambda: in_blocks(_usable(queries, number_type), rows_per_block),
+        lambda: in_blocks(_rankable(_usable(vectors, number_type), k), rows_per_block),
+    )
+    stored, floored, rounds, due = _encoded(dealt, coding), asked.withColumn("floor", F.lit(-math.inf)), [], range(0)
+    while due := range(due.stop, min(max(blocks, 1), max(due.stop, 1) * ROUND_GROWTH)):
+        rounds.append(_scan(floored, max(query_blocks, 1), stored, due, coding, k))
+        floored = _with_floors(asked, union_batches(*rounds), k)
+    visits = floored.drop("block").join(union_batches(*rounds).drop("guarantees"), "serial").where("ceiling >= floor")
+    return _fetch(stage(visits), stored, coding, k, rows_per_block)

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from gondola.llm import sql, vector_tiles
-from gondola.llm.exact_search import ApproximationFile, top_inner_products
-from gondola.llm.neighbours import QuantisedBlock, nearest_neighbours
+from gondola.llm.exact_search import CellCoding, top_inner_products
+from gondola.llm.neighbours import ByteCoding, nearest_neighbours
 from gondola.llm.queries import embedding_neighbours, exact_top_k
-from gondola.llm.vector_tiles import COMPONENTS_PER_BLOCK, ROWS_PER_BLOCK, Block, block_count
+from gondola.llm.vector_tiles import COMPONENTS_PER_BLOCK, ROWS_PER_BLOCK, Block, block_count, in_blocks, search_tiles
 from tests.llm.corpora import table, with_clashing_columns
 from tests.support.rows import assert_same_rows, rows_of, run_sql, values_of
 
@@ -78,8 +78,37 @@ def test_integer_scores_stay_exact_beyond_double_precision(spark):
     assert values_of(top_inner_products(vectors.where("vec_id = 0"), vectors, 1)) == [(0, 1, 2, 2**60 + 2)]
 
 
-@pytest.mark.parametrize("index", [ApproximationFile, QuantisedBlock])
-def test_the_bounds_spare_most_exact_products(index):
+def test_only_a_score_that_must_be_returned_has_to_fit_64_bits(spark):
+    large = 64 * 10**8
+    rows = [(0, [large, large]), (1, [150, 3]), (2, [large, 1 - large]), (3, [-large, -large])]
+    vectors = table(spark, rows, "vec_id bigint, embedding array<bigint>")
+    query = vectors.where("vec_id = 0")
+    assert values_of(top_inner_products(query, vectors, 2), "vec_id", "score") == [(1, 153 * large), (2, large)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_inner_products(query, vectors, 3).collect()
+
+
+@pytest.mark.parametrize("coding", [CellCoding(), ByteCoding()])
+def test_the_codes_are_small_and_their_bounds_spare_most_exact_products(coding):
     matrix = np.random.default_rng(4).normal(size=(5_000, 32))
-    read = index(Block(np.arange(5_000), matrix)).search(Block(np.arange(50), matrix[:50]), 10)
+    queries, vectors = Block(np.arange(50), matrix[:50]), Block(np.arange(5_000), matrix)
+    codes, codebook = coding.encode(matrix)
+    coded = coding.open(codes, codebook, 32)
+    read = coded.refine(queries, vectors, coded.contenders(queries, vectors.ids, np.full(50, -np.inf), 10)[0], 10)
     assert 50 * 10 <= len(read.scores) < 0.02 * 50 * 5_000
+    assert codes.nbytes + len(codebook) < matrix.nbytes / 4
+
+
+@pytest.mark.parametrize(("coding", "blocks"), [(CellCoding(), 60), (ByteCoding(), 60), (ByteCoding(), 2)])
+def test_the_rows_to_merge_do_not_grow_with_the_number_of_blocks_or_of_copies(spark, coding, blocks):
+    distinct = np.random.default_rng(6).normal(size=(3_000, 16)).tolist()
+    vectors = table(spark, enumerate(distinct + distinct[:1] * 1_500), SCHEMA)
+    found = search_tiles(vectors.where("vec_id % 100 = 0"), vectors, 10, coding, "double", 3_000 // blocks)
+    assert 45 * 10 <= found.count() < 45 * 17
+
+
+def test_one_overlong_vector_gets_a_block_of_its_own(spark):
+    rows = [(0, [0.5] * 500_000), *enumerate(np.random.default_rng(7).normal(size=(400, 8)).tolist(), 1)]
+    vectors = table(spark, rows, SCHEMA)
+    assert in_blocks(vectors, ROWS_PER_BLOCK)[1] == 2
+    assert_same_rows(rows_of(nearest_neighbours(vectors.where("vec_id % 10 = 0"), vectors, 3)), by_all_pairs(rows, 3))
