@@ -126,7 +126,8 @@ def decode_tokens(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 def pack_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Encode like ``encode_texts`` and decode again in the same pass, so that a job can check what it stores.
 
-    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and their ``decoded`` text.
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and their ``decoded`` text. Other
+    columns are kept; those with one of these two names are replaced.
     """
 
     def round_trip(texts: pa.Array) -> pa.Array:
