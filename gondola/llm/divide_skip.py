@@ -9,11 +9,11 @@ import heapq
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from fractions import Fraction
 
 import numpy as np
 
 from gondola.llm.arrays import offsets_of, run_lengths
+from gondola.llm.set_sketches import Sketches
 
 # The paper's coefficient: the cost of probing a long list relative to that of merging a short one.
 _PROBE_COST = 0.0085
@@ -74,35 +74,27 @@ class InvertedLists:
                 yield member, overlap
 
 
-def _parity_bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of bits per set. Two sets differ in at least as many tokens as their rows do in bits."""
-    words = len(tokens) // len(sizes) // 32 + 1
-    bitmaps = np.zeros(len(sizes) * words, np.int64)
-    places = np.repeat(np.arange(len(sizes)) * words, sizes) + (tokens >> 6) % words
-    np.bitwise_xor.at(bitmaps, places, 1 << (tokens & 63))
-    return bitmaps.reshape(-1, words).view(np.uint64)
-
-
 class Tile:
     """Non-empty sets that lie end to end in ``tokens``. All but the first ``visitors`` are its indexed members."""
 
-    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, labels: np.ndarray, visitors: int, threshold: Fraction):
-        self._tokens, self._sizes, self._labels, self._visitors = tokens, sizes, labels, visitors
-        self._offsets, self._bitmaps = offsets_of(sizes), _parity_bitmaps(tokens, sizes)
-        self._index = InvertedLists(tokens[self._offsets[visitors] :], sizes[visitors:])
-        self._share = threshold / (1 + threshold)
+    def __init__(self, tokens: np.ndarray, sketches: Sketches, labels: np.ndarray, visitors: int):
+        self._tokens, self._sketches, self._labels, self._visitors = tokens, sketches, labels, visitors
+        self._sizes, self._offsets = sketches.sizes, offsets_of(sketches.sizes)
+        self._index = InvertedLists(tokens[self._offsets[visitors] :], self._sizes[visitors:])
+
+    def _may_link(self, queries: int) -> np.ndarray:
+        """For each of the first ``queries`` sets and each member, whether their sketches allow a link."""
+        members = np.arange(self._visitors, len(self._sizes))
+        may_link = np.zeros((queries, len(members)), bool)
+        for one, other in self._sketches.close_pairs(np.arange(queries), members):
+            may_link[one, other - self._visitors] = True
+        return may_link
 
     def _partners(self, query: int, is_wanted: np.ndarray) -> Iterator[tuple[int, int]]:
         """The wanted members whose Jaccard similarity with a set reaches the threshold, and their overlaps."""
-        size, member_sizes = self._sizes[query], self._sizes[self._visitors :]
-        together = size + member_sizes
-        required = -(-together * self._share.numerator // self._share.denominator)
-        is_wanted &= required <= np.minimum(size, member_sizes)
-        others = np.flatnonzero(is_wanted)
-        differing = np.bitwise_count(self._bitmaps[self._visitors + others] ^ self._bitmaps[query])
-        is_wanted[others] = differing.sum(axis=1, dtype=np.int64) <= (together - 2 * required)[others]
         if is_wanted.any():
-            yield from self._index.search(self._tokens[self._offsets[query] :][:size], required, is_wanted)
+            required = self._sketches.required_overlap(self._sizes[query] + self._sizes[self._visitors :])
+            yield from self._index.search(self._tokens[slice(*self._offsets[query : query + 2])], required, is_wanted)
 
     def spanning_links(self, queries: int) -> Iterator[tuple[int, int, int]]:
         """Just enough links (label, other label, overlap) to connect the first ``queries`` sets with their partners.
@@ -112,8 +104,8 @@ class Tile:
         """
         labels = self._labels.copy()
         member_labels = labels[self._visitors :]
-        for query in range(queries):
-            is_wanted = member_labels != labels[query]
+        for query, may_link in enumerate(self._may_link(queries)):
+            is_wanted = may_link & (member_labels != labels[query])
             is_wanted[: max(0, query - self._visitors)] = False
             for member, overlap in self._partners(query, is_wanted):
                 yield labels[query], member_labels[member], overlap
@@ -123,8 +115,8 @@ class Tile:
     def all_links(self, queries: int) -> Iterator[tuple[int, int, int]]:
         """Every link from one of the first ``queries`` sets to a member that is smaller, by size and then by label."""
         member_sizes, member_labels = self._sizes[self._visitors :], self._labels[self._visitors :]
-        for query in range(queries):
+        for query, may_link in enumerate(self._may_link(queries)):
             size, label = self._sizes[query], self._labels[query]
             is_smaller = (member_sizes < size) | ((member_sizes == size) & (member_labels < label))
-            for member, overlap in self._partners(query, is_smaller):
+            for member, overlap in self._partners(query, may_link & is_smaller):
                 yield label, member_labels[member], overlap

@@ -1,6 +1,6 @@
 """Table steps and column expressions that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.binding import let
@@ -8,6 +8,8 @@ from gondola.functions.binding import let
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 _FRACTION_STEPS = 10**12
+_GROUPS_PER_TASK = 4
+_SMALLEST_GROUP_DIVISOR = 16
 
 
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -21,6 +23,15 @@ def unpack(packed: DataFrame, *results: str) -> DataFrame:
     return packed.select(*[F.col("row")[name].alias(name) for name in names], *results)
 
 
+def group_limit(spark: SparkSession, total: int, most: int) -> int:
+    """How much of ``total`` one group may bring to a task: a fraction of a task's fair share, up to ``most``.
+
+    More tasks thus mean smaller groups, down to a size below which splitting costs more than it saves.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(total // (_GROUPS_PER_TASK * tasks), most // _SMALLEST_GROUP_DIVISOR, 1))
+
+
 def text_or_empty() -> Column:
     """The column ``text``, with null read as the empty text."""
     return F.coalesce("text", F.lit(""))

@@ -4,7 +4,8 @@
 2. The others are ordered rarest shingle first. Two linked sets must share a shingle of their prefixes.
 3. Each set moves to a block of bounded size near the most typical set of its prefix shingles. A block is an
    inverted index in which T-occurrence search links its members.
-4. A set then visits every other block in which a prefix shingle leads to a set not yet connected with it.
+4. A set then visits every other block in which a prefix shingle leads to a set that is not yet connected with it
+   and whose sketch is close enough. Sets that only just miss each other thus meet as sketches, and stay at home.
 
 Shingles are compared by 64-bit hashes, so the overlap of two sets of n shingles is miscounted with a
 probability of about n² / 2^64.
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 
 from gondola.llm.arrays import as_lists, byte_slices, offsets_of, run_lengths, whole_groups
 from gondola.llm.divide_skip import Tile
-from gondola.llm.frames import digest, pack, text_or_empty, unpack
+from gondola.llm.frames import digest, group_limit, pack, text_or_empty, unpack
+from gondola.llm.set_sketches import parity_bitmaps
 from gondola.llm.shingles import shingle_set, shingle_sets
+from gondola.llm.visits import IS_HOST, MAY_MEET_HOST, plan_visits, sketches_in
 from gondola.operators.batches import look_up, union_batches
 from gondola.operators.graphs import connected_components
 from gondola.workspace import broadcast_if_small, stage
@@ -39,9 +42,6 @@ _SCREENING_MARGIN = 0.12
 _SET_OVERHEAD = 200
 _LINKS_PER_BATCH = 100_000
 
-_IS_HOST = "reach >= size"
-_MAY_MEET_HOST = "host_size <= least(size, reach) AND size <= host_reach"
-
 _Finder = Callable[[Tile, int], Iterator[tuple[int, int, int]]]
 
 
@@ -90,12 +90,17 @@ def _screened_rows(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     return stage(rows.select("doc_id", "text_key", "size", "serial", node, may_link.alias("may_link")))
 
 
-def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(node, size, oddness, shingle, reach) for the shared shingles of each set's prefix.
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """(node, size, own, bitmap, oddness, prefix), staged, for the sets that share enough shingles to have a link.
 
-    ``oddness`` is low for a set whose rarest shingles are common. ``reach`` is the size of the largest set
-    that can be linked with it if this is the rarest shingle that they share.
+    ``own`` counts the shingles that no other set holds, ``bitmap`` sketches the others, and ``prefix`` lists the
+    rarest of those. ``oddness`` is low for a set whose rarest shingles are common.
     """
+
+    @F.arrow_udf("array<bigint>")
+    def bitmap(shingles: pa.Array, slacks: pa.Array) -> pa.Array:
+        return parity_bitmaps(shingles, slacks.to_numpy())
+
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = look_up(postings, shared, ["shingle"]).groupBy("node", "size")
@@ -106,51 +111,55 @@ def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("prefix", F.slice("shared", 1, (_slack(threshold) + 1 - F.col("own")).cast("int")))
     )
     rarity = F.aggregate("prefix.holders", F.col("own").cast("double"), lambda total, holders: total + 1 / holders)
-    oddness = (rarity / F.col("size")).alias("oddness")
-    prefixes = stage(prefixes.select("node", "size", "own", oddness, "prefix.shingle"))
+    return stage(
+        prefixes.select(
+            *("node", "size", "own"),
+            bitmap("shared.shingle", _slack(threshold)).alias("bitmap"),
+            (rarity / F.col("size")).alias("oddness"),
+            F.col("prefix.shingle").alias("prefix"),
+        )
+    )
+
+
+def _postings(prefixes: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
+    """(node, size, shingle, reach, previous) and the ``carried`` columns for each shingle of each prefix.
+
+    ``reach`` is the size of the largest set that can be linked with this one if that is the rarest shingle that they
+    share. ``previous`` is the shingle before it, or for the first a value that no other set has.
+    """
     share = threshold / (1 + threshold)
-    reach = F.expr(f"(size - own - place) * {share.denominator} div {share.numerator} - size")
-    placed = prefixes.select("node", "size", "own", "oddness", F.posexplode("shingle").alias("place", "shingle"))
-    return placed.select("node", "size", "oddness", "shingle", reach.alias("reach"))
+    reach = f"(size - own - place) * {share.denominator} div {share.numerator} - size AS reach"
+    linked = F.arrays_zip("prefix", F.expr("slice(array_prepend(prefix, node), 1, size(prefix)) AS previous"))
+    placed = prefixes.select("node", "size", "own", *carried, F.posexplode(linked).alias("place", "step"))
+    return placed.selectExpr("node", "size", "step.prefix AS shingle", reach, "step.previous", *carried)
 
 
 def _in_shifts(rows: DataFrame, group: str, shingles_per_block: int) -> DataFrame:
-    """Add a ``shift`` to rows (node, size, group) that cuts each group into parts of about a block's size."""
-    shifts = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / shingles_per_block)
-    sized = look_up(rows, rows.groupBy(group).agg(shifts.alias("shifts")), [group])
+    """Add a ``shift`` to staged rows (node, size, group) that cuts each group into parts within the ``group_limit``."""
+    weight = F.sum(F.col("size") + _SET_OVERHEAD)
+    limit = group_limit(rows.sparkSession, rows.agg(weight).first()[0] or 0, shingles_per_block)
+    sized = look_up(rows, rows.groupBy(group).agg(F.ceil(weight / limit).alias("shifts")), [group])
     return stage(sized.withColumn("shift", F.pmod(F.xxhash64("node"), "shifts")).drop("shifts"))
 
 
-def _host_limits() -> list[Column]:
-    """Aggregates over hosts, the postings by which a set can be the smaller of a link, for ``_MAY_MEET_HOST``."""
-    return [F.min("size").alias("host_size"), F.max("reach").alias("host_reach")]
-
-
-def _residents(prefixes: DataFrame, shingles_per_block: int) -> DataFrame:
+def _residents(prefixes: DataFrame, threshold: Fraction, shingles_per_block: int) -> DataFrame:
     """(node, label, leader, block) for the sets that are a host or may meet one. Each is its own label."""
-    leader = F.min(F.struct("oddness", "node")).alias("leader")
-    leaders = prefixes.where(_IS_HOST).groupBy("shingle").agg(leader, *_host_limits())
-    led = look_up(prefixes, leaders, ["shingle"]).where(_MAY_MEET_HOST)
+    postings = _postings(prefixes, threshold, "oddness")
+    hosts = ["min(struct(oddness, node)) AS leader", "min(size) AS host_size", "max(reach) AS host_reach"]
+    leaders = postings.where(IS_HOST).groupBy("shingle").agg(*map(F.expr, hosts))
+    led = look_up(postings, leaders, ["shingle"]).where(MAY_MEET_HOST)
     followers = stage(led.groupBy("node", "size").agg(F.min("leader")["node"].alias("leader")))
     housed = _in_shifts(followers, "leader", shingles_per_block)
     return housed.select("node", F.col("node").alias("label"), "leader", F.xxhash64("leader", "shift").alias("block"))
 
 
-def _visits(prefixes: DataFrame, residents: DataFrame) -> DataFrame:
-    """(node, size, label, block): where a set may still find a link to a smaller one with another label.
+def _visits(prefixes: DataFrame, residents: DataFrame, threshold: Fraction) -> DataFrame:
+    postings = _postings(prefixes.join(residents, "node"), threshold, "label", "block")
+    return plan_visits(postings, prefixes.select("node", "size", "own", "bitmap"), threshold)
 
-    Both sides are summarised per shingle first, so a connected group counts once however large it is.
-    """
-    postings = prefixes.join(residents, "node")
-    hosts = (
-        postings.where(_IS_HOST)
-        .groupBy("shingle", F.col("block").alias("host"))
-        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"), *_host_limits())
-    )
-    routes = look_up(postings.select("shingle", "label").distinct(), hosts, ["shingle"])
-    routed = postings.join(routes.where("NOT label <=> only_label"), ["shingle", "label"])
-    possible = routed.where(f"host != block AND {_MAY_MEET_HOST}")
-    return stage(possible.select("node", "size", "label", F.col("host").alias("block")).distinct())
+
+def _with_sketches(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
+    return sets.join(prefixes.select("node", "own", "bitmap"), "node")
 
 
 def _search(seats: DataFrame, sets: DataFrame, threshold: Fraction, find: _Finder, among_members: bool) -> DataFrame:
@@ -158,8 +167,9 @@ def _search(seats: DataFrame, sets: DataFrame, threshold: Fraction, find: _Finde
 
     def links_in(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
         visitors = len(rows) - pc.sum(rows["is_member"]).as_py()
-        tokens, sizes, labels = rows["shingles"].flatten().to_numpy(), rows["size"].to_numpy(), rows["label"].to_numpy()
-        return find(Tile(tokens, sizes, labels, visitors, threshold), len(rows) if among_members else visitors)
+        tokens, labels = rows["shingles"].flatten().to_numpy(), rows["label"].to_numpy()
+        tile = Tile(tokens, sketches_in(rows, threshold), labels, visitors)
+        return find(tile, len(rows) if among_members else visitors)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):
@@ -191,14 +201,14 @@ def _relabelled(residents: DataFrame, links: DataFrame) -> DataFrame:
 
 def _label_sets(sets: DataFrame, threshold: Fraction, shingles_per_block: int) -> DataFrame:
     """(node, label) for sets (node, size, shingles); connected sets get one label, and lone ones may get no row."""
-    search = partial(_search, sets=sets, threshold=threshold, find=Tile.spanning_links)
-    prefixes = _prefix_postings(sets, threshold)
-    residents = _residents(prefixes, shingles_per_block)
+    prefixes = _prefixes(sets, threshold)
+    search = partial(_search, sets=_with_sketches(sets, prefixes), threshold=threshold, find=Tile.spanning_links)
+    residents = _residents(prefixes, threshold, shingles_per_block)
     leaders = residents.selectExpr("block", "leader AS node", "leader AS label").distinct()
     at_home = union_batches(_seats(residents, F.col("block"), True), _seats(leaders, F.col("block"), False))
     residents = _relabelled(residents, search(at_home, among_members=True))
 
-    visits = _visits(prefixes, residents)
+    visits = _visits(prefixes, residents, threshold)
     if not visits.isEmpty():
         abroad = _seats_abroad(visits, residents, shingles_per_block)
         residents = _relabelled(residents, search(abroad, among_members=False))
@@ -207,11 +217,11 @@ def _label_sets(sets: DataFrame, threshold: Fraction, shingles_per_block: int) -
 
 def _link_sets(sets: DataFrame, threshold: Fraction, shingles_per_block: int) -> DataFrame:
     """Every link (label, other, overlap) between sets (node, size, shingles), once. A label is a node."""
-    search = partial(_search, sets=sets, threshold=threshold, find=Tile.all_links)
-    prefixes = _prefix_postings(sets, threshold)
-    residents = _residents(prefixes, shingles_per_block)
+    prefixes = _prefixes(sets, threshold)
+    search = partial(_search, sets=_with_sketches(sets, prefixes), threshold=threshold, find=Tile.all_links)
+    residents = _residents(prefixes, threshold, shingles_per_block)
     at_home = _seats(residents, F.col("block"), True)
-    abroad = _seats_abroad(_visits(prefixes, residents), residents, shingles_per_block)
+    abroad = _seats_abroad(_visits(prefixes, residents, threshold), residents, shingles_per_block)
     return stage(union_batches(search(at_home, among_members=True), search(abroad, among_members=False)))
 
 

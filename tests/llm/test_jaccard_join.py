@@ -4,11 +4,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gondola.llm import jaccard_join, visits
 from gondola.llm.divide_skip import InvertedLists, Tile
 from gondola.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from gondola.llm.queries import near_duplicate_groups
+from gondola.llm.set_sketches import Sketches, parity_bitmaps
 from tests.llm.corpora import (
     assert_keeps_clashing_columns,
     components_by_all_pairs,
@@ -30,6 +33,13 @@ def expected_groups(rows: list[tuple], n: int, similarity: str) -> list[dict]:
     ]
 
 
+def sketches_of(sets: list[set[int]], threshold: Fraction) -> Sketches:
+    holders, sizes = Counter(token for one in sets for token in one), np.array([len(one) for one in sets])
+    shared = pa.array([[token for token in one if holders[token] > 1] for one in sets])
+    bitmaps = parity_bitmaps(shared, sizes * float(1 - threshold))
+    return Sketches(sizes, sizes - shared.value_lengths().to_numpy(), bitmaps, threshold)
+
+
 def test_divide_skip_finds_exactly_the_sets_with_enough_occurrences():
     rng = np.random.default_rng(9)
     sets = [np.unique(rng.zipf(1.3, 40) % 60) for _ in range(300)]
@@ -43,7 +53,41 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_occurrences():
 
 def test_a_group_of_near_copies_is_spanned_without_its_pairs():
     tokens = np.concatenate([np.append(np.arange(50), 50 + own) for own in range(500)])
-    assert len(list(Tile(tokens, np.full(500, 51), np.arange(500), 0, Fraction(9, 10)).spanning_links(500))) == 499
+    sketches = sketches_of([set(one) for one in tokens.reshape(500, 51).tolist()], Fraction(9, 10))
+    assert len(list(Tile(tokens, sketches, np.arange(500), 0).spanning_links(500))) == 499
+
+
+@pytest.mark.parametrize("similarity", ["0.3", "0.8", "1"])
+def test_sketches_of_any_widths_keep_every_link_and_little_else(similarity):
+    rng, threshold = random.Random(19), Fraction(similarity)
+    tokens = [rng.getrandbits(64) - 2**63 for _ in range(600)]
+    sizes = [rng.randint(4, 200) for _ in range(300)]
+    sets = [set(rng.sample(tokens[:size], size - size // 9) + rng.sample(tokens[200:], size % 3)) for size in sizes]
+    sets += sets[:20]
+    portions = sketches_of(sets, threshold).close_pairs(np.arange(200), np.arange(200, 320))
+    found = {pair for one, other in portions for pair in zip(one.tolist(), other.tolist(), strict=True)}
+    pairs = [(one, other, len(sets[one] & sets[other])) for one in range(200) for other in range(200, 320)]
+    links = {(one, other) for one, other, common in pairs if common >= threshold * len(sets[one] | sets[other])}
+    assert links and links <= found and len(found - links) < 0.05 * len(pairs)
+
+
+@pytest.mark.parametrize("vocabulary", [10**9, 3], ids=["own words", "common words"])
+def test_a_crowd_of_near_misses_travels_only_for_its_links(spark, monkeypatch, vocabulary):
+    def counted(*arguments):
+        planned.append(visits.plan_visits(*arguments))
+        return planned[0]
+
+    def variant() -> str:
+        swapped = {place: f"other{rng.randrange(vocabulary)}" for place in rng.sample(range(len(template)), 8)}
+        return " ".join(swapped.get(place, word) for place, word in enumerate(template))
+
+    monkeypatch.setattr(visits, "WORDS_PER_LANE", 10_000)
+    monkeypatch.setattr(jaccard_join, "plan_visits", counted)
+    rng, template, planned = random.Random(20), [f"word{place}" for place in range(300)], []
+    rows = [(number, variant()) for number in range(700)]
+    groups = similarity_groups(table(spark, rows), 3, 0.8, shingles_per_block=10_000)
+    assert_same_rows(rows_of(groups), expected_groups(rows, 3, "0.8"))
+    assert 0 < planned[0].count() < 2 * len(rows)
 
 
 def test_odd_rows_and_links_exactly_at_the_threshold(spark):
