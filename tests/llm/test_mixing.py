@@ -1,8 +1,12 @@
+import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
+from gondola.llm.frames import random_fraction
 from gondola.llm.mixing import mix_sources, named_weights, plan_mix
 from gondola.llm.queries import MIX_RECIPE, source_mix
 from tests.llm.corpora import assert_keeps_clashing_columns, table, with_clashing_columns, words_of
@@ -66,6 +70,25 @@ def test_odd_rows_are_emitted_as_planned_under_any_partitioning(spark):
     assert Counter(row["doc_id"] for row in mixed) == planned
 
 
+@pytest.mark.parametrize("seed", [0, 7])
+def test_the_copies_are_those_of_a_plain_systematic_sampler(spark, seed):
+    docs = ODD_ROWS + [(400 + number, "abc"[number % 3], "w " * (number * 37 % 900)) for number in range(300)]
+    plan = plan_mix(table(spark, docs, SCHEMA), **MIX_RECIPE, seed=seed)
+    # Only the random draws are taken from Spark: each row's hash and each source's offset.
+    rows = rows_of(plan.withColumn("offset", random_fraction(F.lit(seed), "source")))
+    sizes, reached, expected = Counter(), {}, []
+    for _, source, text in docs:
+        sizes[source] += len(words_of(text))
+    targets = targets_by_resharing(sizes)
+    for row in sorted(rows, key=lambda row: (row["size"], row["row_key"]["hash"])):
+        source = row["source"]
+        start = reached.get(source, Fraction(row["offset"]))
+        reached[source] = start + Fraction(targets[source]) / max(sizes[source], 1)
+        expected.append((row["doc_id"], math.floor(reached[source]) - math.floor(start)))
+    assert Counter((row["doc_id"], row["copies"]) for row in rows) == Counter(expected)
+    assert len({(row["source"], row["copies"]) for row in rows}) > len(sizes)
+
+
 def test_repeated_rows_share_a_fractional_number_of_copies(spark):
     docs = table(spark, [(1, "a", "the same row")] * 10, SCHEMA)
     assert values_of(mix_sources(docs, **MIX_RECIPE)) == [(1, "a", "the same row")] * 15

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -29,6 +30,33 @@ def test_differencing_beats_the_greedy_split_of_the_textbook_example():
     assert largest_differencing([], 3).tolist() == []
 
 
+def loads_by_plain_differencing(sizes: list[int], parts: int) -> list[int]:
+    partial = [[size] + [0] * (parts - 1) for size in sizes]
+    while len(partial) > 1:
+        partial.sort(key=lambda loads: loads[0] - loads[-1])
+        partial.append(sorted(map(int.__add__, partial.pop(), reversed(partial.pop())), reverse=True))
+    return partial[0]
+
+
+def test_differencing_equals_its_plain_version():
+    rng = random.Random(2)
+    for _ in range(300):
+        sizes, parts = [rng.randint(1, 10**9) for _ in range(rng.randint(1, 60))], rng.randint(2, 9)
+        loads = np.bincount(largest_differencing(sizes, parts), sizes, parts)
+        assert loads.tolist() == loads_by_plain_differencing(sizes, parts)
+
+
+def test_differencing_stays_within_its_proven_factor_of_the_best_of_all_splits():
+    rng, excesses = random.Random(3), []
+    for parts, count in [(2, 11), (3, 8), (4, 7)] * 15:
+        sizes = np.array([rng.randint(1, 500) for _ in range(count)])
+        splits = np.array(list(product(range(parts), repeat=count)))
+        best = np.max([(splits == part) @ sizes for part in range(parts)], axis=0).min()
+        excesses.append(np.bincount(largest_differencing(sizes.tolist(), parts), sizes).max() / best - 1)
+        assert 0 <= excesses[-1] <= 1 / 3 - 1 / (3 * parts)
+    assert np.mean(excesses) < 0.01
+
+
 def test_the_sample_corpus_is_balanced_with_equal_texts_together(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in table_rows(sample_dir, "documents")}
     rows = rows_of(balanced_shards(spark, sample_dir))
