@@ -8,7 +8,7 @@ from gondola.plans.crawl.fetching import (
     live_crawl,
     request_defaults,
 )
-from gondola.plans.crawl.pagination import crawl_in_rounds, graphql_crawl_in_rounds, live_pagination
+from gondola.plans.crawl.pagination import crawl_in_rounds, live_pagination
 from gondola.plans.crawl.planning import (
     category_work_list,
     category_work_slice,
@@ -20,7 +20,7 @@ from gondola.plans.crawl.planning import (
     rest_page_requests,
     run_opening_requests,
 )
-from gondola.plans.crawl.storefronts import html_crawl_in_rounds, live_crawl_and_ingest
+from gondola.plans.crawl.storefronts import graphql_crawl_in_rounds, html_crawl_in_rounds, live_crawl_and_ingest
 
 __all__ = [
     "category_work_list",

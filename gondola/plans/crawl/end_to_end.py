@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.operators.batches import union_batches
+from gondola.operators.live_fetch import SECONDS_PER_REQUEST, Transport
 from gondola.operators.responses import PRODUCT_PAGE_KEY, product_pages
-from gondola.plans.crawl.fetching import fetch_html_captured, fetch_json_captured, read_answers
+from gondola.plans.crawl.fetching import fetch_html_captured, fetch_json_captured, live_crawl, read_answers
 from gondola.plans.ingest.all_retailers import ingest_runs, read_runs_with_source
 from gondola.sources.tables import SOURCES
 from gondola.workspace import concurrently, output_folder
@@ -18,19 +19,34 @@ _PRODUCT_FIELDS = {
 }
 
 
-def fetch_and_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer every queued request from the captures, store the answers, and ingest all runs from those alone.
-
-    Writes what the two captured fetches and the ingestion of all retailers write. Returns the products of all
-    sources, each with the request whose answer held it.
-    """
-    folder = output_folder(spark, output_dir)
+def _captured_answers(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
     concurrently(
         spark,
         lambda: fetch_json_captured(spark, data_dir, folder),
         lambda: fetch_html_captured(spark, data_dir, folder),
     )
-    answers = {source: read_answers(spark, folder, source) for source in SOURCES}
+    return {source: read_answers(spark, folder, source) for source in SOURCES}
+
+
+def fetch_and_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    transport: Transport | None = None,
+    seconds_per_request: float = SECONDS_PER_REQUEST,
+) -> DataFrame:
+    """Answer every queued request, store the answers, and ingest all runs from those alone.
+
+    The captures answer, unless a ``transport`` is given: then ``live_crawl`` sends whatever its log in ``output_dir``
+    lacks, and that log is ingested. Writes what the fetches and the ingestion of all retailers write. Returns the
+    products of all sources, each with the request whose answer held it.
+    """
+    folder = output_folder(spark, output_dir)
+    if transport:
+        log = live_crawl(spark, data_dir, folder, transport, seconds_per_request)
+        answers = {source: log.where(F.col("source") == source).drop("source") for source in SOURCES}
+    else:
+        answers = _captured_answers(spark, data_dir, folder)
     ingested = ingest_runs(read_runs_with_source(spark, data_dir), answers.get, folder)
 
     def traced(source: str) -> DataFrame:

@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 from gondola.functions.web import REST_CATEGORY_ENDPOINT, absolute_url, page_url
 from gondola.operators.live_fetch import CONNECTIONS_PER_HOST, SECONDS_PER_REQUEST, Transport, fetch_live
 from gondola.operators.markup import plan_pages
-from gondola.operators.responses import PAGE_KEY, PRODUCT_PAGE_KEY, REST, page_state, usable_body
+from gondola.operators.responses import (
+    GRAPHQL,
+    PAGE_KEY,
+    PRODUCT_PAGE_KEY,
+    REST,
+    page_state,
+    unwrap_items_with_json,
+    usable_body,
+    with_document,
+)
 from gondola.operators.scans import expand_pages
 from gondola.plans.crawl.pagination import Fetch, answer_from, paginate
 from gondola.plans.crawl.planning import address_pages, as_queue, opening_requests, read_settings
 from gondola.plans.ingest import html, rest
-from gondola.plans.ingest.json_runs import PRODUCT_COLUMNS, work_list
+from gondola.plans.ingest.json_runs import PRODUCT_COLUMNS, save_raw, valid_categories, with_snapshot_name, work_list
 from gondola.sources.tables import read_table
 from gondola.sources.transport import http_transport
 from gondola.sources.versioned_table import VersionedTable
@@ -74,6 +83,46 @@ def live_crawl_and_ingest(
     return products.join(urls, ["run_id", "category", "page_no"]).select(*PRODUCT_COLUMNS, "url")
 
 
+def graphql_crawl_in_rounds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    storefronts: Storefronts | None = None,
+    seconds_per_request: float = SECONDS_PER_REQUEST,
+    connections_per_host: int = CONNECTIONS_PER_HOST,
+) -> DataFrame:
+    """Crawl every GraphQL run from its category tree through its roots, page by page, and save its raw products.
+
+    The captured responses answer, unless other ``storefronts`` are given, such as ``http_transport()``. Every step is
+    stored under ``graphql/crawled_pages`` before the next is planned from it. The result has one row per request.
+    """
+    folder = f"{output_folder(spark, output_dir)}/graphql"
+    log = VersionedTable(spark, f"{folder}/crawled_pages")
+    runs, settings = read_table(spark, data_dir, "crawl_runs"), read_settings(spark, data_dir)
+    captures = read_table(spark, data_dir, GRAPHQL.table) if storefronts is None else storefronts
+    ask = _asking(captures, seconds_per_request, connections_per_host)
+
+    def fetch_products(due: DataFrame) -> DataFrame:
+        return ask(as_queue(address_pages(due.join(settings, "retailer"), GRAPHQL)))
+
+    trees = opening_requests(spark, data_dir).where(F.col("source") == GRAPHQL.name).drop("source")
+    log.append(page_state(ask(as_queue(trees, "categories")), GRAPHQL).drop("document"), load=0)
+    roots = work_list(valid_categories(log.read(), runs, GRAPHQL), GRAPHQL, "retailer", "store_reference")
+    pages = paginate(roots, GRAPHQL, fetch_products, log)
+
+    collected = pages.where("entity = 'products' AND state = 'ok'").drop("retailer")
+    documents = with_document(collected.join(with_snapshot_name(runs, "products"), "run_id"), F.col("body"))
+    products = unwrap_items_with_json(documents, GRAPHQL.product_path, GRAPHQL.bare_list)
+    save_raw(products, f"{folder}/products", F.col("item_json"), ["category_key", "page_no", "pos"])
+    return pages.selectExpr(
+        *PAGE_KEY,
+        "if(entity = 'products', page_no, 0) AS round_no",
+        "response_id",
+        "if(response_id IS NULL, 'missing', state) AS state",
+        "records",
+    )
+
+
 def html_crawl_in_rounds(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,14 @@ from pathlib import Path
 
 import pytest
 
-from gondola.plans.crawl import html_crawl_in_rounds, live_crawl, live_crawl_and_ingest, live_pagination
+from gondola.plans.crawl import (
+    fetch_and_ingest,
+    graphql_crawl_in_rounds,
+    html_crawl_in_rounds,
+    live_crawl,
+    live_crawl_and_ingest,
+    live_pagination,
+)
 from gondola.sources.transport import http_transport
 from gondola.sources.versioned_table import VersionedTable
 from tests.support.rows import values_of
@@ -146,6 +153,36 @@ def test_live_answers_reach_the_export_and_a_restart_asks_nothing_twice(spark, t
     assert all(any((tmp_path / f"rest/{entity}/raw").rglob("part-*")) for entity in ("categories", "products"))
 
 
+def test_the_log_of_a_live_queue_is_completed_and_ingested(spark, tmp_path):
+    bodies = [category_list(1, "te")["body"], json.dumps([product("a")]), json.dumps([product("b")])]
+    pages = {f"https://api.example.com/{number}": body for number, body in enumerate(bodies)}
+    queue = [request(0, "0", run_id=1, entity="categories", category_key="", page_no=1)]
+    queue += [request(n, str(n), run_id=1, entity="products", category_key="te", page_no=n) for n in (1, 2)]
+    data_dir = add_rows(tmp_path, retailers=RETAILERS, crawl_runs=[run(1, "api")], crawl_requests=queue[:2])
+    live_crawl(spark, data_dir, data_dir, answering(pages, tmp_path / "asked"), 0)
+    add_rows(tmp_path, crawl_requests=queue[2:])
+    products = fetch_and_ingest(spark, data_dir, data_dir, answering(pages, tmp_path / "asked"), 0)
+    assert values_of(products, "request_id", "code") == [(1, "a"), (2, "b")]
+    assert [row[0] for row in exported(tmp_path / "rest/products/csv")] == ["a", "b"]
+    assert sorted((tmp_path / "asked").read_text().split()) == list(pages)
+
+
+def test_a_graphql_crawl_runs_against_the_storefront_itself(spark, tmp_path):
+    def shop(method, url, headers, payload):
+        asked = json.loads(payload)[0]["variables"].get("getProductsByCategoryInput")
+        if not asked:
+            return 200, json.dumps([{"data": {"getCategory": [{"reference": "9", "name": "Té", "slug": "te"}]}}])
+        products = [{"sku": asked["categoryReference"]}] * (asked["currentPage"] == 1)
+        return 200, json.dumps([{"data": {"getProductsByCategory": {"category": {"products": products}}}}])
+
+    retailers = [{"retailer": "Shop", "source": "graphql", "base_url": "https://shop.example.com"}]
+    data_dir = add_rows(tmp_path, retailers=retailers, crawl_runs=[run(1)])
+    requests = graphql_crawl_in_rounds(spark, data_dir, data_dir, shop, seconds_per_request=0)
+    assert values_of(requests, "round_no", "state") == [(0, "ok"), (1, "ok"), (2, "empty")]
+    (snapshot,) = (tmp_path / "graphql/products/raw").rglob("part-*")
+    assert json.loads(snapshot.read_text()) == {"sku": "9"}
+
+
 def test_an_html_crawl_goes_from_the_home_page_to_the_cards_and_resumes(spark, tmp_path):
     leaves = "".join(f'<li class=level3><a href="{link}">C</a>' for link in ("/te?a=1#top", "/te?a=1#top", "/gone"))
     card = """<div class=producto><h2 class=product-title>Té</h2><div class=product-brand>Sol</div>
