@@ -95,3 +95,46 @@ UNION ALL
 SELECT 'html', supermercado, NULL, titulo, marca, {CARD_PRICE}, categoria_nivel_2, ingestion_time
 FROM product_cards
 """
+
+_QUOTED_TEXT = '(?:[^"]|"")*'
+_CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?[^,\r\n]*'
+
+CSV_EXPORTS_RELOAD = rf"""
+WITH exports AS (
+    SELECT path, [one FOR one IN regexp_extract_all(content, '{_CSV_FIELD}(?:,{_CSV_FIELD})*') IF one != ''] AS records
+    FROM output_files WHERE ends_with(path, '.csv')),
+split AS (
+    SELECT path, pos, [
+        if(field[1] = '"', replace(regexp_replace(field, '^"({_QUOTED_TEXT})"?', '\1'), '""', '"'), field)
+        FOR field IN regexp_extract_all(',' || record, ',({_CSV_FIELD})', 1)] AS fields
+    FROM (SELECT path, unnest(records) AS record, generate_subscripts(records, 1)::INT - 2 AS pos FROM exports)
+    WHERE pos >= 0),
+typed AS (
+    SELECT path, pos, TRY_CAST(regexp_extract(fields[4], '^[+-]?\d+$') AS BIGINT) AS amount,
+        TRY_CAST(regexp_extract(fields[7], '^[\d-]{{10}}[T ][\d:.]+(Z|[+-]\d\d(:?\d\d)?)$') AS TIMESTAMPTZ) AS instant,
+        len(fields) = 7 AND amount IS NOT NULL AND instant IS NOT NULL AS is_valid,
+        if(is_valid, [nullif(field, '') FOR field IN fields], NULL) AS texts
+    FROM split)
+SELECT path, pos, is_valid, texts[2] AS code, texts[3] AS name, if(is_valid, amount, NULL) AS price,
+    texts[5] AS category, texts[6] AS supermarket, if(is_valid, instant, NULL) AS ingestion_time
+FROM typed
+"""
+
+
+def _by_day(products: str) -> str:
+    return f"""(
+        SELECT *, lower(supermarket) AS supermarket_key,
+            timezone('America/Asuncion', ingestion_time)::DATE AS price_date
+        FROM {products} WHERE supermarket != '' AND code != '' AND price > 0)"""
+
+
+ARCHIVE_BACKFILL = f"""
+WITH candidates AS (FROM ({VALID_SNAPSHOT_PRODUCTS}) UNION ALL BY NAME FROM ({CSV_EXPORTS_RELOAD}) WHERE is_valid),
+archived AS (
+    SELECT supermarket_key, code, price_date, min(price) AS archive_price FROM {_by_day("price_listings")} GROUP BY ALL)
+SELECT supermarket_key, code, price_date, price, path, pos, archive_price,
+    CASE WHEN archive_price IS NULL THEN 'added' WHEN archive_price = price THEN 'confirmed' ELSE 'conflict' END
+        AS outcome
+FROM {_by_day("candidates")} LEFT JOIN archived USING (supermarket_key, code, price_date)
+QUALIFY row_number() OVER (PARTITION BY supermarket_key, code, price_date ORDER BY price, path, pos) = 1
+"""
