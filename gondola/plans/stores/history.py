@@ -45,13 +45,19 @@ class PriceHistory:
         self._log.append(observations, load)
         touched = self._log.read_newest_write().groupBy(*PRODUCT_KEY).agg(F.min("ingestion_time").alias("since"))
         touched = stage(touched)
-        periods = stage(self._revised(touched) if self._periods.exists else _price_periods(self._log.read()))
+        outdated = self._outdated(touched) if self._periods.exists else None
+        periods = stage(_price_periods(self._log.read()) if outdated is None else self._revised(outdated))
         closed_in = F.coalesce(local_month("valid_to").cast("string"), F.lit("open"))
-        self._periods.replace(touched, periods.withColumn("closed_in", closed_in), "valid_to")
+        self._periods.replace(touched, periods.withColumn("closed_in", closed_in), "valid_to", outdated)
         return touched, periods
 
-    def _revised(self, touched: DataFrame) -> DataFrame:
-        outdated = stage(touched.join(self._periods.read_keys(touched, "valid_to"), PRODUCT_KEY, "left"))
+    def _outdated(self, touched: DataFrame) -> DataFrame:
+        """Each touched product with the periods that it replaces. No file of an earlier month is opened."""
+        closed_earlier = F.col("closed_in").try_cast("date") < touched.select(local_month(F.min("since"))).scalar()
+        stored = self._periods.read_keys(touched, "valid_to", with_file=True).where(~closed_earlier.eqNullSafe(True))
+        return stage(touched.join(stored, PRODUCT_KEY, "left"))
+
+    def _revised(self, outdated: DataFrame) -> DataFrame:
         replay_from = F.expr("min(least(since, if(last_seen >= since, valid_from, NULL))) AS since")
         logged = self._log.read_keys(outdated.groupBy(*PRODUCT_KEY).agg(replay_from), "ingestion_time")
         return _price_periods(logged, outdated.where("last_seen < since"))

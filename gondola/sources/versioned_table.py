@@ -60,12 +60,13 @@ class VersionedTable:
         """Only the files that the last change wrote; after ``append``, the appended rows."""
         return self._read(self._current().newest_files)
 
-    def read_keys(self, keys: DataFrame, time: str | None = None) -> DataFrame:
-        """The stored rows that match a row of ``keys``.
+    def read_keys(self, keys: DataFrame, time: str | None = None, with_file: bool = False) -> DataFrame:
+        """The stored rows that match a row of ``keys``, and on request the ``_file`` of each.
 
         If ``time`` names a column, ``keys`` also has ``since``, and rows whose time lies before it do not match.
         """
-        return _matching(self.read(), keys, time)
+        stored = self.read().withColumn("_file", F.col("_metadata.file_path")) if with_file else self.read()
+        return _matching(stored, keys, time)
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add ``rows``. Given rising ``load`` numbers, a load that is already stored is skipped."""
@@ -81,17 +82,18 @@ class VersionedTable:
         """
         if self._holds(load):
             return
-        rows, touched = stage(combine(changes)), set()
+        rows, touched = combine(changes), set()
         if self._version.files:
-            touched = self._files_to_rewrite(rows.select(*key))
+            rows = stage(rows)
+            touched = self._files_to_rewrite(self.read_keys(rows.select(*key), with_file=True))
             rows = combine(self._read(touched).unionByName(rows))
         self._commit(self._clustered(rows, key), touched, load)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, time: str | None = None) -> None:
-        """Withdraw the rows that ``read_keys`` finds and add ``rows`` in their place."""
+    def replace(self, keys: DataFrame, rows: DataFrame, time: str | None = None, old: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of what ``read_keys`` finds. If that was read ``with_file``, pass it as ``old``."""
         touched = set()
         if self._current().files:
-            touched = self._files_to_rewrite(keys, time)
+            touched = self._files_to_rewrite(self.read_keys(keys, time, with_file=True) if old is None else old)
             rows = _join_keys(self._read(touched), keys, time, "left_anti").unionByName(rows)
         self._commit(self._clustered(rows, _key_names(keys, time)), touched)
 
@@ -118,12 +120,10 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*[f"{self._data}/{name}" for name in sorted(files)]).select(*schema.names)
 
-    def _files_to_rewrite(self, keys: DataFrame, time: str | None = None) -> set[str]:
-        """The files that hold any of ``keys``, found from key columns alone, and small files that have piled up."""
-        stored = self._read(self._version.files).withColumn("_file", F.col("_metadata.file_path"))
-        holders = _matching(stored, keys, time).select("_file").distinct().collect()
+    def _files_to_rewrite(self, old: DataFrame) -> set[str]:
+        """The files that hold any ``old`` row, found from key columns alone, and small files that have piled up."""
         small_files = self._version.small_files if len(self._version.small_files) > self.max_small_files else ()
-        return {*(_relative(file) for (file,) in holders), *small_files}
+        return {*(_relative(file) for (file,) in old.select("_file").dropna().distinct().collect()), *small_files}
 
     def _clustered(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Sort by key across all files, so that later merges touch few. A hot key is split by where it came from."""
