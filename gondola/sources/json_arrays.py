@@ -9,6 +9,7 @@ import io
 import json
 import re
 import sys
+from collections import deque
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 from typing import TextIO
@@ -84,10 +85,10 @@ class _Reader:
     def members(self, opening: str, closing: str) -> Iterator[None]:
         """Consume an array or object, pausing before each member so that the caller can consume that."""
         self.sign(opening)
-        has_next = self.peek() != closing or not self.sign(closing)
-        while has_next:
+        if self.peek() != closing:
+            yield
+        while self.sign(",", closing) == ",":
             yield
-            has_next = self.sign(",", closing) == ","
 
 
 def _lists(reader: _Reader, key: str) -> Iterator[Iterator[str] | None]:
@@ -100,12 +101,15 @@ def _lists(reader: _Reader, key: str) -> Iterator[Iterator[str] | None]:
         for _ in reader.members("{", "}"):
             if reader.peek() != '"':
                 raise ValueError("Expected a key")
-            is_wanted, _ = json.loads(reader.value()) == key, reader.sign(":")
+            name = json.loads(reader.value())
+            reader.sign(":")
             found = elements() if reader.peek() == "[" else None
-            if is_wanted:
+            if name == key:
                 yield found
-            for _ in found or [reader.value()]:
-                pass
+            if found:
+                deque(found, maxlen=0)
+            else:
+                reader.value()
     else:
         yield elements()
     reader.sign("")
