@@ -41,7 +41,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a marker in place of each secret. ``n_chars`` follows where the length changes.
 
-    Overlapping secrets share a marker. Null and empty texts and repeated rows stay as they are.
+    Overlapping secrets share a marker, and a private key goes whole, even if it is escaped, encrypted or cut off.
+    Null and empty texts and repeated rows stay as they are.
     """
     redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("length_before")))
     n_chars = F.coalesce(F.nullif(F.length("text"), F.col("length_before")), "n_chars")
