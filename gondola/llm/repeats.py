@@ -5,7 +5,7 @@ shuffled by anchor and sorted in tasks by comparing prefix hashes. The segments
 for one task become a corpus of their own, in which copies collapse and the rest get longer, rarer anchors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,10 +25,10 @@ from gondola.llm.arrays import (
     split_words,
     whole_groups,
 )
-from gondola.llm.frames import digest, merge_spans, pack, pieces_outside, text_or_empty, unpack
+from gondola.llm.frames import digest, group_limit, merge_spans, pack, pieces_outside, text_or_empty, unpack
 from gondola.llm.suffix_sort import matched_reach
 from gondola.operators.batches import look_up, union_batches
-from gondola.workspace import stage
+from gondola.workspace import broadcast_if_small, stage
 
 MIN_REPEAT_BYTES = 400
 MIN_REPEAT_WORDS = 51
@@ -82,8 +82,11 @@ def _sorted_matches(segments: DataFrame, window: int) -> DataFrame:
     return by_anchor.mapInArrow(match, "piece bigint, start bigint, end bigint")
 
 
-def _suspects(pieces: DataFrame, segmenter: Segmenter, is_crowded: Column) -> DataFrame:
-    """The distinct pieces that have copies or share an anchor, with the numbers of their shared segments."""
+def _suspects(pieces: DataFrame, segmenter: Segmenter, limit_of: Callable[[DataFrame], int]) -> DataFrame:
+    """The distinct pieces that have copies or share an anchor, with the numbers of their shared segments.
+
+    An anchor is crowded if it has more suffixes than the ``limit_of`` all anchors.
+    """
     profiles = stage(
         pieces.select("key", _anchors(F.col("content"), segmenter).alias("anchors"))
         .groupBy("key")
@@ -92,6 +95,8 @@ def _suspects(pieces: DataFrame, segmenter: Segmenter, is_crowded: Column) -> Da
     )
     anchors = profiles.select("piece", F.posexplode("anchors").alias("number", "anchor"))
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("suffixes")).where("suffixes > 1")
+    # With one choice an anchor is the whole window, whose copies have already collapsed.
+    is_crowded = (F.col("suffixes") > limit_of(anchors)) & F.lit(segmenter.choices > 1)
     wanted = look_up(anchors, shared, ["anchor"]).groupBy("piece")
     wanted = wanted.agg(
         F.collect_list(F.when(~is_crowded, F.col("number"))).alias("sortable"),
@@ -103,9 +108,15 @@ def _suspects(pieces: DataFrame, segmenter: Segmenter, is_crowded: Column) -> Da
 
 def _repeated_runs(pieces: DataFrame, window: int, choices: int, suffixes_per_anchor: int) -> DataFrame:
     """(key, content, runs) for those distinct pieces (key, content) that hold a repeated window."""
+
+    def limit_of(anchors: DataFrame) -> int:
+        """Further down, a whole level more would cost more than an uneven task does."""
+        if choices < _first_choices(window):
+            return suffixes_per_anchor
+        return group_limit(pieces.sparkSession, anchors.count(), suffixes_per_anchor)
+
     segmenter = Segmenter(window, choices)
-    # With one choice an anchor is the whole window, whose copies have already collapsed.
-    suspects = _suspects(pieces, segmenter, (F.col("suffixes") > suffixes_per_anchor) & F.lit(choices > 1))
+    suspects = _suspects(pieces, segmenter, limit_of)
     spans = [
         suspects.where("has_copies").select("piece", F.lit(0).alias("start"), F.length("content").alias("end")),
         _sorted_matches(_cut_segments(suspects, "sortable", segmenter), window),
@@ -113,7 +124,7 @@ def _repeated_runs(pieces: DataFrame, window: int, choices: int, suffixes_per_an
     if not suspects.where(F.size("crowded") > 0).isEmpty():
         crowded = stage(_cut_segments(suspects, "crowded", segmenter).withColumn("key", digest(F.col("content"))))
         inner = _repeated_runs(crowded.select("key", "content"), window, max(1, choices // 4), suffixes_per_anchor)
-        found = crowded.drop("content").join(inner.drop("content"), "key").select("*", F.inline("runs"))
+        found = crowded.join(broadcast_if_small(inner.drop("content")), "key").select("*", F.inline("runs"))
         spans.append(found.selectExpr("piece", "origin + start AS start", "origin + end + tail AS end"))
     span = F.struct(*[F.col(edge).cast("int").alias(edge) for edge in ("start", "end")])
     by_piece = union_batches(*spans).groupBy("piece").agg(F.collect_list(span).alias("spans"))
