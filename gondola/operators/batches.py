@@ -32,6 +32,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     return rows.select("*", packed).join(table.select("*", packed).drop(*key), "_key", how).drop("_key")
 
 
+def value_ranges(rows: DataFrame) -> dict[str, list]:
+    """The least and greatest value of each column. Unlike a join, a filter on these reaches the Parquet reader."""
+    bounds = rows.select(*[F.array(F.min(name), F.max(name)).alias(name) for name in rows.columns])
+    return bounds.toArrow().to_pylist()[0]
+
+
 def compare_runs(counts: DataFrame, runs: DataFrame, key: Sequence[str], value: str = "count") -> DataFrame:
     """Set each run's ``value`` per key against that of the same store's previous run.
 

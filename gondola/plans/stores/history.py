@@ -1,22 +1,34 @@
 """A price history with validity periods that stays right when batches arrive late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.local_time import local_month
-from gondola.operators.batches import union_batches
-from gondola.operators.series import PRODUCT_KEY, lowest_prices, stretches
+from gondola.operators.batches import union_batches, value_ranges
+from gondola.operators.series import PRODUCT_KEY, lowest_prices, stretches, usable_prices
 from gondola.sources.tables import read_table
 from gondola.sources.versioned_table import VersionedTable
 from gondola.workspace import output_folder, stage
 
 
 def _price_periods(logged: DataFrame, *continued: DataFrame) -> DataFrame:
-    """The periods of logged prices, which may repeat, going on from periods that ended before them."""
-    observations = lowest_prices(logged, "ingestion_time").selectExpr(
+    """The periods of logged prices, which may repeat, going on from periods that ended before them.
+
+    A load holds a product's moment only once, so one shuffle by product serves both the repeats and the order.
+    """
+    observations = usable_prices(logged).selectExpr(
         *PRODUCT_KEY, "price", "ingestion_time AS valid_from", "ingestion_time AS last_seen", "1L AS observations"
     )
-    spells = union_batches(observations, *continued)
+    spells = (
+        union_batches(observations, *continued)
+        .repartition(*PRODUCT_KEY)
+        .groupBy(*PRODUCT_KEY, "valid_from", "last_seen", "observations")
+        .agg(F.min("price").alias("price"))
+    )
     return stretches(spells, PRODUCT_KEY, "valid_from", "price", "last_seen", "observations").selectExpr(
         *PRODUCT_KEY,
         "first_time AS valid_from",
@@ -28,6 +40,18 @@ def _price_periods(logged: DataFrame, *continued: DataFrame) -> DataFrame:
     )
 
 
+def _filed(periods: DataFrame) -> DataFrame:
+    return periods.withColumn("closed_in", F.coalesce(local_month("valid_to").cast("string"), F.lit("open")))
+
+
+def _join_products(rows: DataFrame, others: DataFrame, condition: str, how: str) -> DataFrame:
+    """Join the rows of one product that also meet ``condition``; the key columns are those of ``rows``."""
+    renamed = {name: f"other_{name}" for name in PRODUCT_KEY}
+    same_product = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    joined = rows.join(others.withColumnsRenamed(renamed), [*same_product, F.expr(condition)], how)
+    return joined.drop(*renamed.values())
+
+
 class PriceHistory:
     """Periods of equal price, fed in any order with loads of ``lowest_prices`` per ingestion time.
 
@@ -43,24 +67,36 @@ class PriceHistory:
     def merge(self, observations: DataFrame, load: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Store a load. Returns each of its products with its first time as ``since``, and their periods from then."""
         self._log.append(observations, load)
-        touched = self._log.read_newest_write().groupBy(*PRODUCT_KEY).agg(F.min("ingestion_time").alias("since"))
-        touched = stage(touched)
-        outdated = self._outdated(touched) if self._periods.exists else None
-        periods = stage(_price_periods(self._log.read()) if outdated is None else self._revised(outdated))
-        closed_in = F.coalesce(local_month("valid_to").cast("string"), F.lit("open"))
-        self._periods.replace(touched, periods.withColumn("closed_in", closed_in), "valid_to", outdated)
+        sightings = self._log.read_newest_write().select(*PRODUCT_KEY, "ingestion_time")
+        touched = sightings.groupBy(*PRODUCT_KEY).agg(F.min("ingestion_time").alias("since"))
+        if self._periods.exists:
+            return touched, self._revise(touched, value_ranges(sightings))
+        periods = stage(_price_periods(self._log.read()))
+        self._periods.replace(touched, _filed(periods), "valid_to")
         return touched, periods
 
-    def _outdated(self, touched: DataFrame) -> DataFrame:
-        """Each touched product with the periods that it replaces. No file of an earlier month is opened."""
-        closed_earlier = F.col("closed_in").try_cast("date") < touched.select(local_month(F.min("since"))).scalar()
-        stored = self._periods.read_keys(touched, "valid_to", with_file=True).where(~closed_earlier.eqNullSafe(True))
-        return stage(touched.join(stored, PRODUCT_KEY, "left"))
+    def _revise(self, touched: DataFrame, ranges: dict[str, list]) -> DataFrame:
+        """Rebuild the periods that a load reaches into, reading both tables only within the load's ``ranges``."""
+        in_range = reduce(and_, [F.col(name).between(*ranges[name]) for name in PRODUCT_KEY])
+        outdated = self._outdated(touched, in_range, ranges["ingestion_time"][0])
+        (reach,) = outdated.selectExpr("collect_set(file) AS files", "min(replay_from) AS start").toArrow().to_pylist()
+        logged = self._log.read().where(in_range & (F.col("ingestion_time") >= reach["start"]))
+        replayed = _join_products(logged, outdated.drop("price"), "ingestion_time >= replay_from", "left_semi")
+        periods = stage(_price_periods(replayed, outdated.where("last_seen < since")))
+        self._periods.replace(outdated.select(*touched.columns), _filed(periods), "valid_to", reach["files"])
+        return periods
+
+    def _outdated(self, touched: DataFrame, in_range: Column, earliest: datetime | None) -> DataFrame:
+        """Each touched product with the periods that it replaces. No file of an earlier month is opened.
 
-    def _revised(self, outdated: DataFrame) -> DataFrame:
-        replay_from = F.expr("min(least(since, if(last_seen >= since, valid_from, NULL))) AS since")
-        logged = self._log.read_keys(outdated.groupBy(*PRODUCT_KEY).agg(replay_from), "ingestion_time")
-        return _price_periods(logged, outdated.where("last_seen < since"))
+        A period that the load cuts into has to be replayed from its own start.
+        """
+        start = F.lit(earliest).cast("timestamp")
+        closed_earlier = F.col("closed_in").try_cast("date") < local_month(start)
+        stored = self._periods.read().withColumn("file", F.col("_metadata.file_path"))
+        recent = stored.where(in_range & ~closed_earlier.eqNullSafe(True)).drop("closed_in")
+        replaced = _join_products(touched, recent, "valid_to IS NULL OR valid_to >= since", "left")
+        return stage(replaced.selectExpr("*", "least(since, if(last_seen >= since, valid_from, NULL)) AS replay_from"))
 
     def read(self) -> DataFrame:
         """All periods."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gondola.filesystem import WITHOUT_CHECKSUM_FILES, Folder
+from gondola.operators.batches import value_ranges
 from gondola.workspace import stage, unique_name
 
 
@@ -60,13 +61,12 @@ class VersionedTable:
         """Only the files that the last change wrote; after ``append``, the appended rows."""
         return self._read(self._current().newest_files)
 
-    def read_keys(self, keys: DataFrame, time: str | None = None, with_file: bool = False) -> DataFrame:
-        """The stored rows that match a row of ``keys``, and on request the ``_file`` of each.
+    def read_keys(self, keys: DataFrame, time: str | None = None) -> DataFrame:
+        """The stored rows that match a row of ``keys``.
 
         If ``time`` names a column, ``keys`` also has ``since``, and rows whose time lies before it do not match.
         """
-        stored = self.read().withColumn("_file", F.col("_metadata.file_path")) if with_file else self.read()
-        return _matching(stored, keys, time)
+        return _matching(self.read(), keys, time)
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add ``rows``. Given rising ``load`` numbers, a load that is already stored is skipped."""
@@ -85,15 +85,15 @@ class VersionedTable:
         rows, touched = combine(changes), set()
         if self._version.files:
             rows = stage(rows)
-            touched = self._files_to_rewrite(self.read_keys(rows.select(*key), with_file=True))
+            touched = self._files_to_rewrite(rows.select(*key))
             rows = combine(self._read(touched).unionByName(rows))
         self._commit(self._clustered(rows, key), touched, load)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, time: str | None = None, old: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of what ``read_keys`` finds. If that was read ``with_file``, pass it as ``old``."""
+    def replace(self, keys: DataFrame, rows: DataFrame, time: str | None = None, files: list | None = None) -> None:
+        """Put ``rows`` in place of what ``read_keys`` finds. Naming the ``files`` that hold it spares their search."""
         touched = set()
         if self._current().files:
-            touched = self._files_to_rewrite(self.read_keys(keys, time, with_file=True) if old is None else old)
+            touched = self._files_to_rewrite(keys, time, files)
             rows = _join_keys(self._read(touched), keys, time, "left_anti").unionByName(rows)
         self._commit(self._clustered(rows, _key_names(keys, time)), touched)
 
@@ -120,10 +120,13 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*[f"{self._data}/{name}" for name in sorted(files)]).select(*schema.names)
 
-    def _files_to_rewrite(self, old: DataFrame) -> set[str]:
-        """The files that hold any ``old`` row, found from key columns alone, and small files that have piled up."""
+    def _files_to_rewrite(self, keys: DataFrame, time: str | None = None, files: list | None = None) -> set[str]:
+        """The files that hold any of ``keys``, found from key columns alone, and small files that have piled up."""
+        if files is None:
+            stored = self.read().withColumn("_file", F.col("_metadata.file_path"))
+            files = [file for (file,) in _matching(stored, keys, time).select("_file").distinct().collect()]
         small_files = self._version.small_files if len(self._version.small_files) > self.max_small_files else ()
-        return {*(_relative(file) for (file,) in old.select("_file").dropna().distinct().collect()), *small_files}
+        return {*map(_relative, files), *small_files}
 
     def _clustered(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Sort by key across all files, so that later merges touch few. A hot key is split by where it came from."""
@@ -163,8 +166,7 @@ def _join_keys(stored: DataFrame, keys: DataFrame, time: str | None, how: str) -
 
 def _matching(stored: DataFrame, keys: DataFrame, time: str | None) -> DataFrame:
     """Unlike the join, the ranges of the keys reach the Parquet reader, which then skips unrelated files."""
-    bounds = keys.select(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns])
-    (ranges,) = bounds.toArrow().to_pylist()
+    ranges = value_ranges(keys)
     for name in _key_names(keys, time):
         stored = stored.where(F.col(name).between(*ranges[name]))
     if time:

@@ -9,7 +9,7 @@ from gondola.plans.stores.history import PriceHistory
 from gondola.sources.tables import stream_table
 from gondola.sources.versioned_table import VersionedTable
 from gondola.streaming.runner import drain
-from gondola.workspace import output_folder
+from gondola.workspace import output_folder, stage
 
 ALERT_MOVE_PERCENT = 20
 
@@ -59,7 +59,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def store(batch: DataFrame, batch_no: int) -> None:
         touched, periods = history.merge(lowest_prices(batch, "ingestion_time"), batch_no)
-        alerts.replace(touched, _large_moves(periods), "ingestion_time")
+        alerts.replace(stage(touched), _large_moves(periods), "ingestion_time")
 
     drain(_observations(spark, data_dir), folder, store)
     return alerts.read()

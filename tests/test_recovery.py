@@ -128,6 +128,22 @@ def test_a_load_in_order_rewrites_no_closed_period(spark, tmp_path):
     assert history.read().count() == 9
 
 
+def test_a_late_load_that_stopped_after_its_log_is_finished_by_repeating_it(spark, tmp_path):
+    def load(*sightings: tuple[str, int, int]) -> list[tuple]:
+        history = PriceHistory(spark, str(tmp_path))
+        history.merge(frame(spark, "price_listings", [listing(*sighting) for sighting in sightings]))
+        periods = values_of(history.read(), "code", "valid_from", "price", "observations")
+        return [(code, price, observations) for code, _, price, observations in periods]
+
+    first = load(("a", 100, 1), ("a", 100, 9), ("a", 80, 70), ("a", 90, 140), ("b", 5, 1), ("c", 7, 9))
+    assert load() == first
+    late = [("a", 120, 5), ("c", 7, 1), ("d", 3, 5)]
+    with stopped_at_commit(2):
+        load(*late)
+    split = [("a", price, 1) for price in (100, 120, 100, 80, 90)]
+    assert load(*late) == [*split, ("b", 5, 1), ("c", 7, 2), ("d", 3, 1)]
+
+
 def test_a_category_load_that_stopped_after_its_log_is_finished_by_the_next(spark, tmp_path):
     def merge(*run_ids: int) -> list[tuple]:
         rows = [("shop", "7", f"name {run_id}", "te", run_id, START, 0) for run_id in run_ids]
