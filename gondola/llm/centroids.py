@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -93,6 +93,36 @@ def _moved(centroids: np.ndarray, assigned: DataFrame, sum_type: str) -> np.ndar
     return moved
 
 
+def _is_whole(vector: str, dimensions: int) -> Column:
+    return (F.size(vector) == dimensions) & F.forall(vector, lambda value: value.isNotNull())
+
+
+def _usable_rows(vectors: DataFrame, k: int, dimensions: int, cell_bits: int) -> DataFrame:
+    """The packed rows that take part. It also makes sure that ``k`` centroids are few enough to collect."""
+    if not isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType):
+        raise TypeError("Embeddings must hold integers; scale and round them first.")
+    if min(k, dimensions) < 1 or not 1 <= cell_bits <= 8 or 2 * k * dimensions * 2**cell_bits > MAX_TABLE_ENTRIES:
+        raise ValueError("It takes a centroid, a dimension and 1 to 8 bits, and tables within MAX_TABLE_ENTRIES.")
+    return pack(vectors.where(_is_whole("embedding", dimensions)))
+
+
+def _refined(rows: DataFrame, centroids: np.ndarray, rounds: int, cell_bits: int) -> Clustering:
+    """The clustering after ``rounds``. Once a round moves no centroid, no later one would, so those are not run."""
+    members = rows.selectExpr("row", "int(NULL) AS cluster", "bigint(NULL) AS distance")
+    if not rows.isEmpty():
+        grid, count = _grid(rows, cell_bits)
+        file = _approximation_file(rows, grid, cell_bits)
+        sum_type = "bigint" if count * max(-int(grid.lows.min()), int(grid.highs.max())) < 2**63 else "decimal(38, 0)"
+        for _ in range(rounds):
+            moved = _moved(centroids, _assigned(file, grid, cell_bits, centroids, measure_all=False), sum_type)
+            if np.array_equal(moved, centroids):
+                break
+            centroids = moved
+        members = _assigned(file, grid, cell_bits, centroids, measure_all=True)
+    listed = rows.sparkSession.createDataFrame(list(enumerate(centroids.tolist())), _CENTROIDS)
+    return Clustering(listed, unpack(members, "cluster", "distance"))
+
+
 def cluster_vectors(
     vectors: DataFrame, k: int, dimensions: int, rounds: int = 10, seed: int = 1, cell_bits: int = CELL_BITS
 ) -> Clustering:
@@ -107,22 +137,24 @@ def cluster_vectors(
     each count, and a row without an id starts a centroid only if no other is left. Other columns are kept; those
     named ``cluster`` or ``distance`` are replaced. No rows give no centroids and no members.
     """
-    if not isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType):
-        raise TypeError("Embeddings must hold integers; scale and round them first.")
-    if min(k, dimensions) < 1 or not 1 <= cell_bits <= 8 or 2 * k * dimensions * 2**cell_bits > MAX_TABLE_ENTRIES:
-        raise ValueError("It takes a centroid, a dimension and 1 to 8 bits, and tables within MAX_TABLE_ENTRIES.")
-    is_usable = (F.size("embedding") == dimensions) & F.forall("embedding", lambda value: value.isNotNull())
-    rows = pack(vectors.where(is_usable))
+    rows = _usable_rows(vectors, k, dimensions, cell_bits)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("row.vec_id").cast("string")), 256)
     first = rows.orderBy(draw.asc_nulls_last(), "row.embedding").limit(k).select("row.embedding").collect()
-    centroids = np.array([row.embedding for row in first], np.int64)
-    members = rows.selectExpr("row", "int(NULL) AS cluster", "bigint(NULL) AS distance")
-    if first:
-        grid, count = _grid(rows, cell_bits)
-        file = _approximation_file(rows, grid, cell_bits)
-        sum_type = "bigint" if count * max(-int(grid.lows.min()), int(grid.highs.max())) < 2**63 else "decimal(38, 0)"
-        for _ in range(rounds):
-            centroids = _moved(centroids, _assigned(file, grid, cell_bits, centroids, measure_all=False), sum_type)
-        members = _assigned(file, grid, cell_bits, centroids, measure_all=True)
-    listed = vectors.sparkSession.createDataFrame(list(enumerate(centroids.tolist())), _CENTROIDS)
-    return Clustering(listed, unpack(members, "cluster", "distance"))
+    return _refined(rows, np.array([row.embedding for row in first], np.int64), rounds, cell_bits)
+
+
+def resume_clustering(
+    vectors: DataFrame, centroids: DataFrame, rounds: int = 0, cell_bits: int = CELL_BITS
+) -> Clustering:
+    """Go on from the stored ``centroids`` of a clustering. Without ``rounds``, vectors are only assigned to them.
+
+    This places vectors that arrive later, and lets a long clustering be saved between rounds: resuming it gives what
+    all its rounds would have given at once. Rows are read as in ``cluster_vectors``, and no rows leave the centroids
+    as they are. ValueError is raised unless the centroids are numbered 0, 1, ..., equally long and free of nulls.
+    """
+    k, dimensions = centroids.agg(F.count("*"), F.max(F.size("centroid"))).first()
+    rows = _usable_rows(vectors, k, dimensions or 0, cell_bits)
+    stored = centroids.where(_is_whole("centroid", dimensions)).select("cluster", "centroid").sort("cluster").collect()
+    if [row.cluster for row in stored] != list(range(k)):
+        raise ValueError("Centroids must be numbered 0, 1, ..., equally long and free of nulls.")
+    return _refined(rows, np.array([row.centroid for row in stored], np.int64), rounds, cell_bits)

@@ -7,13 +7,14 @@ import pytest
 from gondola.llm import sql
 from gondola.llm.arrays import pack_cells, unpack_cells
 from gondola.llm.cell_grid import CellGrid, overlapping_centroids
-from gondola.llm.centroids import cluster_vectors
+from gondola.llm.centroids import cluster_vectors, resume_clustering
 from gondola.llm.queries import embedding_clusters
 from gondola.llm.tables import SCHEMAS
 from tests.llm.corpora import assert_keeps_clashing_columns, table, with_clashing_columns
 from tests.support.rows import assert_same_rows, rows_of, run_sql, values_of
 
 SCHEMA = "vec_id bigint, embedding array<bigint>"
+CENTROIDS = "cluster int, centroid array<bigint>"
 
 
 def by_plain_k_means(rows: list[tuple], k: int, rounds: int) -> tuple[list[list[int]], list[dict]]:
@@ -84,6 +85,32 @@ def test_fewer_vectors_than_centroids(spark, usable):
     assert_clusters_as_plain_k_means(spark, usable, [], 5)
 
 
+def test_a_resumed_clustering_ends_like_an_unbroken_one_and_stops_once_it_has_settled(spark):
+    rows = list(enumerate(np.random.default_rng(5).integers(-20, 20, (24, 3)).tolist()))
+    saved, _ = by_plain_k_means(rows, 3, rounds=1)
+    settled, expected = by_plain_k_means(rows, 3, rounds=50)
+    found = resume_clustering(table(spark, rows, SCHEMA), table(spark, enumerate(saved), CENTROIDS), rounds=10**6)
+    assert saved != settled and values_of(found.centroids) == list(enumerate(settled))
+    assert_same_rows(rows_of(found.members.drop("embedding")), expected)
+
+
+def test_later_vectors_are_assigned_to_centroids_beyond_their_own_range(spark):
+    stored = [(0, [100, 0, 0]), (1, [-100, 0, 0]), (2, [0, 10**6, 0])]
+    centroids = table(spark, reversed(stored), CENTROIDS)
+    later = table(spark, [(1, [0, 0, 0]), (2, [-1, 2, 0]), (2, [-1, 2, 0]), (3, None), (4, [1, 1])], SCHEMA)
+    members = rows_of(resume_clustering(with_clashing_columns(later), centroids).members)
+    assert_keeps_clashing_columns(members)
+    assert sorted((row["cluster"], row["distance"]) for row in members) == [(0, 10_000), (1, 9_805), (1, 9_805)]
+    unused = resume_clustering(later.limit(0), centroids, rounds=2)
+    assert values_of(unused.centroids) == stored and unused.members.isEmpty()
+
+
+@pytest.mark.parametrize("stored", [[], [(1, [1])], [(0, [1]), (1, [1, 2])], [(0, [None])]])
+def test_unsound_centroids_are_refused(spark, stored):
+    with pytest.raises(ValueError, match="(?i)centroid"):
+        resume_clustering(table(spark, [], SCHEMA), table(spark, stored, CENTROIDS))
+
+
 def test_fractions_are_refused(spark):
     with pytest.raises(TypeError, match="integers"):
         cluster_vectors(table(spark, [], SCHEMAS["embeddings"]), 2, 3)
