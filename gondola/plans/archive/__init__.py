@@ -7,6 +7,7 @@ from gondola.plans.archive.replay import (
     snapshot_categories_replay,
     snapshot_inventory,
     snapshot_products_replay,
+    snapshot_salvage,
 )
 
 __all__ = [
@@ -17,6 +18,7 @@ __all__ = [
     "snapshot_categories_replay",
     "snapshot_inventory",
     "snapshot_products_replay",
+    "snapshot_salvage",
     "snapshot_write",
     "unified_listings",
 ]

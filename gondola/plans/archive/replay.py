@@ -41,51 +41,67 @@ _OUTCOME = """CASE
 
 
 class CheckedSnapshots(NamedTuple):
-    """The records of the flawless files, the field errors of the rejected ones, and every file's outcome and counts."""
+    """The records that may be used, the field errors of invalid ones, and each file's outcome and counts."""
 
     valid: DataFrame
     errors: DataFrame
     outcomes: DataFrame
 
 
+def _records_and_lists(files: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """Every record that could be read, conformed, and per list of a file its totals and whether it ``counts``."""
+    items = snapshot_records(parse_snapshot_names(files).where(F.col("entity") == entity))
+    tagged = default_ingestion_time(tag_retailer(items, F.col("retailer")), F.col("saved_at"))
+    fields = field_names(_SCHEMAS[entity])
+    checked = stage(conform(tagged, _SCHEMAS[entity]).select(*_FILE, "list_no", "pos", *fields, "errors"))
+    lists = checked.groupBy(*_FILE, "list_no").agg(
+        F.count("pos").cast("int").alias("records"),
+        F.count_if(F.isnotnull("pos") & ~is_valid()).cast("int").alias("invalid_records"),
+        F.bool_or(F.isnull("pos")).alias("counts"),
+    )
+    return checked.where("pos IS NOT NULL"), stage(lists)
+
+
 def check_snapshots(files: DataFrame, entity: str) -> CheckedSnapshots:
     """Validate the ``entity`` snapshots among ``files``, which have a path and a content or folder. Each is read once.
 
     The file name supplies the supermarket and the default ingestion time. A file is unreadable, empty, rejected for
     any invalid record, or loaded. What was read of a file before it turned out to be unreadable counts for nothing.
     """
-    items = snapshot_records(parse_snapshot_names(files).where(F.col("entity") == entity))
-    tagged = default_ingestion_time(tag_retailer(items, F.col("retailer")), F.col("saved_at"))
-    fields = field_names(_SCHEMAS[entity])
-    checked = stage(conform(tagged, _SCHEMAS[entity]).select(*_FILE, "list_no", "pos", *fields, "errors"))
-    lists = stage(
-        checked.groupBy(*_FILE, "list_no").agg(
-            F.count("pos").cast("int").alias("records"),
-            F.count_if(F.isnotnull("pos") & ~is_valid()).cast("int").alias("invalid_records"),
-            F.bool_or(F.isnull("pos")).alias("counts"),
-        )
-    )
+    records, lists = _records_and_lists(files, entity)
     spoiled = broadcast_if_small(lists.where("invalid_records > 0 OR NOT counts").select(*_LIST, "counts"))
-    records = checked.where("pos IS NOT NULL")
     return CheckedSnapshots(
-        valid=records.join(spoiled, _LIST, "left_anti").select("path", "pos", *fields),
+        valid=records.join(spoiled, _LIST, "left_anti").select("path", "pos", *field_names(_SCHEMAS[entity])),
         errors=validation_errors(records.join(spoiled.where("counts"), _LIST, "left_semi"), ["path", "pos"]),
         outcomes=lists.where("counts").selectExpr(*_FILE, _OUTCOME, "records", "invalid_records"),
     )
 
 
-def replay_snapshots(files: DataFrame, entity: str, output_dir: str | None = None) -> DataFrame:
-    """Validate snapshots file by file and return the valid rows.
+def salvage_snapshots(files: DataFrame, entity: str) -> CheckedSnapshots:
+    """Go record by record through the files that ``check_snapshots`` calls unreadable or rejected, and no others.
 
-    Under ``replay/<entity>`` it writes these rows as CSV per retailer, the field errors of rejected
-    files, and the outcome of every file, unreadable ones included.
+    Returns their valid records with the file's ``outcome``, the field errors of the rest, and per file how many
+    records could be read. Those are the ones before the first flaw in its JSON; bytes that are not UTF-8 also cost
+    the block that they were read with. Of several lists in one file, the last that has records is taken.
     """
-    spark = files.sparkSession
-    folder = f"{output_folder(spark, output_dir)}/replay/{entity}"
-    valid, errors, outcomes = check_snapshots(files, entity)
+    records, lists = _records_and_lists(files, entity)
+    lost = lists.where("counts").selectExpr(*_FILE, _OUTCOME).where("outcome IN ('unreadable', 'rejected')")
+    last_list = F.max(F.struct("list_no", "records", "invalid_records")).alias("last")
+    readable = lists.where("records > 0").groupBy("path").agg(last_list).select("path", "last.*")
+    remains = broadcast_if_small(lost.join(readable, "path", "left").fillna(0, ["records", "invalid_records"]))
+    found = records.join(remains.select(*_LIST, "outcome"), _LIST)
+    return CheckedSnapshots(
+        valid=found.where(is_valid()).select("path", "pos", *field_names(_SCHEMAS[entity]), "outcome"),
+        errors=validation_errors(found, ["path", "pos"]),
+        outcomes=remains.drop("list_no"),
+    )
+
+
+def _publish(checked: CheckedSnapshots, entity: str, folder: str) -> DataFrame:
+    valid, errors, outcomes = checked
     per_retailer, fields = {"retailer": folder_name(F.col("supermarket"))}, field_names(_SCHEMAS[entity])
     concurrently(
-        spark,
+        valid.sparkSession,
         lambda: write_table(outcomes, f"{folder}/files"),
         lambda: write_table(errors, f"{folder}/rejects"),
         lambda: write_csv(valid, new_edition(f"{folder}/csv"), per_retailer, fields, ["path", "pos"]),
@@ -93,6 +109,16 @@ def replay_snapshots(files: DataFrame, entity: str, output_dir: str | None = Non
     return valid
 
 
+def replay_snapshots(files: DataFrame, entity: str, output_dir: str | None = None) -> DataFrame:
+    """Validate snapshots file by file and return the valid rows.
+
+    Under ``replay/<entity>`` it writes these rows as CSV per retailer, the field errors of rejected
+    files, and the outcome of every file, unreadable ones included.
+    """
+    folder = f"{output_folder(files.sparkSession, output_dir)}/replay/{entity}"
+    return _publish(check_snapshots(files, entity), entity, folder)
+
+
 def snapshot_products_replay(spark: SparkSession, snapshot_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild validated product tables from the snapshot files in a folder tree, however large they are."""
     return replay_snapshots(snapshot_files(spark, snapshot_dir), "products", output_dir)
@@ -103,6 +129,16 @@ def snapshot_categories_replay(spark: SparkSession, data_dir: str, output_dir: s
     return replay_snapshots(read_table(spark, data_dir, "output_files"), "categories", output_dir)
 
 
+def snapshot_salvage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recover the valid products of archived snapshots that were cut off, or rejected for another record.
+
+    A snapshot is often all that is left of its run, and a replay takes it whole or not at all. What is recovered may
+    be only part of a run, so it is written apart, under ``salvage/products``, in the layout of a replay.
+    """
+    salvaged = salvage_snapshots(read_table(spark, data_dir, "output_files"), "products")
+    return _publish(salvaged, "products", f"{output_folder(spark, output_dir)}/salvage/products")
+
+
 def rest_products_replay(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Validate again each run's newest raw product snapshot, whichever REST ingestion left it in ``output_dir``.
 

@@ -117,7 +117,7 @@ def _lists(reader: _Reader, key: str) -> Iterator[Iterator[str] | None]:
 
 def runs_of(open_file: Callable[[], io.IOBase], key: str) -> Iterator[tuple[int | None, int, list[str] | None]]:
     """The rows of ``split_json_arrays`` for one file."""
-    counting, count = None, 0
+    counting, count, run = None, 0, []
     try:
         with io.TextIOWrapper(open_file(), "utf-8", newline="") as stream:
             for list_no, elements in enumerate(_lists(_Reader(stream), key)):
@@ -129,8 +129,10 @@ def runs_of(open_file: Callable[[], io.IOBase], key: str) -> Iterator[tuple[int
                         count, run, size = count + len(run), [], 0
                 if run:
                     yield list_no, count, run
-                    count += len(run)
+                    count, run = count + len(run), []
     except (ValueError, RecursionError, FileNotFoundError, PermissionError):
+        if run:
+            yield counting, count, run
         counting = None
     yield counting, count, None
 

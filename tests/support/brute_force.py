@@ -10,17 +10,20 @@ from datetime import datetime, timedelta
 from functools import cache
 from html.parser import HTMLParser
 from itertools import pairwise
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from xml.etree.ElementTree import Element, SubElement
 from zoneinfo import ZoneInfo
 
 import numpy as np
 
-from gondola.plans.archive.sql import VALID_SNAPSHOT_PRODUCTS
+from gondola.plans.archive.sql import VALID_SNAPSHOT_PRODUCTS, WITH_SNAPSHOTS
 from gondola.plans.catalog.sql import LATEST_RECORDS
 from gondola.plans.crawl import sql as crawl_sql
 from gondola.plans.ingest import sql as ingest_sql
 from gondola.plans.prices.sql import WITH_PRICES
 from tests.support.rows import run_sql, table_rows
+from tests.support.tables import add_rows
 
 LEVELS = ["categoria_nivel_1", "categoria_nivel_2", "categoria_nivel_3"]
 PARTS = {
@@ -418,6 +421,31 @@ def archive_backfill(data_dir: str) -> list[dict]:
     ]
 
 
+def _longest_closable_prefix(content: str) -> str | None:
+    for end in range(len(content), 0, -1):
+        for closing in ("", "]", "]}") * (content[end - 1] in "}]"):
+            try:
+                json.loads(content[:end] + closing, parse_constant=int)
+            except ValueError:
+                continue
+            return content[:end] + closing
+    return None
+
+
+def snapshot_salvage(data_dir: str) -> list[dict]:
+    unreadable = {row["path"] for row in run_sql(data_dir, f"{WITH_SNAPSHOTS} FROM snapshots WHERE list IS NULL")}
+    loaded = {row["path"] for row in run_sql(data_dir, VALID_SNAPSHOT_PRODUCTS)}
+    mended = [
+        {**file, "content": _longest_closable_prefix(file["content"] or "")} if file["path"] in unreadable else file
+        for file in table_rows(data_dir, "output_files")
+        if file["path"] not in loaded
+    ]
+    with TemporaryDirectory() as folder:
+        valid = f"{WITH_SNAPSHOTS} SELECT * EXCLUDE (is_valid) FROM saved_products WHERE is_valid"
+        rows = run_sql(add_rows(Path(folder), output_files=mended), valid)
+    return [{**row, "outcome": "unreadable" if row["path"] in unreadable else "rejected"} for row in rows]
+
+
 def _fit(value, shape):
     if isinstance(shape, dict):
         return {key: _fit(value.get(key), part) for key, part in shape.items()} if type(value) is dict else None

@@ -4,6 +4,7 @@ import io
 import json
 import tracemalloc
 from datetime import date
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -99,6 +100,45 @@ def test_records_read_before_a_flaw_or_a_later_list_count_for_nothing(spark):
     ]
 
 
+def test_every_whole_record_before_a_cut_is_read(monkeypatch):
+    monkeypatch.setattr(json_arrays, "CHARACTERS_PER_READ", 7)
+    monkeypatch.setattr(json_arrays, "CHARACTERS_PER_RUN", 100)
+    records = [json.dumps(product(f"{number}]}}")) for number in range(7)]
+    text = f'{{"items": [{", ".join(records)}]}}'
+    for end in range(len(text)):
+        *runs, (counting, _, _) = json_arrays.runs_of(partial(io.BytesIO, text[:end].encode()), "items")
+        placed = [found for _, first, texts in runs for found in enumerate(texts, first)]
+        assert counting is None and placed == [found for found in enumerate(records) if found[1] in text[:end]]
+
+
+def test_a_salvage_takes_only_what_a_replay_loses(spark, tmp_path):
+    good = [product(str(pos), category="te") for pos in range(3_000)]
+    contents = {
+        "cut": json.dumps(good)[:-5],
+        "mixed": json.dumps([good[0], product("bad"), good[2]]),
+        "twice": f'{{"items": {json.dumps(good[5:9])}, "items": {json.dumps(good[:1])}',
+        "whole": json.dumps(good[:2]),
+        "empty": "[]",
+        "null": None,
+    }
+    files = [{"path": f"{name}_products_{STAMP}.json", "content": content} for name, content in contents.items()]
+    data_dir = add_rows(tmp_path, output_files=files)
+
+    def report(name: str, *columns: str) -> list[tuple]:
+        return values_of(spark.read.parquet(newest_edition(spark, f"{data_dir}/salvage/products/{name}")), *columns)
+
+    places = [*[("cut", pos) for pos in range(2_999)], ("mixed", 0), ("mixed", 2), ("twice", 0)]
+    salvaged = archive.snapshot_salvage(spark, data_dir, data_dir)
+    assert values_of(salvaged, "supermarket", "pos", "code") == [(name, pos, str(pos)) for name, pos in places]
+    assert report("rejects", "pos", "field") == [(1, "category")]
+    assert report("files", "retailer", "outcome", "records", "invalid_records") == [
+        ("cut", "unreadable", 2_999, 0),
+        ("mixed", "rejected", 3, 1),
+        ("null", "unreadable", 0, 0),
+        ("twice", "unreadable", 1, 0),
+    ]
+
+
 def test_one_files_records_are_parsed_by_many_tasks(spark):
     files = frame(spark, FILES, [("one.json", json.dumps([product(str(number)) for number in range(60_000)]))])
     assert snapshot_records(files).select(F.spark_partition_id()).distinct().count() > 3
