@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole table in a data folder, as a report of one row per result."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from gondola.llm.line_dedup import find_repeated_lines, without_lines
 from gondola.llm.mixing import cyclic_weights, plan_mix
 from gondola.llm.neighbours import nearest_neighbours
 from gondola.llm.repeats import find_repeated_words, find_repeats, text_key
-from gondola.llm.secret_scan import BASE_RULES, find_secrets
+from gondola.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from gondola.llm.sharding import assign_shards, stored_size
 from gondola.llm.tables import read_corpus_table
 from gondola.llm.toxicity import fit_toxicity
@@ -35,7 +37,10 @@ QUERY_EVERY = 20
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets as kind:start:end, and the counts and digest of those that the base rules find."""
+    """Per document, its secrets as kind:start:end, and the counts and digest of those that the base rules find.
+
+    A base span is a whole match, so that of an assignment starts at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -45,7 +50,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    rules = [*[replace(rule, whole_match=True) for rule in BASE_RULES], *FORMAT_RULES]
+    return find_secrets(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -35,13 +35,15 @@ class Rule:
 
     ``pattern`` is a Java regular expression that cannot match the empty text. The secret is the capturing
     ``group`` that ends the match, or with 0 the whole match. A match whose secret has fewer than
-    ``min_length`` characters is dropped, and no other match of the rule starts inside it.
+    ``min_length`` characters is dropped, and no other match of the rule starts inside it. The span is
+    that of the secret, or with ``whole_match`` that of the match, which takes in the name before the secret.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -145,15 +147,18 @@ def _verified_spans(text: Column, rule: Rule, rank: int) -> Column:
     """The rule's spans, or null if it has no match. A match ends where the gaps and matches so far add up to."""
     pattern = F.lit(rule.pattern)
 
-    def span(end: Column, secret: Column) -> Column:
-        return F.struct(end - F.length(secret), F.lit(rank), end, F.lit(rule.kind))
+    def covered_text(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, match if rule.whole_match else secret)
+
+    def span(end: Column, covered: Column) -> Column:
+        return F.struct(end - F.length(covered), F.lit(rank), end, F.lit(rule.kind))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = _prefix_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(ends, secrets, span).cast(_RANKED_SPANS)
-        return F.when(F.size(matches) > 0, F.filter(spans, lambda one: one["end"] - one["start"] >= rule.min_length))
+        spans = F.zip_with(ends, F.zip_with(matches, secrets, covered_text), span).cast(_RANKED_SPANS)
+        return F.when(F.size(matches) > 0, F.filter(spans, lambda one: one["start"].isNotNull()))
 
     return let(F.regexp_extract_all(text, pattern, 0), locate)
 

@@ -34,11 +34,11 @@ TEXTS = [
 ]
 
 
-def base_spans(text: str | None) -> list[dict]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[dict]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        {"kind": kind, "start": match.start(group), "end": match.end(group)}
+        {"kind": kind, "start": match.start(0 if whole_matches else group), "end": match.end(group)}
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -148,7 +148,7 @@ def test_redaction_keeps_byte_order_marks_and_copes_with_a_dump_of_credentials(s
 
 def test_the_report_equals_a_plain_scan_and_runs_no_python(spark, sample_dir):
     def expected(doc: dict) -> dict:
-        spans = base_spans(doc["text"])
+        spans = base_spans(doc["text"], whole_matches=True)
         listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         counts = {f"n_{kind}": sum(span["kind"] == kind for span in spans) for kind in ("assign", "access", "hex")}
         return {"doc_id": doc["doc_id"], **counts, "base_sha256": hashlib.sha256(listed.encode()).hexdigest()}
@@ -156,3 +156,10 @@ def test_the_report_equals_a_plain_scan_and_runs_no_python(spark, sample_dir):
     report = secret_report(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().executedPlan().toString())
     assert_same_rows(rows_of(report.drop("spans")), [expected(doc) for doc in table_rows(sample_dir, "documents")])
+
+
+def test_the_report_spans_an_assignment_from_its_name_and_measures_only_its_value(spark, tmp_path):
+    table(spark, [(1, f"😀 Token = '{HEX}' password=12345 {ACCESS}")]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35,access:52:72"
+    expected = (1, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert values_of(secret_report(spark, str(tmp_path))) == [expected]
