@@ -48,6 +48,14 @@ class Folder:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def publish_as(self, target: "Folder") -> None:
+        """Make this folder appear as ``target`` in one step; raise if that is already there."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{target.uri} was written by another job")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

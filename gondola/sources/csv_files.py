@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from gondola.functions.local_time import LOCAL_ZONE, parse_iso_timestamp
 from gondola.functions.text import label_to_int
 from gondola.operators.batches import compute_once
+from gondola.sources.line_files import is_new_on_disk, write_lines
 from gondola.sources.sinks import write_folders
 
 _DIALECT = {
@@ -47,6 +48,11 @@ def write_csv(
     ``index`` names a column from ``number_rows``. It is written first, without a name in the header, and
     the rows keep the arrangement that numbering gave them.
     """
+    has_plain_header = len(columns) > 1 and all(name.isidentifier() for name in columns)
+    if has_plain_header and not (index or replace) and is_new_on_disk(rows.sparkSession, path):
+        line = F.to_csv(F.struct(*columns), {**_DIALECT, "emptyValue": ""})
+        write_lines(rows, path, folders, line, "csv", order, header=",".join(columns) + "\n")
+        return
     fields = [F.col(index).alias(""), *columns] if index else columns
     write_folders(
         rows, path, folders, "csv", fields, order, regroup=not index, replace=replace, emptyValue="", **_DIALECT

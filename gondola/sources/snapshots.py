@@ -13,6 +13,7 @@ from gondola.filesystem import Folder
 from gondola.functions.local_time import FILE_STAMP_FORMAT, format_local, parse_file_stamp
 from gondola.operators.responses import extract_path, with_document
 from gondola.sources.json_arrays import split_json_arrays
+from gondola.sources.line_files import is_new_on_disk, write_lines
 from gondola.sources.listing import existing_paths, list_files
 from gondola.sources.sinks import folder_name, write_folders
 from gondola.sources.tables import file_stream_options
@@ -49,7 +50,10 @@ def write_snapshots(
         wanted = records.select(F.concat_ws("/", *levels).alias("path")).distinct()
         if clash := existing_paths(wanted, root).first():
             raise FileExistsError(f"Snapshot {clash.path} already exists in {root}")
-    write_folders(records, root, layout, "text", [json_text.alias("record")], order)
+    if is_new_on_disk(records.sparkSession, root):
+        write_lines(records, root, layout, json_text, "txt", order)
+    else:
+        write_folders(records, root, layout, "text", [json_text.alias("record")], order)
 
 
 def read_snapshots(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
