@@ -1,5 +1,7 @@
 """Working off the request queue, against captured responses or against the storefronts."""
 
+from time import monotonic
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,11 +100,14 @@ def live_crawl(
     seconds_per_request: float = SECONDS_PER_REQUEST,
     connections_per_host: int = CONNECTIONS_PER_HOST,
     commit_every: int = 500,
+    commit_seconds: float = 60.0,
 ) -> DataFrame:
     """Send the queued requests to the storefronts, paced per host, and log every attempt as a response.
 
-    The log in ``output_dir`` is committed after every ``commit_every`` requests of each retailer, and
-    requests that it holds are not sent again. There are no retries: the resume jobs queue what failed.
+    The queue is sent in parts of ``commit_every`` requests of each retailer, and the log in ``output_dir`` is
+    committed between them. Quick parts share a commit: as many as fit into ``commit_seconds`` at the last speed, and
+    at most twice as many as before. Requests that the log holds are not sent again. There are no retries: the resume
+    jobs queue what failed.
     """
     log = VersionedTable(spark, f"{output_folder(spark, output_dir)}/live_responses", partition_by=["source"])
     due = _queued(spark, data_dir, *SOURCES)
@@ -120,10 +125,14 @@ def live_crawl(
             }
         )
     )
-    # One folder per part, so that sending a part reads no other.
-    queue = stage(queue.hint("rebalance", "part"), partition_by=["part"])
-    for number in range(queue.selectExpr("coalesce(max(part), 0)").first()[0] + 1):
-        part = queue.where(F.col("part") == number)
-        answered = fetch_live(part, transport or http_transport(), seconds_per_request, connections_per_host, ["place"])
+    # Sorted, so that sending some parts can skip the rows of the others.
+    queue = stage(queue.sortWithinPartitions("part"))
+    first, count, last = 0, 1, queue.selectExpr("coalesce(max(part), 0)").first()[0]
+    transport = transport or http_transport()
+    while first <= last:
+        started, parts = monotonic(), queue.where(F.col("part").between(first, first + count - 1))
+        answered = fetch_live(parts, transport, seconds_per_request, connections_per_host, ["place"])
         log.append(answered.drop("place", "part", "base_url"))
+        fitting = int(count * commit_seconds / (monotonic() - started))
+        first, count = first + count, max(1, min(fitting, 2 * count))
     return log.read()

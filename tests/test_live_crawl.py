@@ -6,7 +6,7 @@ import json
 import urllib.error
 import urllib.request
 from email.message import Message
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import pytest
@@ -62,6 +62,15 @@ def test_every_attempt_becomes_one_row_and_is_not_repeated(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("requests", "seconds_per_commit"), [(7, 1), (3, 100)])
+def test_only_quick_parts_share_a_commit(spark, tmp_path, monkeypatch, requests, seconds_per_commit):
+    monkeypatch.setattr("gondola.plans.crawl.fetching.monotonic", count(step=seconds_per_commit).__next__)
+    data_dir = add_rows(tmp_path, retailers=RETAILERS, crawl_requests=[request(n) for n in range(requests)])
+    log = live_crawl(spark, data_dir, data_dir, echo(200), 0, connections_per_host=1, commit_every=1)
+    assert [request_id for _, request_id in values_of(log, "fetched_at", "request_id")] == list(range(requests))
+    assert len(list(tmp_path.glob("live_responses/versions/*.json"))) == 3
+
+
 def shortest_gap(log) -> float:
     return min((later - earlier).total_seconds() for (earlier,), (later,) in pairwise(values_of(log, "fetched_at")))
 
