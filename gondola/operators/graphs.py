@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators.batches import look_up
-from gondola.workspace import materialize, stage
+from gondola.workspace import broadcast_if_small, materialize, stage
 
 ROWS_PER_TASK = 1_000_000
 
@@ -92,16 +92,29 @@ def _numbered_graph(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     return numbered, stage(by_id.groupBy("id").agg(F.collect_list("target_id").alias("targets")))
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """PageRank within each graph, for distinct nodes (graph, node) and links (graph, node, target).
+def _scores_in_tasks(numbered: DataFrame, outgoing: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """(id, score) for graphs of bounded size, each of which takes all its steps after one shuffle."""
 
-    Returns graph, node, score, links_in and links_out. Nodes without links pass their score evenly to
-    all, which makes the scores proportional to a mass of 1 per node plus the ``damping`` share of what
-    flows in along links. The links are partitioned once, so a step shuffles only its sums. Steps go on
-    until no score has changed by the share ``tolerance`` between two saves. ``links`` is read twice.
-    """
-    numbered, outgoing = _numbered_graph(nodes, links)
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def settle(graph: pa.Table) -> pa.Table:
+        graph = graph.sort_by("id")
+        ids, lists = graph["id"].to_numpy(), graph["targets"].combine_chunks()
+        sources, targets = lists.value_parent_indices().to_numpy(), np.searchsorted(ids, lists.flatten().to_numpy())
+        shares = damping / np.bincount(sources)[sources]
+        mass, arrived = np.ones(len(ids)), np.ones(len(ids))
+        # The share of its mass that a node still lacks is at most the largest amount that has just arrived anywhere.
+        while arrived.max() > tolerance * (1 - damping):
+            arrived = np.bincount(targets, arrived[sources] * shares, len(ids))
+            mass += arrived
+        return pa.table({"id": ids, "score": mass / mass.sum()})
+
+    linked = numbered.select("graph", "id").join(outgoing, "id", "left")
+    return linked.groupBy("graph").applyInArrow(settle, "id bigint, score double")
+
+
+def _scores_by_joins(numbered: DataFrame, outgoing: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """(id, score) for graphs of any size. The links are partitioned once, so a step shuffles only its sums."""
+    partitions = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outgoing = outgoing.join(numbered, "id", "left_semi")
     outgoing = outgoing.repartition(partitions, "id").sortWithinPartitions("id").persist()
     mass = 1 + F.coalesce("inflow", F.lit(0.0))
 
@@ -128,4 +141,28 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
                 break
     finally:
         outgoing.unpersist()
-    return numbered.join(scores.select("id", "score"), "id").select(*_NODE, "score", "links_in", "links_out")
+    return scores.select("id", "score")
+
+
+def page_rank(
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """PageRank within each graph, for distinct nodes (graph, node) and links (graph, node, target).
+
+    Returns graph, node, score, links_in and links_out. Nodes without links pass their score evenly to
+    all, which makes the scores proportional to a mass of 1 per node plus the ``damping`` share of what
+    flows in along links. Steps go on until no score changes by the share ``tolerance`` any more. Graphs of up to
+    ``rows_per_task`` nodes and links are dealt out to tasks; a larger one is spread over all of them, at a
+    shuffle per step. ``links`` is read twice.
+    """
+    numbered, outgoing = _numbered_graph(nodes, links)
+    sizes = numbered.groupBy("graph").agg((F.sum(F.col("links_out") + 1) > rows_per_task).alias("is_large"))
+    sized = look_up(numbered, broadcast_if_small(sizes), ["graph"])
+    scores, large = _scores_in_tasks(sized.where("NOT is_large"), outgoing, damping, tolerance), sized.where("is_large")
+    if not large.isEmpty():
+        scores = scores.unionByName(_scores_by_joins(large, outgoing, damping, tolerance))
+    return numbered.join(scores, "id").select(*_NODE, "score", "links_in", "links_out")

@@ -127,6 +127,29 @@ def test_page_rank_converges_on_open_graphs_and_closed_cycles(spark):
     assert {(row["graph"], row["node"]): row["score"] for row in ranks} == pytest.approx(expected, rel=1e-8)
 
 
+@pytest.mark.parametrize("rows_per_task", [6, 1_000])
+def test_page_rank_joins_step_by_step_only_where_a_graph_exceeds_a_task(spark, monkeypatch, rows_per_task):
+    if rows_per_task == 1_000:
+        monkeypatch.delattr("gondola.operators.graphs._scores_by_joins")
+    random = Random(4)
+    graphs = {
+        "open": (range(40), {(a, b) for a in range(12) for b in random.sample(range(40), 4) if a != b}),
+        "cycle": (range(4), {(0, 1), (1, 0), (2, 0)}),
+        "chain": (range(3), {(0, 1), (1, 2)}),
+        None: (range(2), set()),
+    }
+    nodes = frame(spark, "graph string, node int", [(g, node) for g in graphs for node in graphs[g][0]])
+    links = frame(spark, "graph string, node int, target int", [(g, *link) for g in graphs for link in graphs[g][1]])
+    ranks = rows_of(page_rank(nodes, links, rows_per_task=rows_per_task))
+    expected = {
+        (graph, node): score
+        for graph, (members, edges) in graphs.items()
+        for node, score in brute_force.page_rank(list(members), edges).items()
+    }
+    assert len(ranks) == len(expected)
+    assert {(row["graph"], row["node"]): row["score"] for row in ranks} == pytest.approx(expected, rel=1e-8)
+
+
 def test_seller_effects_average_zero_in_each_connected_group(spark):
     random = Random(5)
     offers = {1: ["ab", "abc", "cd", "xy", "xy", "z"], 2: ["ax"], 3: list(pairwise(map(str, range(600))))}
