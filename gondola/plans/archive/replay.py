@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.operators.responses import extract_path, with_document
 from gondola.operators.validation import (
     CATEGORY,
     PRODUCT,
@@ -17,17 +18,17 @@ from gondola.operators.validation import (
     validation_errors,
 )
 from gondola.sources.csv_files import write_csv
+from gondola.sources.line_ranges import read_lines
 from gondola.sources.listing import list_files
 from gondola.sources.sinks import complete_editions, folder_name, new_edition, write_table
 from gondola.sources.snapshots import (
     parse_snapshot_names,
-    read_snapshots,
     snapshot_files,
     snapshot_lengths,
     snapshot_records,
 )
 from gondola.sources.tables import read_table
-from gondola.workspace import broadcast_if_small, concurrently, materialize, output_folder, stage
+from gondola.workspace import broadcast_if_small, concurrently, output_folder, stage
 
 _SCHEMAS = {"categories": CATEGORY, "products": PRODUCT}
 
@@ -147,14 +148,15 @@ def rest_products_replay(spark: SparkSession, data_dir: str, output_dir: str) ->
     """
     root = f"{output_dir}/rest/products/raw"
     levels = F.expr("str_to_map(path, '/', '=')")
-    folders = list_files(spark, root).select(levels["edition"].alias("edition"), levels["run"].alias("run"))
-    finished = folders.where(F.col("edition").isin(*complete_editions(spark, root)))
+    files = list_files(spark, root).withColumns({"edition": levels["edition"], "run": levels["run"]})
+    finished = stage(files.where(F.col("edition").isin(*complete_editions(spark, root))))
     newest = broadcast_if_small(finished.groupBy("run").agg(F.max("edition").alias("edition")))
-    saved = read_snapshots(spark, root, ["edition", "retailer", "run"]).join(newest, ["edition", "run"], "left_semi")
-    items = saved.selectExpr("CAST(run AS bigint) AS run_id", "item")
+    saved = read_lines(finished.join(newest, ["edition", "run"], "left_semi"), root)
+    lines = saved.withColumn("run_id", levels["run"].cast("bigint")).select("run_id", F.explode("lines").alias("line"))
+    items = with_document(lines, F.col("line")).select("run_id", extract_path("").alias("item"))
     tagged = tag_retailer(items.join(read_table(spark, data_dir, "crawl_runs"), "run_id"), F.col("retailer"))
     checked = conform(tagged, PRODUCT).select("run_id", *field_names(PRODUCT), "errors")
-    return gate_batches(materialize(checked), ["run_id"])
+    return gate_batches(stage(checked), ["run_id"])
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
