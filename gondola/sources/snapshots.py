@@ -16,12 +16,12 @@ from gondola.sources.json_arrays import split_json_arrays
 from gondola.sources.line_files import is_new_on_disk, write_lines
 from gondola.sources.listing import existing_paths, list_files
 from gondola.sources.sinks import folder_name, write_folders
-from gondola.sources.tables import file_stream_options
+from gondola.sources.tables import ANY_FILE_AGE, MAX_BYTES_PER_TRIGGER
+from gondola.workspace import stage, unique_name
 
 # Groups: retailer, entity, time. Only the retailer may hold underscores.
 _FILE_NAME = r"(?s)^(.+)_([^_]+)_(\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d)\.json\z"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_ARRIVAL_SCHEMA = "path string"
 # Where an object holds the records, if the file is not their bare array.
 _RECORDS_KEY = "items"
 
@@ -77,28 +77,38 @@ def parse_snapshot_names(files: DataFrame) -> DataFrame:
     )
 
 
-def _below(root: str, location: Column) -> list[Column]:
-    return [F.substr(location, F.lit(len(root) + 2)).alias("path"), F.lit(root).alias("folder")]
+def _json_files(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder).where("endswith(path, '.json')")
 
 
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """(path, folder) of every ``.json`` file in a folder tree, dealt over all tasks. None is opened yet."""
-    listed = list_files(spark, folder).where("endswith(path, '.json')")
+    listed = _json_files(spark, folder)
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return listed.select("path", F.lit(Folder(spark, folder).uri).alias("folder")).repartition(tasks, "path")
 
 
-def snapshot_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``snapshot_files`` as they appear, except those of zero bytes, which Spark sees but never delivers."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_JSON_FILES, **file_stream_options())
-    return reader.load(folder).select(*_below(Folder(spark, folder).uri, F.col("path")))
+def snapshot_file_stream(spark: SparkSession, folder: str, arrivals: str, done: DataFrame | None = None) -> DataFrame:
+    """The ``snapshot_files`` that have appeared by now, each once, as a stream. Paths in ``done`` are left out.
 
-
-def files_seen_by_stream(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
-    """Every file, empty or not, that a ``snapshot_file_stream`` has logged in its checkpoint; no listing is made."""
-    logged = spark.read.schema("path string").json(f"{checkpoint}/sources/0").dropna().distinct()
-    location = F.url_decode(F.replace(F.regexp_replace("path", "^([^/]*:)///", "$1/"), F.lit("+"), F.lit("%2B")))
-    return logged.select(*_below(Folder(spark, folder).uri, location))
+    Spark's file source would bring the status of every file to the submitting process, at every start. So tasks list
+    the tree and note the new paths in the folder ``arrivals``, and the stream follows those notes. A micro-batch takes
+    one note per task, and their files together have about ``MAX_BYTES_PER_TRIGGER`` at most.
+    """
+    tree, tasks = Folder(spark, folder), spark.sparkContext.defaultParallelism
+    if not tree.exists():
+        raise FileNotFoundError(f"No folder to watch at {tree.uri}")
+    Folder(spark, arrivals).create()
+    known = spark.read.schema(_ARRIVAL_SCHEMA).parquet(arrivals, recursiveFileLookup=True)
+    if done is not None:
+        known = known.unionByName(done.select("path"))
+    # Paths compress so well that Spark would take all of them for few enough to broadcast.
+    new = stage(_json_files(spark, folder).join(known.hint("merge"), "path", "left_anti"))
+    if (size := new.agg(F.sum("size")).first()[0]) is not None:
+        notes = new.select("path").repartition(tasks * (size // MAX_BYTES_PER_TRIGGER + 1), "path")
+        notes.write.parquet(f"{arrivals}/{unique_name()}")
+    reader = spark.readStream.schema(_ARRIVAL_SCHEMA).options(maxFilesPerTrigger=tasks, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(arrivals, recursiveFileLookup=True).withColumn("folder", F.lit(tree.uri))
 
 
 def snapshot_lengths(files: DataFrame) -> DataFrame:

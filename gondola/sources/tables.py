@@ -11,6 +11,7 @@ SOURCES = ("rest", "graphql", "html")
 
 # Bounds a micro-batch, and with it the rows that any one key can send to a task.
 MAX_BYTES_PER_TRIGGER = 16 * 2**30
+ANY_FILE_AGE = "36500d"
 
 _RESPONSES = """
     response_id bigint, run_id bigint, retailer string, entity string, category_key string, page_no int,
@@ -67,7 +68,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def file_stream_options() -> dict[str, str]:
     """Bounded micro-batches, and no file skipped for its age, as Spark would after a week."""
-    return {"maxBytesPerTrigger": str(MAX_BYTES_PER_TRIGGER), "maxFileAge": "36500d"}
+    return {"maxBytesPerTrigger": str(MAX_BYTES_PER_TRIGGER), "maxFileAge": ANY_FILE_AGE}
 
 
 def read_responses(

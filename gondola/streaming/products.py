@@ -23,7 +23,7 @@ from gondola.operators.validation import (
     tag_retailer,
 )
 from gondola.plans.archive.replay import check_snapshots
-from gondola.sources.snapshots import files_seen_by_stream, parse_snapshot_names, snapshot_file_stream
+from gondola.sources.snapshots import snapshot_file_stream
 from gondola.sources.tables import read_table, stream_table
 from gondola.sources.versioned_table import VersionedTable
 from gondola.streaming.runner import drain, without_seen
@@ -114,9 +114,6 @@ def stream_snapshot_files(spark: SparkSession, snapshot_dir: str, output_dir: st
         products.append(checked.valid, batch_no)
         outcomes.append(checked.outcomes, batch_no)
 
-    drain(snapshot_file_stream(spark, snapshot_dir), folder, store)
-    seen = parse_snapshot_names(files_seen_by_stream(spark, snapshot_dir, f"{folder}/checkpoint"))
-    undelivered = seen.where("entity = 'products'").join(outcomes.read(), "path", "left_anti")
-    if not undelivered.isEmpty():
-        outcomes.append(check_snapshots(undelivered.selectExpr("path", "'' AS content"), "products").outcomes)
+    done = outcomes.read() if outcomes.exists else None
+    drain(snapshot_file_stream(spark, snapshot_dir, f"{folder}/arrivals", done), folder, store)
     return outcomes.read()

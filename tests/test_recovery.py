@@ -279,3 +279,15 @@ def test_the_snapshot_watcher_reads_each_file_once(spark, tmp_path):
     ]
     stored = VersionedTable(spark, f"{tmp_path}/streams/snapshot_files/products").read()
     assert values_of(stored, "code") == [("first",), ("second",)]
+
+
+def test_the_watchers_checkpoint_does_not_grow_with_the_number_of_snapshots(spark, tmp_path):
+    tree, tasks = tmp_path / "tree", spark.sparkContext.defaultParallelism
+    tree.mkdir()
+    for shop in range(5 * tasks):
+        (tree / f"{shop}_products_2024-07-01_10-00-00.json").write_text("[]")
+    for _ in range(2):
+        outcomes = streaming.stream_snapshot_files(spark, str(tree), str(tmp_path))
+    assert values_of(outcomes, "outcome") == [("empty",)] * (5 * tasks)
+    [logged] = tmp_path.glob("streams/snapshot_files/checkpoint/sources/0/[0-9]*")
+    assert logged.read_text().count('"path"') <= tasks
