@@ -76,12 +76,26 @@ class PriceHistory:
         return touched, periods
 
     def _revise(self, touched: DataFrame, ranges: dict[str, list]) -> DataFrame:
-        """Rebuild the periods that a load reaches into, reading both tables only within the load's ``ranges``."""
+        """Rebuild the periods that a load reaches into, reading both tables only within the load's ``ranges``.
+
+        All rows of the load count, so they need no join. Earlier loads are searched only for the products that came
+        late, and only within their supermarkets.
+        """
         in_range = reduce(and_, [F.col(name).between(*ranges[name]) for name in PRODUCT_KEY])
         outdated = self._outdated(touched, in_range, ranges["ingestion_time"][0])
-        (reach,) = outdated.selectExpr("collect_set(file) AS files", "min(replay_from) AS start").toArrow().to_pylist()
-        logged = self._log.read().where(in_range & (F.col("ingestion_time") >= reach["start"]))
-        replayed = _join_products(logged, outdated.drop("price"), "ingestion_time >= replay_from", "left_semi")
+        is_late = F.col("last_seen") >= F.col("since")
+        summary = outdated.select(
+            F.collect_set("file").alias("files"),
+            F.min(F.when(is_late, F.col("replay_from"))).alias("start"),
+            F.collect_set(F.when(is_late, F.col("supermarket"))).alias("supermarkets"),
+        )
+        (reach,) = summary.toArrow().to_pylist()
+        replayed = self._log.read_newest_write()
+        if reach["supermarkets"]:
+            in_reach = F.col("supermarket").isin(reach["supermarkets"]) & (F.col("ingestion_time") >= reach["start"])
+            logged, late = self._log.read_earlier_writes().where(in_range & in_reach), outdated.where(is_late)
+            overtaken = _join_products(logged, late.drop("price"), "ingestion_time >= replay_from", "left_semi")
+            replayed = replayed.unionByName(overtaken)
         periods = stage(_price_periods(replayed, outdated.where("last_seen < since")))
         self._periods.replace(outdated.select(*touched.columns), _filed(periods), "valid_to", reach["files"])
         return periods

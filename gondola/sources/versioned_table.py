@@ -61,6 +61,11 @@ class VersionedTable:
         """Only the files that the last change wrote; after ``append``, the appended rows."""
         return self._read(self._current().newest_files)
 
+    def read_earlier_writes(self) -> DataFrame:
+        """The current version without the files of ``read_newest_write``."""
+        version = self._current()
+        return self._read(set(version.files) - set(version.newest_files))
+
     def read_keys(self, keys: DataFrame, time: str | None = None) -> DataFrame:
         """The stored rows that match a row of ``keys``.
 

@@ -128,6 +128,23 @@ def test_a_load_in_order_rewrites_no_closed_period(spark, tmp_path):
     assert history.read().count() == 9
 
 
+def test_only_supermarkets_with_a_late_batch_are_searched_in_earlier_loads(spark, tmp_path, monkeypatch):
+    history, searched = PriceHistory(spark, str(tmp_path)), []
+    join_products = stores.history._join_products
+
+    def recording(rows, others, condition, how):
+        if how == "left_semi":
+            searched.extend(values_of(rows, "supermarket", "price"))
+        return join_products(rows, others, condition, how)
+
+    monkeypatch.setattr(stores.history, "_join_products", recording)
+    history.merge(frame(spark, "price_listings", [listing("a", 10, 5, "late"), listing("a", 20, 5, "timely")]))
+    history.merge(frame(spark, "price_listings", [listing("a", 11, 2, "late"), listing("a", 20, 9, "timely")]))
+    assert searched == [("late", 10)]
+    periods = values_of(history.read(), "supermarket", "price", "observations", "is_current")
+    assert periods == [("late", 10, 1, True), ("late", 11, 1, False), ("timely", 20, 2, True)]
+
+
 def test_a_late_load_that_stopped_after_its_log_is_finished_by_repeating_it(spark, tmp_path):
     def load(*sightings: tuple[str, int, int]) -> list[tuple]:
         history = PriceHistory(spark, str(tmp_path))
