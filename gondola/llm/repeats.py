@@ -37,17 +37,24 @@ SUFFIXES_PER_ANCHOR = 4_096
 _WORD_CODE = np.dtype("<u4")
 _SEGMENTS = "piece bigint, anchor bigint, origin bigint, pivot bigint, tail bigint, content binary"
 
+_Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-def _anchors(content: Column, segmenter: Segmenter) -> Column:
-    def of_slice(texts: pa.Array) -> pa.Array:
-        found = segmenter.segments(*raw_bytes(texts))
-        return as_lists(found.anchor, np.searchsorted(found.text, np.arange(len(texts) + 1)))
 
-    @F.arrow_udf("array<bigint>")
-    def anchors(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_slice(texts[rows]) for rows in byte_slices(texts)])
+def _anchored(rows: DataFrame, segmenter: Segmenter, to_pieces: _Batches = iter) -> DataFrame:
+    """(key, anchors) for the pieces (key, content) that ``to_pieces`` makes of ``rows``.
 
-    return anchors(content)
+    As two steps these would take two Python processes per task, which stay in the executor's memory afterwards.
+    """
+
+    def of_slice(pieces: pa.RecordBatch) -> pa.RecordBatch:
+        found = segmenter.segments(*raw_bytes(pieces["content"]))
+        anchors = as_lists(found.anchor, np.searchsorted(found.text, np.arange(len(pieces) + 1)))
+        return pa.record_batch({"key": pieces["key"], "anchors": anchors})
+
+    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (of_slice(batch[some]) for batch in to_pieces(batches) for some in byte_slices(batch["content"]))
+
+    return rows.mapInArrow(anchor, "key binary, anchors array<bigint>")
 
 
 def _cut_segments(pieces: DataFrame, wanted: str, segmenter: Segmenter) -> DataFrame:
@@ -82,14 +89,15 @@ def _sorted_matches(segments: DataFrame, window: int) -> DataFrame:
     return by_anchor.mapInArrow(match, "piece bigint, start bigint, end bigint")
 
 
-def _suspects(pieces: DataFrame, segmenter: Segmenter, limit_of: Callable[[DataFrame], int]) -> DataFrame:
+def _suspects(
+    pieces: DataFrame, anchored: DataFrame, segmenter: Segmenter, limit_of: Callable[[DataFrame], int]
+) -> DataFrame:
     """The distinct pieces that have copies or share an anchor, with the numbers of their shared segments.
 
     An anchor is crowded if it has more suffixes than the ``limit_of`` all anchors.
     """
     profiles = stage(
-        pieces.select("key", _anchors(F.col("content"), segmenter).alias("anchors"))
-        .groupBy("key")
+        anchored.groupBy("key")
         .agg(F.first("anchors").alias("anchors"), (F.count("*") > 1).alias("has_copies"))
         .withColumn("piece", F.monotonically_increasing_id())
     )
@@ -106,8 +114,13 @@ def _suspects(pieces: DataFrame, segmenter: Segmenter, limit_of: Callable[[DataF
     return stage(pieces.dropDuplicates(["key"]).join(notable, "key"))
 
 
-def _repeated_runs(pieces: DataFrame, window: int, choices: int, suffixes_per_anchor: int) -> DataFrame:
-    """(key, content, runs) for those distinct pieces (key, content) that hold a repeated window."""
+def _repeated_runs(
+    pieces: DataFrame, window: int, choices: int, suffixes_per_anchor: int, anchored: DataFrame | None = None
+) -> DataFrame:
+    """(key, content, runs) for those distinct pieces (key, content) that hold a repeated window.
+
+    Pieces that are made in Python should come with their ``_anchored`` rows.
+    """
 
     def limit_of(anchors: DataFrame) -> int:
         """Further down, a whole level more would cost more than an uneven task does."""
@@ -116,7 +129,7 @@ def _repeated_runs(pieces: DataFrame, window: int, choices: int, suffixes_per_an
         return group_limit(pieces.sparkSession, anchors.count(), suffixes_per_anchor)
 
     segmenter = Segmenter(window, choices)
-    suspects = _suspects(pieces, segmenter, limit_of)
+    suspects = _suspects(pieces, _anchored(pieces, segmenter) if anchored is None else anchored, segmenter, limit_of)
     spans = [
         suspects.where("has_copies").select("piece", F.lit(0).alias("start"), F.length("content").alias("end")),
         _sorted_matches(_cut_segments(suspects, "sortable", segmenter), window),
@@ -185,7 +198,8 @@ def find_repeated_words(docs: DataFrame, min_words: int = MIN_REPEAT_WORDS) -> D
 
     texts = docs.where(F.isnotnull("text")).select(text_key().alias("key"), "text")
     pieces, window = texts.mapInArrow(spell, "key binary, content binary"), min_words * size
-    found = _repeated_runs(pieces, window, _first_choices(window), SUFFIXES_PER_ANCHOR)
+    anchored = _anchored(texts, Segmenter(window, _first_choices(window)), spell)
+    found = _repeated_runs(pieces, window, _first_choices(window), SUFFIXES_PER_ANCHOR, anchored)
     whole_words = f"named_struct('start', (run.start + {size - 1}) div {size}, 'end', run.end div {size})"
     return found.selectExpr("key AS text_key", f"transform(runs, run -> {whole_words}) AS runs")
 

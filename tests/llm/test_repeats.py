@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gondola.llm import anchors
+from gondola.llm import anchors, repeats
 from gondola.llm.queries import repeated_passages
 from gondola.llm.repeats import find_repeated_words, find_repeats, remove_repeats
 from gondola.llm.suffix_sort import HASH_BASE, Suffixes
@@ -94,6 +94,17 @@ def test_no_documents_hold_no_repeats(spark):
     assert remove_repeats(table(spark, [])).isEmpty() and find_repeated_words(table(spark, [])).isEmpty()
 
 
+def test_words_are_spelled_and_anchored_by_one_python_worker(spark, monkeypatch, capsys):
+    def explain_and_stop(rows):
+        rows.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(repeats, "stage", explain_and_stop)
+    with pytest.raises(InterruptedError):
+        find_repeated_words(table(spark, [(1, "some words")]))
+    assert len(re.findall("MapInArrow|ArrowEvalPython", capsys.readouterr().out)) == 1
+
+
 def repeated_word_counts(texts: list[str | None], window: int) -> list[int]:
     split = [tuple(words_of(text)) for text in texts]
     passages = [[hash(own[at : at + window]) for at in range(len(own) - window + 1)] for own in split]
