@@ -49,9 +49,15 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of whole texts with about ``size`` bytes each, which bound the working memory of a task."""
+    """Ranges of whole texts with about ``size`` bytes each, which bound the working memory of a task.
+
+    That memory is handed back after the last range. Python workers outlive their tasks, and the allocators of Arrow
+    and NumPy would each keep the most that any earlier task needed.
+    """
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return (slice(first, end) for first, end in pairwise(offsets_of(run_lengths(starts // size))))
+    yield from (slice(first, end) for first, end in pairwise(offsets_of(run_lengths(starts // size))))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def row_slices(rows: int, width: int, values: int = SLICE_VALUES) -> list[slice]:
