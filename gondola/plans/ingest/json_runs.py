@@ -107,8 +107,12 @@ def export_valid_runs(
 
 
 def stage_category_lists(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """The ``category_documents`` of ``runs``, with the runs' columns and snapshot names."""
-    return stage(category_documents(responses).join(with_snapshot_name(runs, "categories"), "run_id"))
+    """The ``category_documents`` of ``runs``, with the runs' columns and snapshot names.
+
+    They are dealt over all cores: lists compress so well that a few tasks would be left to validate them all.
+    """
+    lists = category_documents(responses).join(with_snapshot_name(runs, "categories"), "run_id")
+    return stage(lists.repartition(runs.sparkSession.sparkContext.defaultParallelism, F.xxhash64("run_id")))
 
 
 def export_categories(items: DataFrame, folder: str) -> DataFrame:

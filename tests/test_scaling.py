@@ -12,6 +12,7 @@ from gondola.operators.responses import REST, latest_responses
 from gondola.operators.scans import expand_pages, scan_products
 from gondola.operators.validation import PRODUCT, conform, validation_errors
 from gondola.plans import ingest, prices, quality
+from gondola.plans.ingest.json_runs import read_log_and_runs, stage_category_lists
 from gondola.session import RUNTIME_DEFAULTS, apply_defaults
 from gondola.sources.sinks import write_folders
 from gondola.sources.tables import read_table
@@ -77,6 +78,11 @@ def test_a_hot_folder_is_written_by_many_tasks(spark, hot_rows, tmp_path):
     assert len(list(tmp_path.glob("folder=0/*.csv"))) > 4
 
 
+def test_category_lists_are_validated_by_all_cores_however_well_they_compress(spark, data_dirs):
+    lists = stage_category_lists(*read_log_and_runs(spark, data_dirs["sample"], REST))
+    assert len(lists.inputFiles()) > min(spark.sparkContext.defaultParallelism, 8) // 2
+
+
 def test_one_huge_pager_is_expanded_by_many_tasks(spark):
     pages = expand_pages(spark.range(1), F.lit(100_000))
     assert pages.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
