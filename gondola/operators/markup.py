@@ -118,12 +118,15 @@ def plan_pages(categories: DataFrame, responses: DataFrame) -> DataFrame:
     return categories.join(pagers, SCAN_KEY, "left").fillna(1, ["max_page"])
 
 
-def scan_pager_pages(categories: DataFrame, responses: DataFrame, parts: Mapping[str, str]) -> DataFrame:
+def scan_pager_pages(
+    categories: DataFrame, responses: DataFrame, parts: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
     """The complete cards on pages 1 to ``max_page`` of each category, with that category's columns.
 
     Missing, failed and empty pages are skipped and end nothing. A scan key that occurs twice in
-    ``categories`` gets its cards twice, though its pages are parsed once.
+    ``categories`` gets its cards twice, though its pages are parsed once. ``keep`` names further
+    columns of the response that each card carries along.
     """
-    listings = readable(product_pages(responses.where("page_no > 0"))).select(*SCAN_KEY, "page_no", "body")
+    listings = readable(product_pages(responses.where("page_no > 0"))).select(*SCAN_KEY, "page_no", "body", *keep)
     planned = look_up(with_cards(listings, parts), plan_pages(categories, responses), SCAN_KEY)
     return complete_cards(explode_cards(planned.where("page_no <= max_page")), list(parts)).drop("max_page")

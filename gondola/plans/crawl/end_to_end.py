@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gondola.operators.batches import union_batches
 from gondola.operators.live_fetch import SECONDS_PER_REQUEST, Transport
-from gondola.operators.responses import PRODUCT_PAGE_KEY, product_pages
 from gondola.plans.crawl.fetching import fetch_html_captured, fetch_json_captured, live_crawl, read_answers
 from gondola.plans.ingest.all_retailers import ingest_runs, read_runs_with_source
 from gondola.sources.tables import SOURCES
@@ -47,13 +46,12 @@ def fetch_and_ingest(
         answers = {source: log.where(F.col("source") == source).drop("source") for source in SOURCES}
     else:
         answers = _captured_answers(spark, data_dir, folder)
-    ingested = ingest_runs(read_runs_with_source(spark, data_dir), answers.get, folder)
+    ingested = ingest_runs(read_runs_with_source(spark, data_dir), answers.get, folder, keep=["response_id"])
 
     def traced(source: str) -> DataFrame:
         _, products = ingested[source]
-        requests = product_pages(answers[source]).selectExpr(*PRODUCT_PAGE_KEY, "response_id AS request_id")
-        renamed = products.selectExpr("run_id", "page_no", "pos", *_PRODUCT_FIELDS[source])
-        return renamed.join(requests, PRODUCT_PAGE_KEY).withColumn("source", F.lit(source))
+        renamed = products.selectExpr("run_id", "page_no", "pos", "response_id AS request_id", *_PRODUCT_FIELDS[source])
+        return renamed.where("page_no IS NOT NULL").withColumn("source", F.lit(source))
 
     place = ["run_id", "category_key", "leaf_pos", "page_no", "pos", "request_id", "source"]
     return union_batches(*map(traced, SOURCES)).select(*place, "supermarket", "code", "name", "price", "precio")

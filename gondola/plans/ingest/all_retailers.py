@@ -1,6 +1,6 @@
 """The nightly entry point: every run of every retailer, by the jobs that fit its storefront."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +27,18 @@ def read_runs_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_runs(
-    runs: DataFrame, read_log: Callable[[str], DataFrame], output_dir: str
+    runs: DataFrame, read_log: Callable[[str], DataFrame], output_dir: str, keep: Sequence[str] = ()
 ) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Ingest each run from the response log of its source. Returns, per source, the categories and the products."""
+    """Ingest each run from the response log of its source. Returns, per source, the categories and the products.
+
+    Each product comes with the columns of its response that ``keep`` names.
+    """
 
     def ingest(source: str) -> tuple[DataFrame, DataFrame]:
         ingest_categories, ingest_products = _STEPS[source]
         responses = read_log(source)
         categories = ingest_categories(responses, runs.where(F.col("source") == source), output_dir)
-        return categories, ingest_products(responses, categories, output_dir)
+        return categories, ingest_products(responses, categories, output_dir, keep)
 
     results = concurrently(runs.sparkSession, *[partial(ingest, source) for source in _STEPS])
     return dict(zip(_STEPS, results, strict=True))

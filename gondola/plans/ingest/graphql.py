@@ -1,5 +1,7 @@
 """Ingestion of GraphQL storefronts: a category tree, then numbered pages of nested products."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,16 @@ def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) ->
     return save_raw_beside(readable, folder, line, [], lambda: export_categories(roots, folder))
 
 
-def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:
-    """Save the products of validated ``categories`` raw, and return them with ``item`` as JSON text."""
+def ingest_products(
+    responses: DataFrame, categories: DataFrame, output_dir: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Save the products of validated ``categories`` raw, and return them with ``item`` as JSON text.
+
+    Each is returned with the columns of its response that ``keep`` names.
+    """
     work = with_snapshot_name(work_list(categories, GRAPHQL, "retailer", "started_at"), "products")
     names = [as_string(F.try_variant_get("item", f"$.{key}", "variant")).alias(key) for key in ("sku", "name")]
-    columns = ["run_id", *_PRODUCT_ORDER, "retailer", *names, F.col("item_json").alias("item"), "snapshot"]
+    columns = ["run_id", *_PRODUCT_ORDER, "retailer", *names, F.col("item_json").alias("item"), "snapshot", *keep]
     products = stage_products(responses, GRAPHQL, work, lambda items: items.select(*columns))
     save_raw(products, f"{output_dir}/graphql/products", F.col("item"), _PRODUCT_ORDER)
     return products.drop("snapshot")

@@ -1,5 +1,7 @@
 """Ingestion of HTML storefronts: a three-level menu, then paged listings of product cards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,13 @@ def read_menu_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return menu_leaves(read_table(spark, data_dir, "html_responses"), read_table(spark, data_dir, "crawl_runs"))
 
 
-def cards_with_context(responses: DataFrame, leaves: DataFrame) -> DataFrame:
+def cards_with_context(responses: DataFrame, leaves: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The complete cards of every leaf, each with its menu path, category URL, time and retailer."""
     context = leaves.withColumn("category_key", F.col("url")).withColumnsRenamed(
         {"url": "url_categoria", "started_at": "ingestion_time", "retailer": "supermercado"}
     )
-    return scan_pager_pages(context, responses, CARD_PARTS_WITH_UNIT).select("run_id", *_CARD_ORDER, *_CARD_FIELDS)
+    cards = scan_pager_pages(context, responses, CARD_PARTS_WITH_UNIT, keep)
+    return cards.select("run_id", *_CARD_ORDER, *_CARD_FIELDS, *keep)
 
 
 def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) -> DataFrame:
@@ -49,9 +52,11 @@ def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) ->
     return leaves
 
 
-def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:
-    """Export the cards of the menu leaves ``categories`` and return them."""
-    cards = materialize(cards_with_context(responses, categories))
+def ingest_products(
+    responses: DataFrame, categories: DataFrame, output_dir: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Export the cards of the menu leaves ``categories``; return them with their response's columns in ``keep``."""
+    cards = materialize(cards_with_context(responses, categories, keep))
     folder = new_edition(f"{output_dir}/html/products/csv")
     write_csv(cards, folder, run_folders("supermercado"), _CARD_FIELDS, _CARD_ORDER)
     return cards

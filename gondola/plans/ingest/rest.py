@@ -1,5 +1,7 @@
 """Ingestion of REST storefronts: a category list, then offset-paginated products."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +36,24 @@ def ingest_categories(responses: DataFrame, runs: DataFrame, output_dir: str) ->
     return save_raw_beside(items, folder, F.to_json("item"), ["pos"], lambda: export_categories(items, folder))
 
 
-def ingest_products(responses: DataFrame, categories: DataFrame, output_dir: str) -> DataFrame:
-    """Save, validate and export the products of validated ``categories``; return those of the valid runs."""
-    folder = f"{output_dir}/rest/products"
+def ingest_products(
+    responses: DataFrame, categories: DataFrame, output_dir: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Save, validate and export the products of validated ``categories``; return those of the valid runs.
+
+    Each is returned with the columns of its response that ``keep`` names.
+    """
+    folder, columns = f"{output_dir}/rest/products", [*PRODUCT_COLUMNS, *keep]
     work = with_snapshot_name(work_list(categories, REST, "retailer", "started_at"), "products")
     work = work.withColumn("iso_time", iso_timestamp("started_at"))
     raw = with_members(F.col("item"), F.col("item_json"), category=F.col("category"), ingestion_time=F.col("iso_time"))
 
     def describe(items: DataFrame) -> DataFrame:
         checked = conform(tag_products(items), PRODUCT)
-        return checked.select(*PRODUCT_COLUMNS, "category_key", "errors", "retailer", "snapshot", raw.alias("raw"))
+        return checked.select(*columns, "category_key", "errors", "retailer", "snapshot", raw.alias("raw"))
 
     def export() -> DataFrame:
-        valid = gate_batches(records.select(*PRODUCT_COLUMNS, "errors"), ["run_id"])
+        valid = gate_batches(records.select(*columns, "errors"), ["run_id"])
         return export_valid_runs(records, valid, PRODUCT, folder, PRODUCT_ORDER)
 
     records = stage_products(responses, REST, work, describe)

@@ -2,6 +2,7 @@
 
 import time
 from html import escape
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given
@@ -104,3 +105,30 @@ def test_escaped_text_reads_back(words):
 def test_any_markup_gives_elements_with_sound_extents(pieces):
     page = Page("".join(pieces))
     assert all(element.start < element.end <= len(page.elements) for element in page.elements)
+
+
+def test_only_oddly_spelled_tags_are_read_attribute_by_attribute(monkeypatch):
+    places, read = [], HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda page, place: places.append(place) or read(page, place))
+    cards = """<div class="producto"><img src='/1.jpg'><h2 class=product-title>Yerba</h2></div>""" * 50
+    assert len(Page(f"{cards}<A HREF = x>{cards}").elements) == 301
+    assert places == [len(cards)]
+
+
+class PageReadTagByTag(Page):
+    parse_starttag = HTMLParser.parse_starttag
+
+
+TAGS = "a b body br div h1 h2 li p script span svg table td template ul".split()
+PIECES = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} a='>' b=c d>", "<{}/>")]
+
+
+@given(st.lists(st.sampled_from(PIECES) | st.sampled_from(["x", " y ", "&amp;", "<", "<!-- c -->"]), min_size=30))
+def test_plain_tags_read_in_one_go_give_the_same_page(pieces):
+    def outline(page: Page) -> list[tuple]:
+        return [
+            (one.tag, one.markup, one.parent and one.parent.start, one.end, page.text(one)) for one in page.elements
+        ]
+
+    html = "<main><div>" + "".join(pieces)
+    assert outline(Page(html)) == outline(PageReadTagByTag(html))
