@@ -5,6 +5,8 @@ here checks the JSON type first and gives null for a value that does not fit. An
 null, which is different from a JSON null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,13 @@ def members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def has_any_key(value: Column, keys: Iterable[str]) -> Column:
+    """Whether an object has one of ``keys``, if only with a JSON null; false for any other value."""
+    # Asking for an absent key by its path costs Spark an exception, which takes far longer than listing the keys.
+    present = F.map_keys(value.try_cast("map<string,struct<>>"))
+    return F.arrays_overlap(present, F.array(*map(F.lit, keys))).eqNullSafe(True)
+
+
 def with_members(value: Column, text: Column, **tags: Column) -> Column:
     """The compact JSON ``text`` of an object ``value`` with ``tags`` laid over its keys. Other values stay."""
     others = F.map_filter(members(value), lambda key, _: ~key.isin(*tags))

@@ -105,15 +105,22 @@ def extract_path(path: str, data_type: str = "variant") -> Column:
     return F.try_variant_get("document", f"$[0]{path}", data_type)
 
 
+def _list_places(path: Sequence[str], bare_list: bool) -> list[str]:
+    """Where to look for the records, in turn. A path that misses is slow, so a bare list is not asked for a key."""
+    nested = "".join(path)
+    if not bare_list:
+        return [nested]
+    return ["", nested] if nested.startswith(".") else [nested, ""]
+
+
 def record_list(path: Sequence[str], bare_list: bool) -> Column:
     """The array of records in ``document``; null if there is no array where it belongs."""
-    nested = extract_path("".join(path), "array<variant>")
-    return F.coalesce(nested, extract_path("", "array<variant>")) if bare_list else nested
+    return F.coalesce(*[extract_path(place, "array<variant>") for place in _list_places(path, bare_list)])
 
 
 def record_count(path: Sequence[str], bare_list: bool) -> Column:
     """The length of ``record_list``, found without copying the records out."""
-    places = ["".join(path), ""] if bare_list else ["".join(path)]
+    places = _list_places(path, bare_list)
     return F.array_size(F.coalesce(*[extract_path(place, "array<struct<>>") for place in places]))
 
 

@@ -10,7 +10,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.functions.json_values import as_identifier, as_integer, as_string, as_time
+from gondola.functions.json_values import as_identifier, as_integer, as_string, as_time, has_any_key
 from gondola.operators.batches import compute_once
 from gondola.workspace import broadcast_if_small
 
@@ -61,8 +61,8 @@ def default_ingestion_time(items: DataFrame, batch_time: Column) -> DataFrame:
 
     A record that names a time of its own in any way, even as null, has to pass with that.
     """
-    own = [F.try_variant_get("item", f"$.{key}", "variant") for key in ("ingestion_time", "ingestion_date")]
-    return items.withColumn("default_ingestion_time", F.when(F.isnull(F.coalesce(*own)), batch_time))
+    has_own = has_any_key(F.col("item"), ["ingestion_time", "ingestion_date"])
+    return items.withColumn("default_ingestion_time", F.when(~has_own, batch_time))
 
 
 def _error(field: str, offending: Column) -> Column:

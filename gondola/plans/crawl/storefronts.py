@@ -20,7 +20,7 @@ from gondola.operators.scans import expand_pages
 from gondola.plans.crawl.pagination import Fetch, answer_from, paginate
 from gondola.plans.crawl.planning import address_pages, as_queue, opening_requests, read_settings
 from gondola.plans.ingest import html, rest
-from gondola.plans.ingest.json_runs import PRODUCT_COLUMNS, save_raw, valid_categories, with_snapshot_name, work_list
+from gondola.plans.ingest.json_runs import save_raw, valid_categories, with_snapshot_name, work_list
 from gondola.sources.tables import read_table
 from gondola.sources.transport import http_transport
 from gondola.sources.versioned_table import VersionedTable
@@ -78,9 +78,7 @@ def live_crawl_and_ingest(
     log.append(page_state(fetch(lists, "categories"), REST).drop("document"), load=0)
     categories = rest.ingest_categories(log.read(), runs, folder)
     answers = paginate(work_list(categories, REST, "retailer"), REST, fetch_products, log, end_at_repeats)
-    products = rest.ingest_products(answers.drop("state", "records"), categories, folder)
-    urls = answers.where("entity = 'products'").selectExpr("run_id", "category_key AS category", "page_no", "url")
-    return products.join(urls, ["run_id", "category", "page_no"]).select(*PRODUCT_COLUMNS, "url")
+    return rest.ingest_products(answers.drop("state", "records"), categories, folder, keep=["url"])
 
 
 def graphql_crawl_in_rounds(

@@ -117,7 +117,7 @@ def stage_category_lists(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 def export_categories(items: DataFrame, folder: str) -> DataFrame:
     """Validate the records of staged category lists, and export and return those of the flawless lists."""
-    checked = check_categories(items)
+    checked = stage(check_categories(items))
     return export_valid_runs(checked, gate_documents(checked, ["run_id"]), CATEGORY, folder, ["pos"])
 
 

@@ -41,10 +41,8 @@ def folder_name(text: Column) -> Column:
 
     Letters, digits and ``-._`` stay as they are. Empty and very long text is named by its digest.
     """
-    encoded = F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")
-    # Plain names, which nearly all are, skip the encoding.
-    name = F.when(text.rlike(r"^[\w.-]*\z"), text).otherwise(encoded)
-    return F.when(F.length(name).between(1, _MAX_FOLDER_NAME), name).otherwise(F.sha2(text, 256))
+    name = F.replace(F.replace(F.url_encode(text), F.lit("%"), F.lit("~")), F.lit("*"), F.lit("~2A"))
+    return F.when(F.octet_length(name).between(1, _MAX_FOLDER_NAME), name).otherwise(F.sha2(text, 256))
 
 
 def run_folders(retailer: str) -> dict[str, Column]:

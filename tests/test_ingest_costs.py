@@ -1,10 +1,13 @@
 """Work that an ingestion must not repeat for every record. The shop and its answers are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from gondola.plans import crawl
+from gondola.operators.validation import default_ingestion_time
+from gondola.plans import crawl, ingest
+from gondola.sources.tables import read_table
 from tests.support.rows import values_of
-from tests.support.tables import add_rows, category_list, product, response, run
+from tests.support.tables import add_rows, category_list, frame, product, response, run
 
 SHOP = {"retailer": "Shop", "source": "rest", "base_url": "https://shop.example.com/api"}
 
@@ -27,3 +30,28 @@ def test_products_name_their_request_without_a_join_to_the_answers(spark, shop_d
     products = crawl.fetch_and_ingest(spark, shop_dir)
     assert values_of(products, "code", "request_id") == [("a", 3), ("b", 3), ("c", 2)]
     assert not [file for file in products.inputFiles() if "/answered/" in file]
+
+
+def test_live_products_name_their_url_without_a_join_to_the_log(spark, shop_dir):
+    products = crawl.live_crawl_and_ingest(spark, shop_dir, storefronts=read_table(spark, shop_dir, "rest_responses"))
+    offsets = products.select("code", F.regexp_extract("url", r"skip=(\d+)", 1).alias("skip"))
+    assert values_of(offsets) == [("a", "0"), ("b", "0"), ("c", "24")]
+    assert not [file for file in products.inputFiles() if "/rest/responses/" in file]
+
+
+def test_a_records_own_time_is_noticed_without_asking_for_absent_paths(spark, capsys):
+    timed = ['{"ingestion_time":null}', '{"a":1,"ingestion_date":{"day":1}}']
+    untimed = ["{}", '{"Ingestion_Time":1}', '{"a":{"ingestion_time":1}}', '["ingestion_time"]', "null", None]
+    items = frame(spark, "text string", [(text,) for text in timed + untimed]).withColumn("item", F.parse_json("text"))
+    offered = default_ingestion_time(items.repartition(2), F.lit(7))
+    expected = dict.fromkeys(timed) | dict.fromkeys(untimed, 7)
+    assert dict(values_of(offered, "text", "default_ingestion_time")) == expected
+    offered.explain(extended=True)
+    assert "variant_get" not in capsys.readouterr().out
+
+
+def test_exported_categories_are_not_validated_again_by_later_steps(spark, shop_dir, capsys):
+    categories = ingest.rest_categories_ingest(spark, shop_dir)
+    assert values_of(categories, "slug") == [("te",)]
+    categories.explain()
+    assert "variant" not in capsys.readouterr().out.lower()
