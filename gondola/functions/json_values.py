@@ -6,6 +6,8 @@ null, which is different from a JSON null.
 """
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,13 +57,16 @@ def with_members(value: Column, text: Column, **tags: Column) -> Column:
     """The compact JSON ``text`` of an object ``value`` with ``tags`` laid over its keys. Other values stay."""
     others = F.map_filter(members(value), lambda key, _: ~key.isin(*tags))
     added = F.create_map(*[part for key, tag in tags.items() for part in (F.lit(key), tag.cast("variant"))])
-    has_tag_key = F.coalesce(*[F.try_variant_get(value, f"$.{key}", "variant") for key in tags]).isNotNull()
+    # A key is either spelled out in the text or hidden behind an escape.
+    may_have_tag_key = reduce(or_, [text.contains(f'"{key}"') for key in tags], text.contains("\\"))
     # Nearly always the tags are new keys, and appending them to the text spares writing the object again.
-    tag_text = F.to_json(F.struct(*[tag.alias(key) for key, tag in tags.items()]))
-    appended = F.concat(F.left(text, F.length(text) - 1), F.lit(","), F.substr(tag_text, F.lit(2)))
+    tag_text = F.to_json(F.struct(*[tag.alias(key) for key, tag in tags.items()])).cast("binary")
+    # Cut as bytes, which unlike characters need not be counted.
+    opened = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
+    appended = F.concat(opened, F.lit(b","), F.substr(tag_text, F.lit(2))).cast("string")
     return (
         F.when(~text.startswith("{"), text)
-        .when(has_tag_key | (text == "{}"), F.to_json(F.map_concat(others, added)))
+        .when((may_have_tag_key & has_any_key(value, tags)) | (text == "{}"), F.to_json(F.map_concat(others, added)))
         .otherwise(appended)
     )
 

@@ -5,6 +5,8 @@ whatever the record says.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,8 +94,10 @@ def conform(items: DataFrame, schema: Sequence[Field]) -> DataFrame:
     opened = compute_once(items, "_given", F.col("item").try_cast(f"struct<{outline}>"))
     typed = opened.select("*", F.inline(F.array(F.struct(*map(value, fields)))))
     field_errors = F.array(*[F.when(F.isnull(name), _error(name, given[name])) for name in keys])
-    errors = F.when(F.isnull("_given"), F.array(_error("record", F.col("item")))).otherwise(
-        F.array_compact(field_errors)
+    errors = (
+        F.when(F.isnull("_given"), F.array(_error("record", F.col("item"))))
+        .when(reduce(or_, map(F.isnull, keys), F.lit(False)), F.array_compact(field_errors))
+        .otherwise(F.array())
     )
     return typed.withColumn("errors", errors).drop("_given", *defaults.values())
 

@@ -50,13 +50,13 @@ def ingest_products(
 
     def describe(items: DataFrame) -> DataFrame:
         checked = conform(tag_products(items), PRODUCT)
-        return checked.select(*columns, "category_key", "errors", "retailer", "snapshot", raw.alias("raw"))
+        return checked.select(*columns, "category_key", "errors", "snapshot", raw.alias("raw"))
 
     def export() -> DataFrame:
         valid = gate_batches(records.select(*columns, "errors"), ["run_id"])
         return export_valid_runs(records, valid, PRODUCT, folder, PRODUCT_ORDER)
 
-    records = stage_products(responses, REST, work, describe)
+    records = stage_products(responses, REST, work, describe).withColumn("retailer", F.col("supermarket"))
     return save_raw_beside(records, folder, F.col("raw"), PRODUCT_ORDER, export)
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gondola.functions.json_values import with_members
 from gondola.operators.validation import default_ingestion_time
 from gondola.plans import crawl, ingest
 from gondola.sources.tables import read_table
@@ -55,3 +56,19 @@ def test_exported_categories_are_not_validated_again_by_later_steps(spark, shop_
     assert values_of(categories, "slug") == [("te",)]
     categories.explain()
     assert "variant" not in capsys.readouterr().out.lower()
+
+
+def test_records_are_tagged_without_asking_for_absent_paths(spark, capsys):
+    cases = {
+        '{"z":1,"Shelf":2}': '{"z":1,"Shelf":2,"shelf":"te","seen":"now"}',
+        '{"z":{"shelf":1},"a":"seen"}': '{"z":{"shelf":1},"a":"seen","shelf":"te","seen":"now"}',
+        '{"seen":[1],"z":1}': '{"z":1,"shelf":"te","seen":"now"}',
+        r'{"\u0073helf":0,"z":1}': '{"z":1,"shelf":"te","seen":"now"}',
+        r'{"z":"ñ😀","a":"\n"}': r'{"z":"ñ😀","a":"\n","shelf":"te","seen":"now"}',
+    }
+    records = frame(spark, "text string", [(text,) for text in cases]).repartition(2)
+    raw = with_members(F.parse_json("text"), F.col("text"), shelf=F.lit("te"), seen=F.lit("now"))
+    tagged = records.withColumn("raw", raw)
+    assert dict(values_of(tagged)) == cases
+    tagged.explain(extended=True)
+    assert "variant_get" not in capsys.readouterr().out
