Rank rivals within one shuffle by barcode in competitor_price_asof

Symptom: competitor_price_asof shuffled 236 MB for 0.04 GB of listings.
Evidence: 1.67M daily prices were repeated for every day they stay valid, and the 12.2M copies were shuffled again by barcode and day, which alone took 166 MB.
Fix: Shuffle the daily prices once by barcode, run all windows on that partitioning, and repeat a price only for the days on which someone priced the barcode.
Effect: at 1 GB of input CPU 654 -> 364 s, shuffle 3.42 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 638 -> 201 MB; at 6 GB of input CPU 2734 -> 1433 s, shuffle 20.73 -> 5.08 GB, spill 0.36 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 646 -> 359 s, shuffle 3.17 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 805 -> 201 MB.

@@ -13,6 +13,7 @@ from gondola.operators.batches import compute_once, look_up, union_batches
 from gondola.operators.fixed_effects import seller_effects
 from gondola.operators.ranking import head, quantile, wide_quantile
 from gondola.operators.series import PRODUCT_KEY, daily_prices, month_end_prices, usable_prices
+from gondola.session import shuffle_partitions
 from gondola.sources.tables import read_table
 from gondola.workspace import materialize
 
@@ -90,14 +91,21 @@ def barcode_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def competitor_price_asof(spark: SparkSession, data_dir: str, max_age_days: int = 14) -> DataFrame:
     """Set each daily price against the other supermarkets' most recent prices for the same barcode.
 
-    Sellers are never paired. Each price is repeated for the days on which it is its seller's latest,
-    and ranking the offers of one barcode and day answers for all of that day's sellers at once.
+    Sellers are never paired. While it is its seller's latest, each price is repeated for the days on which anyone
+    priced the barcode, and ranking the offers of one barcode and day answers for all of that day's sellers at once.
+    All windows share one shuffle by barcode, which has at most one daily price or offer per seller and day.
     """
-    next_date = F.lead("price_date").over(Window.partitionBy(*PRODUCT_KEY).orderBy("price_date"))
+    next_day = F.lead("own_day").over(Window.partitionBy(*PRODUCT_KEY).orderBy("own_day"))
+    until_stale = Window.partitionBy("code").orderBy("own_day").rangeBetween(Window.currentRow, max_age_days)
     offers = (
         daily_prices(barcoded_listings(spark, data_dir))
-        .withColumn("last_day", F.least(F.date_sub(next_date, 1), F.date_add("price_date", max_age_days)))
-        .withColumn("day", F.expr("explode(sequence(unix_date(price_date), unix_date(last_day)))"))
+        # With a number, Spark does not merge partitions that look small only until their prices are repeated.
+        .repartition(shuffle_partitions(spark), "code")
+        .withColumn("own_day", F.unix_date("price_date"))
+        .withColumn("next_day", next_day)
+        .withColumn("priced_days", F.collect_set("own_day").over(until_stale))
+        .select(*PRODUCT_KEY, "price_date", "price", "next_day", F.explode("priced_days").alias("day"))
+        .where("next_day IS NULL OR day < next_day")
     )
     by_price = Window.partitionBy("code", "day").orderBy("price")
     market = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

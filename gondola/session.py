@@ -54,6 +54,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("gondola").config(map={**_STARTUP_DEFAULTS, **(settings or {})})

@@ -29,6 +29,20 @@ def test_a_rivals_latest_price_counts_for_14_days(spark, tmp_path):
     assert values_of(own, "rivals", "best_rival", "best_rival_price", "price_rank") == [(3, "a", 80, 3)]
 
 
+def test_rivals_are_found_among_repeated_nameless_and_undated_listings(spark, tmp_path):
+    seen = [(None, 0, 50), ("a", 0, 70), ("a", 3, 90), ("b", 3, 60), ("b", 18, 80), ("free", 3, 0)]
+    rows = [listing(BARCODE, price, day, shop) for shop, day, price in seen * 2]
+    rows += [listing(BARCODE, 1, 0, "a", ingestion_time=None), listing(None, 1)]
+    compared = prices.competitor_price_asof(spark, add_rows(tmp_path, price_listings=rows))
+    assert values_of(compared, "price", "supermarket", "rivals", "best_rival", "best_rival_price", "price_rank") == [
+        (50, None, 1, None, 50, 1),
+        (60, "b", 2, None, 50, 2),
+        (70, "a", 1, None, 50, 2),
+        (80, "b", 0, None, None, 1),
+        (90, "a", 2, None, 50, 3),
+    ]
+
+
 def test_the_index_takes_ratios_from_a_quarter_to_four(spark, tmp_path):
     later = {"quarter": 100, "below": 99, "fourfold": 1600, "fourfold too": 1600, "above": 1601, "same": 400}
     rows = [row for code, price in later.items() for row in (listing(code, 400), listing(code, price, 14))]

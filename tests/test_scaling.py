@@ -112,6 +112,13 @@ def test_competitors_are_ranked_without_being_paired(spark, data_dirs, plan_of):
     assert "struct<code:string,price:bigint,supermarket:string,ingestion_time:timestamp>" in plan
 
 
+def test_prices_are_not_shuffled_once_they_are_repeated_per_day(spark, data_dirs, plan_of):
+    plan = plan_of(prices.competitor_price_asof(spark, data_dirs["sample"]))
+    after_repeating, before_repeating = plan.split("Generate explode")
+    assert "Exchange" not in after_repeating
+    assert before_repeating.count("Exchange") == 2
+
+
 def test_a_lookup_in_a_large_table_skips_files_by_key_range(spark, tmp_path, monkeypatch, plan_of):
     monkeypatch.setattr(VersionedTable, "small_write_bytes", 0)
     table = VersionedTable(spark, str(tmp_path))
